@@ -1,13 +1,20 @@
 """Looking into feed documents without trusting them.
 
-``from_json`` is forgiving: it turns numbers into text, and one bad element into a missing array.
-The checks here therefore work on VARIANT values, which keep the JSON type of every element.
+``from_json`` is fast but forgiving: it turns numbers into text, and one bad element into a missing
+array. It is therefore trusted only with documents that it reads without any doubt. The rest are
+examined as VARIANT values, which keep the JSON type of every element.
+
+Both parsers stop after the first value and ignore what follows. A body is thus parsed inside a
+wrapper that ends with a hash of the body; finding that seal proves that nothing else came before.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from aerostrata.feeds import INTEGER_INDICATORS
+from aerostrata.feeds import INTEGER_INDICATORS, Feed
 from aerostrata.functions.clock import parse_feed_time
 
 # Patterns over the type names of ``schema_of_variant``. VOID is JSON null, which fits anywhere.
@@ -15,22 +22,44 @@ TEXT = "STRING|VOID"
 INTEGER = "BIGINT|VOID"
 NUMBER = r"BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|VOID"
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unread",
+}
 
-def parse_document(body: Column) -> Column:
-    """The body as a variant; null unless it is exactly one valid JSON object.
 
-    Spark's parser stops after the first value and ignores the rest. Parsing ``[body, seal]``,
-    where the seal is a hash of the body, proves that nothing else followed.
+def read_declared(body: Column, feed: Feed) -> Column:
+    """A struct of the arrays ``hourly`` in the feed's types, and whether the body is ``plain``.
+
+    A plain body is certainly sound. The arrays of any other hold only if ``structure_fault``
+    finds nothing.
     """
-    seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+    def surely_text(time: Column) -> Column:
+        # No other JSON value starts with a digit and holds a "T".
+        return time.isNull() | (time.between("0", "9") & time.contains("T"))
+
+    def assess(read: Column) -> Column:
+        hourly = read["document"]["hourly"]
+        plain = read["unread"].isNull() & (read["seal"] == F.xxhash64(body))
+        for name in feed.indicators:
+            plain &= F.array_size(hourly[name]) == F.array_size(hourly["time"])
+        plain &= F.forall(hourly["time"], surely_text)
+        return F.struct(hourly.alias("hourly"), plain.eqNullSafe(True).alias("plain"))
+
+    schema = StructType().add("document", feed.document_schema).add("seal", "long")
+    return _let(F.from_json(_sealed(body), schema.add("unread", "string"), _STANDARD_JSON), assess)
+
+
+def parse_document(body: Column) -> Column:
+    """The body as a variant; null unless it is exactly one valid JSON object."""
+
+    def unseal(wrapper: Column) -> Column:
+        intact = F.try_variant_get(wrapper, "$.seal", "bigint") == F.xxhash64(body)
+        return F.when(intact, F.try_variant_get(wrapper, "$.document", "variant"))
 
-    # Going through a one-element array names the parsed value, so the body is parsed only once.
-    return F.when(body.rlike(r"\A\s*\{"), F.transform(F.array(sealed), unseal)[0])
+    return F.when(body.rlike(r"\A\s*\{"), _let(F.try_parse_json(_sealed(body)), unseal))
 
 
 def members(document: Column, key: str) -> Column:
@@ -78,10 +107,7 @@ def array_shapes(hourly: Column) -> Column:
         return F.struct(F.schema_of_variant(array).alias("type"), aligned.alias("aligned"))
 
     hours = F.coalesce(array_length(hourly["time"]), F.lit(0))
-    return F.transform(
-        F.array(hours),
-        lambda length: F.transform_values(hourly, lambda _, array: shape(array, length)),
-    )[0]
+    return _let(hours, lambda length: F.transform_values(hourly, lambda _, it: shape(it, length)))
 
 
 def is_array(shape: Column) -> Column:
@@ -89,31 +115,42 @@ def is_array(shape: Column) -> Column:
     return F.coalesce(shape["type"].startswith("ARRAY<"), F.lit(False))
 
 
-def structure_fault(document: Column, shapes: Column, indicators: Column) -> Column:
-    """The first reason why a document cannot be flattened into typed rows; null if it can."""
+def structure_fault(body: Column, indicators: Sequence[str]) -> Column:
+    """The first reason why a body cannot be flattened into typed rows; null if it can."""
+    types = {name: INTEGER if name in INTEGER_INDICATORS else NUMBER for name in indicators}
+    types["time"] = TEXT
+    names = F.lit(list(types))
 
-    def well_typed(name: Column) -> Column:
-        wanted = F.when(name == "time", TEXT).when(name.isin(*INTEGER_INDICATORS), INTEGER)
-        pattern = F.concat(F.lit("^ARRAY<("), wanted.otherwise(NUMBER), F.lit(")>$"))
-        return F.rlike(shapes[name]["type"], pattern)
+    def fault_of(shapes: Column) -> Column:
+        typed = [shapes[name]["type"].rlike(f"^ARRAY<({kind})>$") for name, kind in types.items()]
+        return (
+            F.when(shapes.isNull(), "no_hourly")
+            .when(~F.forall(names, lambda name: is_array(shapes[name])), "missing_array")
+            .when(~F.forall(names, lambda name: shapes[name]["aligned"]), "unequal_lengths")
+            .when(~F.array_min(F.array(typed)), "wrong_type")
+        )
 
-    names = F.array_prepend(indicators, "time")
-    return (
-        F.when(document.isNull(), "malformed")
-        .when(shapes.isNull(), "no_hourly")
-        .when(~F.forall(names, lambda name: is_array(shapes[name])), "missing_array")
-        .when(~F.forall(names, lambda name: shapes[name]["aligned"]), "unequal_lengths")
-        .when(~F.forall(names, well_typed), "wrong_type")
-    )
+    def examine(document: Column) -> Column:
+        shapes = array_shapes(members(document, "hourly"))
+        return F.when(document.isNull(), "malformed").otherwise(_let(shapes, fault_of))
 
+    return _let(parse_document(body), examine)
 
-def time_fault(times: Column) -> Column:
-    """The first reason why an array of texts is no usable time axis; null if it is one."""
-    return (
-        F.when(F.size(times) == 0, "empty")
-        .when(F.exists(times, lambda time: parse_feed_time(time).isNull()), "bad_time")
-        .when(F.size(F.array_distinct(times)) < F.size(times), "repeated_time")
-    )
+
+def verdict(body: Column, feed: Feed) -> Column:
+    """The first thing wrong with a body's structure or with its time axis, or else ``ok``."""
+
+    def judge(read: Column) -> Column:
+        times = read["hourly"]["time"]
+        of_times = (
+            F.when(F.size(times) == 0, "empty")
+            .when(F.exists(times, lambda time: parse_feed_time(time).isNull()), "bad_time")
+            .when(F.size(F.array_distinct(times)) < F.size(times), "repeated_time")
+            .otherwise("ok")
+        )
+        return F.coalesce(F.when(~read["plain"], structure_fault(body, feed.indicators)), of_times)
+
+    return _let(read_declared(body, feed), judge)
 
 
 def fingerprint(body: Column) -> list[Column]:
@@ -122,3 +159,12 @@ def fingerprint(body: Column) -> list[Column]:
         F.octet_length(body).cast("bigint").alias("body_bytes"),
         F.sha2(body, 256).alias("body_sha256"),
     ]
+
+
+def _sealed(body: Column) -> Column:
+    return F.concat(F.lit('{"document":'), body, F.lit(',"seal":'), F.xxhash64(body), F.lit("}"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

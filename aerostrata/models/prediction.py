@@ -77,7 +77,7 @@ class HourlyModel:
 
     def score(self, hours: DataFrame) -> DataFrame:
         """Add the model's output columns to rows of ``hourly_features``."""
-        known = sized_join(hours, self.city_traits, self.city_traits.count(), ["city_name"], "left")
+        known = sized_join(hours, self.city_traits, ["city_name"], "left")
         return self.stages.transform(known)
 
 
@@ -131,7 +131,7 @@ def exceedance_probabilities(silver: DataFrame, cutoff: date, model_dir: str) ->
     training, later = _split(hours.withColumn("label", F.col("exceeded").cast("double")), cutoff)
     probability = F.lit(0.5)
     if not training.isEmpty():
-        estimator = LogisticRegression(regParam=1e-3)
+        estimator = LogisticRegression(regParam=1e-3, tol=1e-3)
         later = HourlyModel.fit(training, list(features), estimator, model_dir).score(later)
         probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return later.select(*CITY_HOUR, "exceeded", probability.alias("probability"))

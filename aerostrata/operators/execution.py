@@ -25,6 +25,12 @@ def distinct_dates(rows: DataFrame, column: str = "ds") -> list[date]:
     return sorted(row[0] for row in collect_small(rows.select(column).distinct()))
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a scan of fewer splits than cores ahead of costly work. A large scan stays as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Their lineage stays, so lost blocks are recomputed."""

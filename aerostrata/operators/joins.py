@@ -1,19 +1,27 @@
-"""Joins of many rows with one row per key, where a single key may hold most of the rows.
+"""Joins of many rows with few rows per key, where a single key may hold most of the rows.
 
 Spark splits a skewed partition by itself only when both sides of a join come straight from a
 shuffle, which an aggregate on the join key does not. These joins spread each key explicitly.
-All of them support the join types that keep or filter the left side: inner, left, semi and anti.
+They support the join types that keep or filter the left side: inner, left, semi and anti.
 """
 
 from collections.abc import Sequence
+from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.operators.execution import collect_small
 from aerostrata.sources.workspace import checkpoint
 
 SALTS = 16
 BROADCAST_ROWS = 200_000
+# A key is hot from about this many rows on: enough to hold up the task that has to sort them.
+HOT_ROWS = 50_000
+
+_SAMPLED_PER_HOT_KEY = 50
+_LISTED_HOT_KEYS = 1000
 
 
 def salted_join(
@@ -28,30 +36,74 @@ def salted_join(
     The salt depends on the row alone, so a retried task sends it to the same place. It also puts
     a shuffle right below both sides, which lets Spark split whatever is still too large.
     """
-    salt = F.pmod(F.hash(*(spread or rows.columns)), F.lit(SALTS))
+    salt = F.pmod(F.xxhash64(*(spread or rows.columns)), F.lit(SALTS)).cast("int")
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return rows.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def sized_join(
-    rows: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Broadcast a narrow lookup that was counted and is small; join a larger one with salt."""
-    if lookup_rows <= BROADCAST_ROWS:
+    """Broadcast a narrow lookup if it is small, and otherwise join it with salt.
+
+    Unless its size is given the lookup is counted, so it should be checkpointed or stored.
+    """
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all of its columns."""
-    return _filter_by(rows, keys, "semi")
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for keys that need a plan of their own, judged from a sample of the rows.
+
+    It is plain false if there are none, so the optimizer drops that plan, and plain true if there
+    are too many to list. It may err near the threshold; only speed may depend on it.
+    """
+    fraction = min(_SAMPLED_PER_HOT_KEY / HOT_ROWS, 1.0)
+    key = F.xxhash64(*keys)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * fraction).take(_LISTED_HOT_KEYS + 1)
+    if 0 < len(hot) <= _LISTED_HOT_KEYS:
+        return key.isin([row[0] for row in hot])
+    return F.lit(bool(hot))
+
+
+class Scope:
+    """The runs, documents or other keys that a job concerns; ``ds`` is one of their columns.
+
+    The keys are worked out when first needed, and then only once however many tables they filter.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.columns = keys.columns
+        self._source = keys
+
+    @property
+    def dates(self) -> list[date]:
+        """The dates of the keys, ascending."""
+        return sorted(self._keys_per_date)
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._filter(rows, "semi")
 
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self._filter(rows, "anti")
 
-def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with no row of ``keys`` in all of its columns."""
-    return _filter_by(rows, keys, "anti")
+    @cached_property
+    def _keys(self) -> DataFrame:
+        return checkpoint(self._source.distinct())
 
+    @cached_property
+    def _keys_per_date(self) -> dict[date, int]:
+        return dict(collect_small(self._keys.groupBy("ds").count()))
 
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    distinct = checkpoint(keys.distinct())
-    return sized_join(rows, distinct, distinct.count(), keys.columns, how).select(rows.columns)
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        size = sum(self._keys_per_date.values())
+        keys = self._keys if size else self._keys.limit(0)
+        return sized_join(rows, keys, self.columns, how, size).select(rows.columns)

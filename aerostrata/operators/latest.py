@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.clock import forecast_day
-from aerostrata.operators.joins import matching
+from aerostrata.operators.joins import Scope
 
 CITY_HOUR = ["city_name", "time"]
 
@@ -36,4 +36,4 @@ def daily_pm2_5(silver: DataFrame) -> DataFrame:
 
 def latest_runs(rows: DataFrame) -> DataFrame:
     """The rows of the last run of each date and city. A run need not cover all cities."""
-    return matching(rows, rows.groupBy("ds", "city_name").agg(F.max("run_at").alias("run_at")))
+    return Scope(rows.groupBy("ds", "city_name").agg(F.max("run_at").alias("run_at"))).inside(rows)

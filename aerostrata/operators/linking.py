@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.geo import EARTH_RADIUS_KM, chord_km, distance_km, position_km
 from aerostrata.operators.components import connected_components
+from aerostrata.operators.joins import sized_join
 from aerostrata.sources.workspace import checkpoint
 
 WITNESSES = 32
@@ -39,7 +40,7 @@ def link_sightings(sightings: DataFrame, reach_km: float) -> DataFrame:
     placed = sightings.withColumn("node", node)
     links = _links(placed.select("node", "day", "point").distinct(), side, reach_km)
     return (
-        placed.join(checkpoint(connected_components(links)), "node", "left")
+        sized_join(placed, checkpoint(connected_components(links)), ["node"], "left")
         .withColumn("group", F.coalesce("component", "node"))
         .drop("node", "component")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.operators.joins import matching, not_matching
+from aerostrata.operators.joins import sized_join
 from aerostrata.sources.workspace import checkpoint
 
 # The most values that Spark's own median, which holds a group in memory, is given at once.
@@ -19,7 +19,7 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str = "value") -> D
     ``total`` all of the group's. Rows are reduced to a histogram first. That is cut into slices of
     equal size in value order, so a running count needs only the totals of the earlier slices.
     """
-    histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    histogram = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     # Range borders come from a sample. The checkpoint makes both uses see the same slices.
     sliced = checkpoint(
         histogram.repartitionByRange(*keys, value).withColumn("slice", F.spark_partition_id())
@@ -64,9 +64,10 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     large = rows.groupBy(*keys).count().where(F.col("count") > IN_MEMORY_VALUES).select(*keys)
     if large.isEmpty():
         return in_memory(rows)
+    large = checkpoint(large)
     middle = (F.col("total") - 1) / 2
     median = (value_at(F.floor(middle), value) + value_at(F.ceil(middle), value)) / 2
-    ranked = rank_values(matching(rows, large), keys, value).groupBy(*keys)
-    return in_memory(not_matching(rows, large)).unionByName(
+    ranked = rank_values(sized_join(rows, large, keys, "semi"), keys, value).groupBy(*keys)
+    return in_memory(sized_join(rows, large, keys, "anti")).unionByName(
         ranked.agg(median.alias("median"), F.max("total").alias("values"))
     )

@@ -1,20 +1,20 @@
 """Bronze: turning documents of parallel arrays into typed rows, one per forecast hour."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import Feed
-from aerostrata.functions.documents import array_shapes, members, parse_document, structure_fault
+from aerostrata.functions.documents import read_declared, structure_fault
 from aerostrata.operators.execution import cached, concurrently, distinct_dates
-from aerostrata.operators.joins import matching
+from aerostrata.operators.joins import Scope, sized_join
 from aerostrata.operators.merge import DOCUMENT, RUN
 from aerostrata.plans.lake import Lake
 from aerostrata.plans.landing import last_answers
 from aerostrata.plans.strict import fail_on
 from aerostrata.sources.dated import DatedTable
+from aerostrata.sources.workspace import checkpoint
 
 
 def decode_documents(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -22,15 +22,12 @@ def decode_documents(responses: DataFrame, feed: Feed) -> DataFrame:
 
     Only unsound documents keep their body, so the result is small enough to cache.
     """
-    document, sound = F.col("document"), F.isnull("reason")
-    reason = structure_fault(document, F.col("shapes"), F.lit(list(feed.indicators)))
+    body, read, sound = F.col("body"), F.col("read"), F.isnull("reason")
     return (
-        responses.withColumn("document", parse_document(F.col("body")))
-        .withColumn("shapes", array_shapes(members(document, "hourly")))
-        .withColumn("reason", reason)
-        .withColumn("hourly", F.when(sound, F.from_json("body", feed.document_schema)["hourly"]))
-        .withColumn("body", F.when(~sound, F.col("body")))
-        .drop("document", "shapes")
+        responses.withColumn("read", read_declared(body, feed))
+        .withColumn("reason", F.when(~read["plain"], structure_fault(body, feed.indicators)))
+        .withColumns({"hourly": F.when(sound, read["hourly"]), "body": F.when(~sound, body)})
+        .drop("read")
     )
 
 
@@ -55,14 +52,14 @@ def unsound(documents: DataFrame) -> DataFrame:
 
 
 def build_bronze(
-    lake: Lake, feed: Feed, responses: DataFrame, strict: bool = False, unit: Sequence[str] = RUN
+    lake: Lake, feed: Feed, responses: DataFrame, strict: bool = False, scope: Scope | None = None
 ) -> None:
     """Flatten a feed's responses into its bronze table and quarantine the unsound documents.
 
-    The rows replace those stored for the same runs, or for the same documents if ``unit`` is
-    ``DOCUMENT``. In strict mode an unsound document raises before anything is written.
+    The rows replace those stored within the ``scope``, by default the runs of the responses. In
+    strict mode an unsound document raises before anything is written.
     """
-    scope = responses.where(F.col("feed") == feed.name).select(*unit)
+    scope = scope or Scope(responses.where(F.col("feed") == feed.name).select(RUN))
     with cached(run_documents(responses, feed)) as documents:
         rejected = unsound(documents)
         if strict:
@@ -87,5 +84,5 @@ def keep_newest_run(table: DatedTable, rows: DataFrame) -> None:
         .groupBy(city_date)
         .agg(F.max(F.struct("run_at", "is_new")).alias("newest"))
     )
-    with cached(offers.where("newest.is_new").select(*city_date, "newest.run_at")) as winners:
-        table.replace(matching(rows, winners), winners.select(city_date))
+    winners = checkpoint(offers.where("newest.is_new").select(*city_date, "newest.run_at"))
+    table.replace(sized_join(rows, winners, DOCUMENT, "semi"), Scope(winners.select(city_date)))

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.operators.execution import concurrently, distinct_dates
-from aerostrata.operators.joins import matching
+from aerostrata.operators.execution import concurrently
+from aerostrata.operators.joins import Scope
 from aerostrata.operators.merge import RUN
 from aerostrata.plans.bronze import build_bronze
 from aerostrata.plans.gold import STANDARD_RULES, ReportRules, publish_reports
@@ -16,7 +16,6 @@ from aerostrata.plans.lake import Lake
 from aerostrata.plans.landing import fetch_and_land, land
 from aerostrata.plans.silver import build_silver
 from aerostrata.sources.transports import Transport
-from aerostrata.sources.workspace import checkpoint
 
 
 def run_hour(
@@ -31,7 +30,7 @@ def run_hour(
     fetch_and_land(lake, cities, [run_at], transport, strict)
     start = F.lit(run_at.isoformat()).cast("timestamp_ntz")
     landed = lake.landing.read([run_at.date()]).where(F.col("run_at") == start)
-    rebuild(lake, landed.select(RUN), strict, rules)
+    rebuild(lake, Scope(landed.select(RUN)), strict, rules)
 
 
 def process_responses(
@@ -45,24 +44,22 @@ def process_responses(
     if dates is not None:
         responses = responses.where(F.col("ds").isin(list(dates)))
     land(lake, responses)
-    rebuild(lake, responses.select(RUN), strict, rules)
+    rebuild(lake, Scope(responses.select(RUN)), strict, rules)
 
 
 def rebuild(
-    lake: Lake, scope: DataFrame, strict: bool = False, rules: ReportRules = STANDARD_RULES
+    lake: Lake, scope: Scope, strict: bool = False, rules: ReportRules = STANDARD_RULES
 ) -> None:
     """Derive bronze and silver anew from landing for some runs or documents, and report on them.
 
-    ``scope`` has the columns of ``RUN`` or ``DOCUMENT``. Each layer is a function of the one
-    before, so doing this twice, or again after a failure, leaves the same rows.
+    Each layer is a function of the one before, so doing this twice, or again after a failure,
+    leaves the same rows.
     """
-    scope = checkpoint(scope.distinct())
-    dates = distinct_dates(scope)
-    landed = matching(lake.landing.read(dates), scope)
-    concurrently(
-        *(partial(build_bronze, lake, feed, landed, strict, scope.columns) for feed in lake.feeds)
-    )
-    bronze = [matching(lake.bronze(feed).read(dates), scope) for feed in lake.feeds]
+    if not (dates := scope.dates):
+        return
+    landed = scope.inside(lake.landing.read(dates))
+    concurrently(*(partial(build_bronze, lake, feed, landed, strict, scope) for feed in lake.feeds))
+    bronze = [scope.inside(lake.bronze(feed).read(dates)) for feed in lake.feeds]
     build_silver(lake, bronze, strict, scope)
     publish_reports(lake.silver.read(dates), lake.gold, dates, rules)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -57,19 +58,20 @@ class Lake:
     @property
     def silver(self) -> DatedTable:
         """The merged hours of all runs."""
-        schema = with_columns(self._merged_schema(), time="timestamp_ntz")
+        schema = with_columns(self._merged_schema, time="timestamp_ntz")
         return DatedTable(self.spark, f"{self.silver_dir}/hours", schema)
 
     @property
     def silver_quarantine(self) -> DatedTable:
         """Merged rows whose time is no real date and time."""
-        return DatedTable(self.spark, f"{self.silver_dir}/quarantine", self._merged_schema())
+        return DatedTable(self.spark, f"{self.silver_dir}/quarantine", self._merged_schema)
 
     @property
     def gold(self) -> ReportFolder:
         """The published reports."""
         return ReportFolder(self.spark, self.gold_dir)
 
+    @cached_property
     def _merged_schema(self) -> StructType:
         tables = [empty_table(self.spark, bronze_schema(feed.indicators)) for feed in self.feeds]
         return merge_feeds(tables).schema

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import Feed
-from aerostrata.operators.joins import not_matching
+from aerostrata.operators.joins import Scope
 from aerostrata.operators.merge import DOCUMENT
 from aerostrata.plans.lake import Lake
 from aerostrata.plans.strict import fail_on
@@ -58,7 +58,7 @@ def fetch_and_land(
     requests = plan_requests(cities, lake.feeds, runs)
     if lake.landing.dates():
         landed = lake.landing.read(run.date() for run in runs)
-        requests = not_matching(requests, landed.select(*DOCUMENT, "feed"))
+        requests = Scope(landed.select(*DOCUMENT, "feed")).outside(requests)
     # Without the checkpoint, every later action would send the requests again.
     answers = checkpoint(transport(requests))
     land(lake, answers)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.operators.execution import concurrently
+from aerostrata.operators.joins import Scope
 from aerostrata.operators.latest import latest_runs
 from aerostrata.operators.merge import RUN, merge_hours, merge_invalid_hours
 from aerostrata.plans.lake import Lake
@@ -15,14 +16,14 @@ from aerostrata.sources.dated import DatedTable
 
 
 def build_silver(
-    lake: Lake, bronze: Sequence[DataFrame], strict: bool = False, scope: DataFrame | None = None
+    lake: Lake, bronze: Sequence[DataFrame], strict: bool = False, scope: Scope | None = None
 ) -> None:
     """Merge one bronze table per feed into silver, and quarantine pairs with an invalid time.
 
-    The rows replace those stored for the keys in ``scope``, by default the runs of the first
+    The rows replace those stored within the ``scope``, by default the runs of the first
     feed; so a retried run replaces only itself. In strict mode an invalid time raises instead.
     """
-    scope = bronze[0].select(RUN) if scope is None else scope
+    scope = scope or Scope(bronze[0].select(RUN))
     # A second scan that keeps almost nothing costs less than caching the whole join.
     invalid = merge_invalid_hours(bronze)
     if strict:
@@ -35,7 +36,10 @@ def build_silver(
 
 def append_new_runs(silver: DatedTable, bronze: Sequence[DataFrame]) -> None:
     """Add the runs that silver does not hold yet. Runs it holds, and their files, stay as is."""
-    silver.append(merge_hours([silver.missing(bronze[0], RUN), *bronze[1:]]))
+    new = Scope(silver.missing(bronze[0].select(RUN), RUN))
+    if new.dates:
+        recent = (table.where(F.col("ds").isin(new.dates)) for table in bronze)
+        silver.append(merge_hours([new.inside(table) for table in recent]))
 
 
 def compact(silver: DataFrame, target: DatedTable) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerostrata.feeds import Feed
 from aerostrata.functions import documents as doc
 from aerostrata.functions.constants import constant
+from aerostrata.operators.execution import on_all_cores
 from aerostrata.plans.landing import successful
 from aerostrata.sources.tables import RESPONSES, with_columns
 
@@ -20,19 +21,12 @@ def validate(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     Only faulty responses keep their body. Copies are dropped after the check, so that good
     bodies, which are nearly all of the data, are never shuffled.
     """
-    document, hourly, indicators = F.col("document"), F.col("hourly"), _indicators_of(feeds)
-    verdict = F.coalesce(
-        F.when(~F.col("status").eqNullSafe(200), "http_error"),
-        F.when(indicators.isNull(), "unknown_feed"),
-        doc.structure_fault(document, F.col("shapes"), indicators),
-        doc.time_fault(F.col("times")),
-        F.lit("ok"),
-    )
+    verdict = F.when(~F.col("status").eqNullSafe(200), "http_error")
+    for feed in feeds:
+        verdict = verdict.when(F.col("feed") == feed.name, doc.verdict(F.col("body"), feed))
     return (
-        _parsed(responses)
-        .withColumn("shapes", doc.array_shapes(hourly))
-        .withColumn("times", hourly["time"].try_cast("array<string>"))
-        .withColumn("verdict", verdict)
+        on_all_cores(responses, "response_id")
+        .withColumn("verdict", verdict.otherwise("unknown_feed"))
         .withColumn("body", F.when(F.col("verdict") != "ok", F.col("body")))
         .select(QUARANTINED_RESPONSES.names)
         .distinct()
@@ -71,7 +65,8 @@ def schema_drift(responses: DataFrame, feeds: Sequence[Feed], units: Mapping[str
             names, lambda name: F.struct(name.alias("indicator"), F.lit(kind).alias("kind"))
         )
 
-    expected, sent = _indicators_of(feeds), F.map_keys("hourly")
+    by_feed = constant({feed.name: feed.indicators for feed in feeds}, "map<string,array<string>>")
+    expected, sent = by_feed[F.col("feed")], F.map_keys("hourly")
     usual_unit = constant(dict(units), "map<string,string>")
     converted = F.filter(expected, lambda name: doc.text_of(F.col("units")[name]) != usual_unit[name])
     drift = F.concat(
@@ -80,7 +75,7 @@ def schema_drift(responses: DataFrame, feeds: Sequence[Feed], units: Mapping[str
         findings("unit_changed", converted),
     )
     return (
-        _parsed(successful(responses).where(expected.isNotNull()))
+        _parsed(on_all_cores(successful(responses).where(expected.isNotNull()), "response_id"))
         .withColumn("units", doc.members(F.col("document"), "hourly_units"))
         .select("ds", "feed", "response_id", "city_name", "received_at", F.inline(drift))
         .groupBy("ds", "feed", "indicator", "kind")
@@ -95,8 +90,3 @@ def schema_drift(responses: DataFrame, feeds: Sequence[Feed], units: Mapping[str
 def _parsed(responses: DataFrame) -> DataFrame:
     parsed = responses.withColumn("document", doc.parse_document(F.col("body")))
     return parsed.withColumn("hourly", doc.members(F.col("document"), "hourly"))
-
-
-def _indicators_of(feeds: Sequence[Feed]) -> Column:
-    by_feed = {feed.name: feed.indicators for feed in feeds}
-    return constant(by_feed, "map<string,array<string>>")[F.col("feed")]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.feeds import INDICATORS
 from aerostrata.operators.execution import collect_small, concurrently
+from aerostrata.operators.joins import Scope
 from aerostrata.sources.dated import DatedTable
 
 # Per indicator the lowest and highest possible value, inclusive; None for no limit.
@@ -51,6 +52,6 @@ def quarantine_by_range(
         DatedTable(silver.sparkSession, path, rows.schema)
         for path, rows in zip((clean_dir, quarantine_dir), parts)
     ]
-    dates = silver.select("ds")
+    dates = Scope(silver.select("ds"))
     concurrently(*(partial(table.replace, rows, dates) for table, rows in zip(tables, parts)))
     return tables[1].read()

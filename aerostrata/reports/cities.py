@@ -89,7 +89,7 @@ def most_polluted_cities(silver: DataFrame, top: int = 10) -> DataFrame:
     eves = leaders.select(F.date_sub("day", 1).alias("day"), "city_name")
     marks = checkpoint(competitors.join(eves, key).select("day", F.col("standing").alias("mark")))
     previous = (
-        sized_join(competitors.select("day", "standing"), marks, marks.count(), ["day"])
+        sized_join(competitors.select("day", "standing"), marks, ["day"])
         .where(F.col("standing") <= F.col("mark"))
         .groupBy(F.date_add("day", 1).alias("day"), "mark.city_name")
         .agg(F.count("*").cast("int").alias("previous_rank"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import METRICS
@@ -10,8 +10,8 @@ from aerostrata.functions.bands import WIND_BANDS
 from aerostrata.operators.sampling import repeatable_sample
 from aerostrata.sources.tables import schema_of
 
-# A KLL sketch of this size misses a rank by about 0.02 % at most, 99 times out of 100.
-_KLL_SIZE = 16384
+# A KLL sketch of this size misses a rank by 0.04 % at most, 99 times out of 100.
+_KLL_SIZE = 8192
 # 2**15 HyperLogLog registers give a standard error of 0.6 %.
 _HLL_BITS = 15
 
@@ -34,14 +34,20 @@ def approximate_quantiles(
         )
         for name in METRICS
     )
-    daily = silver.groupBy("ds").agg(F.array(*sketches).alias("sketches"))
+    merge = [
+        F.sum("count").alias("count"),
+        F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
+    ]
+    parts = silver.groupBy("ds", _lane()).agg(F.array(*sketches).alias("sketches"))
     merged = (
-        daily.select("ds", F.inline("sketches"))
+        parts.select("ds", F.inline("sketches"))
         .where(F.col("count") > 0)
+        .groupBy("ds", "metric")
+        .agg(*merge)
         .groupingSets([["ds", "metric"], ["metric"]], "ds", "metric")
-        .agg(F.sum("count").alias("count"), F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("all"))
+        .agg(*merge)
     )
-    values = F.kll_sketch_get_quantile_double("all", F.lit([p / 100 for p in percentiles]))
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percentiles]))
     labelled = F.map_from_arrays(F.lit(list(percentiles)), values)
     estimates = merged.select("*", F.explode(labelled).alias("percentile", "value"))
     return estimates.select("ds", "metric", "percentile", "count", "value")
@@ -49,11 +55,13 @@ def approximate_quantiles(
 
 def coverage_sketches(silver: DataFrame) -> DataFrame:
     """One row of at most 64 KB per date, from which distinct counts of any span can be merged."""
-    return silver.groupBy("ds").agg(
+    parts = silver.groupBy("ds", _lane()).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(F.xxhash64("city_name"), _HLL_BITS).alias("cities"),
         F.hll_sketch_agg(F.xxhash64("city_name", "time"), _HLL_BITS).alias("city_hours"),
     )
+    unions = (F.hll_union_agg(name).alias(name) for name in ("cities", "city_hours"))
+    return parts.groupBy("ds").agg(F.sum("row_count").alias("row_count"), *unions)
 
 
 def trailing_coverage(sketches: DataFrame, spans: Sequence[int] = (1, 7)) -> DataFrame:
@@ -88,3 +96,8 @@ def sampled_wind_effect(silver: DataFrame, one_in: int = 20, seed: int = 0) -> D
             (F.stddev_samp("pm2_5") / F.sqrt(sampled)).alias("std_error"),
         )
     )
+
+
+def _lane() -> Column:
+    """Groups scan tasks by the hundreds, so that no one task merges all sketches of a large date."""
+    return F.shiftright(F.spark_partition_id(), 9).alias("lane")

@@ -90,6 +90,6 @@ def _rank_moments(complete: DataFrame) -> Moments:
     sizes = dict(ranks.groupBy("metric").count().collect())
     for name in metrics:
         lookup = ranks.where(F.col("metric") == name).select(F.col("value").alias(name), "rank")
-        looked_up = sized_join(complete, lookup, sizes.get(name, 0), [name])
+        looked_up = sized_join(complete, lookup, [name], lookup_rows=sizes.get(name, 0))
         complete = looked_up.drop(name).withColumnRenamed("rank", name)
     return moments(complete, metrics, origin=[0.0] * len(metrics))

@@ -75,7 +75,7 @@ def outliers(silver: DataFrame, threshold: float = 6.0, min_hours: int = 24) ->
     def with_median(rows: DataFrame, of: str, name: str) -> DataFrame:
         medians = exact_medians(rows, ["city_name"], of).where(F.col("values") >= min_hours)
         medians = checkpoint(medians.select("city_name", F.col("median").alias(name)))
-        return sized_join(rows, medians, medians.count(), ["city_name"])
+        return sized_join(rows, medians, ["city_name"])
 
     deviation = F.col("pm2_5") - F.col("median_pm2_5")
     centred = with_median(checkpoint(known_hours(silver, "pm2_5")), "pm2_5", "median_pm2_5")

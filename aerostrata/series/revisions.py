@@ -1,16 +1,18 @@
 """How the forecast for one city and hour changes from run to run.
 
-A city that is polled on demand can have any number of runs for one hour. The runs of an hour are
-therefore handled per day of the run, and only one summary row per day meets the others.
+Most hours have few runs, which one window handles. A city that is polled on demand can have any
+number for one hour. The runs of such an hour are handled per day of the run, and only one summary
+row per day meets the others.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.clock import DAY, whole_periods
 from aerostrata.functions.stats import denoise
+from aerostrata.operators.joins import is_hot
 from aerostrata.operators.latest import CITY_HOUR
 
 _BLOCK = [*CITY_HOUR, "run_day"]
@@ -24,19 +26,42 @@ def revision_history(silver: DataFrame, indicator: str = "temperature_2m") -> Da
     """
     value, position, changed = F.col(indicator), F.col("position"), F.col("changed")
     in_block = Window.partitionBy(_BLOCK).orderBy("run_at")
-    runs = (
-        _forecasts(silver, [indicator])
-        .withColumn("position", F.row_number().over(in_block))
-        .withColumn("changed", (position > 1) & ~value.eqNullSafe(F.lag(value).over(in_block)))
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hot = is_hot(silver, CITY_HOUR)
+    starts = (
+        _forecasts(silver, [indicator], hot)
+        .withColumns(
+            {
+                "position": F.row_number().over(in_block),
+                "previous": F.lag(value).over(in_block),
+                "size": F.count("*").over(whole_block),
+            }
+        )
+        .withColumn("changed", (position > 1) & ~value.eqNullSafe(F.col("previous")))
+        .where(changed | (position == 1))
+        .withColumns(
+            {
+                "number": F.row_number().over(in_block),
+                "until": F.lead("run_at").over(in_block),
+                "following": F.lead(position).over(in_block),
+            }
+        )
     )
-    starts = runs.join(_block_context(runs, indicator), _BLOCK)
-    return starts.where(changed | ((position == 1) & F.col("opens_version"))).select(
-        *CITY_HOUR,
-        (F.col("versions_before") + F.row_number().over(in_block)).cast("int").alias("version"),
-        value,
-        F.col("run_at").alias("valid_from"),
-        F.coalesce(F.lead("run_at").over(in_block), "next_start").alias("valid_to"),
-        (F.coalesce(F.lead(position).over(in_block), "next_position") - position).alias("runs"),
+    # A block without context is its hour's only one.
+    opens = F.coalesce("opens_version", F.lit(True))
+    next_position = F.coalesce("following", "next_position", F.col("size") + 1)
+    version = F.zeroifnull("versions_before") + F.col("number") - (~opens).cast("int")
+    return (
+        starts.join(_block_context(starts.where(hot), indicator), _BLOCK, "left")
+        .where(changed | opens)
+        .select(
+            *CITY_HOUR,
+            version.cast("int").alias("version"),
+            value,
+            F.col("run_at").alias("valid_from"),
+            F.coalesce("until", "next_start").alias("valid_to"),
+            (next_position - position).alias("runs"),
+        )
     )
 
 
@@ -45,14 +70,15 @@ def drift_by_lead(
     indicators: Sequence[str] = ("temperature_2m", "wind_speed_10m", "pm2_5", "ozone"),
 ) -> DataFrame:
     """How far earlier forecasts stray from an hour's last one, by whole days of lead time."""
-    runs = _forecasts(silver, indicators)
-    last_of_day = F.max(F.struct("run_at", *indicators))
-    finals = runs.groupBy(_BLOCK).agg(
-        F.max(last_of_day).over(Window.partitionBy(CITY_HOUR)).alias("final")
-    )
+    hot = is_hot(silver, CITY_HOUR)
+    runs = _forecasts(silver, indicators, hot)
+    last = F.max(F.struct("run_at", *indicators))
+    last_of_all_blocks = F.max(last).over(Window.partitionBy(CITY_HOUR)).alias("final")
     run_at, error = F.col("run_at"), F.col("error")
     return (
-        runs.join(finals, _BLOCK)
+        runs.withColumn("last_of_block", last.over(Window.partitionBy(_BLOCK)))
+        .join(runs.where(hot).groupBy(_BLOCK).agg(last_of_all_blocks), _BLOCK, "left")
+        .withColumn("final", F.coalesce("final", "last_of_block"))
         .where((run_at < F.col("final.run_at")) & (run_at <= F.col("time")))
         .select(
             whole_periods(run_at, F.col("time"), DAY).cast("int").alias("lead_days"),
@@ -70,22 +96,22 @@ def drift_by_lead(
     )
 
 
-def _forecasts(silver: DataFrame, indicators: Sequence[str]) -> DataFrame:
+def _forecasts(silver: DataFrame, indicators: Sequence[str], hot: Column) -> DataFrame:
     """One row per city, hour and run; where a run repeats an hour, the maximum counts."""
     values = (F.max(name).alias(name) for name in indicators)
     runs = silver.groupBy(*CITY_HOUR, "run_at").agg(*values)
-    return runs.withColumn("run_day", F.col("run_at").cast("date"))
+    return runs.withColumn("run_day", F.when(hot, F.col("run_at").cast("date")))
 
 
-def _block_context(runs: DataFrame, indicator: str) -> DataFrame:
+def _block_context(starts: DataFrame, indicator: str) -> DataFrame:
     """What each day of runs must know about the others to number and close its versions.
 
     ``next_start`` is the first version start after the day, and ``next_position`` its position
     counted from the day's first run, or the position after the very last run.
     """
     changed, opens = F.col("changed"), F.col("opens_version")
-    blocks = runs.groupBy(_BLOCK).agg(
-        F.count("*").alias("size"),
+    blocks = starts.groupBy(_BLOCK).agg(
+        F.max("size").alias("size"),
         F.count_if(changed).alias("changes"),
         F.min("run_at").alias("first_run"),
         F.min_by(indicator, "position").alias("first_value"),

@@ -40,21 +40,25 @@ def lagged_correlations(
 ) -> DataFrame:
     """How each cause correlates with the same city's PM2.5 from 0 to some hours later.
 
-    The pairs come from a window and are summed up where they arise, so none is ever shuffled.
+    Pairs are formed within a week of one city and summed up on the spot, so none is shuffled.
     """
     hour = HOUR // MICROSECOND
-    # Only times equally far past the hour can pair. Among those, all partners are the next rows.
+    # Only times equally far past the hour can pair. A block has at most one of those per hour,
+    # so it fits a short array in which an hour's partners are among the next entries.
     timeline = Timeline(["city_name", "phase"])
     hours = city_hours(silver, [*causes, "pm2_5"])
     hours = hours.withColumn("phase", period_number(F.col("time"), MICROSECOND) % hour)
-    ahead = timeline.in_order().rowsBetween(0, max_lag_hours)
+    entry = F.struct("clock", "borrowed", "pm2_5", *causes)
+    later = F.slice("series", F.col("index") + 1, max_lag_hours + 1)
+    lag = ((F.col("later.clock") - F.col("now.clock")) / hour).cast("int")
     pairs = (
         timeline.in_blocks(hours, ahead=max_lag_hours * HOUR)
-        .withColumn("reading", F.struct(F.col("clock").alias("then"), "pm2_5"))
-        .withColumn("later", F.collect_list("reading").over(ahead))
-        .where(~F.col("borrowed"))
-        .select(*causes, "clock", F.inline("later"))
-        .select(((F.col("then") - F.col("clock")) / hour).cast("int"), *causes, "pm2_5")
+        .groupBy(*timeline.keys, "block")
+        .agg(F.sort_array(F.collect_list(entry)).alias("series"))
+        .select("series", F.posexplode("series").alias("index", "now"))
+        .where(~F.col("now.borrowed"))
+        .select("now", F.explode(later).alias("later"))
+        .select(lag, *(F.col("now")[cause] for cause in causes), "later.pm2_5")
         .toDF("lag_hours", *causes, "pm2_5")
         .where(F.col("lag_hours") <= max_lag_hours)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from aerostrata.operators.execution import distinct_dates
-from aerostrata.operators.joins import not_matching
+from aerostrata.operators.joins import Scope
 from aerostrata.sources.paths import StoragePath
 from aerostrata.sources.tables import empty_table
 
@@ -52,10 +52,10 @@ class DatedTable:
         return reader.parquet(*folders).to(self.schema)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The given rows whose key, which includes the date, the table does not hold yet."""
+        """The given rows whose key, which includes ``ds``, the table does not hold yet."""
         if not self.dates():
             return rows
-        return not_matching(rows, self.read(distinct_dates(rows, self.date_column)).select(*key))
+        return Scope(self.read(distinct_dates(rows)).select(*key)).outside(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every existing file as it is."""
@@ -66,22 +66,19 @@ class DatedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.root.uri)
 
-    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Make ``rows`` the table's only rows for the keys in ``scope``, and keep all others.
+    def replace(self, rows: DataFrame, scope: Scope) -> None:
+        """Make ``rows`` the table's only rows within the scope, and keep all others.
 
-        ``scope`` has the date column and further key columns, such as ``run_at``. Keys that are
-        all new cost just an append. Otherwise the dates in scope are rewritten, and a date that
-        is left without rows is retired.
+        If the table has nothing in scope yet, as for every new run, this is just an append.
+        Otherwise the dates in scope are rewritten, and one that is left without rows is retired.
         """
-        dates = distinct_dates(scope, self.date_column) if self.dates() else []
-        stored = self.read(dates)
-        held = stored.select(scope.columns).distinct()
-        if held.join(scope.distinct(), scope.columns, "semi").isEmpty():
+        if not self.dates() or scope.inside(self.read(scope.dates)).isEmpty():
             self.append(rows)
             return
-        folders = [self._folder(day) for day in dates]
+        folders = [self._folder(day) for day in scope.dates]
         old_files = {folder: (self.root / folder).names() for folder in folders}
-        self.overwrite_partitions(not_matching(stored, scope).unionByName(rows.to(self.schema)))
+        kept = scope.outside(self.read(scope.dates))
+        self.overwrite_partitions(kept.unionByName(rows.to(self.schema)))
         for folder in folders:
             if (self.root / folder).names() == old_files[folder]:
                 self.root.retire(folder)

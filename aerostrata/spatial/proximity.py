@@ -26,7 +26,7 @@ def compare_with_neighbours(
     hours = checkpoint(known_hours(silver, "pm2_5"))
     difference = F.col("pm2_5") - F.col("other_pm2_5")
     differences = (
-        sized_join(hours, nearest.select(pair), nearest.count(), ["city_name"])
+        sized_join(hours, nearest.select(pair), ["city_name"])
         .join(hours.toDF("neighbour", "time", "other_pm2_5"), ["neighbour", "time"])
         .groupBy(pair)
         .agg(

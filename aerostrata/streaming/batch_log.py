@@ -1,6 +1,6 @@
 """An append-only table that a streaming job writes exactly once."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +31,10 @@ class BatchLog:
         """Store the rows of a batch."""
         self._table.overwrite_partitions(rows.withColumn("batch", F.lit(batch)))
 
-    def unseen(
-        self, rows: DataFrame, batch: int, dates: Iterable[date], identity: Sequence[str]
-    ) -> DataFrame:
-        """One row for each identity that no earlier batch has logged under these dates."""
-        seen = self.read(dates).where(F.col("batch") < batch).select(*identity).distinct()
-        arrived = rows.dropDuplicates(list(identity))
-        same = [arrived[column].eqNullSafe(seen[column]) for column in identity]
-        return arrived.join(seen, same, "anti")
+
+def first_seen(rows: DataFrame, logged: DataFrame, batch: int) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch has logged; null equals null."""
+    earlier = logged.where(F.col("batch") < batch)
+    both = rows.withColumn("batch", F.lit(batch)).unionByName(earlier)
+    first = both.groupBy(rows.columns).agg(F.min("batch").alias("batch"))
+    return first.where(F.col("batch") == batch).drop("batch")

@@ -36,15 +36,18 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame, deliveries: int = 3) -> None:
-    """Deliver tables, as read from their files, in parts and restart a job for every part.
+def replay(
+    job: Callable[..., DataStreamWriter], *tables: DataFrame, arrival: str, deliveries: int = 3
+) -> None:
+    """Deliver stored tables in parts of about equal size, and restart a job for every part.
 
-    ``job`` is called with one inbox per table. Rows are dealt out by their place in the files, so
-    copies, retries and partners end up in different deliveries and in no particular order.
+    ``job`` is called with one inbox per table. Rows come in the order of the time ``arrival``.
     """
 
     def pack(table: DataFrame) -> StoragePath:
-        part = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(deliveries))
+        fractions = [number / deliveries for number in range(1, deliveries)]
+        borders = table.agg(F.percentile_approx(arrival, fractions, 100)).scalar()
+        part = sum((F.col(arrival) > borders[index]).cast("int") for index in range(len(fractions)))
         inbox = StoragePath(table.sparkSession, new_workspace(table.sparkSession, "inbox"))
         table.withColumn("part", part).write.partitionBy("part").parquet((inbox / "_held").uri)
         return inbox

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.feeds import STANDARD_FEEDS, Feed, bronze_schema, indicator_type
 from aerostrata.operators.execution import cached, concurrently, distinct_dates
+from aerostrata.operators.joins import Scope
 from aerostrata.operators.merge import DOCUMENT, merge_feeds, with_valid_time
 from aerostrata.plans.bronze import decode_documents, flatten, unsound
 from aerostrata.plans.gold import STANDARD_RULES, ReportRules
@@ -15,7 +16,7 @@ from aerostrata.plans.hourly import rebuild
 from aerostrata.plans.lake import REJECTED_DOCUMENTS, Lake
 from aerostrata.plans.landing import land, successful
 from aerostrata.sources.tables import RESPONSES, SILVER, schema_of, with_columns
-from aerostrata.streaming.batch_log import BatchLog
+from aerostrata.streaming.batch_log import BatchLog, first_seen
 from aerostrata.streaming.inbox import for_each_batch, read_inbox
 
 
@@ -31,7 +32,8 @@ def refresh_job(
     def on_batch(responses: DataFrame, _: int) -> None:
         land(lake, responses)
         merged_feed = F.col("feed").isin([feed.name for feed in lake.feeds])
-        rebuild(lake, successful(responses).where(merged_feed).select(DOCUMENT), rules=rules)
+        touched = Scope(successful(responses).where(merged_feed).select(DOCUMENT))
+        rebuild(lake, touched, rules=rules)
 
     return for_each_batch(read_inbox(lake.spark, inbox, RESPONSES), folder, on_batch)
 
@@ -64,7 +66,8 @@ class BronzeIngest:
 
     def on_batch(self, responses: DataFrame, batch: int) -> None:
         """Log or quarantine the responses that no earlier batch has brought."""
-        new = self._receipts.unseen(responses, batch, distinct_dates(responses), ["response_id"])
+        seen = self._receipts.read(distinct_dates(responses)).where(F.col("batch") < batch)
+        new = responses.dropDuplicates(["response_id"]).join(seen, "response_id", "anti")
         with cached(decode_documents(new, self.feed)) as documents:
             concurrently(
                 partial(self.log.write, flatten(documents), batch),
@@ -77,7 +80,8 @@ class FeedJoin:
     """Pairs weather and air-quality hours that arrive on separate streams, in any order.
 
     Each side's distinct rows are logged. A pair is complete, and is appended to silver, in the
-    batch that brings the later of its two rows.
+    batch that brings the later of its two rows. Of the logs, only the runs and cities that a batch
+    touches are shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -105,9 +109,9 @@ class FeedJoin:
         def log_side(feed: str) -> DataFrame:
             side, columns = self._sides[feed], self._schemas[feed].names
             arrived = with_valid_time(rows.where(F.col("feed") == feed).select(columns))
-            side.write(side.unseen(arrived, batch, dates, columns), batch)
-            return side.read(dates)
+            side.write(first_seen(arrived, touched.inside(side.read(touched.dates)), batch), batch)
+            return touched.inside(side.read(touched.dates))
 
-        dates = distinct_dates(rows)
+        touched = Scope(rows.select(DOCUMENT))
         pairs = merge_feeds(concurrently(*(partial(log_side, feed) for feed in self._sides)))
         self.silver.write(pairs.where(F.greatest("batch", "batch_right") == batch), batch)

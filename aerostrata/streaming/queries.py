@@ -19,14 +19,15 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep bronze, silver and the reports current as responses arrive; list the hourly reports."""
     root = new_workspace(spark, "lake")
     lake = Lake.under(spark, root)
-    replay(partial(refresh_job, lake, root), read_table(spark, data_dir, "feed_responses"))
+    responses = read_table(spark, data_dir, "feed_responses")
+    replay(partial(refresh_job, lake, root), responses, arrival="received_at")
     return read_report(lake.gold, HOURLY)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving air-quality documents to a bronze log exactly once."""
     ingest = BronzeIngest(spark, new_workspace(spark, "bronze-log"), AIR_QUALITY)
-    replay(ingest.job, read_table(spark, data_dir, "feed_responses"))
+    replay(ingest.job, read_table(spark, data_dir, "feed_responses"), arrival="received_at")
     return ingest.log.read().drop("batch")
 
 
@@ -34,26 +35,26 @@ def stream_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge weather and air-quality hours from two streams, ignoring rows that were loaded twice."""
     join = FeedJoin(spark, new_workspace(spark, "feed-join"))
     weather = read_table(spark, data_dir, "weather_hours")
-    replay(join.job, weather, read_table(spark, data_dir, "air_quality_hours"))
+    replay(join.job, weather, read_table(spark, data_dir, "air_quality_hours"), arrival="run_at")
     return join.silver.read().drop("batch")
 
 
 def stream_running_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each city's summary statistics current without rereading the history."""
     statistics = RunningStatistics(spark, new_workspace(spark, "running-statistics"))
-    replay(statistics.job, read_history(spark, data_dir))
+    replay(statistics.job, read_history(spark, data_dir), arrival="run_at")
     return statistics.read()
 
 
 def stream_pollution_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts for very high PM2.5 forecasts, and withdraw them when newer runs disagree."""
     alerts = PollutionAlerts(spark, new_workspace(spark, "pollution-alerts"))
-    replay(alerts.job, read_history(spark, data_dir))
+    replay(alerts.job, read_history(spark, data_dir), arrival="run_at")
     return alerts.read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each feed's failure rate and late answers in sliding three-hour windows."""
     health = FetchHealth(spark, new_workspace(spark, "fetch-health"))
-    replay(health.job, read_table(spark, data_dir, "feed_responses"))
+    replay(health.job, read_table(spark, data_dir, "feed_responses"), arrival="received_at")
     return health.read()
