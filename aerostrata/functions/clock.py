@@ -33,6 +33,12 @@ def period_number(time: Column, period: timedelta) -> Column:
     return whole_periods(F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'"), time, period)
 
 
+def in_gmt(instant: Column) -> Column:
+    """A timestamp with a zone as the zoneless time that clocks in Greenwich show."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return epoch + F.unix_micros(instant) * F.lit(MICROSECOND)
+
+
 def start_of_hour(time: Column) -> Column:
     """The full hour on or before a time."""
     return time.cast("date").cast("timestamp_ntz") + F.hour(time) * F.lit(HOUR)

@@ -83,13 +83,14 @@ def elements(array: Column, pattern: str, as_type: str) -> Column:
         array.try_cast("array<variant>"),
         lambda element: F.when(has_type(element, pattern), element.try_cast(as_type)),
     )
-    uniform = has_type(array, f"ARRAY<({pattern})>")
-    return F.when(uniform, array.try_cast(f"array<{as_type}>")).otherwise(one_by_one)
+    # By way of JSON text is twice as fast as casting a variant's decimals.
+    at_once = F.from_json(F.to_json(array), f"array<{as_type}>")
+    return F.when(has_type(array, f"ARRAY<({pattern})>"), at_once).otherwise(one_by_one)
 
 
 def array_length(value: Column) -> Column:
     """The number of elements of a variant; null unless it is an array."""
-    return F.array_size(value.try_cast("array<string>"))
+    return F.json_array_length(F.to_json(value))
 
 
 def array_shapes(hourly: Column) -> Column:

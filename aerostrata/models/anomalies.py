@@ -42,8 +42,11 @@ def unusual_hours(silver: DataFrame, threshold: float = 4.0) -> DataFrame:
     suggest for the ``suspect``. The model is fitted twice, the second time without the hours that
     the first found unusual, so that faults do not teach it to expect faults.
     """
-    features = [F.col(name).cast("double") if name in _LINEAR else log_scale(name) for name in METRICS]
-    hours = checkpoint(city_hours(silver, METRICS)).withColumns(dict(zip(_FEATURES, features)))
+    features = {
+        feature: F.col(name).cast("double") if name in _LINEAR else log_scale(name)
+        for feature, name in zip(_FEATURES, METRICS)
+    }
+    hours = checkpoint(city_hours(silver, METRICS)).withColumns(features)
     ordinary = _scored(hours, _fit(hours)).where(F.col("score") <= threshold)
     scored = _scored(hours, _fit(checkpoint(ordinary.select("precipitation", *_FEATURES))))
 
@@ -61,8 +64,8 @@ def unusual_hours(silver: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 
 def _fit(hours: DataFrame) -> Model:
-    kinds = (False, True)
-    fits = concurrently(*(partial(moments, hours.where(is_wet() == wet), _FEATURES) for wet in kinds))
+    kinds = {wet: hours.where(is_wet() == wet) for wet in (False, True)}
+    fits = concurrently(*(partial(moments, rows, _FEATURES) for rows in kinds.values()))
     floor = _MIN_VARIANCE * np.eye(len(_FEATURES))
     return {
         wet: (fit.mean, fit.covariance + floor)

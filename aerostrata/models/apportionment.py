@@ -85,7 +85,8 @@ def learn_profiles(days: DataFrame) -> np.ndarray:
         .agg(*((F.sum(total * F.col(name)) / weight).alias(name) for name in SPECIES))
     )
     mixes = np.array(sorted(collect_small(histogram.select(*SPECIES)))).reshape(-1, len(SPECIES))
-    profiles = np.array([[0.8 if name == marker else 0.05 for name in SPECIES] for marker in MARKERS.values()])
+    is_marker = [[name == marker for name in SPECIES] for marker in MARKERS.values()]
+    profiles = np.where(is_marker, 0.8, 0.05)
     strengths = mixes @ profiles.T
     for _ in range(_SWEEPS):
         _improve(strengths, profiles, mixes)

@@ -27,9 +27,11 @@ def climate_clusters(silver: DataFrame, clusters: int = 4) -> DataFrame:
         name: (F.col(name) - float(mean)) / float(spread) if spread else F.lit(0.0)
         for name, mean, spread in zip(CLIMATE, stats.mean, stats.spread)
     }
-    assigned = kmeans(checkpoint(profiles.withColumns(standardised)), CLIMATE, clusters)
-    names = [name for _, name in sorted(assigned.groupBy("cluster").agg(F.min("city_name")).collect())]
-    cluster = F.get(constant(names, "array<string>"), "cluster").alias("cluster")
+    points = checkpoint(profiles.withColumns(standardised))
+    assigned = kmeans(points, "city_name", CLIMATE, clusters)
+    first_cities = sorted(assigned.groupBy("cluster").agg(F.min("city_name")).collect())
+    names = constant([name for _, name in first_cities], "array<string>")
+    cluster = F.get(names, "cluster").alias("cluster")
     return assigned.select("city_name", cluster, "distance", "avg_pm2_5")
 
 
@@ -40,13 +42,10 @@ def city_and_day_effects(silver: DataFrame) -> DataFrame:
     mean less the mean effect of its days, which leaves one unknown per calendar day. Those are
     found by conjugate gradients; each step is a Spark pass over the distinct sets of polled days.
     """
-    observations = daily_pm2_5(silver).select("city_name", F.unix_date("day").alias("day"), "avg_pm2_5")
-    cities = checkpoint(
-        observations.groupBy("city_name").agg(
-            F.avg("avg_pm2_5").alias("raw_pm2_5"),
-            F.sort_array(F.collect_list(F.struct("day", "avg_pm2_5"))).alias("observed"),
-        )
-    )
+    # A city's list is bounded by the calendar: one entry per day.
+    observed = F.sort_array(F.collect_list(F.struct("day", "avg_pm2_5"))).alias("observed")
+    by_city = daily_pm2_5(silver).groupBy("city_name")
+    cities = checkpoint(by_city.agg(F.avg("avg_pm2_5").alias("raw_pm2_5"), observed))
     calendar = sorted(
         collect_small(
             cities.select("raw_pm2_5", F.inline("observed"))
@@ -54,12 +53,10 @@ def city_and_day_effects(silver: DataFrame) -> DataFrame:
             .agg(F.count("*"), F.sum(F.col("avg_pm2_5") - F.col("raw_pm2_5")))
         )
     )
-    first_day, last_day = (calendar[0].day, calendar[-1].day) if calendar else (0, 0)
-    polled, excess = np.zeros((2, last_day - first_day + 1))
-    for day, count, total in calendar:
-        polled[day - first_day], excess[day - first_day] = count, total
-
-    cities = cities.withColumn("slots", F.transform("observed", lambda seen: seen.day - first_day))
+    polled, excess = (np.array([row[column] for row in calendar], float) for column in (1, 2))
+    days = constant([str(row.day) for row in calendar], "array<date>")
+    slots = F.transform("observed.day", lambda day: F.array_position(days, day) - 1)
+    cities = cities.withColumn("slots", slots)
     schedules = checkpoint(cities.groupBy("slots").count())
 
     def with_mean_effect(rows: DataFrame, effects: np.ndarray) -> DataFrame:
@@ -80,7 +77,7 @@ def city_and_day_effects(silver: DataFrame) -> DataFrame:
             result[slot] -= total
         return result
 
-    effects = _conjugate_gradients(excess_under, excess, polled.clip(min=1))
+    effects = _conjugate_gradients(excess_under, excess, polled)
     return with_mean_effect(cities, effects).select(
         "city_name",
         F.size("slots").cast("bigint").alias("days"),

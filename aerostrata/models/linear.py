@@ -41,7 +41,8 @@ def _least_squares(stats: Moments) -> list[tuple]:
     if freedom <= 0 or not spread.all() or np.linalg.eigvalsh(correlation)[0] < _EXACT:
         return []
     precision = np.linalg.inv(correlation) / np.outer(spread, spread)
-    centre, with_target, variance = stats.mean[:-1], stats.covariance[-1, :-1], stats.spread[-1] ** 2
+    centre = stats.mean[:-1]
+    with_target, variance = stats.covariance[-1, :-1], stats.spread[-1] ** 2
     slopes = precision @ with_target
     unexplained = variance - slopes @ with_target
     unexplained = unexplained if unexplained > _EXACT * variance else 0.0

@@ -97,10 +97,10 @@ def weather_features() -> dict[str, Column]:
 def next_day_features() -> dict[str, Column]:
     """The weather features, and what was known of pollution and its weather a day earlier."""
     same_hour, whole_day = CITY_TIMELINE.between(-DAY, -DAY), CITY_TIMELINE.trailing(DAY, lag=DAY)
-    earlier = {
-        f"{name}_day_before": F.avg(name).over(whole_day) for name in ("log_pm2_5", "log_wind", "wet")
-    }
-    return weather_features() | earlier | {"log_pm2_5_same_hour": F.max("log_pm2_5").over(same_hour)}
+    features = weather_features() | {"log_pm2_5_same_hour": F.max("log_pm2_5").over(same_hour)}
+    for name in ("log_pm2_5", "log_wind", "wet"):
+        features[f"{name}_day_before"] = F.avg(name).over(whole_day)
+    return features
 
 
 def hourly_features(silver: DataFrame, features: dict[str, Column]) -> DataFrame:

@@ -26,7 +26,7 @@ def distinct_dates(rows: DataFrame, column: str = "ds") -> list[date]:
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan of fewer splits than cores ahead of costly work. A large scan stays as it is."""
+    """Spread a scan with fewer splits than cores ahead of costly work; leave a large one be."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
 

@@ -7,7 +7,7 @@ They support the join types that keep or filter the left side: inner, left, semi
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,9 @@ def salted_join(
     """
     salt = F.pmod(F.xxhash64(*(spread or rows.columns)), F.lit(SALTS)).cast("int")
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
+    # Spark's size estimates overlook the copies, so it must not choose a broadcast by itself.
+    joined = rows.withColumn("salt", salt).join(copies.hint("merge"), [*keys, "salt"], how)
+    return joined.drop("salt")
 
 
 def sized_join(
@@ -57,19 +59,25 @@ def sized_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def hot_keys(keys: DataFrame) -> list[int]:
+    """Hashes of the very frequent rows, judged from a sample; the list ends one past its limit.
+
+    It may err near the threshold, so only the choice of a plan may depend on it, never a result.
+    """
+    fraction = min(_SAMPLED_PER_HOT_KEY / HOT_ROWS, 1.0)
+    counts = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*keys.columns)).count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * fraction)
+    return [key for key, _ in hot.take(_LISTED_HOT_KEYS + 1)]
+
+
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for keys that need a plan of their own, judged from a sample of the rows.
+    """A test for the keys that need a plan of their own.
 
     It is plain false if there are none, so the optimizer drops that plan, and plain true if there
-    are too many to list. It may err near the threshold; only speed may depend on it.
+    are too many to list.
     """
-    fraction = min(_SAMPLED_PER_HOT_KEY / HOT_ROWS, 1.0)
-    key = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= HOT_ROWS * fraction).take(_LISTED_HOT_KEYS + 1)
-    if 0 < len(hot) <= _LISTED_HOT_KEYS:
-        return key.isin([row[0] for row in hot])
-    return F.lit(bool(hot))
+    hot = hot_keys(rows.select(*keys))
+    return F.xxhash64(*keys).isin(hot) if 0 < len(hot) <= _LISTED_HOT_KEYS else F.lit(bool(hot))
 
 
 class Scope:
@@ -80,12 +88,14 @@ class Scope:
 
     def __init__(self, keys: DataFrame):
         self.columns = keys.columns
-        self._source = keys
+        self._keys = keys
+        self._counts: dict[date, int] | None = None
+        self._lock = Lock()
 
     @property
     def dates(self) -> list[date]:
         """The dates of the keys, ascending."""
-        return sorted(self._keys_per_date)
+        return sorted(self._keys_per_date())
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
@@ -95,15 +105,17 @@ class Scope:
         """The rows that have none of the keys."""
         return self._filter(rows, "anti")
 
-    @cached_property
-    def _keys(self) -> DataFrame:
-        return checkpoint(self._source.distinct())
-
-    @cached_property
     def _keys_per_date(self) -> dict[date, int]:
-        return dict(collect_small(self._keys.groupBy("ds").count()))
+        with self._lock:
+            if self._counts is None:
+                self._keys = checkpoint(self._keys.distinct())
+                self._counts = dict(collect_small(self._keys.groupBy("ds").count()))
+            return self._counts
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        size = sum(self._keys_per_date.values())
+        size = sum(self._keys_per_date().values())
+        if how == "semi" and size > BROADCAST_ROWS and {"ds", "run_at"} < set(self.columns):
+            # Many keys mostly belong to few runs, which rule out most rows ahead of the shuffle.
+            rows = Scope(self._keys.select("ds", "run_at")).inside(rows)
         keys = self._keys if size else self._keys.limit(0)
         return sized_join(rows, keys, self.columns, how, size).select(rows.columns)

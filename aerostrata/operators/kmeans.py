@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 _SETTLED = 1e-7
 
 
-def kmeans(points: DataFrame, features: Sequence[str], clusters: int) -> DataFrame:
+def kmeans(points: DataFrame, key: str, features: Sequence[str], clusters: int) -> DataFrame:
     """Add each point's ``cluster`` number and its ``distance`` from the mean of that cluster.
 
-    No cluster is empty; with fewer distinct points there are fewer clusters. The points are read
-    once per step, so they should be cheap to read.
+    ``key`` identifies a point. No cluster is empty; with fewer distinct points there are fewer
+    clusters. The points are read once per step, so they should be cheap to read.
     """
-    centres = _seed(points, features, [], clusters)
+    centres = _seed(points, key, features, [], clusters)
     if not centres:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     while True:
@@ -31,17 +31,17 @@ def kmeans(points: DataFrame, features: Sequence[str], clusters: int) -> DataFra
         )
         means = [row[1:] for row in sorted(assigned.groupBy("cluster").avg(*features).collect())]
         if len(means) < len(centres):
-            means = _seed(points, features, means, clusters)
+            means = _seed(points, key, features, means, clusters)
         elif np.linalg.norm(np.subtract(means, centres), axis=1).max() < _SETTLED:
             own = F.get(_squared_distances(features, means), "cluster")
             return assigned.withColumn("distance", F.sqrt(own))
         centres = means
 
 
-def _seed(points: DataFrame, features: Sequence[str], centres: list, wanted: int) -> list:
-    """Add centres as k-means++ does, with a hash of the point in place of a random number."""
+def _seed(points: DataFrame, key: str, features: Sequence[str], centres: list, wanted: int) -> list:
+    """Add centres as k-means++ does, with a hash of the key in place of a random number."""
     while len(centres) < wanted:
-        draw = F.pmod(F.xxhash64(F.lit(len(centres)), *features), F.lit(2**40))
+        draw = F.pmod(F.xxhash64(F.lit(len(centres)), key), F.lit(2**40))
         weight = F.array_min(_squared_distances(features, centres)) if centres else F.lit(1.0)
         # The greatest weight over an exponential draw falls to each point in proportion to weight.
         score = weight / -F.log((draw + 0.5) / 2**40)

@@ -51,7 +51,7 @@ def _links(sites: DataFrame, side: float, reach_km: float) -> DataFrame:
     nodes = [F.col("one.node").alias("a"), F.col("other.node").alias("b")]
     witnessed = F.exists(
         "one.witnesses",
-        lambda here: F.exists("other.witnesses", lambda there: distance_km(here, there) <= reach_km),
+        lambda a: F.exists("other.witnesses", lambda b: distance_km(a, b) <= reach_km),
     )
     crowded = F.greatest(F.size("one.witnesses"), F.size("other.witnesses")) > WITNESSES
 
@@ -113,7 +113,8 @@ def _nearby_pairs(cubes: DataFrame) -> DataFrame:
         probes = probes.withColumn(axis, F.explode(F.sequence(*ends)))
     probes = probes.select(F.struct("day", *_AXES).alias("area"), "one")
     targets = cubes.select(_enclosing(F.col("cube")).alias("area"), F.struct("*").alias("other"))
-    return probes.join(targets, "area").where(F.col("one.node") < F.col("other.node"))
+    pairs = probes.hint("merge").join(targets, "area")
+    return pairs.where(F.col("one.node") < F.col("other.node"))
 
 
 def _gap_in_cubes() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.clock import parse_feed_time
+from aerostrata.operators.joins import hot_keys
 
 # Forecasts of different runs overlap in time, so the run is part of what identifies an hour.
 RUN = ["ds", "run_at"]
@@ -18,26 +19,30 @@ def merge_feeds(tables: Sequence[DataFrame]) -> DataFrame:
     """The combinations of one row per table that agree in run, city and time.
 
     Unmatched hours vanish and repeated keys multiply. Columns keep the order of the tables, and a
-    name that is already taken gets the suffix ``_right``. All joins share one key, so each table
-    is shuffled once, and that key is fine enough to spread a busy city, run or date evenly.
-    """
-
-    def attach(left: DataFrame, right: DataFrame) -> DataFrame:
-        names = {}
-        for column in right.drop(*RUN_HOUR).columns:
-            name = column
-            while name in left.columns or name in names.values():
-                name += "_right"
-            names[column] = name
-        renamed = right.select(*RUN_HOUR, *(F.col(old).alias(new) for old, new in names.items()))
-        return left.join(renamed, RUN_HOUR).select(*left.columns, *names.values())
+    name that is already taken gets the suffix ``_right``.
 
-    return reduce(attach, tables)
+    All joins share one key, so each table is shuffled once. That key is fine enough to spread a
+    busy city, run or date evenly, and Spark's skew handling splits masses of copies of one hour.
+    """
+    merged, *others = tables
+    # Spark can split only a join that has shuffles of its own. Where a chain of joins has a hot
+    # key, one more key column that differs from join to join makes sure of that.
+    keys = (table.select(RUN_HOUR) for table in tables)
+    hot = len(others) > 1 and hot_keys(reduce(DataFrame.union, keys))
+    for step, table in enumerate(others):
+        added = _without_clashes(table, merged.columns)
+        columns = [*merged.columns, *added.drop(*RUN_HOUR).columns]
+        lane = {"lane": F.xxhash64(F.lit(step), *RUN_HOUR)} if hot else {}
+        merged = merged.withColumns(lane).join(added.withColumns(lane), [*RUN_HOUR, *lane])
+        merged = merged.select(columns)
+    return merged
 
 
 def with_valid_time(bronze: DataFrame) -> DataFrame:
     """The bronze rows whose time is real, with ``time`` as a timestamp."""
-    return bronze.withColumn("time", parse_feed_time(F.col("time"))).where(F.isnotnull("time"))
+    # Exploding one element keeps the optimizer from copying the whole parse into the filter.
+    parsed = F.explode(F.array(parse_feed_time(F.col("time"))))
+    return bronze.withColumn("time", parsed).where(F.isnotnull("time"))
 
 
 def merge_hours(tables: Sequence[DataFrame]) -> DataFrame:
@@ -49,3 +54,12 @@ def merge_invalid_hours(tables: Sequence[DataFrame]) -> DataFrame:
     """The combinations that ``merge_hours`` leaves out because all feeds sent the same junk."""
     invalid = parse_feed_time(F.col("time")).isNull()
     return merge_feeds([table.where(invalid) for table in tables])
+
+
+def _without_clashes(table: DataFrame, taken: Sequence[str]) -> DataFrame:
+    names = []
+    for name in table.columns:
+        while name not in RUN_HOUR and (name in taken or name in names):
+            name += "_right"
+        names.append(name)
+    return table.toDF(*names)

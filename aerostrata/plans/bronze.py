@@ -1,8 +1,8 @@
 """Bronze: turning documents of parallel arrays into typed rows, one per forecast hour."""
 
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import Feed
@@ -22,13 +22,18 @@ def decode_documents(responses: DataFrame, feed: Feed) -> DataFrame:
 
     Only unsound documents keep their body, so the result is small enough to cache.
     """
-    body, read, sound = F.col("body"), F.col("read"), F.isnull("reason")
-    return (
-        responses.withColumn("read", read_declared(body, feed))
-        .withColumn("reason", F.when(~read["plain"], structure_fault(body, feed.indicators)))
-        .withColumns({"hourly": F.when(sound, read["hourly"]), "body": F.when(~sound, body)})
-        .drop("read")
-    )
+    read, reason = _decoding(feed)
+    sound = F.isnull("reason")
+    kept = {"hourly": F.when(sound, F.col("read.hourly")), "body": F.when(~sound, F.col("body"))}
+    judged = responses.withColumn("read", read).withColumn("reason", reason)
+    return judged.withColumns(kept).drop("read")
+
+
+@cache
+def _decoding(feed: Feed) -> tuple[Column, Column]:
+    """These expressions are large, so a streaming job builds them once and not for every batch."""
+    body, plain = F.col("body"), F.col("read.plain")
+    return read_declared(body, feed), F.when(~plain, structure_fault(body, feed.indicators))
 
 
 def run_documents(responses: DataFrame, feed: Feed) -> DataFrame:

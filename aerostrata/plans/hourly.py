@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.feeds import Feed
 from aerostrata.operators.execution import concurrently
 from aerostrata.operators.joins import Scope
 from aerostrata.operators.merge import RUN
@@ -25,12 +26,13 @@ def run_hour(
     transport: Transport,
     strict: bool = False,
     rules: ReportRules = STANDARD_RULES,
-) -> None:
-    """One scheduled run: fetch all feeds for all cities and update every layer of its date."""
-    fetch_and_land(lake, cities, [run_at], transport, strict)
+) -> DataFrame:
+    """One scheduled run: fetch all feeds, update every layer, and return the answers."""
+    answers = fetch_and_land(lake, cities, [run_at], transport, strict)
     start = F.lit(run_at.isoformat()).cast("timestamp_ntz")
     landed = lake.landing.read([run_at.date()]).where(F.col("run_at") == start)
-    rebuild(lake, Scope(landed.select(RUN)), strict, rules)
+    rebuild(lake, landed.select(*RUN, "feed"), strict, rules)
+    return answers
 
 
 def process_responses(
@@ -44,24 +46,31 @@ def process_responses(
     if dates is not None:
         responses = responses.where(F.col("ds").isin(list(dates)))
     land(lake, responses)
-    rebuild(lake, Scope(responses.select(RUN)), strict, rules)
+    rebuild(lake, responses.select(*RUN, "feed"), strict, rules)
 
 
 def rebuild(
-    lake: Lake, scope: Scope, strict: bool = False, rules: ReportRules = STANDARD_RULES
+    lake: Lake, touched: DataFrame, strict: bool = False, rules: ReportRules = STANDARD_RULES
 ) -> None:
     """Derive bronze and silver anew from landing for some runs or documents, and report on them.
 
-    Each layer is a function of the one before, so doing this twice, or again after a failure,
-    leaves the same rows.
+    ``touched`` has ``feed`` and the columns of ``RUN`` or ``DOCUMENT``. Each layer is a function
+    of the one before, so doing this twice, or again after a failure, leaves the same rows.
     """
-    if not (dates := scope.dates):
-        return
-    landed = scope.inside(lake.landing.read(dates))
-    concurrently(*(partial(build_bronze, lake, feed, landed, strict, scope) for feed in lake.feeds))
-    bronze = [scope.inside(lake.bronze(feed).read(dates)) for feed in lake.feeds]
-    build_silver(lake, bronze, strict, scope)
-    publish_reports(lake.silver.read(dates), lake.gold, dates, rules)
+
+    def rebuild_bronze(feed: Feed) -> None:
+        own = Scope(touched.where(F.col("feed") == feed.name).drop("feed"))
+        if own.dates:
+            build_bronze(lake, feed, own.inside(lake.landing.read(own.dates)), strict, own)
+
+    merged = F.col("feed").isin([feed.name for feed in lake.feeds])
+    scope = Scope(touched.where(merged).drop("feed"))
+    feed_jobs = (partial(rebuild_bronze, feed) for feed in lake.feeds)
+    dates, *_ = concurrently(lambda: scope.dates, *feed_jobs)
+    if dates:
+        bronze = [scope.inside(lake.bronze(feed).read(dates)) for feed in lake.feeds]
+        build_silver(lake, bronze, strict, scope)
+        publish_reports(lake.silver.read(dates), lake.gold, dates, rules)
 
 
 def backfill(

@@ -35,7 +35,9 @@ class Lake:
     feeds: tuple[Feed, ...] = STANDARD_FEEDS
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, feeds: tuple[Feed, ...] = STANDARD_FEEDS) -> Lake:
+    def under(
+        cls, spark: SparkSession, root: str, feeds: tuple[Feed, ...] = STANDARD_FEEDS
+    ) -> Lake:
         """A lake whose layers are subfolders of one root."""
         layers = (f"{root}/{layer}" for layer in ("landing", "bronze", "silver", "gold"))
         return cls(spark, *layers, feeds)

@@ -1,13 +1,12 @@
 """Landing: asking the feeds, and keeping their answers so that any run can be replayed."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import Feed
-from aerostrata.operators.joins import Scope
 from aerostrata.operators.merge import DOCUMENT
 from aerostrata.plans.lake import Lake
 from aerostrata.plans.strict import fail_on
@@ -55,10 +54,7 @@ def fetch_and_land(
     A run that is started again asks only for what it has not landed yet. In strict mode failed
     requests raise, after the successful ones are safe.
     """
-    requests = plan_requests(cities, lake.feeds, runs)
-    if lake.landing.dates():
-        landed = lake.landing.read(run.date() for run in runs)
-        requests = Scope(landed.select(*DOCUMENT, "feed")).outside(requests)
+    requests = lake.landing.missing(plan_requests(cities, lake.feeds, runs), [*DOCUMENT, "feed"])
     # Without the checkpoint, every later action would send the requests again.
     answers = checkpoint(transport(requests))
     land(lake, answers)
@@ -70,9 +66,9 @@ def fetch_and_land(
 
 def land(lake: Lake, responses: DataFrame) -> None:
     """Store each successful response once, however often it is delivered or offered."""
-    key = ["ds", "feed", "response_id"]
+    key = [*DOCUMENT, "feed", "response_id"]
     new = lake.landing.missing(successful(responses), key)
-    lake.landing.append(new.fillna({"body": ""}).dropDuplicates(key))
+    lake.landing.append(new.fillna({"body": ""}))
 
 
 def export_json_folder(responses: DataFrame, root: str) -> int:
@@ -81,14 +77,17 @@ def export_json_folder(responses: DataFrame, root: str) -> int:
     return write_json_folder(last.where(F.col("body") != ""), root)
 
 
-def responses_from_json_folder(lake: Lake, root: str) -> DataFrame:
-    """The files of a JSON landing folder as responses, taking each date as one run at midnight."""
-    midnight = F.col("ds").cast("timestamp_ntz")
-    return read_json_folder(lake.spark, root).withColumns(
+def import_json_folder(
+    spark: SparkSession, root: str, dates: Iterable[date] | None = None
+) -> DataFrame:
+    """The files of a JSON landing folder as responses, taking each date as one run at midnight.
+
+    A file that was rewritten since an earlier import counts as a retry, and supersedes it.
+    """
+    return read_json_folder(spark, root, dates).withColumns(
         {
-            "response_id": F.xxhash64("ds", "feed", "city_name"),
-            "run_at": midnight,
-            "received_at": midnight,
+            "response_id": F.xxhash64("ds", "feed", "city_name", "received_at", "body"),
+            "run_at": F.col("ds").cast("timestamp_ntz"),
             "status": F.lit(200),
         }
     )

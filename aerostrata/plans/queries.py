@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import datetime, time
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +141,14 @@ def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_reports(lake.gold)
 
 
+def json_folder_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a landing folder of JSON files, one run per date, through to the four CSV reports."""
+    root, lake = new_workspace(spark, "json-landing"), _new_lake(spark)
+    landing.export_json_folder(read_table(spark, data_dir, "feed_responses"), root)
+    hourly.process_responses(lake, landing.import_json_folder(spark, root))
+    return gold.read_reports(lake.gold)
+
+
 def backfill_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute silver and the reports for the dates of stored bronze; list all wind reports."""
     lake, tables = _new_lake(spark), _stored_bronze(spark, data_dir)
@@ -158,9 +167,9 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a bronze-to-gold job after silver, finish it, start it again; list the rain reports."""
     lake, tables = _new_lake(spark), _stored_bronze(spark, data_dir)
     ledger = resumable.Ledger(spark, new_workspace(spark, "ledger"))
-    all_dates = max(len(distinct_dates(tables[0])), 1)
-    for max_steps in (1, None, None):
-        resumable.bronze_to_gold(lake, tables, ledger, all_dates, max_steps)
+    dates_per_step = max(len(distinct_dates(tables[0])), 1)
+    for steps in (1, None, None):
+        list(islice(resumable.bronze_to_gold(lake, tables, ledger, dates_per_step), steps))
     return gold.read_report(lake.gold, PRECIPITATION)
 
 

@@ -1,6 +1,7 @@
 SELECT ds, wind_category,
     count(*) FILTER (NOT restated) AS old_count, count(*) FILTER (restated) AS new_count,
-    avg(pm2_5) FILTER (NOT restated) AS old_avg_pm2_5, avg(pm2_5) FILTER (restated) AS new_avg_pm2_5,
+    avg(pm2_5) FILTER (NOT restated) AS old_avg_pm2_5,
+    avg(pm2_5) FILTER (restated) AS new_avg_pm2_5,
     new_avg_pm2_5 - old_avg_pm2_5 AS avg_pm2_5_change
 FROM (
     SELECT ds, wind_category, pm2_5, false AS restated FROM $labelled_history

@@ -2,14 +2,14 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date
-from itertools import batched, islice
+from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.operators.execution import distinct_dates
-from aerostrata.plans.gold import publish_reports
+from aerostrata.plans.gold import STANDARD_RULES, ReportRules, publish_reports
 from aerostrata.plans.lake import Lake
 from aerostrata.plans.silver import build_silver
 from aerostrata.sources.paths import StoragePath
@@ -40,25 +40,19 @@ def bronze_to_gold(
     bronze: Sequence[DataFrame],
     ledger: Ledger,
     dates_per_step: int = 31,
-    max_steps: int | None = None,
-) -> list[Step]:
-    """Build silver and then the reports of all dates not yet in the ledger; return the steps done.
+    rules: ReportRules = STANDARD_RULES,
+) -> Iterator[Step]:
+    """Build silver and then the reports of all dates not yet in the ledger, yielding each step.
 
-    A step is recorded only after its output is whole. One that was cut short is therefore done
-    again, and replaces whatever it had written. ``max_steps`` ends the job early, for instance to
-    fit a maintenance window.
+    The work is done as the caller iterates, who may stop after any step. A step is recorded only
+    once its output is whole; one that was cut short is done again and replaces what it had written.
     """
-    return list(islice(_open_steps(lake, bronze, ledger, dates_per_step), max_steps))
-
 
-def _open_steps(
-    lake: Lake, bronze: Sequence[DataFrame], ledger: Ledger, dates_per_step: int
-) -> Iterator[Step]:
     def silver(dates: Sequence[date]) -> None:
         build_silver(lake, [table.where(F.col("ds").isin(*dates)) for table in bronze])
 
     def gold(dates: Sequence[date]) -> None:
-        publish_reports(lake.silver.read(dates), lake.gold, dates)
+        publish_reports(lake.silver.read(dates), lake.gold, dates, rules)
 
     all_dates = set(distinct_dates(bronze[0]))
     for layer, build in (("silver", silver), ("gold", gold)):

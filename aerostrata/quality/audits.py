@@ -84,7 +84,7 @@ def rerun_inflation(silver: DataFrame) -> DataFrame:
 
 
 def run_to_run_changes(bronze: DataFrame) -> DataFrame:
-    """How many hours each run added, dropped, revised or repeated, against the city's run before."""
+    """How many hours each run added, dropped, revised or repeated since the city's last run."""
     rows = bronze.where(F.isnotnull("time")).drop("ds")
     run = ["city_name", "run_at"]
     successions = (

@@ -44,20 +44,21 @@ def flatten_any(responses: DataFrame) -> DataFrame:
     documents = _parsed(successful(responses).select(*source, "body").distinct()).select(
         *source,
         "hourly",
-        doc.elements(hourly["time"], doc.TEXT, "string").alias("times"),
+        doc.elements(hourly["time"], doc.TEXT, "string").alias("time"),
         doc.members(F.col("document"), "hourly_units").alias("units"),
     )
     values = doc.elements(F.col("series"), doc.NUMBER, "double")
     return (
         documents.select("*", F.explode(series).alias("indicator", "series"))
-        .withColumn("unit", doc.text_of(F.col("units")[F.col("indicator")]))
-        .select("*", F.posexplode(values).alias("position", "value"))
-        .withColumn("time", F.get("times", "position"))
-        .select(*source, "indicator", "position", "time", "value", "unit")
+        .withColumns({"value": values, "unit": doc.text_of(F.col("units")[F.col("indicator")])})
+        .select("*", F.posexplode(F.arrays_zip("time", "value")).alias("position", "hour"))
+        .select(*source, "indicator", "position", "hour.time", "hour.value", "unit")
     )
 
 
-def schema_drift(responses: DataFrame, feeds: Sequence[Feed], units: Mapping[str, str]) -> DataFrame:
+def schema_drift(
+    responses: DataFrame, feeds: Sequence[Feed], units: Mapping[str, str]
+) -> DataFrame:
     """Per date, the indicators that a feed ``added``, left ``missing`` or sent in another unit."""
 
     def findings(kind: str, names: Column) -> Column:
@@ -67,8 +68,8 @@ def schema_drift(responses: DataFrame, feeds: Sequence[Feed], units: Mapping[str
 
     by_feed = constant({feed.name: feed.indicators for feed in feeds}, "map<string,array<string>>")
     expected, sent = by_feed[F.col("feed")], F.map_keys("hourly")
-    usual_unit = constant(dict(units), "map<string,string>")
-    converted = F.filter(expected, lambda name: doc.text_of(F.col("units")[name]) != usual_unit[name])
+    usual = constant(dict(units), "map<string,string>")
+    converted = F.filter(expected, lambda name: doc.text_of(F.col("units")[name]) != usual[name])
     drift = F.concat(
         findings("added", F.array_except(sent, F.array_append(expected, "time"))),
         findings("missing", F.array_except(expected, sent)),

@@ -1,6 +1,7 @@
 WITH arrays AS (
     SELECT *, hourly -> indicator AS series, document -> 'hourly_units' -> indicator AS unit
-    FROM (SELECT *, unnest(json_keys(hourly)) AS indicator FROM $parsed_responses WHERE status = 200)
+    FROM (SELECT *, unnest(json_keys(hourly)) AS indicator FROM $parsed_responses)
+    WHERE status = 200
     WINDOW response AS (PARTITION BY response_id)
     QUALIFY bool_or(indicator = 'time') OVER response
         AND bool_and(json_type(series) = 'ARRAY') OVER response

@@ -1,8 +1,9 @@
 WITH keys AS (
     SELECT ds, city_name, coalesce(w, 0) AS w, coalesce(a, 0) AS a, typed_time IS NOT NULL AS valid
     FROM (SELECT ds, run_at, city_name, time, count(*) AS w FROM weather_hours GROUP BY ALL)
-    FULL JOIN (SELECT ds, run_at, city_name, time, count(*) AS a FROM air_quality_hours GROUP BY ALL)
-        USING (ds, run_at, city_name, time)
+    FULL JOIN (
+        SELECT ds, run_at, city_name, time, count(*) AS a FROM air_quality_hours GROUP BY ALL
+    ) USING (ds, run_at, city_name, time)
     LEFT JOIN $valid_times USING (time)
 )
 SELECT ds, city_name, sum(w)::BIGINT AS weather_rows, sum(a)::BIGINT AS air_rows,

@@ -28,7 +28,7 @@ def first_successes(responses: DataFrame) -> DataFrame:
 
 
 def run_readiness(successes: DataFrame) -> DataFrame:
-    """From ``first_successes``: whether, and since when, a run has both feeds for all its cities."""
+    """From ``first_successes``: whether, and since when, a run has both feeds for all cities."""
     has_weather, has_air = F.isnotnull(WEATHER.name), F.isnotnull(AIR_QUALITY.name)
     ready = F.every(has_weather & has_air)
     return successes.groupBy(RUN).agg(
@@ -53,7 +53,8 @@ def feed_freshness(responses: DataFrame, cities: DataFrame, feeds: Sequence[str]
     Ages are measured against the newest run among the responses, not against the clock.
     """
     key = ["city_name", "feed"]
-    runs = responses.groupBy(*key, "run_at").agg(F.max(F.col("status").eqNullSafe(200)).alias("good"))
+    good = F.max(F.col("status").eqNullSafe(200))
+    runs = responses.groupBy(*key, "run_at").agg(good.alias("good"))
     wait = whole_periods(F.col("last_before"), F.col("next_after"), HOUR)
     polled = (
         Timeline(key, "run_at", block=HOUR)

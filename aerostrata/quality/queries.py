@@ -16,7 +16,8 @@ def validate_landing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = feed_definitions(read_table(spark, data_dir, "feeds"))
     checked = checkpoint(documents.validate(read_table(spark, data_dir, "feed_responses"), feeds))
     path = new_workspace(spark, "response-quarantine")
-    DatedTable(spark, path, documents.QUARANTINED_RESPONSES).append(checked.where("verdict != 'ok'"))
+    quarantine = DatedTable(spark, path, documents.QUARANTINED_RESPONSES)
+    quarantine.append(checked.where(F.col("verdict") != "ok"))
     return checked.select("response_id", "ds", "feed", "city_name", "verdict")
 
 

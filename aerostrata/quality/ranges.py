@@ -17,7 +17,8 @@ Limits = Mapping[str, tuple[float | None, float | None]]
 
 def limits_from(indicator_limits: DataFrame) -> Limits:
     """The limits in an ``indicator_limits`` table."""
-    return {row.indicator: (row.min_value, row.max_value) for row in collect_small(indicator_limits)}
+    rows = collect_small(indicator_limits)
+    return {row.indicator: (row.min_value, row.max_value) for row in rows}
 
 
 def split_by_range(silver: DataFrame, limits: Limits) -> tuple[DataFrame, DataFrame]:

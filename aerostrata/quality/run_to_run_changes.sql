@@ -1,6 +1,7 @@
 WITH contents AS (
     SELECT city_name, run_at, time,
-        list_sort(list(DISTINCT [pm10, pm2_5, carbon_monoxide, nitrogen_dioxide, ozone])) AS content,
+        list_sort(list(DISTINCT [pm10, pm2_5, carbon_monoxide, nitrogen_dioxide, ozone]))
+            AS content,
         dense_rank() OVER (PARTITION BY city_name ORDER BY run_at) AS number
     FROM air_quality_hours
     WHERE time IS NOT NULL

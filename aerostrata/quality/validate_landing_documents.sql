@@ -27,8 +27,9 @@ SELECT response_id, ds, feed, city_name,
         WHEN lengths > 1 THEN 'unequal_lengths'
         WHEN NOT well_typed THEN 'wrong_type'
         WHEN len(times) = 0 THEN 'empty'
-        WHEN len([t FOR t IN times IF strftime(try_strptime(t, '%Y-%m-%dT%H:%M'), '%Y-%m-%dT%H:%M') = t])
-            < len(times) THEN 'bad_time'
+        WHEN len([
+            t FOR t IN times IF strftime(try_strptime(t, '%Y-%m-%dT%H:%M'), '%Y-%m-%dT%H:%M') = t
+        ]) < len(times) THEN 'bad_time'
         WHEN list_unique(times) < len(times) THEN 'repeated_time'
         ELSE 'ok'
     END AS verdict

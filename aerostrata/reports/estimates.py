@@ -99,5 +99,5 @@ def sampled_wind_effect(silver: DataFrame, one_in: int = 20, seed: int = 0) -> D
 
 
 def _lane() -> Column:
-    """Groups scan tasks by the hundreds, so that no one task merges all sketches of a large date."""
+    """Groups of 512 scan tasks, so that no one task merges all the sketches of a large date."""
     return F.shiftright(F.spark_partition_id(), 9).alias("lane")

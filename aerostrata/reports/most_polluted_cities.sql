@@ -7,5 +7,6 @@ WITH ranked AS (
 )
 SELECT day, rank, city_name, avg_pm2_5, hours, previous_rank
 FROM ranked
-LEFT JOIN (SELECT day + 1 AS day, city_name, rank AS previous_rank FROM ranked) USING (day, city_name)
+LEFT JOIN (SELECT day + 1 AS day, city_name, rank AS previous_rank FROM ranked)
+    USING (day, city_name)
 WHERE rank <= 10

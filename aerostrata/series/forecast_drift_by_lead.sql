@@ -3,7 +3,9 @@ WITH errors AS (
     FROM (
         SELECT indicator, city_name, time, run_at, max(value) AS forecast
         FROM silver_history
-        UNPIVOT INCLUDE NULLS (value FOR indicator IN (temperature_2m, wind_speed_10m, pm2_5, ozone))
+        UNPIVOT INCLUDE NULLS (
+            value FOR indicator IN (temperature_2m, wind_speed_10m, pm2_5, ozone)
+        )
         GROUP BY ALL
     )
     WINDOW newest_first AS (PARTITION BY indicator, city_name, time ORDER BY run_at DESC)

@@ -27,7 +27,7 @@ def missing_hours(silver: DataFrame) -> DataFrame:
 
 
 def fill_short_gaps(silver: DataFrame, max_missing_hours: int = 6) -> DataFrame:
-    """Each city's hourly PM2.5, with short gaps bridged by a straight line and marked ``filled``."""
+    """Each city's hourly PM2.5, with short gaps bridged linearly and marked ``filled``."""
     reach = (max_missing_hours + 1) * HOUR
     hour = HOUR // MICROSECOND
     value, span, step = F.col("pm2_5"), F.col("span"), F.col("step")

@@ -17,6 +17,7 @@ _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -52,11 +52,12 @@ class DatedTable:
         return reader.parquet(*folders).to(self.schema)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The given rows whose key, which includes ``ds``, the table does not hold yet."""
+        """One of the given rows for each key, which includes ``ds``, that the table lacks."""
+        offered = rows.dropDuplicates(list(key))
         if not self.dates():
-            return rows
-        return Scope(self.read(distinct_dates(rows)).select(*key)).outside(rows)
-
+            return offered
+        held = self.read(distinct_dates(rows)).select(*key).distinct()
+        return offered.join(held, list(key), "anti")
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every existing file as it is."""
         self._writer(rows).mode("append").parquet(self.root.uri)
@@ -72,7 +73,7 @@ class DatedTable:
         If the table has nothing in scope yet, as for every new run, this is just an append.
         Otherwise the dates in scope are rewritten, and one that is left without rows is retired.
         """
-        if not self.dates() or scope.inside(self.read(scope.dates)).isEmpty():
+        if not self._holds_any(scope):
             self.append(rows)
             return
         folders = [self._folder(day) for day in scope.dates]
@@ -83,6 +84,11 @@ class DatedTable:
             if (self.root / folder).names() == old_files[folder]:
                 self.root.retire(folder)
 
+    def _holds_any(self, scope: Scope) -> bool:
+        if not self.dates():
+            return False
+        return not scope.inside(self.read(scope.dates).select(scope.columns).distinct()).isEmpty()
+
     def _folder(self, day: date) -> str:
         return f"{self.date_column}={day}"
 

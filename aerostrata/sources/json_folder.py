@@ -19,13 +19,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.functions.clock import in_gmt
 from aerostrata.sources.paths import StoragePath
 from aerostrata.sources.tables import empty_table, schema_of
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DOCUMENTS = schema_of(ds="date", feed="string", city_name="string", body="string")
+DOCUMENTS = schema_of(
+    ds="date", feed="string", city_name="string", body="string", received_at="timestamp_ntz"
+)
 
 # Written as %XX: what file systems or Hadoop paths cannot hold, and starts that hide a file.
 _UNSAFE = r"[\x00-\x1f\x7f%/\\:]|^[._]"
@@ -45,7 +48,7 @@ def write_json_folder(documents: DataFrame, root: str) -> int:
     name_encoding = documents.sparkSession._jvm.System.getProperty("sun.jnu.encoding")
     unsafe = _UNSAFE if name_encoding == "UTF-8" else f"{_UNSAFE}|{_NON_ASCII}"
     folder = StoragePath(documents.sparkSession, root).qualified()
-    written = documents.select(DOCUMENTS.names).mapInArrow(
+    written = documents.select("ds", "feed", "city_name", "body").mapInArrow(
         partial(_write_files, folder, unsafe), "files long"
     )
     return written.agg(F.sum("files")).first()[0] or 0
@@ -72,6 +75,7 @@ def read_json_folder(
         _unescape(F.element_at(segments, -2)).alias("feed"),
         _unescape(F.element_at(segments, -1)).alias("city_name"),
         F.col("content").cast("string").alias("body"),
+        in_gmt(F.col("modificationTime")).alias("received_at"),
     )
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from aerostrata.feeds import POLLUTANTS, SOIL_INDICATORS, WEATHER, Feed, bronze_schema
+from aerostrata.feeds import (
+    POLLUTANTS,
+    SOIL_INDICATORS,
+    STANDARD_FEEDS,
+    WEATHER,
+    Feed,
+    bronze_schema,
+)
 from aerostrata.operators.execution import collect_small
 
 
@@ -80,5 +87,8 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def feed_definitions(feeds: DataFrame) -> list[Feed]:
-    """The rows of a ``feeds`` table as feed definitions."""
-    return [Feed(row.feed, row.url, tuple(row.indicators)) for row in collect_small(feeds)]
+    """The rows of a ``feeds`` table as feed definitions: weather, air quality, then any others."""
+    rows = collect_small(feeds)
+    found = {row.feed: Feed(row.feed, row.url, tuple(row.indicators)) for row in rows}
+    standard = [found.pop(feed.name) for feed in STANDARD_FEEDS if feed.name in found]
+    return standard + [found[name] for name in sorted(found)]

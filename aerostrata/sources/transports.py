@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.sources.tables import RESPONSES, with_columns
+from aerostrata.sources.tables import RESPONSES
 
 # Tasks get this module's classes by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,9 +58,7 @@ class HttpTransport:
     get: Callable[[str, float], Answer] = http_get
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        schema = with_columns(
-            requests.schema, status="integer", body="string", received_at="timestamp_ntz"
-        )
+        schema = f"{requests.schema.toDDL()}, status int, body string, received_at timestamp_ntz"
         spread = requests.repartition(self.tasks, "run_at", "feed", "city_name")
         response_id = F.xxhash64("run_at", "feed", "city_name", "received_at")
         answers = spread.mapInArrow(self._answer_all, schema)

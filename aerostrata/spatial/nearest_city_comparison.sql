@@ -6,7 +6,8 @@ WITH nearest AS (
     WHERE distance_km <= 50 AND neighbour <> city_name
     QUALIFY rank <= 3
 )
-SELECT nearest.*, count(other.time) AS shared_hours, avg(own.pm2_5 - other.pm2_5) AS mean_difference,
+SELECT nearest.*, count(other.time) AS shared_hours,
+    avg(own.pm2_5 - other.pm2_5) AS mean_difference,
     avg(abs(own.pm2_5 - other.pm2_5)) AS mean_abs_difference
 FROM nearest
 LEFT JOIN $pm2_5_hours AS own ON own.city_name = nearest.city_name

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from aerostrata.functions.clock import MICROSECOND, period_number
 from aerostrata.operators.execution import concurrently
 from aerostrata.sources.paths import StoragePath
 from aerostrata.sources.workspace import new_workspace
@@ -45,16 +46,21 @@ def replay(
     """
 
     def pack(table: DataFrame) -> StoragePath:
-        fractions = [number / deliveries for number in range(1, deliveries)]
-        borders = table.agg(F.percentile_approx(arrival, fractions, 100)).scalar()
-        part = sum((F.col(arrival) > borders[index]).cast("int") for index in range(len(fractions)))
         inbox = StoragePath(table.sparkSession, new_workspace(table.sparkSession, "inbox"))
-        table.withColumn("part", part).write.partitionBy("part").parquet((inbox / "_held").uri)
+        clock = period_number(F.col(arrival), MICROSECOND)
+        fractions = [number / deliveries for number in range(1, deliveries + 1)]
+        borders = table.agg(F.percentile_approx(clock, fractions, 100)).first()[0] or []
+        part = sum(((clock > border).cast("int") for border in borders[:-1]), F.lit(0))
+        concurrently(
+            *(
+                partial(table.where(part == number).write.parquet, f"{inbox.uri}/_held-{number}")
+                for number in range(deliveries)
+            )
+        )
         return inbox
 
     inboxes = concurrently(*(partial(pack, table) for table in tables))
     for number in range(deliveries):
         for inbox in inboxes:
-            if (held := inbox / "_held" / f"part={number}").exists():
-                held.move_to(inbox / f"delivery-{number}")
+            (inbox / f"_held-{number}").move_to(inbox / f"delivery-{number}")
         catch_up(job(*(inbox.uri for inbox in inboxes)))

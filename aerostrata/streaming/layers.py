@@ -31,9 +31,7 @@ def refresh_job(
 
     def on_batch(responses: DataFrame, _: int) -> None:
         land(lake, responses)
-        merged_feed = F.col("feed").isin([feed.name for feed in lake.feeds])
-        touched = Scope(successful(responses).where(merged_feed).select(DOCUMENT))
-        rebuild(lake, touched, rules=rules)
+        rebuild(lake, successful(responses).select(*DOCUMENT, "feed"), rules=rules)
 
     return for_each_batch(read_inbox(lake.spark, inbox, RESPONSES), folder, on_batch)
 

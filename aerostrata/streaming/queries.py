@@ -32,7 +32,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge weather and air-quality hours from two streams, ignoring rows that were loaded twice."""
+    """Merge weather and air-quality hours from two streams, ignoring rows loaded twice."""
     join = FeedJoin(spark, new_workspace(spark, "feed-join"))
     weather = read_table(spark, data_dir, "weather_hours")
     replay(join.job, weather, read_table(spark, data_dir, "air_quality_hours"), arrival="run_at")

@@ -54,7 +54,7 @@ def document(feed: Feed = WEATHER, hours: int = 2, value: int = 1, **arrays) ->
 
 
 def response(
-    number: int, body: str | None, feed: Feed = WEATHER, city: str = "Alba", run: float = 0, **fields
+    number: int, body: str | None, feed: Feed = WEATHER, city: str = "Alba", run: float = 0, **rest
 ) -> dict:
     """A successful response; those with higher numbers arrive later."""
     return {
@@ -66,7 +66,7 @@ def response(
         "received_at": at(run) + timedelta(seconds=number),
         "status": 200,
         "body": body,
-    } | fields
+    } | rest
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
