@@ -22,12 +22,11 @@ class Feed:
     indicators: tuple[str, ...]
 
     @property
-    def document_schema(self) -> T.StructType:
-        """The part of an answer that is kept: parallel arrays under ``hourly``."""
-        hourly = T.StructType().add("time", T.ArrayType(T.StringType()))
-        for indicator in self.indicators:
-            hourly.add(indicator, T.ArrayType(indicator_type(indicator)))
-        return T.StructType().add("hourly", hourly)
+    def document_schema(self) -> str:
+        """The part of an answer that is kept, as DDL: parallel arrays under ``hourly``."""
+        types = {name: indicator_type(name).simpleString() for name in self.indicators}
+        arrays = (f"`{name}` array<{kind}>" for name, kind in ({"time": "string"} | types).items())
+        return f"hourly struct<{', '.join(arrays)}>"
 
 
 def bronze_schema(indicators: tuple[str, ...]) -> T.StructType:

@@ -1,26 +1,23 @@
 """Looking into feed documents without trusting them.
 
-``from_json`` is fast but forgiving: it turns numbers into text, and one bad element into a missing
-array. It is therefore trusted only with documents that it reads without any doubt. The rest are
-examined as VARIANT values, which keep the JSON type of every element.
-
-Both parsers stop after the first value and ignore what follows. A body is thus parsed inside a
-wrapper that ends with a hash of the body; finding that seal proves that nothing else came before.
+``from_json`` is fast but forgiving: it ignores what follows the first value, turns numbers into
+text, and turns one bad element into a missing array. Where the JSON type of an element matters, it
+is looked up in a VARIANT. Text is never taken from a variant, because Spark decodes that in the
+JVM's default charset, which garbles units like "°C" on executors without a UTF-8 locale.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from aerostrata.feeds import INTEGER_INDICATORS, Feed
 from aerostrata.functions.clock import parse_feed_time
 
 # Patterns over the type names of ``schema_of_variant``. VOID is JSON null, which fits anywhere.
-TEXT = "STRING|VOID"
-INTEGER = "BIGINT|VOID"
-NUMBER = r"BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|VOID"
+_TEXT = "STRING|VOID"
+_INTEGER = "BIGINT|VOID"
+_NUMBER = r"BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|VOID"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -29,141 +26,142 @@ _STANDARD_JSON = {
 }
 
 
-def read_declared(body: Column, feed: Feed) -> Column:
-    """A struct of the arrays ``hourly`` in the feed's types, and whether the body is ``plain``.
+def read_strictly(body: Column, fields: str) -> Column:
+    """The given fields of a body; null unless it is exactly one JSON object in which they fit."""
+
+    def unseal(read: Column) -> Column:
+        before, document, after = (F.get(read["values"], index) for index in range(3))
+        sealed = (before["seal"] == _seal(body)) & (after["seal"] == before["seal"])
+        return F.when(sealed & read["unread"].isNull(), document)
+
+    schema = f"values array<struct<{fields}, seal string>>, unread string"
+    return _let(F.from_json(_sealed(body), schema, _STANDARD_JSON), unseal)
 
-    A plain body is certainly sound. The arrays of any other hold only if ``structure_fault``
-    finds nothing.
+
+def decode(body: Column, feed: Feed) -> Column:
+    """A struct with the typed arrays ``hourly`` of a sound body, or else the ``reason`` why not.
+
+    Nearly all documents are plainly sound after one parse. Only the rest are examined further.
     """
 
     def surely_text(time: Column) -> Column:
         # No other JSON value starts with a digit and holds a "T".
         return time.isNull() | (time.between("0", "9") & time.contains("T"))
 
-    def assess(read: Column) -> Column:
-        hourly = read["document"]["hourly"]
-        plain = read["unread"].isNull() & (read["seal"] == F.xxhash64(body))
+    def assess(hourly: Column) -> Column:
+        def outcome(reason: Column) -> Column:
+            return F.struct(F.when(reason.isNull(), hourly).alias("hourly"), reason.alias("reason"))
+
+        plain = F.forall(hourly["time"], surely_text)
         for name in feed.indicators:
             plain &= F.array_size(hourly[name]) == F.array_size(hourly["time"])
-        plain &= F.forall(hourly["time"], surely_text)
-        return F.struct(hourly.alias("hourly"), plain.eqNullSafe(True).alias("plain"))
+        return _let(F.when(~plain.eqNullSafe(True), _fault(body, feed.indicators)), outcome)
 
-    schema = StructType().add("document", feed.document_schema).add("seal", "long")
-    return _let(F.from_json(_sealed(body), schema.add("unread", "string"), _STANDARD_JSON), assess)
+    return _let(read_strictly(body, feed.document_schema)["hourly"], assess)
 
 
-def parse_document(body: Column) -> Column:
-    """The body as a variant; null unless it is exactly one valid JSON object."""
+def verdict(body: Column, feed: Feed) -> Column:
+    """The first thing wrong with a body's structure or with its time axis, or else ``ok``."""
+
+    def judge(decoded: Column) -> Column:
+        times = decoded["hourly"]["time"]
+        return (
+            F.when(decoded["reason"].isNotNull(), decoded["reason"])
+            .when(F.size(times) == 0, "empty")
+            .when(F.exists(times, lambda time: parse_feed_time(time).isNull()), "bad_time")
+            .when(F.size(F.array_distinct(times)) < F.size(times), "repeated_time")
+            .otherwise("ok")
+        )
+
+    return _let(decode(body, feed), judge)
 
-    def unseal(wrapper: Column) -> Column:
-        intact = F.try_variant_get(wrapper, "$.seal", "bigint") == F.xxhash64(body)
-        return F.when(intact, F.try_variant_get(wrapper, "$.document", "variant"))
 
-    return F.when(body.rlike(r"\A\s*\{"), _let(F.try_parse_json(_sealed(body)), unseal))
+def members(body: Column, key: str, as_type: str = "variant") -> Column:
+    """The object under a key of a valid body, as a map; null if there is no such object."""
+    return read_strictly(body, f"{key} map<string,{as_type}>")[key]
 
 
-def members(document: Column, key: str) -> Column:
-    """The object under a key of the document, as a map of variants; null if it is no object."""
-    return F.try_variant_get(document, f"$.{key}", "map<string,variant>")
+def units(body: Column) -> Column:
+    """The map ``hourly_units``, in which whatever is not a JSON string is null."""
+    texts, variants = (members(body, "hourly_units", kind) for kind in ("string", "variant"))
+    return F.map_zip_with(texts, variants, lambda _, text, variant: _if_text(text, variant))
 
 
-def has_type(value: Column, pattern: str) -> Column:
-    """Whether a variant is of one of the types that the pattern names."""
-    return F.schema_of_variant(value).rlike(f"^({pattern})$")
+def time_axis(body: Column) -> Column:
+    """The array ``hourly.time`` with every element as text; null if there is no such array."""
+    return read_strictly(body, "hourly struct<time array<string>>")["hourly"]["time"]
 
 
-def text_of(value: Column) -> Column:
-    """The text of a variant; null unless it is a JSON string."""
-    return F.when(has_type(value, TEXT), value.cast("string"))
+def only_strings(texts: Column, array: Column) -> Column:
+    """Null out the ``texts`` that are no JSON strings in the variant of the same array."""
+    one_by_one = F.zip_with(texts, array.try_cast("array<variant>"), _if_text)
+    return F.when(_has_type(array, f"ARRAY<({_TEXT})>"), texts).otherwise(one_by_one)
 
 
-def elements(array: Column, pattern: str, as_type: str) -> Column:
-    """A variant array as a typed array, in which elements of other JSON types are null."""
+def numbers(array: Column) -> Column:
+    """A variant array as doubles, in which whatever is not an unquoted number is null."""
     one_by_one = F.transform(
         array.try_cast("array<variant>"),
-        lambda element: F.when(has_type(element, pattern), element.try_cast(as_type)),
+        lambda element: F.when(_has_type(element, _NUMBER), element.try_cast("double")),
     )
     # By way of JSON text is twice as fast as casting a variant's decimals.
-    at_once = F.from_json(F.to_json(array), f"array<{as_type}>")
-    return F.when(has_type(array, f"ARRAY<({pattern})>"), at_once).otherwise(one_by_one)
-
-
-def array_length(value: Column) -> Column:
-    """The number of elements of a variant; null unless it is an array."""
-    return F.json_array_length(F.to_json(value))
-
-
-def array_shapes(hourly: Column) -> Column:
-    """For each key of ``hourly``, the ``type`` of its value and whether that is ``aligned``.
-
-    Aligned means as long as ``time``. Two lookups by position tell that without decoding the array.
-    """
-
-    def reaches(array: Column, position: Column) -> Column:
-        return F.try_variant_get(array, F.format_string("$[%d]", position), "variant").isNotNull()
+    at_once = F.from_json(F.to_json(array), "array<double>")
+    return F.when(_has_type(array, f"ARRAY<({_NUMBER})>"), at_once).otherwise(one_by_one)
 
-    def shape(array: Column, length: Column) -> Column:
-        long_enough = F.when(length > 0, reaches(array, length - 1)).otherwise(True)
-        aligned = long_enough & ~reaches(array, length)
-        return F.struct(F.schema_of_variant(array).alias("type"), aligned.alias("aligned"))
 
-    hours = F.coalesce(array_length(hourly["time"]), F.lit(0))
-    return _let(hours, lambda length: F.transform_values(hourly, lambda _, it: shape(it, length)))
+def equally_long(values: Column) -> Column:
+    """Whether an array of variants holds arrays of one length; null if any is not an array."""
+    lengths = F.transform(values, lambda value: F.json_array_length(F.to_json(value)))
+    return _let(
+        F.array_distinct(lengths),
+        lambda distinct: F.when(F.forall(distinct, F.isnotnull), F.size(distinct) == 1),
+    )
 
 
-def is_array(shape: Column) -> Column:
-    """Whether an entry of ``array_shapes`` exists and describes an array."""
-    return F.coalesce(shape["type"].startswith("ARRAY<"), F.lit(False))
+def fingerprint(body: Column) -> list[Column]:
+    """The length and SHA-256 of a body's bytes, by which stored copies can be compared."""
+    return [
+        F.octet_length(body).cast("bigint").alias("body_bytes"),
+        F.sha2(body, 256).alias("body_sha256"),
+    ]
 
 
-def structure_fault(body: Column, indicators: Sequence[str]) -> Column:
+def _fault(body: Column, indicators: Sequence[str]) -> Column:
     """The first reason why a body cannot be flattened into typed rows; null if it can."""
-    types = {name: INTEGER if name in INTEGER_INDICATORS else NUMBER for name in indicators}
-    types["time"] = TEXT
-    names = F.lit(list(types))
+    types = {name: _INTEGER if name in INTEGER_INDICATORS else _NUMBER for name in indicators}
+    types["time"] = _TEXT
 
-    def fault_of(shapes: Column) -> Column:
-        typed = [shapes[name]["type"].rlike(f"^ARRAY<({kind})>$") for name, kind in types.items()]
+    def fault_of(hourly: Column) -> Column:
+        aligned = equally_long(F.array([hourly[name] for name in types]))
+        typed = [_has_type(hourly[name], f"ARRAY<({kind})>") for name, kind in types.items()]
         return (
-            F.when(shapes.isNull(), "no_hourly")
-            .when(~F.forall(names, lambda name: is_array(shapes[name])), "missing_array")
-            .when(~F.forall(names, lambda name: shapes[name]["aligned"]), "unequal_lengths")
-            .when(~F.array_min(F.array(typed)), "wrong_type")
+            F.when(hourly.isNull(), "no_hourly")
+            .when(aligned.isNull(), "missing_array")
+            .when(~aligned, "unequal_lengths")
+            .when(F.array_contains(F.array(typed), False), "wrong_type")
         )
 
-    def examine(document: Column) -> Column:
-        shapes = array_shapes(members(document, "hourly"))
-        return F.when(document.isNull(), "malformed").otherwise(_let(shapes, fault_of))
+    after = F.try_variant_get(F.try_parse_json(_sealed(body)), "$.values[2].seal", "string")
+    is_object = body.rlike(r"\A\s*\{") & (after == _seal(body))
+    return F.when(is_object, _let(members(body, "hourly"), fault_of)).otherwise("malformed")
 
-    return _let(parse_document(body), examine)
 
+def _seal(body: Column) -> Column:
+    return F.xxhash64(body).cast("string")
 
-def verdict(body: Column, feed: Feed) -> Column:
-    """The first thing wrong with a body's structure or with its time axis, or else ``ok``."""
-
-    def judge(read: Column) -> Column:
-        times = read["hourly"]["time"]
-        of_times = (
-            F.when(F.size(times) == 0, "empty")
-            .when(F.exists(times, lambda time: parse_feed_time(time).isNull()), "bad_time")
-            .when(F.size(F.array_distinct(times)) < F.size(times), "repeated_time")
-            .otherwise("ok")
-        )
-        return F.coalesce(F.when(~read["plain"], structure_fault(body, feed.indicators)), of_times)
 
-    return _let(read_declared(body, feed), judge)
+def _sealed(body: Column) -> Column:
+    """The body between two seals. Unless it is exactly one value, they do not parse in place."""
+    mark = F.concat(F.lit('{"seal":"'), _seal(body), F.lit('"}'))
+    return F.concat(F.lit('{"values":['), mark, F.lit(","), body, F.lit(","), mark, F.lit("]}"))
 
 
-def fingerprint(body: Column) -> list[Column]:
-    """The length and SHA-256 of a body's bytes, by which stored copies can be compared."""
-    return [
-        F.octet_length(body).cast("bigint").alias("body_bytes"),
-        F.sha2(body, 256).alias("body_sha256"),
-    ]
+def _has_type(variant: Column, pattern: str) -> Column:
+    return F.schema_of_variant(variant).rlike(f"^({pattern})$")
 
 
-def _sealed(body: Column) -> Column:
-    return F.concat(F.lit('{"document":'), body, F.lit(',"seal":'), F.xxhash64(body), F.lit("}"))
+def _if_text(text: Column, variant: Column) -> Column:
+    return F.when(_has_type(variant, _TEXT), text)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -25,7 +25,7 @@ from aerostrata.functions.stats import log_scale
 from aerostrata.models.linear import WEATHER_PREDICTORS
 from aerostrata.operators.joins import sized_join
 from aerostrata.operators.latest import CITY_HOUR, city_hours
-from aerostrata.operators.timeline import CITY_TIMELINE
+from aerostrata.operators.timeline import CITY_TIMELINE, NO_TIME
 from aerostrata.sources.workspace import checkpoint
 
 # What a model remembers of each city, so that it can tell a dirty town from a dirty day.
@@ -88,7 +88,7 @@ def weather_features() -> dict[str, Column]:
     for name in ("log_wind", "wet"):
         features[name] = F.col(name)
         for hours in (6, 24):
-            features[f"{name}_{hours}h"] = F.avg(name).over(CITY_TIMELINE.trailing(hours * HOUR))
+            features[f"{name}_{hours}h"] = _mean_over(name, hours * HOUR)
     for cycles in (1, 2):
         features |= {f"sin_{cycles}": F.sin(cycles * angle), f"cos_{cycles}": F.cos(cycles * angle)}
     return features
@@ -96,10 +96,10 @@ def weather_features() -> dict[str, Column]:
 
 def next_day_features() -> dict[str, Column]:
     """The weather features, and what was known of pollution and its weather a day earlier."""
-    same_hour, whole_day = CITY_TIMELINE.between(-DAY, -DAY), CITY_TIMELINE.trailing(DAY, lag=DAY)
+    same_hour = CITY_TIMELINE.between(-DAY, -DAY)
     features = weather_features() | {"log_pm2_5_same_hour": F.max("log_pm2_5").over(same_hour)}
     for name in ("log_pm2_5", "log_wind", "wet"):
-        features[f"{name}_day_before"] = F.avg(name).over(whole_day)
+        features[f"{name}_day_before"] = _mean_over(name, DAY, lag=DAY)
     return features
 
 
@@ -162,5 +162,15 @@ def next_day_forecast(silver: DataFrame, cutoff: date, model_dir: str) -> DataFr
     )
 
 
+def _mean_over(name: str, span: timedelta, lag: timedelta = NO_TIME) -> Column:
+    """The mean in the span that ends ``lag`` ago, from running sums, which need no sliding frame.
+
+    Their differences are precise only because the features are all of a small magnitude.
+    """
+    end, start = CITY_TIMELINE.until(-lag), CITY_TIMELINE.until(-lag - span)
+    total = F.sum(name).over(end) - F.zeroifnull(F.sum(name).over(start))
+    return F.try_divide(total, F.count(name).over(end) - F.count(name).over(start))
+
+
 def _split(hours: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return hours.where(forecast_day() < cutoff), hours.where(forecast_day() >= cutoff)

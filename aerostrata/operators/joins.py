@@ -30,14 +30,17 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     spread: Sequence[str] | None = None,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Join with the rows of each key spread by a hash of the ``spread`` columns, by default all.
 
     The salt depends on the row alone, so a retried task sends it to the same place. It also puts
-    a shuffle right below both sides, which lets Spark split whatever is still too large.
+    a shuffle right below both sides, which lets Spark split whatever is still too large. If a test
+    for ``hot`` keys is given, only those are spread and only their lookup rows are copied.
     """
-    salt = F.pmod(F.xxhash64(*(spread or rows.columns)), F.lit(SALTS)).cast("int")
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = F.lit(SALTS) if hot is None else F.when(hot, SALTS).otherwise(1)
+    salt = F.pmod(F.xxhash64(*(spread or rows.columns)), salts).cast("int")
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # Spark's size estimates overlook the copies, so it must not choose a broadcast by itself.
     joined = rows.withColumn("salt", salt).join(copies.hint("merge"), [*keys, "salt"], how)
     return joined.drop("salt")
@@ -49,6 +52,7 @@ def sized_join(
     keys: Sequence[str],
     how: str = "inner",
     lookup_rows: int | None = None,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Broadcast a narrow lookup if it is small, and otherwise join it with salt.
 
@@ -56,7 +60,7 @@ def sized_join(
     """
     if (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, hot=hot)
 
 
 def hot_keys(keys: DataFrame) -> list[int]:

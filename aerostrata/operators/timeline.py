@@ -52,9 +52,13 @@ class Timeline:
         """The rows from ``start`` to ``end`` after the current one, by the clock and inclusive."""
         return self.in_order().rangeBetween(start // MICROSECOND, end // MICROSECOND)
 
-    def trailing(self, span: timedelta, lag: timedelta = NO_TIME) -> WindowSpec:
-        """The rows of the ``span`` that ends ``lag`` before the current one, its start excluded."""
-        return self.between(MICROSECOND - span - lag, -lag)
+    def trailing(self, span: timedelta) -> WindowSpec:
+        """The rows of the ``span`` that ends with the current one, its start excluded."""
+        return self.between(MICROSECOND - span, NO_TIME)
+
+    def until(self, end: timedelta) -> WindowSpec:
+        """The block's rows up to ``end`` after the current one, by the clock and inclusive."""
+        return self.in_order().rangeBetween(Window.unboundedPreceding, end // MICROSECOND)
 
     def spells(
         self, blocked: DataFrame, measures: Mapping[str, Measure], step: timedelta = HOUR

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import Feed
-from aerostrata.functions.documents import read_declared, structure_fault
-from aerostrata.operators.execution import cached, concurrently, distinct_dates
+from aerostrata.functions.documents import decode
+from aerostrata.operators.execution import concurrently, distinct_dates
 from aerostrata.operators.joins import Scope, sized_join
 from aerostrata.operators.merge import DOCUMENT, RUN
 from aerostrata.plans.lake import Lake
@@ -20,20 +20,18 @@ from aerostrata.sources.workspace import checkpoint
 def decode_documents(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add the typed arrays ``hourly`` to sound documents, and a ``reason`` to the others.
 
-    Only unsound documents keep their body, so the result is small enough to cache.
+    The result is checkpointed, so that rows and quarantine come from one parse. Only unsound
+    documents keep their body.
     """
-    read, reason = _decoding(feed)
-    sound = F.isnull("reason")
-    kept = {"hourly": F.when(sound, F.col("read.hourly")), "body": F.when(~sound, F.col("body"))}
-    judged = responses.withColumn("read", read).withColumn("reason", reason)
-    return judged.withColumns(kept).drop("read")
+    decoded = responses.withColumn("decoded", _decoded_body(feed))
+    documents = decoded.select(*responses.columns, "decoded.*")
+    return checkpoint(documents.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
 
 
 @cache
-def _decoding(feed: Feed) -> tuple[Column, Column]:
-    """These expressions are large, so a streaming job builds them once and not for every batch."""
-    body, plain = F.col("body"), F.col("read.plain")
-    return read_declared(body, feed), F.when(~plain, structure_fault(body, feed.indicators))
+def _decoded_body(feed: Feed) -> Column:
+    """The expression is large, so a streaming job builds it once and not for every batch."""
+    return decode(F.col("body"), feed)
 
 
 def run_documents(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -65,14 +63,14 @@ def build_bronze(
     strict mode an unsound document raises before anything is written.
     """
     scope = scope or Scope(responses.where(F.col("feed") == feed.name).select(RUN))
-    with cached(run_documents(responses, feed)) as documents:
-        rejected = unsound(documents)
-        if strict:
-            fail_on(rejected.select("city_name", "feed", "reason"), "Unsound documents")
-        concurrently(
-            partial(lake.bronze(feed).replace, flatten(documents), scope),
-            partial(lake.bronze_quarantine(feed).replace, rejected, scope),
-        )
+    documents = run_documents(responses, feed)
+    rejected = unsound(documents)
+    if strict:
+        fail_on(rejected.select("city_name", "feed", "reason"), "Unsound documents")
+    concurrently(
+        partial(lake.bronze(feed).replace, flatten(documents), scope),
+        partial(lake.bronze_quarantine(feed).replace, rejected, scope),
+    )
 
 
 def keep_newest_run(table: DatedTable, rows: DataFrame) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import AIR_QUALITY, WEATHER, Feed
-from aerostrata.functions.documents import array_length, fingerprint, members, parse_document
-from aerostrata.operators.execution import cached, concurrently, distinct_dates
+from aerostrata.functions.documents import fingerprint, time_axis
+from aerostrata.operators.execution import concurrently, distinct_dates
 from aerostrata.operators.latest import latest_runs
 from aerostrata.operators.merge import RUN, merge_hours
 from aerostrata.plans import bronze, gold, hourly, landing, resumable, serving, silver
@@ -46,7 +46,7 @@ def landing_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out responses as one JSON file per date, feed and city, and read that folder back."""
     root = new_workspace(spark, "json-landing")
     landing.export_json_folder(read_table(spark, data_dir, "feed_responses"), root)
-    hours = array_length(members(parse_document(F.col("body")), "hourly")["time"])
+    hours = F.array_size(time_axis(F.col("body")))
     return read_json_folder(spark, root).select(
         "ds", "feed", "city_name", *fingerprint(F.col("body")), hours.alias("hours")
     )
@@ -67,8 +67,7 @@ def bronze_replace_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _new_lake(spark).bronze(WEATHER)
     table.append(latest_runs(read_table(spark, data_dir, "weather_hours")))
     responses = read_table(spark, data_dir, "feed_responses")
-    with cached(bronze.run_documents(responses, WEATHER)) as documents:
-        bronze.keep_newest_run(table, bronze.flatten(documents))
+    bronze.keep_newest_run(table, bronze.flatten(bronze.run_documents(responses, WEATHER)))
     return table.read()
 
 

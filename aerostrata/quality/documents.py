@@ -35,22 +35,20 @@ def validate(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def flatten_any(responses: DataFrame) -> DataFrame:
     """One row per response, indicator and hour, for whichever indicators a document holds."""
-    hourly = F.col("hourly")
-    rectangular = F.map_contains_key(hourly, "time") & F.forall(
-        F.map_values(doc.array_shapes(hourly)), lambda shape: doc.is_array(shape) & shape["aligned"]
-    )
+    body, hourly = F.col("body"), F.col("hourly")
+    rectangular = F.map_contains_key(hourly, "time") & doc.equally_long(F.map_values(hourly))
     series = F.when(rectangular, F.map_filter(hourly, lambda name, _: name != "time"))
+    times = doc.only_strings(doc.time_axis(body), hourly["time"])
     source = ["response_id", "feed", "city_name"]
-    documents = _parsed(successful(responses).select(*source, "body").distinct()).select(
-        *source,
-        "hourly",
-        doc.elements(hourly["time"], doc.TEXT, "string").alias("time"),
-        doc.members(F.col("document"), "hourly_units").alias("units"),
-    )
-    values = doc.elements(F.col("series"), doc.NUMBER, "double")
     return (
-        documents.select("*", F.explode(series).alias("indicator", "series"))
-        .withColumns({"value": values, "unit": doc.text_of(F.col("units")[F.col("indicator")])})
+        successful(responses)
+        .select(*source, "body")
+        .distinct()
+        .withColumn("hourly", doc.members(body, "hourly"))
+        .withColumns({"time": times, "units": doc.units(body)})
+        .select("*", F.explode(series).alias("indicator", "series"))
+        .withColumn("value", doc.numbers(F.col("series")))
+        .withColumn("unit", F.col("units")[F.col("indicator")])
         .select("*", F.posexplode(F.arrays_zip("time", "value")).alias("position", "hour"))
         .select(*source, "indicator", "position", "hour.time", "hour.value", "unit")
     )
@@ -67,17 +65,18 @@ def schema_drift(
         )
 
     by_feed = constant({feed.name: feed.indicators for feed in feeds}, "map<string,array<string>>")
-    expected, sent = by_feed[F.col("feed")], F.map_keys("hourly")
+    expected, sent = by_feed[F.col("feed")], F.col("sent")
     usual = constant(dict(units), "map<string,string>")
-    converted = F.filter(expected, lambda name: doc.text_of(F.col("units")[name]) != usual[name])
+    unusual = F.map_filter(doc.units(F.col("body")), lambda name, unit: unit != usual[name])
+    converted = F.array_intersect(expected, F.coalesce(F.map_keys(unusual), F.array()))
     drift = F.concat(
         findings("added", F.array_except(sent, F.array_append(expected, "time"))),
         findings("missing", F.array_except(expected, sent)),
         findings("unit_changed", converted),
     )
     return (
-        _parsed(on_all_cores(successful(responses).where(expected.isNotNull()), "response_id"))
-        .withColumn("units", doc.members(F.col("document"), "hourly_units"))
+        on_all_cores(successful(responses).where(expected.isNotNull()), "response_id")
+        .withColumn("sent", F.map_keys(doc.members(F.col("body"), "hourly", "string")))
         .select("ds", "feed", "response_id", "city_name", "received_at", F.inline(drift))
         .groupBy("ds", "feed", "indicator", "kind")
         .agg(
@@ -86,8 +85,3 @@ def schema_drift(
             F.min("received_at").alias("first_seen"),
         )
     )
-
-
-def _parsed(responses: DataFrame) -> DataFrame:
-    parsed = responses.withColumn("document", doc.parse_document(F.col("body")))
-    return parsed.withColumn("hourly", doc.members(F.col("document"), "hourly"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.feeds import METRICS
 from aerostrata.functions.clock import DAY, whole_periods
+from aerostrata.functions.constants import constant
 from aerostrata.functions.stats import denoise
 from aerostrata.operators.execution import concurrently
 from aerostrata.operators.joins import sized_join
@@ -86,10 +87,12 @@ def _rank_moments(complete: DataFrame) -> Moments:
     metrics = complete.columns
     centred_rank = F.col("below") + (F.col("copies") - F.col("total")) / 2
     ranked = rank_values(metric_values(complete, metrics=metrics), ["metric"])
-    ranks = checkpoint(ranked.select("metric", "value", centred_rank.alias("rank")))
-    sizes = dict(ranks.groupBy("metric").count().collect())
-    for name in metrics:
+    ranks = checkpoint(ranked.withColumn("rank", centred_rank))
+    # Fewer than a thousand values can each have more than a thousandth of the rows.
+    frequent = F.collect_list(F.when(F.col("copies") > F.col("total") / 1000, F.col("value")))
+    for name, size, hot in sorted(ranks.groupBy("metric").agg(F.count("*"), frequent).collect()):
         lookup = ranks.where(F.col("metric") == name).select(F.col("value").alias(name), "rank")
-        looked_up = sized_join(complete, lookup, [name], lookup_rows=sizes.get(name, 0))
+        is_frequent = F.array_contains(constant(hot, "array<double>"), F.col(name))
+        looked_up = sized_join(complete, lookup, [name], lookup_rows=size, hot=is_frequent)
         complete = looked_up.drop(name).withColumnRenamed("rank", name)
     return moments(complete, metrics, origin=[0.0] * len(metrics))

@@ -44,7 +44,8 @@ class DatedTable:
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of some dates, by default all. Files of other dates are not even listed."""
-        wanted = set(self.dates()) if dates is None else set(self.dates()) & set(dates)
+        stored = set(self.dates())
+        wanted = stored if dates is None else stored.intersection(dates)
         if not wanted:
             return empty_table(self.spark, self.schema)
         folders = [(self.root / self._folder(day)).uri for day in sorted(wanted)]
@@ -58,6 +59,7 @@ class DatedTable:
             return offered
         held = self.read(distinct_dates(rows)).select(*key).distinct()
         return offered.join(held, list(key), "anti")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every existing file as it is."""
         self._writer(rows).mode("append").parquet(self.root.uri)
@@ -80,6 +82,7 @@ class DatedTable:
         old_files = {folder: (self.root / folder).names() for folder in folders}
         kept = scope.outside(self.read(scope.dates))
         self.overwrite_partitions(kept.unionByName(rows.to(self.schema)))
+        # Spark leaves a date alone if it received no rows; its files then still have their names.
         for folder in folders:
             if (self.root / folder).names() == old_files[folder]:
                 self.root.retire(folder)

@@ -10,7 +10,7 @@ import re
 import sys
 from collections.abc import Iterable, Iterator
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from uuid import uuid4
 
 import pyarrow as pa
@@ -102,12 +102,13 @@ def _write_files(
         files, base = fs.LocalFileSystem(), os.path.normpath(root.removeprefix("file:"))
     else:
         files, base = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
+    create_dir = cache(files.create_dir)
     for batch in batches:
         for row in batch.to_pylist():
             feed, city = _escape(row["feed"], unsafe), _escape(row["city_name"], unsafe)
             target = f"{base}/{row['ds']}/{feed}/{city}.json"
             parent = posixpath.dirname(target)
-            files.create_dir(parent)
+            create_dir(parent)
             # A task that dies midway leaves only a hidden draft, never half a document.
             draft = f"{parent}/_draft-{uuid4().hex}"
             with files.open_output_stream(draft, compression=None) as stream:

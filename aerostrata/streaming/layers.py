@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.feeds import STANDARD_FEEDS, Feed, bronze_schema, indicator_type
-from aerostrata.operators.execution import cached, concurrently, distinct_dates
+from aerostrata.operators.execution import concurrently, distinct_dates
 from aerostrata.operators.joins import Scope
 from aerostrata.operators.merge import DOCUMENT, merge_feeds, with_valid_time
 from aerostrata.plans.bronze import decode_documents, flatten, unsound
@@ -66,12 +66,12 @@ class BronzeIngest:
         """Log or quarantine the responses that no earlier batch has brought."""
         seen = self._receipts.read(distinct_dates(responses)).where(F.col("batch") < batch)
         new = responses.dropDuplicates(["response_id"]).join(seen, "response_id", "anti")
-        with cached(decode_documents(new, self.feed)) as documents:
-            concurrently(
-                partial(self.log.write, flatten(documents), batch),
-                partial(self.quarantine.write, unsound(documents), batch),
-                partial(self._receipts.write, documents, batch),
-            )
+        documents = decode_documents(new, self.feed)
+        concurrently(
+            partial(self.log.write, flatten(documents), batch),
+            partial(self.quarantine.write, unsound(documents), batch),
+            partial(self._receipts.write, documents, batch),
+        )
 
 
 class FeedJoin:

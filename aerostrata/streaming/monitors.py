@@ -54,9 +54,9 @@ class RunningStatistics:
         return self.spark.read.schema(self.SCHEMA).parquet(self._published.uri).to(self.SCHEMA)
 
     def _publish(self, statistics: DataFrame, _: int) -> None:
-        # Dynamic mode keeps the last edition readable while the next one is being written.
-        writer = statistics.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy("metric").parquet(self._published.uri)
+        # Overwriting a partition, unlike a whole folder, keeps it readable during the write.
+        writer = statistics.withColumn("edition", F.lit("latest")).write.partitionBy("edition")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._published.uri, "overwrite")
 
 
 class PollutionAlerts:

@@ -51,6 +51,7 @@ def bodies_with_verdicts(feed: Feed) -> list[tuple[str | None, str]]:
         (" \n" + json.dumps({"hourly": dict(reversed(hourly.items()))}, indent=2) + "\n", "ok"),
         (json.dumps({"hourly_units": units, "hourly": hourly | {"dust": [True, 2]}}), "ok"),
         (document(feed, **{first: [None, 1e-7]}, note="free text"), "ok"),
+        (document(feed, пил=[1, 2], дим=[3, ""]), "ok"),
         (document(feed, **{first: [None, None]}, short=[1]), "ok"),
         (None, "malformed"),
         ("", "malformed"),
@@ -81,7 +82,7 @@ def bodies_with_verdicts(feed: Feed) -> list[tuple[str | None, str]]:
         (document(feed, time=[time_text(0), 1]), "wrong_type"),
         (document(feed, hours=0), "empty"),
         (document(feed, time=[time_text(0), None]), "bad_time"),
-        (document(feed, time=["n/a", "n/a"]), "bad_time"),
+        (document(feed, time=["н/д", "н/д"]), "bad_time"),
         (document(feed, time=[time_text(0)] * 2), "repeated_time"),
     ]
 

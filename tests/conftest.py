@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Executors often run without a UTF-8 locale, and no text may suffer from that.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         # The clocks of this zone change within the test data, and no result may notice.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import WEATHER
-from aerostrata.functions.documents import read_declared, structure_fault
+from aerostrata.functions.documents import decode
 from aerostrata.plans.bronze import build_bronze, keep_newest_run
 from aerostrata.plans.strict import BadInputError
 from aerostrata.quality.documents import validate
@@ -48,7 +48,11 @@ def test_every_kind_of_fault_gets_its_verdict(spark):
         (document(wind_direction_10m=[1, 777]).replace("777", "1e2"), "wrong_type"),
         (document(precipitation=[float("nan"), 1]), "malformed"),
         (document().replace("1]", "1,]"), "malformed"),
-        (document() + ',"seal":1}', "malformed"),
+        (document() + '],"seal":1}', "malformed"),
+        (document() + '],"more":[1', "malformed"),
+        (document() + ',"more":1', "malformed"),
+        ('{}],"values":[{},' + document(), "malformed"),
+        (document() + ",null", "malformed"),
     ]
     rows = [response(number, body) for number, (body, _) in enumerate(cases)]
 
@@ -69,17 +73,14 @@ def test_randomly_damaged_documents_are_judged_as_a_strict_parser_judges_them(sp
         bodies.append(body)
     responses = table(spark, "feed_responses", [response(*pair) for pair in enumerate(bodies)])
 
-    judged = responses.select(
-        "body",
-        structure_fault(F.col("body"), WEATHER.indicators),
-        read_declared(F.col("body"), WEATHER),
-    )
-
-    for body, fault, read in judged.collect():
-        assert fault == fault_by_brute_force(body), body
-        assert not (fault and read.plain), body
-        if not fault:
-            assert read.hourly.asDict().items() <= json.loads(body)["hourly"].items(), body
+    decoded = responses.select("body", decode(F.col("body"), WEATHER))
+
+    for body, (hourly, reason) in decoded.collect():
+        assert reason == fault_by_brute_force(body), body
+        if reason:
+            assert hourly is None, body
+        else:
+            assert hourly.asDict().items() <= json.loads(body)["hourly"].items(), body
 
 
 def test_an_unsound_retry_is_quarantined_and_not_replaced_by_the_earlier_answer(lake):

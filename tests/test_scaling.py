@@ -111,10 +111,10 @@ def test_only_needed_columns_are_read(spark, sample, plan_of, name, columns):
 
 
 @pytest.mark.parametrize("name", ["flatten_any_indicators", "schema_drift_report"])
-def test_documents_are_parsed_once_and_in_the_jvm(spark, sample, plan_of, name):
+def test_hourly_arrays_are_parsed_once_and_in_the_jvm(spark, sample, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample))
 
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count("StructField(hourly,MapType") == 1 and "Python" not in plan
 
 
 def test_reading_a_date_lists_no_other(spark, lake):
