@@ -15,6 +15,7 @@ from aerostrata.plans.gold import STANDARD_RULES, ReportRules
 from aerostrata.plans.hourly import rebuild
 from aerostrata.plans.lake import REJECTED_DOCUMENTS, Lake
 from aerostrata.plans.landing import land, successful
+from aerostrata.sources.paths import StoragePath
 from aerostrata.sources.tables import RESPONSES, SILVER, schema_of, with_columns
 from aerostrata.streaming.batch_log import BatchLog, first_seen
 from aerostrata.streaming.inbox import for_each_batch, read_inbox
@@ -26,12 +27,19 @@ def refresh_job(
     """Keep all layers of a lake current as responses arrive.
 
     A batch is landed and then tells only which documents to rebuild. They are read back from
-    landing, so it does not matter in which batch a retry or a run's other feed came.
+    landing, so it does not matter in which batch a retry or a run's other feed came. A batch that
+    comes a second time may have died while replacing a date, and so rebuilds its dates in full.
     """
+    started = StoragePath(lake.spark, f"{folder}/started")
 
-    def on_batch(responses: DataFrame, _: int) -> None:
+    def on_batch(responses: DataFrame, batch: int) -> None:
         land(lake, responses)
-        rebuild(lake, successful(responses).select(*DOCUMENT, "feed"), rules=rules)
+        touched = successful(responses)
+        if (started / str(batch)).exists():
+            touched = lake.landing.read(distinct_dates(touched))
+        else:
+            started.publish_text(str(batch), "")
+        rebuild(lake, touched.select(*DOCUMENT, "feed"), rules=rules)
 
     return for_each_batch(read_inbox(lake.spark, inbox, RESPONSES), folder, on_batch)
 

@@ -1,6 +1,8 @@
 """Jobs that span the layers, and the command line that starts them. All responses are made up."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from aerostrata.cli import main
 from aerostrata.feeds import AIR_QUALITY, STANDARD_FEEDS, WEATHER
@@ -9,9 +11,11 @@ from aerostrata.plans.gold import publish_reports, read_report, read_reports
 from aerostrata.plans.lake import Lake
 from aerostrata.quality import polling
 from aerostrata.reports.effects import WIND
+from aerostrata.sources.dated import DatedTable
 from tests.awkward import FEEDS
 from tests.support import (
     START,
+    arrow_table,
     assert_same_rows,
     at,
     bronze_row,
@@ -147,6 +151,40 @@ def test_command_line_takes_over_a_json_folder(lake, tmp_path):
         assert reported_counts(lake) == [(29, hours)]
 
 
+def test_a_lost_date_is_restored_from_landing(spark, lake, tmp_path):
+    hourly.process_responses(lake, table(spark, "feed_responses", complete_run(0)))
+    for layer in (lake.bronze(WEATHER), lake.silver, lake.gold):
+        layer.root.retire("ds=2025-03-29")
+
+    main(["process", f"--lake={tmp_path}", f"--responses={lake.landing_dir}", "--dates=2025-03-29"])
+
+    assert reported_counts(lake) == [(29, 2)]
+    assert lake.landing.read().count() == 2
+
+
+def test_refresh_loses_nothing_if_it_dies_while_replacing_a_date(lake, tmp_path, monkeypatch):
+    def deliver(name: str, rows: list[dict]) -> None:
+        pq.write_table(arrow_table("feed_responses", rows), inbox / name)
+        main(refresh)
+
+    def die_with_the_date_gone(dated: DatedTable, _) -> None:
+        dated.root.retire("ds=2025-03-29")
+        raise InterruptedError
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    refresh = ["refresh", f"--lake={tmp_path}", f"--inbox={inbox}"]
+    deliver("runs.parquet", complete_run(0) + complete_run(1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DatedTable, "overwrite_partitions", die_with_the_date_gone)
+        deliver("retry.parquet", [response(5, document(hours=1))])
+
+    main(refresh)
+
+    assert reported_counts(lake) == [(29, 3)]
+    assert lake.bronze(WEATHER).read().count() == 3
+
+
 def test_command_line_lists_and_runs_queries(spark, sample, tmp_path, capsys):
     main(["queries"])
     main(["query", "wind_effect", f"--tables={sample}", f"--out={tmp_path}/out"])

@@ -10,6 +10,7 @@ from aerostrata.operators.merge import merge_feeds
 from aerostrata.plans import serving, silver
 from aerostrata.plans.strict import BadInputError
 from aerostrata.quality.ranges import quarantine_by_range
+from aerostrata.reports.cities import daily_summary
 from aerostrata.sources.paths import StoragePath
 from aerostrata.sources.tables import read_history
 from tests.support import assert_same_rows, at, bronze_row, files_under, silver_row, table, values
@@ -96,6 +97,15 @@ def test_serving_table_is_the_same_for_any_order_and_repetition_of_loads(spark,
     assert_same_rows(current.read(), city_hours(table(spark, "silver_history", rows), INDICATORS))
 
 
+def test_hourly_analyses_accept_the_serving_table_in_place_of_silver(spark, awkward, tmp_path):
+    history = read_history(spark, awkward)
+    current = serving.current_forecast_table(spark, str(tmp_path))
+
+    serving.upsert_forecasts(current, history)
+
+    assert_same_rows(daily_summary(current.read()), daily_summary(history))
+
+
 def test_a_load_that_stops_midway_leaves_the_serving_table_as_it_was(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
