@@ -19,9 +19,10 @@ SALTS = 16
 BROADCAST_ROWS = 200_000
 # A key is hot from about this many rows on: enough to hold up the task that has to sort them.
 HOT_ROWS = 50_000
+# Enough to name every hour of a decade.
+LISTED_HOT_KEYS = 100_000
 
 _SAMPLED_PER_HOT_KEY = 50
-_LISTED_HOT_KEYS = 1000
 
 
 def salted_join(
@@ -71,7 +72,7 @@ def hot_keys(keys: DataFrame) -> list[int]:
     fraction = min(_SAMPLED_PER_HOT_KEY / HOT_ROWS, 1.0)
     counts = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*keys.columns)).count()
     hot = counts.where(F.col("count") >= HOT_ROWS * fraction)
-    return [key for key, _ in hot.take(_LISTED_HOT_KEYS + 1)]
+    return [key for key, _ in hot.take(LISTED_HOT_KEYS + 1)]
 
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -81,7 +82,10 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     are too many to list.
     """
     hot = hot_keys(rows.select(*keys))
-    return F.xxhash64(*keys).isin(hot) if 0 < len(hot) <= _LISTED_HOT_KEYS else F.lit(bool(hot))
+    if not hot or len(hot) > LISTED_HOT_KEYS:
+        return F.lit(bool(hot))
+    # As text, the list reaches the JVM in one call.
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
 
 
 class Scope:

@@ -9,7 +9,7 @@ from aerostrata.operators.joins import sized_join
 from aerostrata.sources.workspace import checkpoint
 
 # The most values that Spark's own median, which holds a group in memory, is given at once.
-IN_MEMORY_VALUES = 200_000
+IN_MEMORY_VALUES = 100_000
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:

@@ -140,14 +140,6 @@ def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_reports(lake.gold)
 
 
-def json_folder_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a landing folder of JSON files, one run per date, through to the four CSV reports."""
-    root, lake = new_workspace(spark, "json-landing"), _new_lake(spark)
-    landing.export_json_folder(read_table(spark, data_dir, "feed_responses"), root)
-    hourly.process_responses(lake, landing.import_json_folder(spark, root))
-    return gold.read_reports(lake.gold)
-
-
 def backfill_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute silver and the reports for the dates of stored bronze; list all wind reports."""
     lake, tables = _new_lake(spark), _stored_bronze(spark, data_dir)

@@ -35,11 +35,26 @@ def build_silver(
 
 
 def append_new_runs(silver: DatedTable, bronze: Sequence[DataFrame]) -> None:
-    """Add the runs that silver does not hold yet. Runs it holds, and their files, stay as is."""
-    new = Scope(silver.missing(bronze[0].select(RUN), RUN))
-    if new.dates:
-        recent = (table.where(F.col("ds").isin(new.dates)) for table in bronze)
-        silver.append(merge_hours([new.inside(table) for table in recent]))
+    """Add the runs that silver does not hold yet. Runs it holds, and their files, stay as they are.
+
+    The runs are noted before they are written. If a job dies with only some of their files in
+    place, the next one finds the note and writes them anew instead of taking them for complete.
+    """
+
+    def write_noted_runs() -> None:
+        runs = Scope(silver.spark.read.parquet((note / "runs").uri))
+        if runs.dates:
+            recent = (table.where(F.col("ds").isin(runs.dates)) for table in bronze)
+            silver.replace(merge_hours([runs.inside(table) for table in recent]), runs)
+        silver.root.retire("_appending")
+
+    note = silver.root / "_appending"
+    if note.exists():
+        write_noted_runs()
+    with silver.root.staging() as draft:
+        silver.missing(bronze[0].select(RUN), RUN).write.parquet((draft / "runs").uri)
+        draft.move_to(note)
+    write_noted_runs()
 
 
 def compact(silver: DataFrame, target: DatedTable) -> None:

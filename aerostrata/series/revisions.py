@@ -1,8 +1,8 @@
 """How the forecast for one city and hour changes from run to run.
 
 Most hours have few runs, which one window handles. A city that is polled on demand can have any
-number for one hour. The runs of such an hour are handled per day of the run, and only one summary
-row per day meets the others.
+number for one hour. The runs of such an hour are cut into blocks by the hour in which they started,
+and only one summary row per block meets the others.
 """
 
 from collections.abc import Sequence
@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.functions.clock import DAY, whole_periods
+from aerostrata.functions.clock import DAY, HOUR, period_number, whole_periods
 from aerostrata.functions.stats import denoise
 from aerostrata.operators.joins import is_hot
 from aerostrata.operators.latest import CITY_HOUR
 
-_BLOCK = [*CITY_HOUR, "run_day"]
+_BLOCK = [*CITY_HOUR, "block"]
 
 
 def revision_history(silver: DataFrame, indicator: str = "temperature_2m") -> DataFrame:
@@ -97,17 +97,17 @@ def drift_by_lead(
 
 
 def _forecasts(silver: DataFrame, indicators: Sequence[str], hot: Column) -> DataFrame:
-    """One row per city, hour and run; where a run repeats an hour, the maximum counts."""
+    """One row per city, hour and run, with the maximum of repeats; hot hours get a ``block``."""
     values = (F.max(name).alias(name) for name in indicators)
     runs = silver.groupBy(*CITY_HOUR, "run_at").agg(*values)
-    return runs.withColumn("run_day", F.when(hot, F.col("run_at").cast("date")))
+    return runs.withColumn("block", F.when(hot, period_number(F.col("run_at"), HOUR)))
 
 
 def _block_context(starts: DataFrame, indicator: str) -> DataFrame:
-    """What each day of runs must know about the others to number and close its versions.
+    """What each block of runs must know about the others to number and close its versions.
 
-    ``next_start`` is the first version start after the day, and ``next_position`` its position
-    counted from the day's first run, or the position after the very last run.
+    ``next_start`` is the first version start after the block, and ``next_position`` its position
+    counted from the block's first run, or the position after the very last run.
     """
     changed, opens = F.col("changed"), F.col("opens_version")
     blocks = starts.groupBy(_BLOCK).agg(
@@ -119,15 +119,16 @@ def _block_context(starts: DataFrame, indicator: str) -> DataFrame:
         F.min(F.when(changed, F.col("run_at"))).alias("change_run"),
         F.min(F.when(changed, F.col("position"))).alias("change_position"),
     )
-    ordered = Window.partitionBy(CITY_HOUR).orderBy("run_day")
+    ordered = Window.partitionBy(CITY_HOUR).orderBy("block")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(CITY_HOUR).orderBy(F.desc("run_day"))
+    later = Window.partitionBy(CITY_HOUR).orderBy(F.desc("block"))
     later = later.rowsBetween(Window.unboundedPreceding, -1)
     carries_on = F.col("first_value").eqNullSafe(F.lag("last_value").over(ordered))
     runs_before = F.col("runs_before")
     start = F.when(opens, F.col("first_run")).otherwise(F.col("change_run"))
     start_position = runs_before + F.when(opens, 1).otherwise(F.col("change_position"))
     past_the_end = F.col("size") + F.zeroifnull(F.sum("size").over(later)) + 1
+    next_position = F.coalesce(F.min(start_position).over(later) - runs_before, past_the_end)
     versions = F.col("changes") + opens.cast("int")
     return blocks.withColumns(
         {
@@ -139,7 +140,5 @@ def _block_context(starts: DataFrame, indicator: str) -> DataFrame:
         opens,
         F.zeroifnull(F.sum(versions).over(earlier)).alias("versions_before"),
         F.min(start).over(later).alias("next_start"),
-        F.coalesce(F.min(start_position).over(later) - runs_before, past_the_end).alias(
-            "next_position"
-        ),
+        next_position.alias("next_position"),
     )

@@ -78,14 +78,14 @@ class DatedTable:
         if not self._holds_any(scope):
             self.append(rows)
             return
-        folders = [self._folder(day) for day in scope.dates]
-        old_files = {folder: (self.root / folder).names() for folder in folders}
+        folders = {name: self.root / name for name in map(self._folder, scope.dates)}
+        one_file = {name: next(folder.iter_names(), None) for name, folder in folders.items()}
         kept = scope.outside(self.read(scope.dates))
         self.overwrite_partitions(kept.unionByName(rows.to(self.schema)))
-        # Spark leaves a date alone if it received no rows; its files then still have their names.
-        for folder in folders:
-            if (self.root / folder).names() == old_files[folder]:
-                self.root.retire(folder)
+        # Spark leaves a date alone if it received no rows, and its old files are then still there.
+        for name, old_file in one_file.items():
+            if old_file and (folders[name] / old_file).exists():
+                self.root.retire(name)
 
     def _holds_any(self, scope: Scope) -> bool:
         if not self.dates():

@@ -37,10 +37,13 @@ class StoragePath:
 
     def names(self) -> list[str]:
         """The entries of this folder that Spark would read, sorted; none if there is no folder."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self.iter_names())
+
+    def iter_names(self) -> Iterator[str]:
+        """The same in no order, fetched from the JVM one at a time as they are asked for."""
+        for entry in self._files.listStatus(self._path) if self.exists() else ():
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                yield name
 
     def move_to(self, target: StoragePath) -> None:
         """Rename to a path that is still free. This is atomic on HDFS and POSIX file systems."""

@@ -42,7 +42,8 @@ class SnapshotTable:
 
     def replace_days(self, rows: DataFrame, day: Column) -> None:
         """Replace the days on which the rows fall, all at once."""
-        number, folders = len(self._snapshots.names()), self.current_folders()
+        last = max(self._snapshots.names(), default="0")
+        number, folders = int(last.removesuffix(".json")) + 1, self.current_folders()
         load = f"loads/{uuid4().hex}"
         by_day = rows.to(self.schema).withColumn("day", day).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet((self.root / load).uri)

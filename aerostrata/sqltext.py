@@ -17,5 +17,9 @@ def has_sql(name: str) -> bool:
 
 def load_sql(name: str) -> str:
     """The statement of this name, with the subqueries it uses filled in."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    return expand_sql(_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand_sql(text: str) -> str:
+    """Fill in the subqueries that a statement uses."""
     return re.sub(r"\$([a-z]\w+)", lambda use: f"(\n{load_sql(use[1])})", text)

@@ -99,10 +99,14 @@ def files_under(folder: Path) -> dict[str, int]:
 
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of the named statement over a folder of input tables."""
+    return run_sql(load_sql(name), data_dir)
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for view in SCHEMAS:
             database.execute(f"CREATE VIEW {view} AS FROM '{data_dir}/{view}.parquet'")
-        return database.sql(load_sql(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:

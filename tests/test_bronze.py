@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import WEATHER
-from aerostrata.functions.documents import decode
+from aerostrata.functions.documents import decode, members
 from aerostrata.plans.bronze import build_bronze, keep_newest_run
 from aerostrata.plans.strict import BadInputError
 from aerostrata.quality.documents import validate
@@ -73,10 +73,13 @@ def test_randomly_damaged_documents_are_judged_as_a_strict_parser_judges_them(sp
         bodies.append(body)
     responses = table(spark, "feed_responses", [response(*pair) for pair in enumerate(bodies)])
 
-    decoded = responses.select("body", decode(F.col("body"), WEATHER))
+    kinds = ("variant", "string")
+    readable = (members(F.col("body"), "hourly", kind).isNotNull() for kind in kinds)
+    decoded = responses.select("body", decode(F.col("body"), WEATHER), *readable)
 
-    for body, (hourly, reason) in decoded.collect():
+    for body, (hourly, reason), *has_hourly in decoded.collect():
         assert reason == fault_by_brute_force(body), body
+        assert set(has_hourly) == {reason not in ("malformed", "no_hourly")}, body
         if reason:
             assert hourly is None, body
         else:

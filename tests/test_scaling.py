@@ -58,10 +58,11 @@ def test_plans_for_large_data_give_the_same_rows(spark, awkward, as_if_large, pl
     assert_same_rows(result, sql_result(name, awkward))
 
 
-@pytest.mark.parametrize("hot_rows", [1, 4])
+@pytest.mark.parametrize("listed", [0, joins.LISTED_HOT_KEYS], ids=["all", "some"])
 @pytest.mark.parametrize("name", ["forecast_revision_history", "forecast_drift_by_lead"])
-def test_plans_for_hot_hours_give_the_same_rows(spark, awkward, monkeypatch, name, hot_rows):
-    monkeypatch.setattr(joins, "HOT_ROWS", hot_rows)
+def test_plans_for_hot_hours_give_the_same_rows(spark, awkward, monkeypatch, name, listed):
+    monkeypatch.setattr(joins, "HOT_ROWS", 4)
+    monkeypatch.setattr(joins, "LISTED_HOT_KEYS", listed)
 
     assert_same_rows(QUERIES[name](spark, awkward), sql_result(name, awkward))
 

@@ -11,6 +11,7 @@ from aerostrata.plans import serving, silver
 from aerostrata.plans.strict import BadInputError
 from aerostrata.quality.ranges import quarantine_by_range
 from aerostrata.reports.cities import daily_summary
+from aerostrata.sources.dated import DatedTable
 from aerostrata.sources.paths import StoragePath
 from aerostrata.sources.tables import read_history
 from tests.support import assert_same_rows, at, bronze_row, files_under, silver_row, table, values
@@ -73,6 +74,21 @@ def test_appending_leaves_held_runs_and_their_files_alone(spark, lake, tmp_path)
     assert first_files.items() < files_under(folder).items()
 
 
+def test_a_half_appended_run_is_not_taken_for_complete(spark, lake, monkeypatch):
+    def append_half(dated, rows):
+        append(dated, rows.limit(1))
+        raise InterruptedError
+
+    offered, append = both_feeds(spark, bronze_row(), bronze_row(hour=1)), DatedTable.append
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DatedTable, "append", append_half)
+        silver.append_new_runs(lake.silver, offered)
+
+    silver.append_new_runs(lake.silver, offered)
+
+    assert values(lake.silver.read(), "time") == [at(0), at(1)]
+
+
 def test_compacting_twice_changes_nothing_and_gives_one_file_per_date(spark, lake, awkward):
     silver.compact(read_history(spark, awkward), lake.silver)
     once = lake.silver.read().toArrow()
