@@ -62,13 +62,14 @@ def build_bronze(
     The rows replace those stored within the ``scope``, by default the runs of the responses. In
     strict mode an unsound document raises before anything is written.
     """
+    one_date = scope is not None and len(scope.dates) == 1
     scope = scope or Scope(responses.where(F.col("feed") == feed.name).select(RUN))
     documents = run_documents(responses, feed)
     rejected = unsound(documents)
     if strict:
         fail_on(rejected.select("city_name", "feed", "reason"), "Unsound documents")
     concurrently(
-        partial(lake.bronze(feed).replace, flatten(documents), scope),
+        partial(lake.bronze(feed).replace, flatten(documents), scope, arranged=one_date),
         partial(lake.bronze_quarantine(feed).replace, rejected, scope),
     )
 

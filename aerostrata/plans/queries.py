@@ -88,7 +88,7 @@ def silver_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer new runs to silver twice, of which once counts, and list what each run contributes."""
     history = read_table(spark, data_dir, "silver_history")
     table = _new_lake(spark).silver
-    table.append(history)
+    table.append(history, arranged=True)
     for _ in range(2):
         silver.append_new_runs(table, _stored_bronze(spark, data_dir))
     earlier = history.select(*RUN, F.lit(False).alias("appended")).distinct()
@@ -145,7 +145,8 @@ def backfill_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, tables = _new_lake(spark), _stored_bronze(spark, data_dir)
     history = read_table(spark, data_dir, "silver_history")
     concurrently(
-        partial(lake.silver.append, history), partial(gold.publish_reports, history, lake.gold)
+        partial(lake.silver.append, history, arranged=True),
+        partial(gold.publish_reports, history, lake.gold),
     )
     recomputed = F.lit(False)
     if dates := distinct_dates(tables[0]):

@@ -28,6 +28,7 @@ def upsert_forecasts(table: SnapshotTable, silver: DataFrame) -> None:
     Stored and new rows compete under the same rule, so loads may come in any order or twice, and
     a late older run never overwrites a newer one.
     """
-    stored = table.read(distinct_dates(silver.select(forecast_day()), "day"))
+    days = distinct_dates(silver.select(forecast_day()), "day") if table.current_folders() else []
+    stored = table.read(days)
     candidates = stored.unionByName(silver.select(stored.columns))
     table.replace_days(city_hours(candidates, INDICATORS), forecast_day())

@@ -23,13 +23,14 @@ def build_silver(
     The rows replace those stored within the ``scope``, by default the runs of the first
     feed; so a retried run replaces only itself. In strict mode an invalid time raises instead.
     """
+    one_date = scope is not None and len(scope.dates) == 1
     scope = scope or Scope(bronze[0].select(RUN))
     # A second scan that keeps almost nothing costs less than caching the whole join.
     invalid = merge_invalid_hours(bronze)
     if strict:
         fail_on(invalid.select("city_name", "run_at", "time"), "Invalid times")
     concurrently(
-        partial(lake.silver.replace, merge_hours(bronze), scope),
+        partial(lake.silver.replace, merge_hours(bronze), scope, arranged=one_date),
         partial(lake.silver_quarantine.replace, invalid, scope),
     )
 

@@ -46,13 +46,13 @@ def quarantine_by_range(
     """Write the clean rows and the quarantine by date, and return the quarantine.
 
     Each date given replaces what either table held for it, so that changed limits can move rows
-    from one to the other. Testing every row twice is cheaper than caching silver.
+    from one to the other. Silver is scanned twice, but neither cached nor shuffled.
     """
-    parts = split_by_range(silver, limits)
-    tables = [
-        DatedTable(silver.sparkSession, path, rows.schema)
-        for path, rows in zip((clean_dir, quarantine_dir), parts)
-    ]
+    good, bad = split_by_range(silver, limits)
+    clean = DatedTable(silver.sparkSession, clean_dir, good.schema)
+    quarantine = DatedTable(silver.sparkSession, quarantine_dir, bad.schema)
     dates = Scope(silver.select("ds"))
-    concurrently(*(partial(table.replace, rows, dates) for table, rows in zip(tables, parts)))
-    return tables[1].read()
+    concurrently(
+        partial(clean.replace, good, dates, arranged=True), partial(quarantine.replace, bad, dates)
+    )
+    return quarantine.read()

@@ -60,23 +60,27 @@ class DatedTable:
         held = self.read(distinct_dates(rows)).select(*key).distinct()
         return offered.join(held, list(key), "anti")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving every existing file as it is."""
-        self._writer(rows).mode("append").parquet(self.root.uri)
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows, leaving every existing file as it is.
+
+        Rows are ``arranged`` if each task already holds many rows of few dates, as in a scan of
+        a table in order of arrival. They are then written without a shuffle.
+        """
+        self._writer(rows, arranged).mode("append").parquet(self.root.uri)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that receive rows. The rows may derive from this very table."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.root.uri)
 
-    def replace(self, rows: DataFrame, scope: Scope) -> None:
+    def replace(self, rows: DataFrame, scope: Scope, arranged: bool = False) -> None:
         """Make ``rows`` the table's only rows within the scope, and keep all others.
 
         If the table has nothing in scope yet, as for every new run, this is just an append.
         Otherwise the dates in scope are rewritten, and one that is left without rows is retired.
         """
         if not self._holds_any(scope):
-            self.append(rows)
+            self.append(rows, arranged)
             return
         folders = {name: self.root / name for name in map(self._folder, scope.dates)}
         one_file = {name: next(folder.iter_names(), None) for name, folder in folders.items()}
@@ -95,7 +99,9 @@ class DatedTable:
     def _folder(self, day: date) -> str:
         return f"{self.date_column}={day}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small date one file and spreads a large date over many tasks.
-        balanced = rows.to(self.schema).hint("rebalance", *self.partitions)
-        return balanced.write.partitionBy(*self.partitions)
+    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
+        rows = rows.to(self.schema)
+        if not arranged:
+            # Rebalancing gives a small date one file and spreads a large date over many tasks.
+            rows = rows.hint("rebalance", *self.partitions)
+        return rows.write.partitionBy(*self.partitions)

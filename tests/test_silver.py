@@ -75,8 +75,8 @@ def test_appending_leaves_held_runs_and_their_files_alone(spark, lake, tmp_path)
 
 
 def test_a_half_appended_run_is_not_taken_for_complete(spark, lake, monkeypatch):
-    def append_half(dated, rows):
-        append(dated, rows.limit(1))
+    def append_half(dated, rows, arranged):
+        append(dated, rows.limit(1), arranged)
         raise InterruptedError
 
     offered, append = both_feeds(spark, bronze_row(), bronze_row(hour=1)), DatedTable.append
