@@ -1,5 +1,7 @@
 """Every query against its SQL statement, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from aerostrata.catalog import all_queries
@@ -17,11 +19,35 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(sample, awkward, empty) -> dict[str, str]:
+    return {"sample": sample, "awkward": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Runs the queries of the selected tests side by side; one alone leaves most cores idle."""
+
+    def run(tables: str, name: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_result(name, data_dir))
+def test_query_agrees_with_its_sql(results, folders, tables, name):
+    expected = sql_result(name, folders[tables])
+
+    assert expected.num_rows > 0
+    assert_same_rows(results[tables, name].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty, name):
-    assert len(QUERIES[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_copes_without_rows(results, tables, name):
+    assert results[tables, name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
