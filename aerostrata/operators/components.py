@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -35,6 +36,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node of a graph in memory, numbered from 0, the lowest node connected to it."""
+    labels = np.arange(nodes)
+    while (apart := labels[a] != labels[b]).any():
+        a, b = labels[a[apart]], labels[b[apart]]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(shortcut := labels[labels], labels):
+            labels = shortcut
+    return labels
+
+
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     # Sorting brings related edges into the same Arrow batch, where whole regions merge at once.
     ordered = edges.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
@@ -45,20 +57,12 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _lead_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Offer each node the lowest draw that the edges of one batch connect it to."""
-
-    def leader_of(node: tuple[int, int]) -> tuple[int, int]:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
     for batch in batches:
-        parents = {}
-        for edge in batch.itertuples(index=False, name=None):
-            low, high = sorted([leader_of(edge[:2]), leader_of(edge[2:])])
-            parents[high] = low
-        offers = [(node[1], *leader_of(node)) for node in parents]
-        yield pd.DataFrame(offers, columns=["node", "draw", "leader"])
+        ends = batch.to_numpy().reshape(-1, 2)
+        draws, first, numbers = np.unique(ends[:, 0], return_index=True, return_inverse=True)
+        nodes = ends[first, 1]
+        leaders = lowest_connected(len(nodes), numbers[0::2], numbers[1::2])
+        yield pd.DataFrame({"node": nodes, "draw": draws[leaders], "leader": nodes[leaders]})
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ shuffle, which an aggregate on the join key does not. These joins spread each ke
 They support the join types that keep or filter the left side: inner, left, semi and anti.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import date
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ HOT_ROWS = 50_000
 LISTED_HOT_KEYS = 100_000
 
 _SAMPLED_PER_HOT_KEY = 50
+# A column name that no input has.
+_SALT = f"salt_{uuid4().hex}"
 
 
 def salted_join(
@@ -33,18 +37,23 @@ def salted_join(
     spread: Sequence[str] | None = None,
     hot: Column | None = None,
 ) -> DataFrame:
-    """Join with the rows of each key spread by a hash of the ``spread`` columns, by default all.
+    """Join with the rows of each hot key spread by a hash of the ``spread`` columns, by default all.
 
-    The salt depends on the row alone, so a retried task sends it to the same place. It also puts
-    a shuffle right below both sides, which lets Spark split whatever is still too large. If a test
-    for ``hot`` keys is given, only those are spread and only their lookup rows are copied.
+    Only the lookup rows of hot keys are copied. Unless a test for ``hot`` keys is given they are
+    found in a first pass over the rows, which should therefore be cheap to read. The salt depends
+    on the row alone, so a retried task sends it to the same place. It also puts a shuffle right
+    below both sides, which lets Spark split whatever is still too large.
     """
-    salts = F.lit(SALTS) if hot is None else F.when(hot, SALTS).otherwise(1)
-    salt = F.pmod(F.xxhash64(*(spread or rows.columns)), salts).cast("int")
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if hot is None:
+        # Equal keys of different types have different hashes, so the sides would disagree.
+        comparable = rows.select(*keys).dtypes == lookup.select(*keys).dtypes
+        hot = is_hot(rows, keys) if comparable else F.lit(True)
+    hashable = (f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    salt = F.when(hot, F.pmod(F.xxhash64(*(spread or hashable)), SALTS).cast("int")).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0)))
     # Spark's size estimates overlook the copies, so it must not choose a broadcast by itself.
-    joined = rows.withColumn("salt", salt).join(copies.hint("merge"), [*keys, "salt"], how)
-    return joined.drop("salt")
+    copies = lookup.withColumn(_SALT, salts).hint("merge")
+    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def sized_join(
@@ -85,7 +94,7 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     if not hot or len(hot) > LISTED_HOT_KEYS:
         return F.lit(bool(hot))
     # As text, the list reaches the JVM in one call.
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
+    return F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({', '.join(f'{key}L' for key in hot)})")
 
 
 class Scope:

@@ -1,4 +1,4 @@
-"""Exact ranks and medians of groups of any size."""
+"""Running totals, exact ranks and medians of groups of any size."""
 
 from collections.abc import Sequence
 
@@ -12,33 +12,44 @@ from aerostrata.sources.workspace import checkpoint
 IN_MEMORY_VALUES = 100_000
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """One row per group and distinct non-null value, with its place in the group.
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over a group's earlier rows (``below``) and all of it (``total``).
 
-    ``copies`` counts the rows that have the value, ``below`` those with a smaller one, and
-    ``total`` all of the group's. Rows are reduced to a histogram first. That is cut into slices of
-    equal size in value order, so a running count needs only the totals of the earlier slices.
+    The rows are cut into slices of equal size in the given order, so a running sum needs only the
+    totals of the earlier slices and no group goes to one task. The keys must not be null.
     """
-    histogram = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     # Range borders come from a sample. The checkpoint makes both uses see the same slices.
     sliced = checkpoint(
-        histogram.repartitionByRange(*keys, value).withColumn("slice", F.spark_partition_id())
+        rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
     )
     group = Window.partitionBy(*keys)
-    sizes = sliced.groupBy(*keys, "slice").agg(F.sum("copies").alias("size"))
+    sizes = sliced.groupBy(*keys, "slice").agg(F.sum(amount).alias("size"))
     offsets = sizes.select(
         *keys,
         "slice",
         (F.sum("size").over(group.orderBy("slice")) - F.col("size")).alias("offset"),
         F.sum("size").over(group).alias("total"),
     )
-    so_far = F.sum("copies").over(Window.partitionBy(*keys, "slice").orderBy(value))
-    below = F.col("offset") + so_far - F.col("copies")
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+    so_far = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    below = F.col("offset") + so_far - F.col(amount)
     return sliced.join(offsets, [*keys, "slice"]).select(
-        *keys, value, "copies", below.alias("below"), "total"
+        *rows.columns, below.alias("below"), "total"
     )
 
 
+def rank_values(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+    """One row per group and distinct non-null value, with its place in the group.
+
+    ``copies`` counts the rows that have the value, ``below`` those with a smaller one, and
+    ``total`` all of the group's. Rows are reduced to a histogram first.
+    """
+    histogram = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    return running_total(histogram, keys, [value], "copies")
+
+
 def value_at(index: Column, value: str = "value") -> Column:
     """Aggregate over ``rank_values``: the value at a zero-based index in ascending order."""
     return F.max(F.when(F.col("below") <= index, F.col(value)))
