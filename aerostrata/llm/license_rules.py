@@ -153,7 +153,7 @@ gpl-2.0: gplv2
 gpl-3.0: gplv3
 gpl-2.0-or-later: gplv2 or (any )?later
 gpl-3.0-or-later: gplv3 or (any )?later
-lgpl-2.0: library general public license @2.0
+lgpl-2.0: (library|lesser) general public license @2.0
 lgpl-2.1: lesser general public license @2.1
 lgpl-3.0: lesser general public license @3.0
 lgpl-2.0-or-later: library general public license as published by( [^ ]+){4,5} either version 2
