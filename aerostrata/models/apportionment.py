@@ -6,7 +6,9 @@ learned from the data. Five pollutants hint at sources; they do not prove them.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,7 @@ from aerostrata.feeds import POLLUTANTS
 from aerostrata.functions.clock import forecast_day
 from aerostrata.operators.execution import collect_small
 from aerostrata.operators.latest import city_hours
+from aerostrata.sources.tables import small_table
 from aerostrata.sources.workspace import checkpoint
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
@@ -32,21 +35,39 @@ MARKERS = {
     "background": "ozone",
 }
 
-# Mixes are told apart in steps of 5 %, which makes fewer than 40,000 of them.
-_MIX_STEPS = 20
-_SWEEPS = 200
+# Many factorisations fit equally well. A slight pull of the profiles towards their markers, and a
+# slighter one of the strengths towards zero, single one out.
+_MARKER_PULL = 1e-3
+_STRENGTH_PULL = 1e-5
+# A fit that has not settled after so many passes raises.
+_PATIENCE = 300
+# Every combination of sources that can be active on a day, and of species that can be known.
+_ACTIVE = np.array(list(product((0.0, 1.0), repeat=len(MARKERS))))
+_KNOWN = np.array(list(product((0.0, 1.0), repeat=len(SPECIES))))
 
+# The numbers of some combinations of known species and active sources, and for each the sum of
+# the outer products of its days.
+Moments = tuple[np.ndarray, np.ndarray]
 
-def source_contributions(silver: DataFrame) -> DataFrame:
+
+def source_contributions(
+    silver: DataFrame, profiles_dir: str | None = None, tolerance: float = 1e-7
+) -> DataFrame:
     """One row per city, day and source, with what the source adds to each species in μg/m³.
 
     ``share`` is the source's part of the day's modelled pollution, with each species counted
-    relative to its mean over the network. ``misfit`` is the relative error of the day's model.
+    relative to its mean over the network. ``misfit`` is the relative error of the day's model. The
+    learned profiles, in μg/m³ per unit of strength, are stored in ``profiles_dir`` if it is given.
     """
     days = checkpoint(_daily_species(silver))
     scale = np.array([mean or 1.0 for mean in days.agg(*map(F.avg, SPECIES)).first()])
     scaled = days.withColumns({name: F.col(name) / float(by) for name, by in zip(SPECIES, scale)})
-    profiles = learn_profiles(scaled)
+    profiles = learn_profiles(partial(_summed_moments, scaled.select(*SPECIES)), tolerance)
+    amounts = profiles / profiles.sum(axis=1, keepdims=True) * scale
+    if profiles_dir:
+        rows = [(source, *profile) for source, profile in zip(MARKERS, amounts.tolist())]
+        columns = ", ".join(["source string", *(f"{name} double" for name in SPECIES)])
+        small_table(silver.sparkSession, rows, columns).coalesce(1).write.parquet(profiles_dir)
 
     @F.pandas_udf(", ".join(f"{name} double" for name in [*MARKERS, "misfit"]))
     def apportion(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,42 +77,55 @@ def source_contributions(silver: DataFrame) -> DataFrame:
     def contribution(source: str, profile: np.ndarray) -> Column:
         strength = F.col("fit")[source]
         share = F.zeroifnull(F.try_divide(strength, sum(F.col("fit")[name] for name in MARKERS)))
-        amounts = zip(SPECIES, (profile * scale).tolist())
         return F.struct(
             F.lit(source).alias("source"),
             F.round(share, 6).alias("share"),
-            *(F.round(strength * amount, 4).alias(name) for name, amount in amounts),
+            *(F.round(strength * x, 4).alias(name) for name, x in zip(SPECIES, profile.tolist())),
         )
 
     return scaled.withColumn("fit", apportion(F.struct(*SPECIES))).select(
         "city_name",
         "day",
-        F.inline(F.array(*map(contribution, MARKERS, profiles))),
+        F.inline(F.array(*map(contribution, MARKERS, amounts))),
         F.round("fit.misfit", 6).alias("misfit"),
     )
 
 
-def learn_profiles(days: DataFrame) -> np.ndarray:
-    """The profile of each source over the ``SPECIES`` columns, as shares that add up to one.
+def learn_profiles(moments_under: Callable[[np.ndarray], Moments], tolerance: float) -> np.ndarray:
+    """The profiles that fit all days best, to within a tolerance on each of their entries.
 
-    Days with the same mix pull on the profiles as one day of their combined weight would. Spark
-    therefore reduces all days to a histogram of mixes, whose size does not depend on the data's.
+    Under given profiles each day's strengths have an exact solution, and the moments of the days
+    give the loss with its slope and curvature. Damped Newton steps therefore need few passes.
     """
-    total = sum(F.col(name) for name in SPECIES)
-    weight = F.sqrt(F.sum(total * total))
-    histogram = (
-        days.where(total > 0)
-        .groupBy(*(F.floor(F.col(name) / total * _MIX_STEPS) for name in SPECIES))
-        .agg(*((F.sum(total * F.col(name)) / weight).alias(name) for name in SPECIES))
-    )
-    mixes = np.array(sorted(collect_small(histogram.select(*SPECIES)))).reshape(-1, len(SPECIES))
-    is_marker = [[name == marker for name in SPECIES] for marker in MARKERS.values()]
-    profiles = np.where(is_marker, 0.8, 0.05)
-    strengths = mixes @ profiles.T
-    for _ in range(_SWEEPS):
-        _improve(strengths, profiles, mixes)
-        _improve(profiles.T, strengths.T, mixes.T)
-    return profiles / profiles.sum(axis=1, keepdims=True).clip(min=1e-12)
+    profiles, damping = _marker_profiles(), 1e-2
+    moments = moments_under(profiles)
+    for _ in range(_PATIENCE):
+        loss, slope = _loss(profiles, moments)
+        free = np.flatnonzero((profiles > 0) | (slope < 0))
+        nudges = np.eye(profiles.size)[free].reshape(-1, *profiles.shape) * 1e-6
+        bends = [(_loss(profiles + nudge, moments)[1] - slope).ravel()[free] for nudge in nudges]
+        curvatures, axes = np.linalg.eigh(np.array(bends) / 1e-6)
+        pulls = axes.T @ slope.ravel()[free]
+        if np.abs(axes @ (pulls / np.abs(curvatures))).max() <= tolerance:
+            return profiles
+        trial = profiles.copy()
+        trial.flat[free] = (trial.flat[free] - axes @ (pulls / (np.abs(curvatures) + damping))).clip(0)
+        trial_moments = moments_under(trial)
+        if _loss(trial, trial_moments)[0] <= loss + 1e-14:
+            profiles, moments, damping = trial, trial_moments, damping / 4
+        else:
+            damping = max(damping * 8, 1e-4)
+    raise ArithmeticError(f"The source profiles did not settle within {_PATIENCE} passes")
+
+
+def day_moments(days: np.ndarray, profiles: np.ndarray) -> Moments:
+    """The moments of some days, in which NaN marks an unknown species."""
+    known = ~np.isnan(days) @ (1 << np.arange(len(SPECIES))[::-1])
+    active, _ = _strengths(days, profiles)
+    patterns, numbers = np.unique(known * len(_ACTIVE) + active, return_inverse=True)
+    filled, sums = np.nan_to_num(days), np.zeros((len(patterns), len(SPECIES), len(SPECIES)))
+    np.add.at(sums, numbers, filled[:, :, None] * filled[:, None, :])
+    return patterns, sums
 
 
 def _daily_species(silver: DataFrame) -> DataFrame:
@@ -101,21 +135,60 @@ def _daily_species(silver: DataFrame) -> DataFrame:
     return hours.groupBy("city_name", forecast_day()).agg(*means).dropna(how="all", subset=SPECIES)
 
 
-def _improve(factors: np.ndarray, basis: np.ndarray, target: np.ndarray) -> None:
-    """One sweep of coordinate descent on ``factors @ basis = target``, skipping NaN targets."""
-    known = ~np.isnan(target)
-    residual = np.nan_to_num(target - factors @ basis)
-    for index, vector in enumerate(basis):
-        step = residual @ vector / (known @ vector**2).clip(min=1e-12)
-        step = np.maximum(step, -factors[:, index])
-        factors[:, index] += step
-        residual -= np.outer(step, vector) * known
+def _marker_profiles() -> np.ndarray:
+    return np.where([[name == marker for name in SPECIES] for marker in MARKERS.values()], 0.8, 0.05)
+
+
+def _summed_moments(days: DataFrame, profiles: np.ndarray) -> Moments:
+    """One pass over all days. The result has at most 12,800 cells, however many days there are."""
+    size = len(SPECIES) ** 2
+
+    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            patterns, sums = day_moments(batch.to_numpy(dtype=float), profiles)
+            cells = patterns[:, None] * size + np.arange(size)
+            yield pd.DataFrame({"cell": cells.ravel(), "value": sums.ravel()})
+
+    cells = days.mapInPandas(of_batches, "cell long, value double").groupBy("cell").sum("value")
+    numbers, sums = np.array(sorted(collect_small(cells))).reshape(-1, 2).T
+    return numbers[::size].astype(int) // size, sums.reshape(-1, len(SPECIES), len(SPECIES))
+
+
+def _solvers(profiles: np.ndarray) -> np.ndarray:
+    """For a stack of masked profiles, the matrices that turn a day into its strengths."""
+    normal = profiles @ profiles.mT + _STRENGTH_PULL * np.eye(len(MARKERS))
+    return np.linalg.solve(normal, profiles)
+
+
+def _strengths(days: np.ndarray, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each day's active sources and their strengths: of all combinations, the best feasible one."""
+    active, strengths = np.zeros(len(days), int), np.zeros((len(days), len(MARKERS)))
+    masks, numbers = np.unique(~np.isnan(days), axis=0, return_inverse=True)
+    for number, known in enumerate(masks):
+        rows = np.flatnonzero(numbers == number)
+        values = np.nan_to_num(days[rows]).T
+        tried = _solvers(_ACTIVE[:, :, None] * profiles * known) @ values
+        explained = (tried * (profiles @ values)).sum(axis=1)
+        active[rows] = np.where((tried >= 0).all(axis=1), explained, -1).argmax(axis=0)
+        strengths[rows] = tried[active[rows], :, np.arange(len(rows))]
+    return active, strengths
+
+
+def _loss(profiles: np.ndarray, moments: Moments) -> tuple[float, np.ndarray]:
+    """The share of the days' squared size that is not explained, plus the pull, and its slope."""
+    patterns, sums = moments
+    known, active = np.divmod(patterns, len(_ACTIVE))
+    masked = _ACTIVE[active][:, :, None] * profiles * _KNOWN[known][:, None, :]
+    solvers = _solvers(masked)
+    unexplained = (sums - sums @ masked.mT @ solvers) / (np.einsum("gii->", sums) or 1.0)
+    drift = profiles - _marker_profiles()
+    loss = np.einsum("gii->", unexplained) + _MARKER_PULL * np.sum(drift**2)
+    return loss, 2 * (_MARKER_PULL * drift - (solvers @ unexplained).sum(axis=0))
 
 
 def _apportion(days: np.ndarray, profiles: np.ndarray) -> pd.DataFrame:
-    strengths = np.nan_to_num(days) @ profiles.T
-    for _ in range(_SWEEPS):
-        _improve(strengths, profiles, days)
+    _, strengths = _strengths(days, profiles)
     error = np.nansum((days - strengths @ profiles) ** 2, axis=1)
     misfit = np.sqrt(error / np.nansum(days**2, axis=1).clip(min=1e-12))
-    return pd.DataFrame(strengths, columns=list(MARKERS)).assign(misfit=misfit)
+    totals = strengths * profiles.sum(axis=1)
+    return pd.DataFrame(totals, columns=list(MARKERS)).assign(misfit=misfit)

@@ -59,7 +59,8 @@ def unusual_hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollution_source_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each city's daily pollutant mix into traffic, heating, dust and background."""
-    return apportionment.source_contributions(read_history(spark, data_dir))
+    profiles_dir = new_workspace(spark, "source-profiles")
+    return apportionment.source_contributions(read_history(spark, data_dir), profiles_dir)
 
 
 def _cutoff(history: DataFrame) -> date:

@@ -246,6 +246,24 @@ def test_planted_sources_are_recovered(spark):
         assert np.corrcoef(amounts, strengths[:, index])[0, 1] > 0.95
 
 
+def test_source_profiles_are_stored_and_a_tighter_tolerance_moves_no_share(spark, sample, tmp_path):
+    history, folder = spark.read.parquet(f"{sample}/silver_history.parquet"), f"{tmp_path}/profiles"
+
+    usual = apportionment.source_contributions(history, folder)
+    tighter = apportionment.source_contributions(history, tolerance=1e-10)
+
+    first, second = (frame(it).set_index(["city_name", "day", "source"]) for it in (usual, tighter))
+    assert (first.share - second.share).abs().max() < 1e-4
+    assert values(spark.read.parquet(folder), "source") == sorted(apportionment.MARKERS)
+
+
+def test_source_profiles_that_do_not_settle_raise():
+    days = np.random.default_rng(1).random((20, 5))
+
+    with pytest.raises(ArithmeticError):
+        apportionment.learn_profiles(lambda it: apportionment.day_moments(days, it), tolerance=-1)
+
+
 def test_source_shares_add_up_and_no_contribution_is_negative(spark, data_dir):
     found = frame(queries.pollution_source_profiles(spark, data_dir))
 
