@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import POLLUTANTS
-from aerostrata.functions.clock import DAY
+from aerostrata.functions.clock import DAY, HOUR, period_number
+from aerostrata.operators.joins import is_hot
 from aerostrata.operators.latest import CITY_HOUR
 from aerostrata.operators.merge import with_valid_time
-from aerostrata.operators.timeline import Timeline
+
+_KEY = [*CITY_HOUR, "run_at"]
 
 
 def merge_with_last_good_air_quality(
@@ -17,26 +19,40 @@ def merge_with_last_good_air_quality(
 ) -> DataFrame:
     """Give each bronze weather row the pollutants that were last known for its hour at its run.
 
-    ``air_run_at`` names the run they come from, which is at most ``max_age`` older. This as-of
-    join sorts the runs of both feeds into one sequence per city-hour and carries the last reading
-    forward, so it never pairs a run with all the runs before it.
+    ``air_run_at`` names the run they come from, which is at most ``max_age`` older.
     """
-    key = [*CITY_HOUR, "run_at"]
     weather = with_valid_time(weather)
-    readings = with_valid_time(air_quality).dropna(how="all", subset=POLLUTANTS)
+    known = last_known_air(weather, with_valid_time(air_quality), max_age)
+    return weather.join(known, _KEY, "left").select(*weather.columns, "air.*")
+
+
+def last_known_air(weather: DataFrame, air_quality: DataFrame, max_age: timedelta) -> DataFrame:
+    """For each run and hour of the weather that has one, the last reading of ``air``.
+
+    This as-of join sorts the runs of both feeds into one sequence per city-hour and carries the
+    last reading forward, so it never pairs a run with all before it. The runs of a very busy
+    city-hour are cut into blocks by the hour of their start, each handed one earlier reading.
+    """
+    readings = air_quality.dropna(how="all", subset=POLLUTANTS)
+    both = weather.select(*_KEY, F.lit(True).alias("wanted")).unionByName(
+        readings.select(*_KEY, *POLLUTANTS), allowMissingColumns=True
+    )
+    hot, block = is_hot(both, CITY_HOUR), [*CITY_HOUR, "block"]
     runs = (
-        weather.select(*key, F.lit(True).alias("wanted"))
-        .unionByName(readings.select(*key, *POLLUTANTS), allowMissingColumns=True)
-        .groupBy(key)
+        both.groupBy(_KEY)
         .agg(*(F.max(name).alias(name) for name in ("wanted", *POLLUTANTS)))
+        .withColumn("block", F.when(hot, period_number(F.col("run_at"), HOUR)))
     )
     reading = F.struct(F.col("run_at").alias("air_run_at"), *POLLUTANTS)
     reading = F.when(F.coalesce(*POLLUTANTS).isNotNull(), reading)
-    timeline = Timeline(CITY_HOUR, "run_at", block=4 * max_age)
+    earlier = Window.partitionBy(CITY_HOUR).orderBy("block")
+    handed_on = F.max(F.max(reading)).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    in_block = F.last(reading, ignorenulls=True).over(Window.partitionBy(block).orderBy("run_at"))
     known = (
-        timeline.in_blocks(runs, back=max_age)
-        .withColumn("air", F.last(reading, ignorenulls=True).over(timeline.in_order()))
-        .where("wanted AND NOT borrowed")
+        runs.withColumn("air", in_block)
+        .where("wanted")
+        .join(runs.where(hot).groupBy(block).agg(handed_on.alias("handed_on")), block, "left")
+        .withColumn("air", F.coalesce("air", "handed_on"))
         .where(F.col("air.air_run_at") >= F.col("run_at") - F.lit(max_age))
     )
-    return weather.join(known.select(*key, "air"), key, "left").select(*weather.columns, "air.*")
+    return known.select(*_KEY, "air")

@@ -19,6 +19,7 @@ QUERIES = all_queries()
 def as_if_large(monkeypatch, configure):
     """Make everything too large to broadcast or to hold in one task."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "HOT_ROWS", 50)
     monkeypatch.setattr(ranks, "IN_MEMORY_VALUES", 250)
     configure(
         {
@@ -59,7 +60,15 @@ def test_plans_for_large_data_give_the_same_rows(spark, awkward, as_if_large, pl
 
 
 @pytest.mark.parametrize("listed", [0, joins.LISTED_HOT_KEYS], ids=["all", "some"])
-@pytest.mark.parametrize("name", ["forecast_revision_history", "forecast_drift_by_lead"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "forecast_revision_history",
+        "forecast_drift_by_lead",
+        "merge_with_last_good_air_quality",
+        "run_to_run_changes",
+    ],
+)
 def test_plans_for_hot_hours_give_the_same_rows(spark, awkward, monkeypatch, name, listed):
     monkeypatch.setattr(joins, "HOT_ROWS", 4)
     monkeypatch.setattr(joins, "LISTED_HOT_KEYS", listed)
@@ -67,7 +76,8 @@ def test_plans_for_hot_hours_give_the_same_rows(spark, awkward, monkeypatch, nam
     assert_same_rows(QUERIES[name](spark, awkward), sql_result(name, awkward))
 
 
-def test_a_key_with_a_third_of_the_rows_is_detected_and_spread(spark, as_if_large):
+def test_a_key_with_a_third_of_the_rows_is_detected_and_spread(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 50_000)
     rows = spark.range(300_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 999)"))
 
     joined = joins.salted_join(rows, rows.groupBy("key").count(), ["key"])
