@@ -5,12 +5,13 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerostrata.catalog import AREAS, all_queries, queries_of
-from aerostrata.plans import hourly, landing, resumable
-from aerostrata.plans.gold import ReportRules
+from aerostrata.feeds import STANDARD_FEEDS
+from aerostrata.plans import hourly, landing, resumable, silver, takeover
+from aerostrata.plans.gold import ReportRules, read_findings
 from aerostrata.plans.lake import Lake
-from aerostrata.reports.findings import findings as findings_of
 from aerostrata.session import get_spark
 from aerostrata.sources.tables import RESPONSES, SCHEMAS, feed_definitions
 from aerostrata.sources.transports import HttpTransport, RecordedTransport
@@ -48,10 +49,29 @@ def process(options: argparse.Namespace) -> None:
     if options.responses:
         responses = _responses(lake.spark, options.responses)
     else:
-        responses = landing.import_json_folder(lake.spark, options.json_folder, options.dates)
+        folder = options.json_folder
+        responses = landing.import_json_folder(lake.spark, folder, options.dates, options.escaped)
     hourly.process_responses(lake, responses, options.dates, options.strict, _rules(options))
 
 
+def adopt(options: argparse.Namespace) -> None:
+    """Take over the landing and silver folders of a single-machine installation."""
+    skipped = takeover.import_lake(_lake(options), options.landing, options.silver, _rules(options))
+    print(f"Skipped {skipped.count()} files outside the layout")
+
+
+def extend(options: argparse.Namespace) -> None:
+    """Fill an optional feed's columns in stored silver from its bronze table."""
+    lake = _lake(options)
+    feed = {feed.name: feed for feed in lake.merged_feeds}[options.feed]
+    silver.add_optional_feed(lake, feed, lake.bronze(feed).read())
+
+
+def rebuild(options: argparse.Namespace) -> None:
+    """Rebuild all layers, taking each run from the rawest one that still holds it."""
+    hourly.rebuild_history(_lake(options), options.dates, _rules(options))
+
+
 def backfill(options: argparse.Namespace) -> None:
     """Recompute silver and the reports for a range of dates from stored bronze."""
     hourly.backfill(_lake(options), options.first, options.last, rules=_rules(options))
@@ -60,7 +80,7 @@ def backfill(options: argparse.Namespace) -> None:
 def resume(options: argparse.Namespace) -> None:
     """Recompute silver and the reports for all dates, in steps that survive a stop."""
     lake = _lake(options)
-    bronze = [lake.bronze(feed).read() for feed in lake.feeds]
+    bronze = [lake.bronze(feed).read() for feed in lake.merged_feeds]
     ledger = resumable.Ledger(lake.spark, options.ledger)
     steps = resumable.bronze_to_gold(lake, bronze, ledger, options.dates_per_step, _rules(options))
     for layer, dates in steps:
@@ -77,7 +97,7 @@ def refresh(options: argparse.Namespace) -> None:
 
 
 def findings(options: argparse.Namespace) -> None:
-    """Show the headline findings of some dates of a lake."""
+    """Show the published findings of some dates of a lake."""
     _show_findings(_lake(options), options.dates)
 
 
@@ -117,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     lake, rules, strict = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     lake.add_argument("--lake", required=True, help="root folder of the four layers")
     lake.add_argument("--feeds", help="Parquet table of feed, url and indicators")
+    lake.add_argument("--required", nargs="+", help="feeds that an hour needs to reach silver")
+    lake.add_argument("--optional", nargs="*", help="feeds that add columns; by default all others")
     rules.add_argument(
         "--latest-runs-only", action="store_true", help="report each city's last run of a date"
     )
@@ -133,6 +155,16 @@ def _parser() -> argparse.ArgumentParser:
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--responses", help="Parquet table of responses")
     source.add_argument("--json-folder", help="folder of <date>/<feed>/<city>.json files")
+    sub.add_argument("--escaped", action="store_true", help="the file names hold %%XX escapes")
+    sub.add_argument("--dates", type=date.fromisoformat, nargs="+", help="by default all")
+
+    sub = command(adopt, lake, rules)
+    sub.add_argument("--landing", required=True, help="folder of <date>/<feed>/<city>.json files")
+    sub.add_argument("--silver", required=True, help="folder of <date>/<uuid>.parquet files")
+
+    command(extend, lake).add_argument("feed")
+
+    sub = command(rebuild, lake, rules)
     sub.add_argument("--dates", type=date.fromisoformat, nargs="+", help="by default all")
 
     sub = command(backfill, lake, rules)
@@ -164,10 +196,12 @@ def _spark() -> SparkSession:
 
 def _lake(options: argparse.Namespace) -> Lake:
     spark = _spark()
-    if not options.feeds:
-        return Lake.under(spark, options.lake)
-    feeds = spark.read.schema(SCHEMAS["feeds"]).parquet(options.feeds)
-    return Lake.under(spark, options.lake, tuple(feed_definitions(feeds)))
+    feeds = STANDARD_FEEDS
+    if options.feeds:
+        feeds = tuple(feed_definitions(spark.read.schema(SCHEMAS["feeds"]).parquet(options.feeds)))
+    roles = {"required": options.required, "optional": options.optional}
+    given = {role: tuple(names) for role, names in roles.items() if names is not None}
+    return Lake.under(spark, options.lake, feeds, **given)
 
 
 def _rules(options: argparse.Namespace) -> ReportRules:
@@ -184,5 +218,5 @@ def _gmt(text: str) -> datetime:
 
 
 def _show_findings(lake: Lake, dates: Sequence[date]) -> None:
-    per_date = findings_of(lake.silver.read(dates), ["ds"]).orderBy("ds")
+    per_date = read_findings(lake.gold).where(F.col("ds").isin(list(dates))).orderBy("ds")
     per_date.show(len(dates), truncate=False, vertical=True)

@@ -7,8 +7,11 @@ from datetime import date
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-# Room for settings, model parameters and one row per day of a few centuries.
-SMALL_ROWS = 100_000
+# Room for settings, model parameters and one row per hour of a century.
+SMALL_ROWS = 1_000_000
+
+# A date and one of its hours, from 0 to 23.
+Hour = tuple[date, int]
 
 
 def collect_small(rows: DataFrame, limit: int = SMALL_ROWS) -> list[Row]:

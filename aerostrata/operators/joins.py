@@ -6,7 +6,7 @@ They support the join types that keep or filter the left side: inner, left, semi
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from threading import Lock
 from uuid import uuid4
@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.operators.execution import collect_small
+from aerostrata.operators.execution import Hour, collect_small
 from aerostrata.sources.workspace import checkpoint
 
 SALTS = 16
@@ -37,7 +37,7 @@ def salted_join(
     spread: Sequence[str] | None = None,
     hot: Column | None = None,
 ) -> DataFrame:
-    """Join with the rows of each hot key spread by a hash of the ``spread`` columns, by default all.
+    """Join with each hot key's rows spread by a hash of the ``spread`` columns, by default all.
 
     Only the lookup rows of hot keys are copied. Unless a test for ``hot`` keys is given they are
     found in a first pass over the rows, which should therefore be cheap to read. The salt depends
@@ -73,6 +73,29 @@ def sized_join(
     return salted_join(rows, lookup, keys, how, hot=hot)
 
 
+def settle(
+    rows: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One row per key, where ``resolve`` reduces any rows to that but has to shuffle them.
+
+    The repeated keys are found from the key columns alone. While they are few enough to broadcast,
+    only their rows are resolved, and the others stay where they are, however wide.
+    """
+    digest = F.xxhash64(*key).alias("digest")
+    repeated = checkpoint(rows.groupBy(digest).count().where("count > 1").select("digest"))
+    size = repeated.count()
+    # A digest is a tenth as wide as the rows that the limit is meant for.
+    if size > 10 * BROADCAST_ROWS:
+        return resolve(rows)
+    if not size:
+        return rows
+    single, contested = (
+        rows.select("*", digest).join(F.broadcast(repeated), "digest", how).drop("digest")
+        for how in ("anti", "semi")
+    )
+    return single.unionByName(resolve(contested))
+
+
 def hot_keys(keys: DataFrame) -> list[int]:
     """Hashes of the very frequent rows, judged from a sample; the list ends one past its limit.
 
@@ -106,13 +129,18 @@ class Scope:
     def __init__(self, keys: DataFrame):
         self.columns = keys.columns
         self._keys = keys
-        self._counts: dict[date, int] | None = None
+        self._counts: dict[date | Hour, int] | None = None
         self._lock = Lock()
 
     @property
     def dates(self) -> list[date]:
         """The dates of the keys, ascending."""
-        return sorted(self._keys_per_date())
+        return sorted({part if isinstance(part, date) else part[0] for part in self.parts})
+
+    @property
+    def parts(self) -> list[date | Hour]:
+        """The hours in which the keys' runs started, ascending; their dates if they name no run."""
+        return sorted(self._keys_per_part())
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
@@ -122,15 +150,16 @@ class Scope:
         """The rows that have none of the keys."""
         return self._filter(rows, "anti")
 
-    def _keys_per_date(self) -> dict[date, int]:
+    def _keys_per_part(self) -> dict[date | Hour, int]:
         with self._lock:
             if self._counts is None:
                 self._keys = checkpoint(self._keys.distinct())
-                self._counts = dict(collect_small(self._keys.groupBy("ds").count()))
+                part = F.struct("ds", F.hour("run_at")) if "run_at" in self.columns else "ds"
+                self._counts = dict(collect_small(self._keys.groupBy(part).count()))
             return self._counts
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        size = sum(self._keys_per_date().values())
+        size = sum(self._keys_per_part().values())
         if how == "semi" and size > BROADCAST_ROWS and {"ds", "run_at"} < set(self.columns):
             # Many keys mostly belong to few runs, which rule out most rows ahead of the shuffle.
             rows = Scope(self._keys.select("ds", "run_at")).inside(rows)

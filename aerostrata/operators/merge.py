@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerostrata.functions.clock import parse_feed_time
 from aerostrata.operators.joins import hot_keys
@@ -15,11 +16,12 @@ DOCUMENT = [*RUN, "city_name"]
 RUN_HOUR = [*DOCUMENT, "time"]
 
 
-def merge_feeds(tables: Sequence[DataFrame]) -> DataFrame:
+def merge_feeds(tables: Sequence[DataFrame], optional: Sequence[DataFrame] = ()) -> DataFrame:
     """The combinations of one row per table that agree in run, city and time.
 
     Unmatched hours vanish and repeated keys multiply. Columns keep the order of the tables, and a
-    name that is already taken gets the suffix ``_right``.
+    name that is already taken gets the suffix ``_right``. An ``optional`` table only adds columns:
+    null where it lacks an hour, and the maximum where it repeats one.
 
     All joins share one key, so each table is shuffled once. That key is fine enough to spread a
     busy city, run or date evenly, and Spark's skew handling splits masses of copies of one hour.
@@ -28,16 +30,27 @@ def merge_feeds(tables: Sequence[DataFrame]) -> DataFrame:
     # Spark can split only a join that has shuffles of its own. Where a chain of joins has a hot
     # key, one more key column that differs from join to join makes sure of that.
     keys = (table.select(RUN_HOUR) for table in tables)
-    hot = len(others) > 1 and hot_keys(reduce(DataFrame.union, keys))
-    for step, table in enumerate(others):
-        added = _without_clashes(table, merged.columns)
+    hot = (len(others) > 1 or optional) and hot_keys(reduce(DataFrame.union, keys))
+    joins = [(table, "inner") for table in others] + [(_one_per_hour(it), "left") for it in optional]
+    for step, (table, how) in enumerate(joins):
+        added = table.toDF(*_without_clashes(table.columns, merged.columns))
         columns = [*merged.columns, *added.drop(*RUN_HOUR).columns]
         lane = {"lane": F.xxhash64(F.lit(step), *RUN_HOUR)} if hot else {}
-        merged = merged.withColumns(lane).join(added.withColumns(lane), [*RUN_HOUR, *lane])
+        merged = merged.withColumns(lane).join(added.withColumns(lane), [*RUN_HOUR, *lane], how)
         merged = merged.select(columns)
     return merged
 
 
+def merged_schema(schemas: Sequence[StructType]) -> StructType:
+    """The schema that ``merge_feeds`` gives tables of these schemas."""
+    merged = StructType()
+    for schema in schemas:
+        for name, field in zip(_without_clashes(schema.names, merged.names), schema):
+            if name not in merged.names:
+                merged.add(name, field.dataType)
+    return merged
+
+
 def with_valid_time(bronze: DataFrame) -> DataFrame:
     """The bronze rows whose time is real, with ``time`` as a timestamp."""
     # Exploding one element keeps the optimizer from copying the whole parse into the filter.
@@ -45,9 +58,9 @@ def with_valid_time(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("time", parsed).where(F.isnotnull("time"))
 
 
-def merge_hours(tables: Sequence[DataFrame]) -> DataFrame:
+def merge_hours(tables: Sequence[DataFrame], optional: Sequence[DataFrame] = ()) -> DataFrame:
     """Merge bronze tables into silver rows. Times are typed first, which narrows the join key."""
-    return merge_feeds([with_valid_time(table) for table in tables])
+    return merge_feeds([*map(with_valid_time, tables)], [*map(with_valid_time, optional)])
 
 
 def merge_invalid_hours(tables: Sequence[DataFrame]) -> DataFrame:
@@ -56,10 +69,15 @@ def merge_invalid_hours(tables: Sequence[DataFrame]) -> DataFrame:
     return merge_feeds([table.where(invalid) for table in tables])
 
 
-def _without_clashes(table: DataFrame, taken: Sequence[str]) -> DataFrame:
+def _one_per_hour(table: DataFrame) -> DataFrame:
+    indicators = table.drop(*RUN_HOUR).columns
+    return table.groupBy(RUN_HOUR).agg(*(F.max(name).alias(name) for name in indicators))
+
+
+def _without_clashes(columns: Sequence[str], taken: Sequence[str]) -> list[str]:
     names = []
-    for name in table.columns:
+    for name in columns:
         while name not in RUN_HOUR and (name in taken or name in names):
             name += "_right"
         names.append(name)
-    return table.toDF(*names)
+    return names

@@ -1,23 +1,55 @@
-"""Means in two steps: sums and counts of fine groups first, any coarser grouping afterwards."""
+"""Means and correlations in two steps: sums of fine groups first, any coarser grouping after."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.functions.stats import denoise
+
 
 def mean_names(*indicators: str, **named: str) -> dict[str, str]:
     """Map the names of means to their indicators; the default name is ``avg_<indicator>``."""
     return {f"avg_{indicator}": indicator for indicator in indicators} | named
 
 
-def subtotals(rows: DataFrame, keys: Sequence[str], indicators: Iterable[str]) -> DataFrame:
+def subtotals(
+    rows: DataFrame, keys: Sequence[str], indicators: Iterable[str], more: Iterable[Column] = ()
+) -> DataFrame:
     """Per group, the number of ``rows``, and ``sum_`` and ``count_`` of each indicator's values."""
     totals = [F.count("*").alias("rows")]
     for name in indicators:
         totals.append(F.sum(F.col(name).cast("double")).alias(f"sum_{name}"))
         totals.append(F.count(name).alias(f"count_{name}"))
-    return rows.groupBy(*keys).agg(*totals)
+    return rows.groupBy(*keys).agg(*totals, *more)
+
+
+def pair_sums(name: str, first: str, second: str) -> dict[str, str]:
+    """SQL aggregates over the rows that have both values, from which their correlation follows."""
+    x, y = (f"if({b} IS NULL, NULL, double({a}))" for a, b in ((first, second), (second, first)))
+    terms = {"x": x, "y": y, "xx": f"{x} * {x}", "yy": f"{y} * {y}", "xy": f"{x} * {y}"}
+    sums = {f"sum_{term}_{name}": f"sum({value})" for term, value in terms.items()}
+    ends = {f"{end}_{side}_{name}": f"{end}({terms[side]})" for end in ("min", "max") for side in "xy"}
+    return {f"count_{name}": f"count({x})"} | sums | ends
+
+
+def pooled(subtotal: str) -> Column:
+    """Aggregate: a subtotal over a coarser group, combined in the way that its name starts with."""
+    return {"min": F.min, "max": F.max}.get(subtotal[:3], F.sum)(subtotal)
+
+
+def correlation(name: str, total: Callable[[str], Column] = pooled) -> Column:
+    """The correlation from the totals of ``pair_sums``; null if a side is constant."""
+
+    def of(term: str) -> Column:
+        return total(f"{term}_{name}")
+
+    def centred(a: str, b: str) -> Column:
+        return of(f"sum_{a}{b}") - F.try_divide(of(f"sum_{a}") * of(f"sum_{b}"), of("count"))
+
+    squares = centred("x", "x") * centred("y", "y")
+    varies = (of("min_x") < of("max_x")) & (of("min_y") < of("max_y")) & (squares > 0)
+    return F.when(varies, denoise(F.try_divide(centred("x", "y"), F.sqrt(squares))))
 
 
 def pooled_means(means: Mapping[str, str]) -> list[Column]:

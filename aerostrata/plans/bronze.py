@@ -1,5 +1,6 @@
 """Bronze: turning documents of parallel arrays into typed rows, one per forecast hour."""
 
+from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from aerostrata.feeds import Feed
 from aerostrata.functions.documents import decode
 from aerostrata.operators.execution import concurrently, distinct_dates
-from aerostrata.operators.joins import Scope, sized_join
+from aerostrata.operators.joins import Scope, settle, sized_join
 from aerostrata.operators.merge import DOCUMENT, RUN
 from aerostrata.plans.lake import Lake
-from aerostrata.plans.landing import last_answers
+from aerostrata.plans.landing import last_answers, successful
 from aerostrata.plans.strict import fail_on
 from aerostrata.sources.dated import DatedTable
 from aerostrata.sources.workspace import checkpoint
@@ -34,10 +35,17 @@ def _decoded_body(feed: Feed) -> Column:
     return decode(F.col("body"), feed)
 
 
+def last_documents(
+    responses: DataFrame, feed: Feed, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The last successful response of each run and city. Only those with a rival are shuffled."""
+    of_feed = successful(responses).where(F.col("feed") == feed.name)
+    return settle(of_feed, DOCUMENT, lambda rivals: arrange(last_answers(rivals, DOCUMENT)))
+
+
 def run_documents(responses: DataFrame, feed: Feed) -> DataFrame:
     """The decoded document of each run and city: its last successful response, sound or not."""
-    of_feed = responses.where(F.col("feed") == feed.name)
-    return decode_documents(last_answers(of_feed, [*DOCUMENT, "feed"]), feed)
+    return decode_documents(last_documents(responses, feed), feed)
 
 
 def flatten(documents: DataFrame) -> DataFrame:
@@ -55,21 +63,32 @@ def unsound(documents: DataFrame) -> DataFrame:
 
 
 def build_bronze(
-    lake: Lake, feed: Feed, responses: DataFrame, strict: bool = False, scope: Scope | None = None
+    lake: Lake,
+    feed: Feed,
+    responses: DataFrame,
+    strict: bool = False,
+    scope: Scope | None = None,
+    arranged: bool = False,
 ) -> None:
     """Flatten a feed's responses into its bronze table and quarantine the unsound documents.
 
-    The rows replace those stored within the ``scope``, by default the runs of the responses. In
-    strict mode an unsound document raises before anything is written.
+    The rows replace those stored within the ``scope``, by default the runs of the responses.
+    Responses that are ``arranged`` by hour, as in landing, are flattened where they lie; others
+    are arranged first. In strict mode an unsound document raises before any row is written.
     """
-    one_date = scope is not None and len(scope.dates) == 1
+    table = lake.bronze(feed)
     scope = scope or Scope(responses.where(F.col("feed") == feed.name).select(RUN))
-    documents = run_documents(responses, feed)
+    if arranged:
+        last = last_documents(responses, feed, table.arrange)
+    else:
+        last = table.arrange(last_documents(responses, feed))
+    documents = decode_documents(last, feed)
     rejected = unsound(documents)
     if strict:
-        fail_on(rejected.select("city_name", "feed", "reason"), "Unsound documents")
+        offenders = rejected.select("city_name", "feed", "reason", "run_at")
+        fail_on(offenders, "Unsound documents", lake.offenders_dir)
     concurrently(
-        partial(lake.bronze(feed).replace, flatten(documents), scope, arranged=one_date),
+        partial(table.replace, flatten(documents), scope, arranged=True),
         partial(lake.bronze_quarantine(feed).replace, rejected, scope),
     )
 

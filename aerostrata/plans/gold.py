@@ -1,18 +1,23 @@
-"""Gold: the four CSV reports of each date."""
+"""Gold: the four CSV reports and the findings of each date."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.stats import denoise
+from aerostrata.operators.execution import collect_small, concurrently
 from aerostrata.operators.latest import latest_runs
 from aerostrata.operators.subtotals import subtotals
+from aerostrata.plans.lake import Lake
 from aerostrata.reports.effects import REPORTS, WIND, Report, classify
+from aerostrata.reports.findings import CORRELATIONS, finding_sums, findings_from
 from aerostrata.sources.csv_files import ReportFolder
+from aerostrata.sources.dated import DatedTable
+from aerostrata.sources.tables import schema_of, small_table, with_columns
 from aerostrata.sources.workspace import checkpoint
 
 # The name of each indicator's mean where all reports are listed together.
@@ -25,6 +30,12 @@ _COMMON_MEANS = {
     "temperature_2m": "avg_temperature",
     "relative_humidity_2m": "avg_humidity",
 }
+# A CSV cell holds the hours of these findings with spaces between them.
+_HOUR_LISTS = ("peak_hours", "lowest_hours")
+_FINDINGS = schema_of(
+    **dict.fromkeys(["dry_pm2_5", "wet_pm2_5", "pm25_improvement", *CORRELATIONS], "double"),
+    **dict.fromkeys(_HOUR_LISTS, "string"),
+)
 
 
 @dataclass(frozen=True)
@@ -48,16 +59,50 @@ def publish_reports(
     dates: Iterable[date] = (),
     rules: ReportRules = STANDARD_RULES,
 ) -> None:
-    """Publish the four reports for every date in ``silver``, leaving other dates alone.
+    """Publish the reports and findings of every date in ``silver``, leaving other dates alone.
 
     Those of ``dates`` that have no rows lose their reports. Silver is scanned once, into at most
-    a few thousand subtotals per date from which all four reports follow.
+    a few thousand subtotals per date from which everything follows.
     """
     counted = latest_runs(silver) if rules.latest_runs_only else silver
-    buckets = ["ds", *(report.bucket for report in REPORTS)]
-    totals = checkpoint(subtotals(classify(counted, rules.null_label), buckets, _COMMON_MEANS))
-    reports = {report.name: (report.roll_up(totals, ["ds"]), report.order) for report in REPORTS}
-    folder.publish(reports, dates)
+    _publish(checkpoint(_subtotals(counted, rules)), folder, dates)
+
+
+def refresh_reports(lake: Lake, dates: Sequence[date], rules: ReportRules = STANDARD_RULES) -> None:
+    """As ``publish_reports`` for some dates of a lake, scanning only the hours that have changed.
+
+    The subtotals of each hour of silver are stored with the edition of its files and the rules,
+    so they are never taken for current when they are not. Which run is a city's latest depends on
+    all hours, so that rule takes a scan of the whole dates.
+    """
+
+    def of_hours(hours: Iterable) -> DataFrame:
+        return _subtotals(lake.silver.read(hours), rules, F.hour("run_at").alias("run_hour"))
+
+    if rules.latest_runs_only:
+        publish_reports(lake.silver.read(dates), lake.gold, dates, rules)
+        return
+    editions = lake.silver.editions(dates)
+    listed = [(*hour, f"{edition} {rules.null_label!r}") for hour, edition in editions.items()]
+    current = F.broadcast(small_table(lake.spark, listed, "ds date, run_hour int, edition string"))
+    schema = with_columns(of_hours([]).schema, edition="string")
+    store = DatedTable(lake.spark, f"{lake.silver_dir}/subtotals", schema)
+
+    kept = store.read(dates).join(current, current.columns, "semi")
+    known = set(map(tuple, collect_small(kept.select("ds", "run_hour").distinct())))
+    fresh = of_hours(editions.keys() - known).join(current, ["ds", "run_hour"])
+    totals = checkpoint(kept.unionByName(fresh))
+    concurrently(
+        partial(store.overwrite_partitions, totals, dates),
+        partial(_publish, totals, lake.gold, dates),
+    )
+
+
+def read_findings(folder: ReportFolder) -> DataFrame:
+    """The published findings of all dates."""
+    listed = {name: F.split(F.coalesce(name, F.lit("")), " ") for name in _HOUR_LISTS}
+    hours = {name: F.array_remove(cell, "").cast("array<int>") for name, cell in listed.items()}
+    return folder.read("findings", _FINDINGS).withColumns(hours)
 
 
 def read_report(folder: ReportFolder, report: Report) -> DataFrame:
@@ -98,3 +143,15 @@ def compare_wind_reports(old: ReportFolder, new: ReportFolder) -> DataFrame:
         .select(*key, "old_count", "new_count", "old_avg_pm2_5", "new_avg_pm2_5")
         .withColumn("avg_pm2_5_change", change)
     )
+
+
+def _subtotals(silver: DataFrame, rules: ReportRules, *finer: Column) -> DataFrame:
+    keys = ["ds", *finer, *(report.bucket for report in REPORTS)]
+    return subtotals(classify(silver, rules.null_label), keys, _COMMON_MEANS, finding_sums())
+
+
+def _publish(totals: DataFrame, folder: ReportFolder, dates: Iterable[date]) -> None:
+    reports = {report.name: (report.roll_up(totals, ["ds"]), report.order) for report in REPORTS}
+    cells = {name: F.array_join(F.col(name).cast("array<string>"), " ") for name in _HOUR_LISTS}
+    findings = findings_from(totals, ["ds"]).withColumns(cells)
+    folder.publish(reports | {"findings": (findings, "ds")}, dates)

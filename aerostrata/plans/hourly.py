@@ -1,22 +1,32 @@
-"""Whole jobs across the layers: the hourly run and the backfill."""
+"""Whole jobs across the layers: the hourly run, the backfill and the full rebuild."""
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import Feed
-from aerostrata.operators.execution import concurrently
+from aerostrata.operators.execution import concurrently, distinct_dates
 from aerostrata.operators.joins import Scope
 from aerostrata.operators.merge import RUN
 from aerostrata.plans.bronze import build_bronze
-from aerostrata.plans.gold import STANDARD_RULES, ReportRules, publish_reports
+from aerostrata.plans.gold import STANDARD_RULES, ReportRules, refresh_reports
 from aerostrata.plans.lake import Lake
 from aerostrata.plans.landing import fetch_and_land, land
+from aerostrata.plans.requests import (
+    OutageError,
+    count_attempts,
+    fail_on_failed_requests,
+    run_states,
+)
 from aerostrata.plans.silver import build_silver
 from aerostrata.sources.transports import Transport
+from aerostrata.sources.workspace import checkpoint
+
+# The layers that can hold a run, rawest first.
+SOURCES = ("landing", "bronze", "silver")
 
 
 def run_hour(
@@ -27,11 +37,16 @@ def run_hour(
     strict: bool = False,
     rules: ReportRules = STANDARD_RULES,
 ) -> DataFrame:
-    """One scheduled run: fetch all feeds, update every layer, and return the answers."""
+    """One scheduled run: fetch all feeds, update every layer, and return the answers.
+
+    If every request to a required feed has failed, this raises once all attempts are logged.
+    """
     answers = fetch_and_land(lake, cities, [run_at], transport, strict)
     start = F.lit(run_at.isoformat()).cast("timestamp_ntz")
-    landed = lake.landing.read([run_at.date()]).where(F.col("run_at") == start)
-    rebuild(lake, landed.select(*RUN, "feed"), strict, rules)
+    attempts = lake.requests.read([(run_at.date(), run_at.hour)]).where(F.col("run_at") == start)
+    rebuild(lake, attempts.select(*RUN, "feed"), strict, rules)
+    if not run_states(lake, count_attempts(attempts)).where("run_state = 'outage'").isEmpty():
+        raise OutageError(f"A required feed is down at {run_at}; see {lake.requests.root.uri}")
     return answers
 
 
@@ -46,6 +61,8 @@ def process_responses(
     if dates is not None:
         responses = responses.where(F.col("ds").isin(list(dates)))
     land(lake, responses)
+    if strict:
+        fail_on_failed_requests(lake, responses)
     rebuild(lake, responses.select(*RUN, "feed"), strict, rules)
 
 
@@ -60,17 +77,48 @@ def rebuild(
 
     def rebuild_bronze(feed: Feed) -> None:
         own = Scope(touched.where(F.col("feed") == feed.name).drop("feed"))
-        if own.dates:
-            build_bronze(lake, feed, own.inside(lake.landing.read(own.dates)), strict, own)
+        if own.parts:
+            landed = own.inside(lake.landing.read(own.parts))
+            build_bronze(lake, feed, landed, strict, own, arranged=True)
 
-    merged = F.col("feed").isin([feed.name for feed in lake.feeds])
+    merged = F.col("feed").isin([feed.name for feed in lake.merged_feeds])
     scope = Scope(touched.where(merged).drop("feed"))
-    feed_jobs = (partial(rebuild_bronze, feed) for feed in lake.feeds)
+    feed_jobs = (partial(rebuild_bronze, feed) for feed in lake.merged_feeds)
     dates, *_ = concurrently(lambda: scope.dates, *feed_jobs)
     if dates:
-        bronze = [scope.inside(lake.bronze(feed).read(dates)) for feed in lake.feeds]
-        build_silver(lake, bronze, strict, scope)
-        publish_reports(lake.silver.read(dates), lake.gold, dates, rules)
+        _merge_stored(lake, scope, strict)
+        refresh_reports(lake, dates, rules)
+
+
+def rebuild_history(
+    lake: Lake, dates: Sequence[date] | None = None, rules: ReportRules = STANDARD_RULES
+) -> DataFrame:
+    """Rebuild some dates, by default all, taking each run from the rawest layer that holds it.
+
+    A run that the request log knows comes from landing, even if nothing of it was landed. Nothing
+    is fetched. Returns each run with its ``source``.
+    """
+
+    def runs_from(*layers: str) -> Scope:
+        return Scope(sources.where(F.col("source").isin(*layers)).select(RUN))
+
+    def rebuild_bronze(feed: Feed) -> None:
+        responses = landed.inside(lake.landing.read(landed.parts))
+        build_bronze(lake, feed, responses, scope=landed, arranged=True)
+
+    holders = ([lake.requests, lake.landing], map(lake.bronze, lake.required_feeds), [lake.silver])
+    held = [
+        table.read(dates).select(*RUN, F.lit(rank).alias("rank"))
+        for rank, tables in enumerate(holders)
+        for table in tables
+    ]
+    rawest = F.lit(list(SOURCES))[F.min("rank")].alias("source")
+    sources = checkpoint(reduce(DataFrame.union, held).groupBy(RUN).agg(rawest))
+    landed = runs_from("landing")
+    concurrently(*(partial(rebuild_bronze, feed) for feed in lake.merged_feeds))
+    _merge_stored(lake, runs_from("landing", "bronze"))
+    refresh_reports(lake, distinct_dates(sources), rules)
+    return sources
 
 
 def backfill(
@@ -82,11 +130,16 @@ def backfill(
 ) -> None:
     """Recompute silver and the reports from ``first`` through ``last``, all dates in one job.
 
-    ``bronze`` has one table per feed, by default the lake's own. Nothing is fetched, since a feed
-    would answer with today's forecast, and no file of another date is touched.
+    ``bronze`` has one table per merged feed, by default the lake's own. Nothing is fetched, since
+    a feed would answer with today's forecast, and no file of another date is touched.
     """
     dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     if bronze is None:
-        bronze = [lake.bronze(feed).read(dates) for feed in lake.feeds]
+        bronze = [lake.bronze(feed).read(dates) for feed in lake.merged_feeds]
     build_silver(lake, [table.where(F.col("ds").between(first, last)) for table in bronze])
-    publish_reports(lake.silver.read(dates), lake.gold, dates, rules)
+    refresh_reports(lake, dates, rules)
+
+
+def _merge_stored(lake: Lake, scope: Scope, strict: bool = False) -> None:
+    bronze = [scope.inside(lake.bronze(feed).read(scope.parts)) for feed in lake.merged_feeds]
+    build_silver(lake, bronze, strict, scope)

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from aerostrata.feeds import STANDARD_FEEDS, Feed, bronze_schema
-from aerostrata.operators.merge import merge_feeds
+from aerostrata.operators.merge import merged_schema
 from aerostrata.sources.csv_files import ReportFolder
 from aerostrata.sources.dated import DatedTable
-from aerostrata.sources.tables import RESPONSES, empty_table, with_columns
+from aerostrata.sources.tables import RESPONSES, with_columns
 
 REJECTED_DOCUMENTS = with_columns(RESPONSES, reason="string")
+ATTEMPTS = StructType([field for field in RESPONSES if field.name != "body"])
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,10 @@ class Lake:
     * landing: the answers as they came, from which everything else can be rebuilt
     * bronze: one table per feed, with a row per run, city and forecast hour
     * silver: the feeds side by side, with typed times
-    * gold: the CSV reports of each date
+    * gold: the CSV reports and the findings of each date
+
+    All ``feeds`` are fetched and landed. Silver has the hours that all ``required`` ones have, and
+    the ``optional`` ones, by default all others, add their columns where they can.
     """
 
     spark: SparkSession
@@ -33,24 +36,53 @@ class Lake:
     silver_dir: str
     gold_dir: str
     feeds: tuple[Feed, ...] = STANDARD_FEEDS
+    required: tuple[str, ...] = tuple(feed.name for feed in STANDARD_FEEDS)
+    optional: tuple[str, ...] | None = None
+
+    def __post_init__(self) -> None:
+        unknown = {*self.required, *(self.optional or ())} - {feed.name for feed in self.feeds}
+        if unknown:
+            raise ValueError(f"Feeds to merge are not defined: {', '.join(sorted(unknown))}")
 
     @classmethod
     def under(
-        cls, spark: SparkSession, root: str, feeds: tuple[Feed, ...] = STANDARD_FEEDS
+        cls, spark: SparkSession, root: str, feeds: tuple[Feed, ...] = STANDARD_FEEDS, **roles
     ) -> Lake:
         """A lake whose layers are subfolders of one root."""
         layers = (f"{root}/{layer}" for layer in ("landing", "bronze", "silver", "gold"))
-        return cls(spark, *layers, feeds)
+        return cls(spark, *layers, feeds, **roles)
+
+    @property
+    def required_feeds(self) -> list[Feed]:
+        """The feeds without which an hour does not reach silver."""
+        return [feed for feed in self.feeds if feed.name in self.required]
+
+    @property
+    def merged_feeds(self) -> list[Feed]:
+        """The feeds that have columns in silver: the required ones, then the optional."""
+        others = (feed for feed in self.feeds if feed.name not in self.required)
+        wanted = (feed for feed in others if self.optional is None or feed.name in self.optional)
+        return [*self.required_feeds, *wanted]
+
+    @property
+    def offenders_dir(self) -> str:
+        """Where jobs in strict mode list the input that stopped them."""
+        return f"{self.landing_dir}/_offenders"
+
+    @property
+    def requests(self) -> DatedTable:
+        """Every attempt to fetch a document, without its body."""
+        return DatedTable(self.spark, f"{self.landing_dir}/_requests", ATTEMPTS, hour_of="run_at")
 
     @property
     def landing(self) -> DatedTable:
         """Every successful response, with its body unchanged."""
-        return DatedTable(self.spark, self.landing_dir, RESPONSES, ("ds", "feed"))
+        return DatedTable(self.spark, self.landing_dir, RESPONSES, ("ds", "feed"), "run_at")
 
     def bronze(self, feed: Feed) -> DatedTable:
         """The flattened documents of one feed."""
         path = f"{self.bronze_dir}/{feed.name}"
-        return DatedTable(self.spark, path, bronze_schema(feed.indicators))
+        return DatedTable(self.spark, path, bronze_schema(feed.indicators), hour_of="run_at")
 
     def bronze_quarantine(self, feed: Feed) -> DatedTable:
         """The documents of one feed that could not be flattened, with the reason."""
@@ -60,20 +92,20 @@ class Lake:
     @property
     def silver(self) -> DatedTable:
         """The merged hours of all runs."""
-        schema = with_columns(self._merged_schema, time="timestamp_ntz")
-        return DatedTable(self.spark, f"{self.silver_dir}/hours", schema)
+        schema = with_columns(self._merged_schema(self.merged_feeds), time="timestamp_ntz")
+        return DatedTable(self.spark, f"{self.silver_dir}/hours", schema, hour_of="run_at")
 
     @property
     def silver_quarantine(self) -> DatedTable:
         """Merged rows whose time is no real date and time."""
-        return DatedTable(self.spark, f"{self.silver_dir}/quarantine", self._merged_schema)
+        schema = self._merged_schema(self.required_feeds)
+        return DatedTable(self.spark, f"{self.silver_dir}/quarantine", schema)
 
     @property
     def gold(self) -> ReportFolder:
         """The published reports."""
         return ReportFolder(self.spark, self.gold_dir)
 
-    @cached_property
-    def _merged_schema(self) -> StructType:
-        tables = [empty_table(self.spark, bronze_schema(feed.indicators)) for feed in self.feeds]
-        return merge_feeds(tables).schema
+    @staticmethod
+    def _merged_schema(feeds: list[Feed]) -> StructType:
+        return merged_schema([bronze_schema(feed.indicators) for feed in feeds])

@@ -2,15 +2,22 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import Feed
-from aerostrata.operators.merge import DOCUMENT
+from aerostrata.operators.execution import concurrently
 from aerostrata.plans.lake import Lake
-from aerostrata.plans.strict import fail_on
-from aerostrata.sources.json_folder import read_json_folder, write_json_folder
+from aerostrata.plans.requests import REQUEST, fail_on_failed_requests, log_attempts
+from aerostrata.sources.json_folder import (
+    literal_documents,
+    literal_layout,
+    read_json_folder,
+    write_json_folder,
+)
+from aerostrata.sources.plain_files import list_files
 from aerostrata.sources.transports import Transport
 from aerostrata.sources.workspace import checkpoint
 
@@ -52,23 +59,25 @@ def fetch_and_land(
     """Fetch the lake's feeds for every city, land the successes, and return all answers.
 
     A run that is started again asks only for what it has not landed yet. In strict mode failed
-    requests raise, after the successful ones are safe.
+    requests raise, after all are logged and the successful ones are safe.
     """
-    requests = lake.landing.missing(plan_requests(cities, lake.feeds, runs), [*DOCUMENT, "feed"])
+    requests = lake.landing.missing(plan_requests(cities, lake.feeds, runs), REQUEST)
     # Without the checkpoint, every later action would send the requests again.
     answers = checkpoint(transport(requests))
     land(lake, answers)
     if strict:
-        failed = answers.where(~F.col("status").eqNullSafe(200))
-        fail_on(failed.select("city_name", "feed", "status"), "Requests failed")
+        fail_on_failed_requests(lake, answers)
     return answers
 
 
 def land(lake: Lake, responses: DataFrame) -> None:
-    """Store each successful response once, however often it is delivered or offered."""
-    key = [*DOCUMENT, "feed", "response_id"]
-    new = lake.landing.missing(successful(responses), key)
-    lake.landing.append(new.fillna({"body": ""}))
+    """Log each response and store each successful one, once however often it is offered."""
+
+    def store() -> None:
+        new = lake.landing.missing(successful(responses), [*REQUEST, "response_id"])
+        lake.landing.append(new.fillna({"body": ""}))
+
+    concurrently(store, partial(log_attempts, lake, responses))
 
 
 def export_json_folder(responses: DataFrame, root: str) -> int:
@@ -78,13 +87,25 @@ def export_json_folder(responses: DataFrame, root: str) -> int:
 
 
 def import_json_folder(
-    spark: SparkSession, root: str, dates: Iterable[date] | None = None
+    spark: SparkSession, root: str, dates: Iterable[date] | None = None, escaped: bool = False
 ) -> DataFrame:
-    """The files of a JSON landing folder as responses, taking each date as one run at midnight.
+    """The documents of a JSON landing folder as responses; other files in it do not matter.
+
+    File names are literal, unless ``export_json_folder`` wrote them and they are ``escaped``.
+    """
+    if escaped:
+        return checkpoint(as_responses(read_json_folder(spark, root, dates)))
+    files = literal_layout(list_files(spark, root))
+    wanted = files if dates is None else files.where(F.col("ds").isin(list(dates)))
+    return checkpoint(as_responses(literal_documents(wanted, root)))
+
+
+def as_responses(documents: DataFrame) -> DataFrame:
+    """Documents from files as responses, taking each date as one run at midnight.
 
     A file that was rewritten since an earlier import counts as a retry, and supersedes it.
     """
-    return read_json_folder(spark, root, dates).withColumns(
+    return documents.withColumns(
         {
             "response_id": F.xxhash64("ds", "feed", "city_name", "received_at", "body"),
             "run_at": F.col("ds").cast("timestamp_ntz"),

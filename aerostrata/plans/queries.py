@@ -7,18 +7,30 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from aerostrata.feeds import AIR_QUALITY, WEATHER, Feed
+from aerostrata.feeds import AIR_QUALITY, SOIL_INDICATORS, STANDARD_FEEDS, WEATHER, Feed
 from aerostrata.functions.documents import fingerprint, time_axis
 from aerostrata.operators.execution import concurrently, distinct_dates
 from aerostrata.operators.latest import latest_runs
 from aerostrata.operators.merge import RUN, merge_hours
-from aerostrata.plans import bronze, gold, hourly, landing, resumable, serving, silver
+from aerostrata.plans import (
+    bronze,
+    city_names,
+    gold,
+    hourly,
+    landing,
+    requests,
+    resumable,
+    serving,
+    silver,
+)
 from aerostrata.plans.lake import Lake
 from aerostrata.reports.effects import PRECIPITATION, WIND
 from aerostrata.sources.csv_files import ReportFolder
+from aerostrata.sources.dated import DatedTable
 from aerostrata.sources.json_folder import read_json_folder
-from aerostrata.sources.tables import feed_definitions, read_table
+from aerostrata.sources.tables import SCHEMAS, SILVER, feed_definitions, read_table
 from aerostrata.sources.transports import RecordedTransport
 from aerostrata.sources.workspace import new_workspace
 
@@ -27,9 +39,9 @@ def fetch_and_land_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch both feeds for every city and date from recorded responses, and land the answers."""
     responses = read_table(spark, data_dir, "feed_responses")
     lake = _new_lake(spark)
-    wanted = {feed.name for feed in lake.feeds}
-    feeds = feed_definitions(read_table(spark, data_dir, "feeds"))
-    lake = replace(lake, feeds=tuple(feed for feed in feeds if feed.name in wanted))
+    listed = feed_definitions(read_table(spark, data_dir, "feeds"))
+    feeds = tuple(feed for feed in listed if feed.name in lake.required)
+    lake = replace(lake, feeds=feeds, required=tuple(feed.name for feed in feeds))
     runs = [datetime.combine(day, time()) for day in distinct_dates(responses)]
     cities = read_table(spark, data_dir, "cities")
     answers = landing.fetch_and_land(lake, cities, runs, RecordedTransport(responses))
@@ -64,7 +76,7 @@ def bronze_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_replace_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert new weather into stored bronze so that each date and city holds its newest run."""
-    table = _new_lake(spark).bronze(WEATHER)
+    table = _new_table(spark, SCHEMAS["weather_hours"])
     table.append(latest_runs(read_table(spark, data_dir, "weather_hours")))
     responses = read_table(spark, data_dir, "feed_responses")
     bronze.keep_newest_run(table, bronze.flatten(bronze.run_documents(responses, WEATHER)))
@@ -87,7 +99,7 @@ def merge_many_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer new runs to silver twice, of which once counts, and list what each run contributes."""
     history = read_table(spark, data_dir, "silver_history")
-    table = _new_lake(spark).silver
+    table = _new_table(spark, SILVER)
     table.append(history, arranged=True)
     for _ in range(2):
         silver.append_new_runs(table, _stored_bronze(spark, data_dir))
@@ -98,7 +110,7 @@ def silver_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_keep_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact silver to the last run of each date and city, so reruns stop inflating reports."""
-    table = _new_lake(spark).silver
+    table = _new_table(spark, SILVER)
     silver.compact(read_table(spark, data_dir, "silver_history"), table)
     return table.read()
 
@@ -145,7 +157,7 @@ def backfill_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, tables = _new_lake(spark), _stored_bronze(spark, data_dir)
     history = read_table(spark, data_dir, "silver_history")
     concurrently(
-        partial(lake.silver.append, history, arranged=True),
+        partial(lake.silver.append, history),
         partial(gold.publish_reports, history, lake.gold),
     )
     recomputed = F.lit(False)
@@ -165,10 +177,61 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_report(lake.gold, PRECIPITATION)
 
 
+def rebuild_from_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the whole history from the rawest layer of each run; list each date's findings."""
+    lake = _new_lake(spark)
+    stored = zip(lake.required_feeds, _stored_bronze(spark, data_dir))
+    concurrently(
+        partial(landing.land, lake, read_table(spark, data_dir, "feed_responses")),
+        *(partial(lake.bronze(feed).append, rows) for feed, rows in stored),
+        partial(lake.silver.append, read_table(spark, data_dir, "silver_history")),
+    )
+    sources = hourly.rebuild_history(lake)
+    rows_from = (
+        F.sum(F.when(F.col("source") == name, F.col("count")).otherwise(0)).alias(f"rows_from_{name}")
+        for name in hourly.SOURCES
+    )
+    counts = lake.silver.read().groupBy(RUN).count().join(sources, RUN).groupBy("ds").agg(*rows_from)
+    return counts.join(gold.read_findings(lake.gold), "ds")
+
+
+def hourly_request_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay all runs with a request log, and trace every request to silver or to its failure."""
+    lake = _new_lake(spark)
+    hourly.process_responses(lake, read_table(spark, data_dir, "feed_responses"))
+    return requests.request_ledger(lake)
+
+
+def add_optional_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the soil feed, which covers only some cities and dates, to a silver table in use."""
+    soil = Feed("soil_data", "", SOIL_INDICATORS)
+    before = _new_lake(spark)
+    before.silver.append(read_table(spark, data_dir, "silver_history"))
+    silver.append_new_runs(before.silver, _stored_bronze(spark, data_dir))
+    after = replace(before, feeds=(*STANDARD_FEEDS, soil))
+    silver.add_optional_feed(after, soil, read_table(spark, data_dir, "soil_hours"))
+    return after.silver.read()
+
+
+def reconcile_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the listed spelling of city names in silver, and set doubtful ones out for review."""
+    history = read_table(spark, data_dir, "silver_history")
+    matches = city_names.match_names(history, read_table(spark, data_dir, "cities"))
+    respelled = city_names.respell(history, matches)
+    table = _new_table(spark, respelled.schema)
+    table.append(respelled)
+    city_names.names_to_review(matches).write.parquet(new_workspace(spark, "names-to-review"))
+    return table.read()
+
+
 def _new_lake(spark: SparkSession) -> Lake:
     return Lake.under(spark, new_workspace(spark, "lake"))
 
 
+def _new_table(spark: SparkSession, schema: StructType) -> DatedTable:
+    return DatedTable(spark, new_workspace(spark, "table"), schema)
+
+
 def _stored_bronze(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("weather_hours", "air_quality_hours")]
 

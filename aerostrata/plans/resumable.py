@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.operators.execution import distinct_dates
-from aerostrata.plans.gold import STANDARD_RULES, ReportRules, publish_reports
+from aerostrata.plans.gold import STANDARD_RULES, ReportRules, refresh_reports
 from aerostrata.plans.lake import Lake
 from aerostrata.plans.silver import build_silver
 from aerostrata.sources.paths import StoragePath
@@ -52,7 +52,7 @@ def bronze_to_gold(
         build_silver(lake, [table.where(F.col("ds").isin(*dates)) for table in bronze])
 
     def gold(dates: Sequence[date]) -> None:
-        publish_reports(lake.silver.read(dates), lake.gold, dates, rules)
+        refresh_reports(lake, dates, rules)
 
     all_dates = set(distinct_dates(bronze[0]))
     for layer, build in (("silver", silver), ("gold", gold)):

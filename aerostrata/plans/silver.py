@@ -6,10 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.operators.execution import concurrently
+from aerostrata.feeds import Feed
+from aerostrata.operators.execution import concurrently, distinct_dates
 from aerostrata.operators.joins import Scope
 from aerostrata.operators.latest import latest_runs
-from aerostrata.operators.merge import RUN, merge_hours, merge_invalid_hours
+from aerostrata.operators.merge import (
+    RUN,
+    merge_feeds,
+    merge_hours,
+    merge_invalid_hours,
+    with_valid_time,
+)
 from aerostrata.plans.lake import Lake
 from aerostrata.plans.strict import fail_on
 from aerostrata.sources.dated import DatedTable
@@ -18,23 +25,40 @@ from aerostrata.sources.dated import DatedTable
 def build_silver(
     lake: Lake, bronze: Sequence[DataFrame], strict: bool = False, scope: Scope | None = None
 ) -> None:
-    """Merge one bronze table per feed into silver, and quarantine pairs with an invalid time.
+    """Merge a bronze table per merged feed into silver; quarantine pairs with an invalid time.
 
     The rows replace those stored within the ``scope``, by default the runs of the first
     feed; so a retried run replaces only itself. In strict mode an invalid time raises instead.
     """
-    one_date = scope is not None and len(scope.dates) == 1
+    one_hour = scope is not None and len(scope.parts) == 1
+    required, optional = bronze[: len(lake.required_feeds)], bronze[len(lake.required_feeds) :]
     scope = scope or Scope(bronze[0].select(RUN))
     # A second scan that keeps almost nothing costs less than caching the whole join.
-    invalid = merge_invalid_hours(bronze)
+    invalid = merge_invalid_hours(required)
     if strict:
-        fail_on(invalid.select("city_name", "run_at", "time"), "Invalid times")
+        fail_on(invalid.select("city_name", "run_at", "time"), "Invalid times", lake.offenders_dir)
     concurrently(
-        partial(lake.silver.replace, merge_hours(bronze), scope, arranged=one_date),
+        partial(lake.silver.replace, merge_hours(required, optional), scope, arranged=one_hour),
         partial(lake.silver_quarantine.replace, invalid, scope),
     )
 
 
+def add_optional_feed(lake: Lake, feed: Feed, bronze: DataFrame) -> None:
+    """Fill the columns of one of the lake's optional feeds in stored silver from its bronze rows.
+
+    Only the dates that it has rows for are rewritten, all of them or none. No row is added or
+    lost, so the reports stay right; this also works for runs whose other bronze rows are gone.
+    """
+    position = lake.merged_feeds.index(feed, len(lake.required_feeds))
+    later = sum(len(each.indicators) for each in lake.merged_feeds[position:])
+    columns = lake.silver.schema.names[-later:][: len(feed.indicators)]
+    values = (F.col(name).alias(column) for name, column in zip(feed.indicators, columns))
+    dates = distinct_dates(bronze)
+    stored = lake.silver.read(dates).drop(*columns)
+    added = with_valid_time(bronze.select(*RUN, "city_name", "time", *values))
+    lake.silver.overwrite_partitions(merge_feeds([stored], [added]), dates)
+
+
 def append_new_runs(silver: DatedTable, bronze: Sequence[DataFrame]) -> None:
     """Add the runs that silver does not hold yet. Runs it holds, and their files, stay as they are.
 
@@ -53,14 +77,16 @@ def append_new_runs(silver: DatedTable, bronze: Sequence[DataFrame]) -> None:
     if note.exists():
         write_noted_runs()
     with silver.root.staging() as draft:
-        silver.missing(bronze[0].select(RUN), RUN).write.parquet((draft / "runs").uri)
+        offered = bronze[0].select(RUN).distinct()
+        held = silver.read(silver.parts_of(offered)).select(RUN).distinct()
+        offered.join(held, RUN, "anti").write.parquet((draft / "runs").uri)
         draft.move_to(note)
     write_noted_runs()
 
 
 def compact(silver: DataFrame, target: DatedTable) -> None:
     """Write only the last run of each date and city, without repeated rows."""
-    target.overwrite_partitions(latest_runs(silver).distinct())
+    target.overwrite_partitions(latest_runs(silver).distinct(), distinct_dates(silver))
 
 
 def run_contributions(silver: DataFrame) -> DataFrame:

@@ -1,17 +1,27 @@
 """Strict mode: stopping a job at bad input instead of setting that input aside."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
-_NAMED = 100
+_QUOTED = 10
 
 
 class BadInputError(RuntimeError):
-    """A job in strict mode met input that it would otherwise have skipped or quarantined."""
+    """A job in strict mode met bad input, all of which is listed in the Parquet table at ``path``."""
+
+    def __init__(self, message: str, path: str):
+        super().__init__(message)
+        self.path = path
 
 
-def fail_on(offenders: DataFrame, problem: str) -> None:
-    """Raise if there are offenders. The message names the first hundred and counts them all."""
-    first = offenders.orderBy(offenders.columns).take(_NAMED)
-    if first:
-        listed = "; ".join(" ".join(str(value) for value in row) for row in first)
-        raise BadInputError(f"{problem} ({offenders.count()} in all): {listed}")
+def fail_on(offenders: DataFrame, problem: str, folder: str) -> None:
+    """If there are offenders, write them all to a new table in the folder and raise."""
+    if offenders.isEmpty():
+        return
+    path = f"{folder}/{uuid4().hex}"
+    offenders.write.parquet(path)
+    stored = offenders.sparkSession.read.schema(offenders.schema).parquet(path)
+    first = stored.orderBy(stored.columns).take(_QUOTED)
+    quoted = "; ".join(" ".join(str(value) for value in row) for row in first)
+    raise BadInputError(f"{problem}: {quoted}. All {stored.count()} are listed in {path}", path)

@@ -3,13 +3,16 @@
 Each function works per value of the columns ``by``: per date, per city, or overall without any.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.bands import is_wet
-from aerostrata.functions.stats import NOISE, pearson, percent_drop
+from aerostrata.functions.stats import NOISE, denoise, pearson, percent_drop
+from aerostrata.operators.joins import sized_join
+from aerostrata.operators.subtotals import correlation, pair_sums, pooled, subtotals
+from aerostrata.sources.workspace import checkpoint
 
 # The published name of each correlation, and the indicators it relates.
 CORRELATIONS = {
@@ -20,6 +23,12 @@ CORRELATIONS = {
     "humidity_pm25_corr": ("relative_humidity_2m", "pm2_5"),
     "humidity_ozone_corr": ("relative_humidity_2m", "ozone"),
 }
+_PAIR_SUMS = {
+    column: aggregate
+    for name, pair in CORRELATIONS.items()
+    for column, aggregate in pair_sums(name, *pair).items()
+}
+_SUMS = ["sum_dry", "count_dry", "sum_wet", "count_wet", *_PAIR_SUMS]
 
 
 def rain_improvement(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -50,17 +59,110 @@ def extreme_hours(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def findings(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All findings in one row per group; the columns ``by`` must not be null."""
+    """All findings in one row per group, from one scan."""
+    hours = silver.withColumn("hour", F.hour("time"))
+    return findings_from(subtotals(hours, [*by, "hour"], ["pm2_5"], finding_sums()), by)
+
+
+def finding_sums() -> list[Column]:
+    """The aggregates from which, with the subtotals of PM2.5 per ``hour``, all findings follow."""
+    sums = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _PAIR_SUMS.items()]
+    for kind, condition in (("dry", ~is_wet()), ("wet", is_wet())):
+        pm2_5 = F.when(condition, F.col("pm2_5"))
+        sums += [F.sum(pm2_5).alias(f"sum_{kind}"), F.count(pm2_5).alias(f"count_{kind}")]
+    return sums
+
+
+def findings_from(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The findings from subtotals that include ``finding_sums``."""
+
+    def hours_at(extreme: Callable[[Column], Column]) -> Column:
+        tied = F.filter(means, lambda it: F.abs(it["mean"] - extreme(means["mean"])) <= NOISE)
+        return F.sort_array(tied["hour"])
+
+    means, mean = F.col("means"), F.try_divide(pooled("sum_pm2_5"), pooled("count_pm2_5"))
+    figures = _figures(F.col)
+    return (
+        totals.groupBy(*by, "hour")
+        .agg(mean.alias("mean"), *_pooled_sums())
+        .groupBy(*by)
+        .agg(F.collect_list(F.struct("hour", "mean")).alias("means"), *_pooled_sums())
+        .select(
+            *by,
+            *(figure.alias(name) for name, figure in figures.items()),
+            hours_at(F.array_max).alias("peak_hours"),
+            hours_at(F.array_min).alias("lowest_hours"),
+        )
+    )
+
+
+def uncertainty(silver: DataFrame) -> DataFrame:
+    """Per date and finding: its jackknife error over cities, and the city that sways it most.
+
+    Silver is scanned once, into sums per date and city. Leaving a city out is then a subtraction.
+    """
+    key, value, estimate = ["ds", "finding"], F.col("value"), F.col("estimate")
+    left_out = checkpoint(_without_each_city(silver))
+    shift, n = F.abs(value - estimate), F.count("*")
+    defined = (n >= 2) & (F.count(value) == n) & (F.count(estimate) == n)
+    spreads = left_out.groupBy(key).agg(
+        n.alias("cities"),
+        F.when(defined, denoise(F.sqrt((n - 1) * F.var_pop(value)))).alias("std_error"),
+        F.when(defined, F.max(shift)).alias("farthest"),
+    )
+    swaying = F.min(F.when(F.col("farthest") - shift <= NOISE, F.struct("city_name", value)))
+    return (
+        sized_join(left_out, checkpoint(spreads), key)
+        .groupBy(key)
+        .agg(
+            *(F.max(name).alias(name) for name in ("estimate", "cities", "std_error")),
+            swaying["city_name"].alias("swaying_city"),
+            swaying["value"].alias("without_city"),
+        )
+    )
+
+
+def _without_each_city(silver: DataFrame) -> DataFrame:
+    """Per date, city and finding: its ``estimate``, and its ``value`` without that city."""
+
+    def with_all(name: str) -> Column:
+        return F.col(f"all_{name}")
+
+    def apart_from_holder(name: str) -> Column:
+        """An extreme once a city that holds it is left out: itself if it is tied, or the next."""
+        holds = F.col(name) == with_all(name)
+        extreme = F.min if name.startswith("min") else F.max
+        runner_up = extreme(F.when(~holds, F.col(name)))
+        return F.when(F.count_if(holds) > 1, extreme(name)).otherwise(runner_up)
+
+    def without(name: str) -> Column:
+        if name not in extremes:
+            return with_all(name) - F.zeroifnull(name)
+        return F.when(F.col(name) == with_all(name), F.col(f"next_{name}")).otherwise(with_all(name))
+
+    extremes = [name for name in _SUMS if name.startswith(("min", "max"))]
+    cities = checkpoint(silver.groupBy("ds", "city_name").agg(*finding_sums()))
+    dates = checkpoint(cities.groupBy("ds").agg(*_pooled_sums("all_")))
+    cities = sized_join(cities, dates, ["ds"])
+    runners_up = (apart_from_holder(name).alias(f"next_{name}") for name in extremes)
+    cities = sized_join(cities, checkpoint(cities.groupBy("ds").agg(*runners_up)), ["ds"])
+    estimates, values = _figures(with_all), _figures(F.col)
+    rows = (
+        F.struct(F.lit(it).alias("finding"), estimates[it].alias("estimate"), values[it].alias("value"))
+        for it in ("pm25_improvement", *CORRELATIONS)
+    )
+    others = cities.withColumns({name: without(name) for name in _SUMS})
+    return others.select("ds", "city_name", F.inline(F.array(*rows)))
+
+
+def _pooled_sums(prefix: str = "") -> list[Column]:
+    return [pooled(name).alias(prefix + name) for name in _SUMS]
 
-    def hours_of(kind: str) -> Column:
-        hours = F.collect_list(F.when(F.col("kind") == kind, F.col("hour")))
-        return F.sort_array(hours).alias(f"{kind}_hours")
 
-    figures = silver.groupBy(*by).agg(*_rain_figures(), *_correlations())
-    # A group is at most one row of figures and 48 extreme hours.
-    both = figures.unionByName(extreme_hours(silver, by), allowMissingColumns=True)
-    kept = [F.max(name).alias(name) for name in figures.drop(*by).columns]
-    return both.groupBy(*by).agg(*kept, hours_of("peak"), hours_of("lowest"))
+def _figures(total: Callable[[str], Column]) -> dict[str, Column]:
+    dry, wet = (F.try_divide(total(f"sum_{it}"), total(f"count_{it}")) for it in ("dry", "wet"))
+    rain = {"dry_pm2_5": dry, "wet_pm2_5": wet, "pm25_improvement": percent_drop(dry, wet)}
+    return rain | {name: correlation(name, total) for name in CORRELATIONS}
 
 
 def _rain_figures() -> list[Column]:

@@ -66,6 +66,11 @@ def gold_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.findings(read_history(spark, data_dir), ["ds"])
 
 
+def findings_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put error bars on each date's findings, and name the city that sways each of them most."""
+    return findings.uncertainty(read_history(spark, data_dir))
+
+
 def overall_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the findings of the whole history, as the yardstick for those of a single date."""
     return findings.findings(read_history(spark, data_dir))

@@ -1,8 +1,11 @@
 """The time-series analyses, each over a folder of input tables."""
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerostrata.functions.clock import forecast_day
+from aerostrata.functions.clock import DAY, forecast_day
 from aerostrata.series import events, fallback, gaps, revisions, windows
 from aerostrata.sources.dated import DatedTable
 from aerostrata.sources.tables import read_history, read_table
@@ -53,6 +56,13 @@ def forecast_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("day")
 
 
+def forecast_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from the stored revisions what was forecast at 06:00 four days before the last date."""
+    last = read_history(spark, data_dir).agg(F.max("ds")).first()[0] or date.max
+    moment = datetime.combine(last - 4 * DAY, time(6))
+    return revisions.versions_in_force(forecast_revision_history(spark, data_dir), moment)
+
+
 def forecast_drift_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far early forecasts stray from the last one, by days of lead time."""
     return revisions.drift_by_lead(read_history(spark, data_dir))

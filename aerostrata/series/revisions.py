@@ -6,6 +6,7 @@ and only one summary row per block meets the others.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +66,14 @@ def revision_history(silver: DataFrame, indicator: str = "temperature_2m") -> Da
     )
 
 
+def versions_in_force(history: DataFrame, moment: datetime) -> DataFrame:
+    """From a ``revision_history``: what was forecast for each city-hour ``as_of`` a moment."""
+    as_of = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    ended = (F.col("valid_to") <= as_of).eqNullSafe(True)
+    in_force = history.where((F.col("valid_from") <= as_of) & ~ended)
+    return in_force.select(as_of.alias("as_of"), *history.drop("runs").columns)
+
+
 def drift_by_lead(
     silver: DataFrame,
     indicators: Sequence[str] = ("temperature_2m", "wind_speed_10m", "pm2_5", "ozone"),

@@ -58,18 +58,15 @@ class ReportFolder:
     ) -> None:
         """Publish reports, each given by name as its rows and the column they ascend by.
 
-        The files of a date are gathered out of sight and moved into place with one rename.
-        Reports they supersede are retired, as are those of ``dates`` that now have no rows.
+        The files of a date are gathered out of sight and swapped in together, safely against a
+        stop. Reports they supersede are retired, as are those of ``dates`` that now have no rows.
         """
         with self.root.staging() as staging:
             concurrently(
                 *(partial(self._stage, staging, name, *report) for name, report in reports.items())
             )
-            ready = set(folder_dates(staging))
-            for day in sorted(ready.union(dates)):
-                self.root.retire(f"ds={day}")
-                if day in ready:
-                    (staging / f"ds={day}").move_to(self.root / f"ds={day}")
+            ready = {f"ds={day}" for day in folder_dates(staging)}
+            self.root.swap_in(staging, ready, {f"ds={day}" for day in dates})
 
     def _stage(self, staging: StoragePath, name: str, rows: DataFrame, order: str) -> None:
         parts = staging / name

@@ -1,19 +1,28 @@
-"""Parquet tables with one folder per date."""
+"""Parquet tables with one folder per date, and within it perhaps one per hour."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerostrata.operators.execution import distinct_dates
-from aerostrata.operators.joins import Scope
+from aerostrata.operators.execution import Hour, collect_small, distinct_dates
+from aerostrata.operators.joins import Scope, settle, sized_join
 from aerostrata.sources.paths import StoragePath
 from aerostrata.sources.tables import empty_table
+from aerostrata.sources.workspace import checkpoint
+
+# A whole date of a table, or one of its hours.
+Part = date | Hour
 
 
 def folder_dates(root: StoragePath, column: str = "ds") -> list[date]:
     """The dates that have a ``<column>=<date>`` folder under the root, ascending."""
+    root.finish_swap()
     parts = (name.partition("=") for name in root.names())
     return [date.fromisoformat(value) for key, _, value in parts if key == column]
 
@@ -21,8 +30,9 @@ def folder_dates(root: StoragePath, column: str = "ds") -> list[date]:
 class DatedTable:
     """A plain partitioned Parquet table whose first partition column is a date.
 
-    Runs and cities are columns, not folders: a folder for each would mean millions of tiny
-    files. A table has one writer at a time.
+    With ``hour_of``, each date is divided by the hour of that time, so that a job opens and
+    rewrites only the hours it concerns. Runs and cities are columns, not folders: a folder for each
+    would mean millions of tiny files. A table has one writer at a time.
     """
 
     def __init__(
@@ -31,77 +41,144 @@ class DatedTable:
         path: str,
         schema: StructType,
         partitions: Sequence[str] = ("ds",),
+        hour_of: str | None = None,
     ):
         self.spark = spark
         self.root = StoragePath(spark, path)
         self.schema = schema.toNullable()
-        self.partitions = list(partitions)
-        self.date_column = partitions[0]
+        self.date_column, *inner = partitions
+        self._hour_of = hour_of
+        self._hour_column = hour_of and f"{hour_of.removesuffix('_at')}_hour"
+        self.partitions = [self.date_column, *filter(None, [self._hour_column]), *inner]
 
     def dates(self) -> list[date]:
         """The stored dates, ascending."""
         return folder_dates(self.root, self.date_column)
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The rows of some dates, by default all. Files of other dates are not even listed."""
-        stored = set(self.dates())
-        wanted = stored if dates is None else stored.intersection(dates)
-        if not wanted:
+    def parts_of(self, rows: DataFrame) -> list[Part]:
+        """The hours, or else the dates, in which some rows would be stored."""
+        if not self._hour_of:
+            return distinct_dates(rows, self.date_column)
+        hours = rows.select(self.date_column, F.hour(self._hour_of)).distinct()
+        return sorted(map(tuple, collect_small(hours)))
+
+    def folder(self, part: Part) -> str:
+        """Where under the root a date or an hour is stored."""
+        if isinstance(part, date):
+            return f"{self.date_column}={part}"
+        return f"{self.folder(part[0])}/{self._hour_column}={part[1]}"
+
+    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """The rows of some dates or hours, by default all. Other files are not even listed."""
+        folders = self._stored_folders(self.dates() if parts is None else parts)
+        if not folders:
             return empty_table(self.spark, self.schema)
-        folders = [(self.root / self._folder(day)).uri for day in sorted(wanted)]
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.uri)
-        return reader.parquet(*folders).to(self.schema)
+        return reader.parquet(*((self.root / name).uri for name in folders)).to(self.schema)
+
+    def editions(self, dates: Iterable[date]) -> dict[Hour, str]:
+        """For each stored hour of some dates, a digest that changes whenever its rows do.
+
+        No file is ever changed or named like an earlier one, so their names suffice.
+        """
+        digests = defaultdict(sha256)
+        layout = re.compile(rf".*/{self.date_column}=([-\d]+)/{self._hour_column}=(\d+)/(.*)")
+        for file in sorted(self.read(dates).inputFiles()):
+            if not (place := layout.fullmatch(file)):
+                raise ValueError(f"{file} is in no hour's folder; call rewrite() on its table")
+            digests[date.fromisoformat(place[1]), int(place[2])].update(place[3].encode())
+        return {hour: digest.hexdigest() for hour, digest in digests.items()}
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One of the given rows for each key, which includes ``ds``, that the table lacks."""
-        offered = rows.dropDuplicates(list(key))
+        """One of the given rows for each key that the table lacks; null equals null.
+
+        The key decides where a row is stored. Only keys are compared, so a row that is new and
+        has no copy is not shuffled.
+        """
+        offered = settle(rows, key, lambda copies: copies.dropDuplicates(list(key)))
         if not self.dates():
             return offered
-        held = self.read(distinct_dates(rows)).select(*key).distinct()
-        return offered.join(held, list(key), "anti")
+        identity = F.struct(*key).alias("identity")
+        stored = self.read(self.parts_of(rows)).select(identity).distinct()
+        held = checkpoint(stored.join(rows.select(identity).distinct(), "identity", "semi"))
+        return sized_join(offered.select("*", identity), held, ["identity"], "anti").drop("identity")
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small folder gets one file and a large one many."""
+        rows = rows.withColumns(self._derived)
+        return rows.hint("rebalance", *self.partitions).drop(*self._derived)
 
     def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows, leaving every existing file as it is.
 
-        Rows are ``arranged`` if each task already holds many rows of few dates, as in a scan of
-        a table in order of arrival. They are then written without a shuffle.
+        Rows are ``arranged`` if each task already holds many rows of few folders, as in a scan of
+        a table that is laid out alike. They are then written without a shuffle.
         """
+        self.root.finish_swap()
         self._writer(rows, arranged).mode("append").parquet(self.root.uri)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that receive rows. The rows may derive from this very table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.root.uri)
+    def overwrite_partitions(self, rows: DataFrame, cleared: Iterable[Part] = ()) -> None:
+        """Replace the innermost folders that receive rows, and all that the ``cleared`` parts hold.
+
+        The rows may derive from this very table. They are written out of sight and swapped in as
+        a whole, so a stop at any point leaves all the old rows or all the new.
+        """
+
+        def written(names: list[str], depth: int) -> Iterator[str]:
+            for name in names:
+                if depth == 1 or name in dropped or not (self.root / name).exists():
+                    yield name
+                else:
+                    yield from written([f"{name}/{n}" for n in (staged / name).names()], depth - 1)
+
+        dropped = set(self._stored_folders(cleared))
+        with self.root.staging() as staged:
+            self._writer(rows).parquet(staged.uri)
+            self.root.swap_in(staged, set(written(staged.names(), len(self.partitions))), dropped)
 
     def replace(self, rows: DataFrame, scope: Scope, arranged: bool = False) -> None:
         """Make ``rows`` the table's only rows within the scope, and keep all others.
 
         If the table has nothing in scope yet, as for every new run, this is just an append.
-        Otherwise the dates in scope are rewritten, and one that is left without rows is retired.
+        Otherwise the hours or dates in scope are rewritten.
         """
         if not self._holds_any(scope):
             self.append(rows, arranged)
             return
-        folders = {name: self.root / name for name in map(self._folder, scope.dates)}
-        one_file = {name: next(folder.iter_names(), None) for name, folder in folders.items()}
-        kept = scope.outside(self.read(scope.dates))
-        self.overwrite_partitions(kept.unionByName(rows.to(self.schema)))
-        # Spark leaves a date alone if it received no rows, and its old files are then still there.
-        for name, old_file in one_file.items():
-            if old_file and (folders[name] / old_file).exists():
-                self.root.retire(name)
+        kept = scope.outside(self.read(scope.parts))
+        self.overwrite_partitions(kept.unionByName(rows.to(self.schema)), scope.parts)
+
+    def rewrite(self, dates: Sequence[date] | None = None) -> None:
+        """Write some dates, by default all, anew: this merges small files and adds hour folders."""
+        dates = self.dates() if dates is None else dates
+        self.overwrite_partitions(self.read(dates), dates)
+
+    @property
+    def _derived(self) -> dict:
+        return {self._hour_column: F.hour(self._hour_of)} if self._hour_of else {}
 
     def _holds_any(self, scope: Scope) -> bool:
-        if not self.dates():
+        if not self.dates() or not self._stored_folders(scope.parts):
             return False
-        return not scope.inside(self.read(scope.dates).select(scope.columns).distinct()).isEmpty()
-
-    def _folder(self, day: date) -> str:
-        return f"{self.date_column}={day}"
+        return not scope.inside(self.read(scope.parts).select(scope.columns).distinct()).isEmpty()
+
+    def _stored_folders(self, parts: Iterable[Part]) -> list[str]:
+        """The fewest folders that hold the given parts. A table without hours has whole dates."""
+        wanted = defaultdict(set)
+        for part in parts:
+            day = part if isinstance(part, date) else part[0]
+            wanted[day].add(self.folder(part if self._hour_of else day))
+        folders = []
+        for day in sorted(wanted.keys() & self.dates()):
+            whole = self.folder(day)
+            names = [] if whole in wanted[day] else (self.root / whole).names()
+            if not all(name.startswith(f"{self._hour_column}=") for name in names):
+                raise ValueError(f"{self.root.uri}/{whole} is not divided by hour; call rewrite()")
+            hours = {f"{whole}/{name}" for name in names}
+            folders += [whole] if hours <= wanted[day] else sorted(hours & wanted[day])
+        return folders
 
     def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
         rows = rows.to(self.schema)
-        if not arranged:
-            # Rebalancing gives a small date one file and spreads a large date over many tasks.
-            rows = rows.hint("rebalance", *self.partitions)
-        return rows.write.partitionBy(*self.partitions)
+        rows = rows if arranged else self.arrange(rows)
+        return rows.withColumns(self._derived).write.partitionBy(*self.partitions)

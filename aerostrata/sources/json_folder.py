@@ -2,25 +2,22 @@
 
 This is the exchange format for single-machine tools. Listing millions of files is slow on any
 file system, so the jobs land into a Parquet table, and a large folder is best read date by date.
+This library escapes the names it writes, whereas other tools use them literally.
 """
 
-import os
-import posixpath
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from datetime import date
-from functools import cache, partial
-from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow import fs
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.clock import in_gmt
 from aerostrata.sources.paths import StoragePath
+from aerostrata.sources.plain_files import folder_date, read_files, write_files
 from aerostrata.sources.tables import empty_table, schema_of
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
@@ -47,19 +44,26 @@ def write_json_folder(documents: DataFrame, root: str) -> int:
     # A JVM that runs under a non-UTF-8 locale cannot list files with non-ASCII names.
     name_encoding = documents.sparkSession._jvm.System.getProperty("sun.jnu.encoding")
     unsafe = _UNSAFE if name_encoding == "UTF-8" else f"{_UNSAFE}|{_NON_ASCII}"
-    folder = StoragePath(documents.sparkSession, root).qualified()
-    written = documents.select("ds", "feed", "city_name", "body").mapInArrow(
-        partial(_write_files, folder, unsafe), "files long"
+
+    @F.pandas_udf("string")
+    def escaped(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: _escape(name, unsafe))
+
+    path = F.format_string(
+        "%s/%s/%s.json", F.col("ds").cast("string"), escaped("feed"), escaped("city_name")
     )
-    return written.agg(F.sum("files")).first()[0] or 0
+    return write_files(documents.select(path.alias("path"), F.col("body").alias("content")), root)
 
 
 def read_json_folder(
     spark: SparkSession, root: str, dates: Iterable[date] | None = None
 ) -> DataFrame:
-    """Read the documents of some dates, by default all; date, feed and city come from the path."""
+    """Read the documents of some dates, by default all, from files with escaped names.
+
+    Date, feed and city come from the path. Files outside the layout are passed over.
+    """
     folder = StoragePath(spark, root)
-    names = set(folder.names())
+    names = {name for name in folder.names() if re.fullmatch(r"\d{4}-\d\d-\d\d", name)}
     if dates is not None:
         names &= {str(day) for day in dates}
     if not names:
@@ -70,8 +74,10 @@ def read_json_folder(
         pathGlobFilter="*.json",
     )
     segments = F.split(F.regexp_replace("path", rf"{_CONTINUED}|\.json\z", ""), "/")
-    return files.select(
-        F.element_at(segments, -3).cast("date").alias("ds"),
+    day = F.try_element_at(segments, F.lit(-3)).try_cast("date")
+    in_layout = (F.size(segments) == len(folder.qualified().split("/")) + 3) & day.isNotNull()
+    return files.where(in_layout).select(
+        day.alias("ds"),
         _unescape(F.element_at(segments, -2)).alias("feed"),
         _unescape(F.element_at(segments, -1)).alias("city_name"),
         F.col("content").cast("string").alias("body"),
@@ -79,6 +85,25 @@ def read_json_folder(
     )
 
 
+def literal_layout(files: DataFrame) -> DataFrame:
+    """Add ``ds``, ``feed`` and ``city_name`` to listed files; ``ds`` is null outside the layout."""
+    layout = r"(?s)\A[^/]*/([^/]+)/([^/]*)\.json\z"
+    return files.withColumns(
+        {
+            "ds": F.when(F.col("path").rlike(layout), folder_date()),
+            "feed": F.regexp_extract("path", layout, 1),
+            "city_name": F.regexp_extract("path", layout, 2),
+        }
+    )
+
+
+def literal_documents(files: DataFrame, root: str) -> DataFrame:
+    """Read the documents among the files of ``literal_layout``."""
+    documents = read_files(files.where(F.isnotnull("ds")), root)
+    body = F.col("content").cast("string")
+    return documents.withColumns({"body": body, "received_at": F.col("modified_at")}).to(DOCUMENTS)
+
+
 def _escape(name: str, unsafe: str) -> str:
     escaped = re.sub(unsafe, lambda hit: "".join(f"%{byte:02X}" for byte in hit[0].encode()), name)
     segments = []
@@ -93,25 +118,3 @@ def _unescape(segment: Column) -> Column:
     text = F.regexp_replace(segment, rf"\A{_NOTHING}\z", "")
     text = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
     return F.url_decode(F.regexp_replace(text, r"\+", "%2B"))
-
-
-def _write_files(
-    root: str, unsafe: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    if root.startswith("file:"):
-        files, base = fs.LocalFileSystem(), os.path.normpath(root.removeprefix("file:"))
-    else:
-        files, base = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
-    create_dir = cache(files.create_dir)
-    for batch in batches:
-        for row in batch.to_pylist():
-            feed, city = _escape(row["feed"], unsafe), _escape(row["city_name"], unsafe)
-            target = f"{base}/{row['ds']}/{feed}/{city}.json"
-            parent = posixpath.dirname(target)
-            create_dir(parent)
-            # A task that dies midway leaves only a hidden draft, never half a document.
-            draft = f"{parent}/_draft-{uuid4().hex}"
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(row["body"].encode())
-            files.move(draft, target)
-        yield pa.record_batch({"files": [batch.num_rows]})

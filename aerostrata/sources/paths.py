@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 from copy import copy
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folder of a swap that is decided but not yet carried out, and the list of its moves.
+_PENDING, _MOVES = "_swap", "_moves.json"
+_SWAPPING = RLock()
+
 
 class StoragePath:
     """A file or folder on any file system that the session's Hadoop configuration can reach."""
@@ -60,6 +66,37 @@ class StoragePath:
         if entry.exists():
             entry.move_to(self / "_retired" / f"{name}.{uuid4().hex}".replace("=", "-"))
 
+    def swap_in(
+        self, staged: StoragePath, new: Collection[str], dropped: Collection[str] = ()
+    ) -> None:
+        """Replace subfolders by the ``new`` ones of a staging folder, and retire ``dropped`` ones.
+
+        One rename decides the swap. If the job stops before it, nothing has changed; if after it,
+        whoever opens this folder next carries out the rest.
+        """
+        with _SWAPPING:
+            self.finish_swap()
+            old = [name for name in {*new, *dropped} if (self / name).exists()]
+            if old or new:
+                staged.publish_text(_MOVES, json.dumps({"old": old, "new": list(new)}))
+                staged.move_to(self / _PENDING)
+                self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Carry out what is left of a decided swap, if there is one. Each step can be repeated."""
+        with _SWAPPING:
+            pending = self / _PENDING
+            if not pending.exists():
+                return
+            moves = json.loads((pending / _MOVES).read_text())
+            old, new = set(moves["old"]), set(moves["new"])
+            for name in sorted(old | new):
+                if name in old and not (pending / "_old" / name).exists():
+                    (self / name).move_to(pending / "_old" / name)
+                if name in new and (pending / name).exists():
+                    (pending / name).move_to(self / name)
+            self.retire(_PENDING)
+
     @contextmanager
     def staging(self) -> Iterator[StoragePath]:
         """A new hidden subfolder for unfinished output, removed again when the block ends."""

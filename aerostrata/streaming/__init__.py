@@ -2,5 +2,5 @@
 
 Answers can come days late and must still count, which rules out watermarks. Without a watermark
 Spark's state store never forgets, so only state of a fixed size per city lives there. Whatever
-grows with history lives in tables by date, of which a batch opens only the dates it touches.
+grows with history lives in tables by hour, of which a batch opens only the hours it touches.
 """

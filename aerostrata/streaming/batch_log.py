@@ -1,40 +1,66 @@
 """An append-only table that a streaming job writes exactly once."""
 
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerostrata.operators.execution import Hour
 from aerostrata.sources.dated import DatedTable
 from aerostrata.sources.tables import with_columns
 
+# An hour's folders are merged once there are more than this many.
+FOLDERS_PER_HOUR = 16
+
 
 class BatchLog:
-    """A Parquet table by date and ``batch``.
+    """A Parquet table by date, hour and ``batch``.
 
     After a failure Spark runs the last batch again, with the same input and number. It then
     overwrites its own folders and disregards them when looking for rows seen before, so nothing
     is lost or doubled. The log belongs to one job's progress folder and is kept beside it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str = "ds"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        date_column: str = "ds",
+        hour_of: str = "run_at",
+    ):
         numbered = with_columns(schema, batch="long")
-        self._table = DatedTable(spark, path, numbered, (date_column, "batch"))
+        self._table = DatedTable(spark, path, numbered, (date_column, "batch"), hour_of)
+
+    def hours_of(self, rows: DataFrame) -> list[Hour]:
+        """The hours under which some rows would be logged."""
+        return self._table.parts_of(rows)
+
+    def read(self, hours: Iterable[Hour] | None = None) -> DataFrame:
+        """The rows of some hours, by default all, each with a ``batch`` by which it was written."""
+        return self._table.read(hours)
+
+    def before(self, batch: int, hours: Iterable[Hour]) -> DataFrame:
+        """The rows that earlier batches have logged for some hours."""
+        return self.read(hours).where(F.col("batch") < batch)
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The rows of some dates, by default all, each with the ``batch`` that wrote it."""
-        return self._table.read(dates)
+    def write(self, rows: DataFrame, batch: int, hours: Sequence[Hour]) -> None:
+        """Store the rows of a batch, and compact those of its hours that have many folders.
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows of a batch."""
-        self._table.overwrite_partitions(rows.withColumn("batch", F.lit(batch)))
+        The earlier batches can never run again, so they are merged under the last one's number.
+        """
+        table = self._table
+        table.overwrite_partitions(rows.withColumn("batch", F.lit(batch)))
+        if batch < FOLDERS_PER_HOUR:
+            return
+        folders = {hour: (table.root / table.folder(hour)).names() for hour in hours}
+        if crowded := [hour for hour in hours if len(folders[hour]) > FOLDERS_PER_HOUR]:
+            merged = self.read(crowded).withColumn("batch", F.greatest("batch", F.lit(batch - 1)))
+            table.overwrite_partitions(merged, crowded)
 
 
-def first_seen(rows: DataFrame, logged: DataFrame, batch: int) -> DataFrame:
-    """The distinct rows of a batch that no earlier batch has logged; null equals null."""
-    earlier = logged.where(F.col("batch") < batch)
+def first_seen(rows: DataFrame, earlier: DataFrame, batch: int) -> DataFrame:
+    """The distinct rows of a batch and of earlier ones, each with the ``batch`` that brought it."""
     both = rows.withColumn("batch", F.lit(batch)).unionByName(earlier)
-    first = both.groupBy(rows.columns).agg(F.min("batch").alias("batch"))
-    return first.where(F.col("batch") == batch).drop("batch")
+    return both.groupBy(rows.columns).agg(F.min("batch").alias("batch"))

@@ -17,6 +17,7 @@ from aerostrata.plans.lake import REJECTED_DOCUMENTS, Lake
 from aerostrata.plans.landing import land, successful
 from aerostrata.sources.paths import StoragePath
 from aerostrata.sources.tables import RESPONSES, SILVER, schema_of, with_columns
+from aerostrata.sources.workspace import checkpoint
 from aerostrata.streaming.batch_log import BatchLog, first_seen
 from aerostrata.streaming.inbox import for_each_batch, read_inbox
 
@@ -28,7 +29,7 @@ def refresh_job(
 
     A batch is landed and then tells only which documents to rebuild. They are read back from
     landing, so it does not matter in which batch a retry or a run's other feed came. A batch that
-    comes a second time may have died while replacing a date, and so rebuilds its dates in full.
+    comes a second time follows a failure of unknown extent, and so rebuilds its dates in full.
     """
     started = StoragePath(lake.spark, f"{folder}/started")
 
@@ -49,11 +50,11 @@ class BronzeIngest:
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         self.spark, self.folder, self.feed = spark, folder, feed
+        key = {"ds": "date", "run_at": "timestamp_ntz"}
         schema = schema_of(
             response_id="long",
             position="integer",
-            ds="date",
-            run_at="timestamp_ntz",
+            **key,
             city_name="string",
             time="string",
             **{name: indicator_type(name) for name in feed.indicators},
@@ -61,7 +62,7 @@ class BronzeIngest:
         self.log = BatchLog(spark, f"{folder}/hours", schema)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", REJECTED_DOCUMENTS)
         self._receipts = BatchLog(
-            spark, f"{folder}/receipts", schema_of(ds="date", response_id="long")
+            spark, f"{folder}/receipts", schema_of(**key, response_id="long")
         )
 
     def job(self, inbox: str) -> DataStreamWriter:
@@ -72,13 +73,14 @@ class BronzeIngest:
 
     def on_batch(self, responses: DataFrame, batch: int) -> None:
         """Log or quarantine the responses that no earlier batch has brought."""
-        seen = self._receipts.read(distinct_dates(responses)).where(F.col("batch") < batch)
+        hours = self.log.hours_of(responses)
+        seen = self._receipts.before(batch, hours).select("response_id")
         new = responses.dropDuplicates(["response_id"]).join(seen, "response_id", "anti")
         documents = decode_documents(new, self.feed)
         concurrently(
-            partial(self.log.write, flatten(documents), batch),
-            partial(self.quarantine.write, unsound(documents), batch),
-            partial(self._receipts.write, documents, batch),
+            partial(self.log.write, flatten(documents), batch, hours),
+            partial(self.quarantine.write, unsound(documents), batch, hours),
+            partial(self._receipts.write, documents, batch, hours),
         )
 
 
@@ -86,8 +88,8 @@ class FeedJoin:
     """Pairs weather and air-quality hours that arrive on separate streams, in any order.
 
     Each side's distinct rows are logged. A pair is complete, and is appended to silver, in the
-    batch that brings the later of its two rows. Of the logs, only the runs and cities that a batch
-    touches are shuffled.
+    batch that brings the later of its two rows. Of the logs, the hours that a batch touches are
+    read once, and only its runs and cities are shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -112,12 +114,17 @@ class FeedJoin:
     def on_batch(self, rows: DataFrame, batch: int) -> None:
         """Log the new rows of each ``feed`` and append the pairs that they complete."""
 
-        def log_side(feed: str) -> DataFrame:
-            side, columns = self._sides[feed], self._schemas[feed].names
-            arrived = with_valid_time(rows.where(F.col("feed") == feed).select(columns))
-            side.write(first_seen(arrived, touched.inside(side.read(touched.dates)), batch), batch)
-            return touched.inside(side.read(touched.dates))
+        def seen_so_far(feed: str) -> DataFrame:
+            arrived = rows.where(F.col("feed") == feed).select(self._schemas[feed].names)
+            earlier = touched.inside(self._sides[feed].before(batch, touched.parts))
+            return checkpoint(first_seen(with_valid_time(arrived), earlier, batch))
 
         touched = Scope(rows.select(DOCUMENT))
-        pairs = merge_feeds(concurrently(*(partial(log_side, feed) for feed in self._sides)))
-        self.silver.write(pairs.where(F.greatest("batch", "batch_right") == batch), batch)
+        sides = concurrently(*(partial(seen_so_far, feed) for feed in self._sides))
+        pairs = merge_feeds(sides).withColumn("batch", F.greatest("batch", "batch_right"))
+        concurrently(
+            *(
+                partial(log.write, known.where(F.col("batch") == batch), batch, touched.parts)
+                for log, known in zip([*self._sides.values(), self.silver], [*sides, pairs])
+            )
+        )

@@ -1,6 +1,7 @@
 """Streaming jobs that publish statistics, alerts and the health of the feeds."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.functions.clock import DAY, HOUR, forecast_day, start_of_hour
 from aerostrata.functions.stats import denoise
-from aerostrata.operators.execution import distinct_dates
+from aerostrata.operators.execution import concurrently, distinct_dates
 from aerostrata.reports.statistics import metric_values
 from aerostrata.sources.dated import DatedTable
 from aerostrata.sources.paths import StoragePath
-from aerostrata.sources.tables import RESPONSES, SILVER, empty_table, schema_of
+from aerostrata.sources.tables import RESPONSES, SILVER, empty_table, schema_of, with_columns
+from aerostrata.sources.workspace import checkpoint
 from aerostrata.streaming.batch_log import BatchLog
 from aerostrata.streaming.inbox import for_each_batch, read_inbox
 
@@ -63,9 +65,10 @@ class PollutionAlerts:
     """Raises an alert when a run forecasts very high PM2.5 for a city and day.
 
     The alert is ``active`` while the newest run for that day agrees, and stays on record after.
+    A batch is folded into one stored row per city and day, so earlier runs are not read again.
     """
 
-    PEAKS = schema_of(city_name="string", day="date", run_at="timestamp_ntz", peak="double")
+    WARNINGS = schema_of(ds="date", run_at="timestamp_ntz", city_name="string", day="date")
     SCHEMA = schema_of(
         city_name="string",
         day="date",
@@ -79,8 +82,9 @@ class PollutionAlerts:
 
     def __init__(self, spark: SparkSession, folder: str, limit: float = 50.0):
         self.spark, self.folder, self.limit = spark, folder, limit
-        self._alerts = DatedTable(spark, f"{folder}/alerts", self.SCHEMA, ("day",))
-        self._peaks = BatchLog(spark, f"{folder}/peaks", self.PEAKS, "day")
+        numbered = with_columns(self.SCHEMA, batch="long")
+        self._days = DatedTable(spark, f"{folder}/alerts", numbered, ("day",))
+        self._warnings = BatchLog(spark, f"{folder}/warnings", self.WARNINGS)
 
     def job(self, inbox: str) -> DataStreamWriter:
         """The job that reads silver rows from an inbox."""
@@ -88,31 +92,48 @@ class PollutionAlerts:
 
     def read(self) -> DataFrame:
         """The alerts as of the last batch."""
-        return self._alerts.read()
+        return self._days.read().where(F.col("warning_runs") > 0).drop("batch")
 
     def on_batch(self, silver: DataFrame, batch: int) -> None:
-        """Log each run's daily peaks, and derive the alerts of the days they concern anew."""
-        readings = silver.where(F.isnotnull("pm2_5")).withColumn("day", forecast_day())
-        peaks = readings.groupBy("city_name", "day", "run_at").agg(F.max("pm2_5").alias("peak"))
-        self._peaks.write(peaks, batch)
-        logged = self._peaks.read(distinct_dates(readings, "day"))
-        self._alerts.overwrite_partitions(self._alerts_from(logged))
-
-    def _alerts_from(self, logged: DataFrame) -> DataFrame:
-        warns = F.col("peak") > self.limit
-        return (
-            logged.groupBy("city_name", "day", "run_at")
-            .agg(F.max("peak").alias("peak"))
-            .groupBy("city_name", "day")
-            .agg(
-                F.min(F.when(warns, F.col("run_at"))).alias("raised_at"),
-                F.count_if(warns).alias("warning_runs"),
-                F.max("peak").alias("worst_pm2_5"),
-                F.max("run_at").alias("latest_run_at"),
-                F.max_by("peak", "run_at").alias("latest_pm2_5"),
-            )
-            .where(F.col("warning_runs") > 0)
-            .withColumn("active", F.col("latest_pm2_5") > self.limit)
+        """Log the runs that warn for the first time, and update the days that the rows forecast."""
+        key, warns = self.WARNINGS.names, F.col("peak") > self.limit
+        readings = silver.where(F.isnotnull("pm2_5")).select(
+            F.col("run_at").cast("date").alias("ds"), "run_at", "city_name", forecast_day(), "pm2_5"
+        )
+        hours = self._warnings.hours_of(readings)
+        peaks = checkpoint(
+            readings.groupBy(key)
+            .agg(F.max("pm2_5").alias("peak"))
+            .join(self._warnings.before(batch, hours), key, "left")
+            .select(*key, "peak", (warns & F.isnull("batch")).alias("is_news"))
+        )
+        arrived = peaks.select(
+            "city_name",
+            "day",
+            F.when(warns, F.col("run_at")).alias("raised_at"),
+            F.col("is_news").cast("long").alias("warning_runs"),
+            F.col("peak").alias("worst_pm2_5"),
+            F.col("run_at").alias("latest_run_at"),
+            F.col("peak").alias("latest_pm2_5"),
+        )
+        stored = self._days.read(distinct_dates(peaks, "day"))
+        both = stored.unionByName(arrived, allowMissingColumns=True)
+        concurrently(
+            partial(self._warnings.write, peaks.where("is_news"), batch, hours),
+            partial(self._days.overwrite_partitions, self._folded(both, batch)),
+        )
+
+    def _folded(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Only the count would change if a batch came again, so a row that has it keeps its own."""
+        counted = F.max(F.when(F.col("batch") == batch, F.col("warning_runs")))
+        latest = F.max(F.struct("latest_run_at", "latest_pm2_5"))
+        return rows.groupBy("city_name", "day").agg(
+            F.min("raised_at").alias("raised_at"),
+            F.coalesce(counted, F.sum("warning_runs")).alias("warning_runs"),
+            F.max("worst_pm2_5").alias("worst_pm2_5"),
+            *(latest[name].alias(name) for name in ("latest_run_at", "latest_pm2_5")),
+            (latest["latest_pm2_5"] > self.limit).alias("active"),
+            F.lit(batch).alias("batch"),
         )
 
 
@@ -128,18 +149,17 @@ class FetchHealth:
         status="integer",
         day="date",
     )
+    COUNTS = dict.fromkeys(["responses", "failures", "timeouts", "throttled", "late"], "long")
+    HOURS = schema_of(feed="string", hour="timestamp_ntz", **COUNTS, day="date")
     SCHEMA = schema_of(
-        feed="string",
-        window_start="timestamp_ntz",
-        **dict.fromkeys(["responses", "failures", "timeouts", "throttled", "late"], "long"),
-        failure_rate="double",
-        day="date",
+        feed="string", window_start="timestamp_ntz", **COUNTS, failure_rate="double", day="date"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._windows = DatedTable(spark, f"{folder}/windows", self.SCHEMA, ("day",))
-        self._receipts = BatchLog(spark, f"{folder}/receipts", self.RECEIPTS, "day")
+        self._receipts = BatchLog(spark, f"{folder}/receipts", self.RECEIPTS, "day", "received_at")
+        self._hours = DatedTable(spark, f"{folder}/hours", self.HOURS, ("day",))
 
     def job(self, inbox: str) -> DataStreamWriter:
         """The job that reads responses from an inbox. Their bodies are never read."""
@@ -151,28 +171,37 @@ class FetchHealth:
         return self._windows.read().drop("day")
 
     def on_batch(self, responses: DataFrame, batch: int) -> None:
-        """Log the receipts, and count the windows of the days they concern anew."""
+        """Log the receipts, count their hours anew, and add up the windows from the stored hours."""
         receipts = responses.withColumn("day", F.col("received_at").cast("date"))
-        self._receipts.write(receipts, batch)
+        hours = self._receipts.hours_of(receipts)
+        self._receipts.write(receipts, batch, hours)
+        touched = {day for day, _ in hours}
+        recounted = self._count(self._receipts.read(hours).drop("batch").distinct())
+        # Counts only grow, so of an hour's stored and new one the greater is current.
+        greater = (F.max(name).alias(name) for name in self.COUNTS)
+        both = self._hours.read(touched).unionByName(recounted)
+        self._hours.overwrite_partitions(both.groupBy("feed", "hour", "day").agg(*greater))
         # Windows cross midnight: a receipt can change the day before, which needs the day after.
-        days = {day - back for day in distinct_dates(receipts, "day") for back in (0 * DAY, DAY)}
-        logged = self._receipts.read(days | {day + DAY for day in days})
-        windows = self._windows_from(logged.drop("batch").distinct())
+        days = touched | {day - DAY for day in touched}
+        windows = self._windows_from(self._hours.read(days | {day + DAY for day in days}))
         self._windows.overwrite_partitions(windows.where(F.col("day").isin(days)))
 
-    def _windows_from(self, receipts: DataFrame) -> DataFrame:
-        status, hour = F.col("status"), start_of_hour(F.col("received_at"))
-        starts = F.array([hour - F.lit(back * HOUR) for back in range(self.WINDOW // HOUR)])
+    def _count(self, receipts: DataFrame) -> DataFrame:
+        status, hour = F.col("status"), start_of_hour(F.col("received_at")).alias("hour")
+        return receipts.groupBy("feed", hour, "day").agg(
+            F.count("*").alias("responses"),
+            F.count_if(~status.eqNullSafe(200)).alias("failures"),
+            F.count_if(status.isNull()).alias("timeouts"),
+            F.count_if(status == 429).alias("throttled"),
+            F.count_if(F.col("received_at") > F.col("run_at") + F.lit(HOUR)).alias("late"),
+        )
+
+    def _windows_from(self, hours: DataFrame) -> DataFrame:
+        starts = [F.col("hour") - F.lit(back * HOUR) for back in range(self.WINDOW // HOUR)]
         return (
-            receipts.withColumn("window_start", F.explode(starts))
+            hours.withColumn("window_start", F.explode(F.array(starts)))
             .groupBy("feed", "window_start")
-            .agg(
-                F.count("*").alias("responses"),
-                F.count_if(~status.eqNullSafe(200)).alias("failures"),
-                F.count_if(status.isNull()).alias("timeouts"),
-                F.count_if(status == 429).alias("throttled"),
-                F.count_if(F.col("received_at") > F.col("run_at") + F.lit(HOUR)).alias("late"),
-            )
+            .agg(*(F.sum(name).alias(name) for name in self.COUNTS))
             .withColumn("failure_rate", F.col("failures") / F.col("responses"))
             .withColumn("day", F.col("window_start").cast("date"))
         )

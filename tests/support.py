@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -23,6 +24,8 @@ START = datetime(2025, 3, 29)
 
 def sample_tables(name: str) -> str:
     """The folder of one set of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

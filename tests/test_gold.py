@@ -5,11 +5,11 @@ import csv
 import pytest
 
 from aerostrata.feeds import INDICATORS
-from aerostrata.plans.gold import ReportRules, publish_reports, read_report
+from aerostrata.plans.gold import ReportRules, publish_reports, read_findings, read_report
 from aerostrata.reports import findings, statistics
 from aerostrata.reports.effects import WIND
 from aerostrata.sources.csv_files import ReportFolder
-from tests.support import START, at, files_under, silver_row, table, values
+from tests.support import START, assert_same_rows, at, files_under, silver_row, table, values
 
 # Two cities for four hours, with a value on every band edge, in the order of INDICATORS.
 READINGS = [
@@ -71,13 +71,14 @@ def cells(text: str) -> list[list]:
     return [[parse(cell) for cell in row] for row in csv.reader(map(str.strip, text.splitlines()))]
 
 
-def test_a_date_gets_four_files_with_their_lines_in_order(hours, lake, tmp_path):
+def test_a_date_gets_its_findings_and_four_ordered_reports(hours, lake, tmp_path):
     publish_reports(hours, lake.gold)
 
-    written = (tmp_path / "gold").glob("*/[!.]*")
-    assert {file.name: cells(file.read_text("utf-8")) for file in written} == {
-        name: cells(text) for name, text in FILES.items()
-    }
+    written = (tmp_path / "gold").glob("ds=*/[!.]*")
+    files = {file.name: cells(file.read_text("utf-8")) for file in written}
+    assert len(files.pop("findings.csv")) == 2
+    assert files == {name: cells(text) for name, text in FILES.items()}
+    assert_same_rows(read_findings(lake.gold), findings.findings(hours, ["ds"]))
 
 
 def test_findings(hours):

@@ -167,7 +167,7 @@ def test_refresh_loses_nothing_if_it_dies_while_replacing_a_date(lake, tmp_path,
         pq.write_table(arrow_table("feed_responses", rows), inbox / name)
         main(refresh)
 
-    def die_with_the_date_gone(dated: DatedTable, _) -> None:
+    def die_with_the_date_gone(dated: DatedTable, *_) -> None:
         dated.root.retire("ds=2025-03-29")
         raise InterruptedError
 

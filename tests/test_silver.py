@@ -13,7 +13,7 @@ from aerostrata.quality.ranges import quarantine_by_range
 from aerostrata.reports.cities import daily_summary
 from aerostrata.sources.dated import DatedTable
 from aerostrata.sources.paths import StoragePath
-from aerostrata.sources.tables import read_history
+from aerostrata.sources.tables import SILVER, read_history
 from tests.support import assert_same_rows, at, bronze_row, files_under, silver_row, table, values
 
 
@@ -89,14 +89,15 @@ def test_a_half_appended_run_is_not_taken_for_complete(spark, lake, monkeypatch)
     assert values(lake.silver.read(), "time") == [at(0), at(1)]
 
 
-def test_compacting_twice_changes_nothing_and_gives_one_file_per_date(spark, lake, awkward):
-    silver.compact(read_history(spark, awkward), lake.silver)
-    once = lake.silver.read().toArrow()
+def test_compacting_twice_changes_nothing_and_gives_one_file_per_date(spark, tmp_path, awkward):
+    compacted = DatedTable(spark, str(tmp_path), SILVER)
+    silver.compact(read_history(spark, awkward), compacted)
+    once = compacted.read().toArrow()
 
-    silver.compact(lake.silver.read(), lake.silver)
+    silver.compact(compacted.read(), compacted)
 
-    assert_same_rows(lake.silver.read(), once)
-    assert len(lake.silver.read().inputFiles()) == len(lake.silver.dates())
+    assert_same_rows(compacted.read(), once)
+    assert len(compacted.read().inputFiles()) == len(compacted.dates())
 
 
 def test_serving_table_is_the_same_for_any_order_and_repetition_of_loads(spark, tmp_path):
