@@ -4,7 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-_QUOTED = 10
+# The error message quotes so much of the table that lists all offenders.
+_QUOTED_ROWS, _QUOTED_COLUMNS = 10, 3
 
 
 class BadInputError(RuntimeError):
@@ -22,6 +23,6 @@ def fail_on(offenders: DataFrame, problem: str, folder: str) -> None:
     path = f"{folder}/{uuid4().hex}"
     offenders.write.parquet(path)
     stored = offenders.sparkSession.read.schema(offenders.schema).parquet(path)
-    first = stored.orderBy(stored.columns).take(_QUOTED)
-    quoted = "; ".join(" ".join(str(value) for value in row) for row in first)
+    first = stored.orderBy(stored.columns).take(_QUOTED_ROWS)
+    quoted = "; ".join(" ".join(map(str, row[:_QUOTED_COLUMNS])) for row in first)
     raise BadInputError(f"{problem}: {quoted}. All {stored.count()} are listed in {path}", path)
