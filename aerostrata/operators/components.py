@@ -14,21 +14,24 @@ from aerostrata.sources.workspace import checkpoint
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# So few edges are labelled in one go, in a few dozen megabytes.
+LAST_STEP_EDGES = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``a``, ``b``: bigint) the number of its ``component``.
 
     In every step each node joins a leader that it is connected to, and the graph shrinks to the
     edges between different leaders. Leaders are picked by a hash, so even a long chain takes
-    only a logarithmic number of steps.
+    only a logarithmic number of steps to leave few enough edges for one task.
     """
     steps = []
     edges = checkpoint(edges.select("a", "b"))
-    while not edges.isEmpty():
+    while edges.count() > LAST_STEP_EDGES:
         steps.append(checkpoint(_pick_leaders(edges, seed=len(steps))))
         edges = checkpoint(_between_leaders(edges, steps[-1]))
 
-    components = edges.toDF("node", "component").limit(0)
+    components = edges.coalesce(1).mapInPandas(_label_rest, "node long, component long")
     for leaders in reversed(steps):
         components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
@@ -65,6 +68,13 @@ def _lead_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes, "draw": draws[leaders], "leader": nodes[leaders]})
 
 
+def _label_rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if rest := list(batches):
+        nodes, numbers = np.unique(pd.concat(rest).to_numpy().ravel(), return_inverse=True)
+        leaders = lowest_connected(len(nodes), numbers[0::2], numbers[1::2])
+        yield pd.DataFrame({"node": nodes, "component": nodes[leaders]})
+
+
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     led = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
     apart = led.where(F.col("x") != F.col("y"))

@@ -94,7 +94,8 @@ def test_two_crowds_are_linked_by_their_single_closest_pair(spark, closest_km, g
     assert found.select("group").distinct().count() == groups
 
 
-def test_components_of_long_chains_and_a_star_that_no_batch_holds(spark, configure):
+def test_components_of_long_chains_and_a_star_that_no_batch_holds(spark, configure, monkeypatch):
+    monkeypatch.setattr("aerostrata.operators.components.LAST_STEP_EDGES", 5)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
     nodes = random.Random(2).sample(range(-(10**12), 10**12), 600)
     shuffled, ascending, star = nodes[:200], sorted(nodes[200:400]), nodes[400:]
