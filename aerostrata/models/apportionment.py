@@ -108,8 +108,8 @@ def learn_profiles(moments_under: Callable[[np.ndarray], Moments], tolerance: fl
         pulls = axes.T @ slope.ravel()[free]
         if np.abs(axes @ (pulls / np.abs(curvatures))).max() <= tolerance:
             return profiles
-        trial = profiles.copy()
-        trial.flat[free] = (trial.flat[free] - axes @ (pulls / (np.abs(curvatures) + damping))).clip(0)
+        trial, step = profiles.copy(), axes @ (pulls / (np.abs(curvatures) + damping))
+        trial.flat[free] = (trial.flat[free] - step).clip(0)
         trial_moments = moments_under(trial)
         if _loss(trial, trial_moments)[0] <= loss + 1e-14:
             profiles, moments, damping = trial, trial_moments, damping / 4
@@ -136,7 +136,8 @@ def _daily_species(silver: DataFrame) -> DataFrame:
 
 
 def _marker_profiles() -> np.ndarray:
-    return np.where([[name == marker for name in SPECIES] for marker in MARKERS.values()], 0.8, 0.05)
+    is_marker = [[name == marker for name in SPECIES] for marker in MARKERS.values()]
+    return np.where(is_marker, 0.8, 0.05)
 
 
 def _summed_moments(days: DataFrame, profiles: np.ndarray) -> Moments:

@@ -31,7 +31,8 @@ def merge_feeds(tables: Sequence[DataFrame], optional: Sequence[DataFrame] = ())
     # key, one more key column that differs from join to join makes sure of that.
     keys = (table.select(RUN_HOUR) for table in tables)
     hot = (len(others) > 1 or optional) and hot_keys(reduce(DataFrame.union, keys))
-    joins = [(table, "inner") for table in others] + [(_one_per_hour(it), "left") for it in optional]
+    joins = [(table, "inner") for table in others]
+    joins += [(_one_per_hour(table), "left") for table in optional]
     for step, (table, how) in enumerate(joins):
         added = table.toDF(*_without_clashes(table.columns, merged.columns))
         columns = [*merged.columns, *added.drop(*RUN_HOUR).columns]

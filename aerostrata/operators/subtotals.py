@@ -29,7 +29,7 @@ def pair_sums(name: str, first: str, second: str) -> dict[str, str]:
     x, y = (f"if({b} IS NULL, NULL, double({a}))" for a, b in ((first, second), (second, first)))
     terms = {"x": x, "y": y, "xx": f"{x} * {x}", "yy": f"{y} * {y}", "xy": f"{x} * {y}"}
     sums = {f"sum_{term}_{name}": f"sum({value})" for term, value in terms.items()}
-    ends = {f"{end}_{side}_{name}": f"{end}({terms[side]})" for end in ("min", "max") for side in "xy"}
+    ends = {f"{end}_{of}_{name}": f"{end}({terms[of]})" for end in ("min", "max") for of in "xy"}
     return {f"count_{name}": f"count({x})"} | sums | ends
 
 

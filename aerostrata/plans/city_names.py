@@ -28,7 +28,7 @@ def match_names(silver: DataFrame, cities: DataFrame) -> DataFrame:
         .agg(F.min(name).alias("spelling"), F.count_distinct(name).alias("spellings"))
     )
     exact = F.isnotnull("is_listed")
-    match = F.when(exact, "exact").when(spellings == 1, "respelled").when(spellings > 1, "ambiguous")
+    match = F.when(exact, "exact").when(spellings == 1, "respelled")
     return checkpoint(
         silver.select(name)
         .distinct()
@@ -37,7 +37,7 @@ def match_names(silver: DataFrame, cities: DataFrame) -> DataFrame:
         .join(listed, "folded", "left")
         .select(
             name,
-            match.otherwise("unlisted").alias("name_match"),
+            match.when(spellings > 1, "ambiguous").otherwise("unlisted").alias("name_match"),
             F.when(exact, name).when(spellings == 1, F.col("spelling")).alias("listed_name"),
         )
     )

@@ -188,11 +188,11 @@ def rebuild_from_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sources = hourly.rebuild_history(lake)
     rows_from = (
-        F.sum(F.when(F.col("source") == name, F.col("count")).otherwise(0)).alias(f"rows_from_{name}")
+        F.expr(f"sum(if(source = '{name}', count, 0)) AS rows_from_{name}")
         for name in hourly.SOURCES
     )
-    counts = lake.silver.read().groupBy(RUN).count().join(sources, RUN).groupBy("ds").agg(*rows_from)
-    return counts.join(gold.read_findings(lake.gold), "ds")
+    runs = lake.silver.read().groupBy(RUN).count().join(sources, RUN)
+    return runs.groupBy("ds").agg(*rows_from).join(gold.read_findings(lake.gold), "ds")
 
 
 def hourly_request_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ _QUOTED_ROWS, _QUOTED_COLUMNS = 10, 3
 
 
 class BadInputError(RuntimeError):
-    """A job in strict mode met bad input, all of which is listed in the Parquet table at ``path``."""
+    """A job in strict mode met bad input, all of which is listed in the table at ``path``."""
 
     def __init__(self, message: str, path: str):
         super().__init__(message)

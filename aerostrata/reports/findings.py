@@ -138,7 +138,8 @@ def _without_each_city(silver: DataFrame) -> DataFrame:
     def without(name: str) -> Column:
         if name not in extremes:
             return with_all(name) - F.zeroifnull(name)
-        return F.when(F.col(name) == with_all(name), F.col(f"next_{name}")).otherwise(with_all(name))
+        holds = F.col(name) == with_all(name)
+        return F.when(holds, F.col(f"next_{name}")).otherwise(with_all(name))
 
     extremes = [name for name in _SUMS if name.startswith(("min", "max"))]
     cities = checkpoint(silver.groupBy("ds", "city_name").agg(*finding_sums()))
@@ -147,12 +148,10 @@ def _without_each_city(silver: DataFrame) -> DataFrame:
     runners_up = (apart_from_holder(name).alias(f"next_{name}") for name in extremes)
     cities = sized_join(cities, checkpoint(cities.groupBy("ds").agg(*runners_up)), ["ds"])
     estimates, values = _figures(with_all), _figures(F.col)
-    rows = (
-        F.struct(F.lit(it).alias("finding"), estimates[it].alias("estimate"), values[it].alias("value"))
-        for it in ("pm25_improvement", *CORRELATIONS)
-    )
+    names = ("pm25_improvement", *CORRELATIONS)
+    rows = F.array(*(F.struct(F.lit(name), estimates[name], values[name]) for name in names))
     others = cities.withColumns({name: without(name) for name in _SUMS})
-    return others.select("ds", "city_name", F.inline(F.array(*rows)))
+    return others.select("ds", "city_name", F.inline(rows).alias("finding", "estimate", "value"))
 
 
 def _pooled_sums(prefix: str = "") -> list[Column]:

@@ -101,7 +101,8 @@ class DatedTable:
         identity = F.struct(*key).alias("identity")
         stored = self.read(self.parts_of(rows)).select(identity).distinct()
         held = checkpoint(stored.join(rows.select(identity).distinct(), "identity", "semi"))
-        return sized_join(offered.select("*", identity), held, ["identity"], "anti").drop("identity")
+        lacking = sized_join(offered.select("*", identity), held, ["identity"], "anti")
+        return lacking.drop("identity")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small folder gets one file and a large one many."""

@@ -171,7 +171,7 @@ class FetchHealth:
         return self._windows.read().drop("day")
 
     def on_batch(self, responses: DataFrame, batch: int) -> None:
-        """Log the receipts, count their hours anew, and add up the windows from the stored hours."""
+        """Log the receipts, count their hours anew, and add up the windows from stored hours."""
         receipts = responses.withColumn("day", F.col("received_at").cast("date"))
         hours = self._receipts.hours_of(receipts)
         self._receipts.write(receipts, batch, hours)

@@ -8,7 +8,6 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from aerostrata.cli import main
 from aerostrata.feeds import AIR_QUALITY, STANDARD_FEEDS, WEATHER
@@ -77,7 +76,8 @@ def test_a_new_run_and_a_retry_neither_open_nor_change_the_files_of_other_hours(
 @pytest.mark.parametrize("kind", ["rows", "reports"])
 def test_a_stop_at_any_rename_leaves_all_the_old_or_all_the_new(spark, tmp_path, monkeypatch, kind):
     def store(folder, *runs: int) -> None:
-        rows = table(spark, "silver_history", [silver_row(run=run, ozone=len(runs)) for run in runs])
+        made = [silver_row(run=run, ozone=len(runs)) for run in runs]
+        rows = table(spark, "silver_history", made)
         if kind == "rows":
             hours(folder).overwrite_partitions(rows, [DAY, at(24).date()])
         else:
@@ -87,7 +87,8 @@ def test_a_stop_at_any_rename_leaves_all_the_old_or_all_the_new(spark, tmp_path,
     def stored(folder) -> list[float]:
         if kind == "rows":
             return values(hours(folder).read(), "ozone")
-        return values(ReportFolder(spark, str(folder)).read("ozone", schema_of(ozone="double")), "ozone")
+        report = ReportFolder(spark, str(folder)).read("ozone", schema_of(ozone="double"))
+        return values(report, "ozone")
 
     def hours(folder) -> DatedTable:
         return DatedTable(spark, str(folder), SILVER, hour_of="run_at")
@@ -170,7 +171,7 @@ def test_strict_mode_stores_every_offender(spark, lake):
     assert len(set(values(spark.read.parquet(raised.value.path), "city_name", "feed"))) == 500
 
 
-def test_a_foreign_folder_is_read_by_its_literal_names_whatever_else_it_holds(spark, lake, tmp_path):
+def test_a_foreign_folder_is_read_by_its_literal_names_despite_strays(spark, lake, tmp_path):
     names = ["Zone%41", "_Hidden", "Київ: 5%"]
     for feed in STANDARD_FEEDS:
         (folder := tmp_path / "json" / str(DAY) / feed.name).mkdir(parents=True)
@@ -210,7 +211,8 @@ def test_a_second_import_adds_only_the_new_run(spark, lake, tmp_path_factory):
         skipped = takeover.import_lake(lake, str(old_landing), str(old_silver))
 
         assert values(skipped, "path") == [f"{DAY}/backup.parquet"]
-        assert values(takeover.holdings(lake), "documents", "runs", "row_count") == [(1, runs, runs)]
+        held = values(takeover.holdings(lake), "documents", "runs", "row_count")
+        assert held == [(1, runs, runs)]
         assert reported_counts(lake) == [(29, runs)]
 
 

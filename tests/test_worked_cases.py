@@ -13,7 +13,16 @@ from aerostrata.quality import queries as quality_queries
 from aerostrata.reports.findings import uncertainty
 from aerostrata.series import fallback, revisions
 from aerostrata.spatial.queries import pm25_grid_map
-from tests.support import at, bronze_row, document, response, silver_row, table, values, write_tables
+from tests.support import (
+    at,
+    bronze_row,
+    document,
+    response,
+    silver_row,
+    table,
+    values,
+    write_tables,
+)
 
 
 def city(name: str, latitude: float = 0) -> dict:
@@ -24,7 +33,9 @@ def test_join_loss(spark):
     weather = [bronze_row(), bronze_row(), bronze_row(hour=1), bronze_row(time="n/a")]
     air = [*[bronze_row()] * 3, bronze_row(hour=2), bronze_row(run=1)]
 
-    audit = audits.join_loss(table(spark, "weather_hours", weather), table(spark, "air_quality_hours", air))
+    audit = audits.join_loss(
+        table(spark, "weather_hours", weather), table(spark, "air_quality_hours", air)
+    )
 
     assert audit.drop("ds", "city_name").first().asDict() == {
         "weather_rows": 4,
@@ -113,9 +124,10 @@ def test_grid_point_between_two_cities(spark, tmp_path):
 def test_air_quality_is_borrowed_for_a_day_and_never_from_a_later_run(spark):
     weather = table(spark, "weather_hours", [bronze_row(run=run) for run in (0, 1, 2, 27, 28)])
     blank = bronze_row(run=2, **dict.fromkeys(POLLUTANTS))
-    air = [bronze_row(run=1, ozone=5), blank, bronze_row(run=3, ozone=6), bronze_row(run=3, ozone=7)]
+    readings = [bronze_row(run=run, ozone=ozone) for run, ozone in ((1, 5), (3, 6), (3, 7))]
+    air = table(spark, "air_quality_hours", [*readings, blank])
 
-    merged = fallback.merge_with_last_good_air_quality(weather, table(spark, "air_quality_hours", air))
+    merged = fallback.merge_with_last_good_air_quality(weather, air)
 
     assert [row[1:] for row in values(merged, "run_at", "air_run_at", "ozone")] == [
         (None, None),
@@ -150,19 +162,24 @@ def test_city_names_are_respelled_only_where_one_listed_name_fits(spark):
     once = city_names.respell(silver, city_names.match_names(silver, cities))
     twice = city_names.respell(once, city_names.match_names(once, cities))
 
-    matches = [("Évora", "respelled"), ("ALBA", "exact"), ("Evora", "unlisted"), ("alba", "ambiguous")]
-    assert [row[1:] for row in values(once, "polled_name", "city_name", "name_match")] == matches
+    assert [row[1:] for row in values(once, "polled_name", "city_name", "name_match")] == [
+        ("Évora", "respelled"),
+        ("ALBA", "exact"),
+        ("Evora", "unlisted"),
+        ("alba", "ambiguous"),
+    ]
     assert values(twice, "polled_name", "city_name") == values(once, "polled_name", "city_name")
 
 
 def test_jackknife_of_the_rain_improvement(spark):
     wet = {"A": 2, "B": 4, "C": 9}
     rows = [silver_row(name, precipitation=0, pm2_5=10) for name in wet]
-    rows += [silver_row(name, pm2_5=value, wind_speed_10m=value // 9) for name, value in wet.items()]
+    rows += [silver_row(name, pm2_5=value) for name, value in wet.items()]
     rows = [row | {"temperature_2m": 0.1 + (row["pm2_5"] == 9)} for row in rows]
 
-    found = {row.finding: row[2:] for row in uncertainty(table(spark, "silver_history", rows)).collect()}
+    errors = uncertainty(table(spark, "silver_history", rows))
 
+    found = {row.finding: row[2:] for row in errors.collect()}
     error = math.sqrt(2 / 3 * (15**2 + 5**2 + 20**2))
     assert found["pm25_improvement"] == (50, 3, pytest.approx(error), "C", pytest.approx(70))
     # Without C the temperature is constant.
