@@ -16,7 +16,7 @@ from aerostrata.sources.workspace import new_workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from ``labels``, scores at the threshold or above.
+    """Drop the documents that a classifier, learned from ``labels``, takes for toxic.
 
     A null text scores as an empty one. Repeated rows share a fate, and null ids do not matter.
     """
