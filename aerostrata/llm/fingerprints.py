@@ -32,8 +32,9 @@ def fingerprint(text: Column, cells: int = CELLS) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The digest of each paragraph in the order of the text, to tell which ones a difference means."""
-    return arrays.text_function(lambda texts: arrays.hash_lists(*_digests(texts)), "array<long>")(text)
+    """The digest of each paragraph in text order, to tell which ones a difference means."""
+    listed = arrays.text_function(lambda texts: arrays.hash_lists(*_digests(texts)), "array<long>")
+    return listed(text)
 
 
 def compare_versions(old: Column, new: Column, cells: int = CELLS) -> Column:
@@ -51,7 +52,8 @@ def compare_fingerprints(old: Column, new: Column, cells: int = CELLS) -> Column
 
     The result is null if one is null, or if they differ too much and larger ones are needed.
     """
-    return arrays.text_function(partial(_compare_stored, width=_width(cells)), _DIFFERENCE)(old, new)
+    compare = partial(_compare_stored, width=_width(cells))
+    return arrays.text_function(compare, _DIFFERENCE)(old, new)
 
 
 def _width(cells: int) -> int:
@@ -165,7 +167,11 @@ def _compare_stored(old: pa.Array, new: pa.Array, width: int) -> pa.Array:
 
 
 def _differences(
-    paragraphs: np.ndarray, cells: np.ndarray, rows: np.ndarray, digests: np.ndarray, signs: np.ndarray
+    paragraphs: np.ndarray,
+    cells: np.ndarray,
+    rows: np.ndarray,
+    digests: np.ndarray,
+    signs: np.ndarray,
 ) -> pa.Array:
     def listed(side: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         counts = np.bincount(rows[side], minlength=len(cells))

@@ -134,7 +134,7 @@ def _word_spans(pattern: re.Pattern[bytes], spaced: bytes) -> Iterator[tuple[int
 
 
 def _survivors(matches: list[tuple[int, int, Rule]], n_words: int) -> Iterator[tuple]:
-    """Go through the priorities from the top, and through each from left to right, longest first."""
+    """Take the priorities from the top, and each from left to right, longest first."""
     claimed, reach = bytearray(n_words), defaultdict(int)
     for start, end, rule in sorted(matches, key=lambda it: (-it[2].priority, it[0], -it[1])):
         if rule.base:

@@ -20,7 +20,7 @@ class Mix:
     seed: int
 
     def report(self) -> DataFrame:
-        """Per row: its ``size``, its source's size and ``target``, ``repeats`` and words ``taken``."""
+        """Per row: its ``size``, ``source_size``, ``target``, words ``taken`` and ``repeats``."""
         repeats = _repeats(F.col("draw"), F.col("quota"))
         return sized_join(self.sizes, self.quotas, ["origin"]).select(
             "doc_id",

@@ -143,7 +143,7 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     """The distance, from 0 to 1, between two arrays of counts or shares; null if one sums to 0."""
 
     def shares(counts: Column) -> Column:
-        return let(total(counts), lambda whole: F.transform(counts, lambda n: F.try_divide(n, whole)))
+        return let(total(counts), lambda n: F.transform(counts, lambda k: F.try_divide(k, n)))
 
     def cell(p: Column, q: Column) -> Column:
         bits = (F.when(x == 0, 0.0).otherwise(x * F.log2(2 * x / (p + q))) for x in (p, q))
@@ -167,7 +167,8 @@ def _with_class_counts(rows: DataFrame) -> DataFrame:
     Each step takes out the most frequent characters, so the costlier classes search the least.
     """
     text, rest, rare, chars, spaces = map(F.col, ("text", "rest", "rare", "chars", "spaces"))
-    rows = once(rows, chars=F.length(text), rest=F.regexp_replace(text, f"[{ascii_lowercase} ]+", ""))
+    most_frequent = f"[{ascii_lowercase} ]+"
+    rows = once(rows, chars=F.length(text), rest=F.regexp_replace(text, most_frequent, ""))
     blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
     rows = once(
         rows,
@@ -215,8 +216,11 @@ def _nearest_reference(
     class_counts: Column, tokens: Column, references: Sequence[LanguageReference]
 ) -> Column:
     def distances(common: Column, reference: Column) -> Column:
+        def occurrences(word: Column) -> Column:
+            return F.size(common) - F.size(F.array_remove(common, word))
+
         counts = let(
-            F.transform(reference.words, lambda w: F.size(common) - F.size(F.array_remove(common, w))),
+            F.transform(reference.words, occurrences),
             lambda listed: F.array_append(listed, F.size(tokens) - total(listed, "int")),
         )
         others = F.greatest(1 - total(reference.word_shares), F.lit(0.0))
@@ -260,7 +264,7 @@ def _median_class_shares(docs: DataFrame) -> DataFrame:
 
 
 def _common_words(docs: DataFrame, wanted: int, max_chars: int) -> DataFrame:
-    """The empty word stands for all words of a text, so one pass counts both, and it ranks first."""
+    """The empty word stands for all words, so the same pass counts them, and it ranks first."""
     tokens, word = F.col("tokens"), F.col("word")
     split = once(docs, tokens=words(F.col("text"))).withColumn("size", F.size(tokens))
     counts = (

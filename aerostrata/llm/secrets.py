@@ -227,7 +227,8 @@ def _finds(text: Column, battery: Battery, measure: Callable[[Column], Column])
 
             def span(end: Column, i: Column) -> Column:
                 start = (end - lengths[i]).alias("start")
-                return F.when(flags[i], F.struct(start, F.lit(rank).alias("rank"), end.alias("end")))
+                find = F.struct(start, F.lit(rank).alias("rank"), end.alias("end"))
+                return F.when(flags[i], find)
 
             return F.array_compact(F.transform(let(steps, lambda known: scan(known, add)), span))
 

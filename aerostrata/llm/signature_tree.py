@@ -86,7 +86,9 @@ def similar_pairs(
             yield a, b
 
 
-def _may_match(ours: Level, theirs: Level, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+def _may_match(
+    ours: Level, theirs: Level, a: np.ndarray, b: np.ndarray, percent: int
+) -> np.ndarray:
     """Whether the best case below two nodes is similar enough. For two leaves this is exact."""
     common_bits = np.bitwise_count(ours.bitmaps[a] & theirs.bitmaps[b]).sum(axis=1, dtype=np.int64)
     overlap = np.minimum(common_bits, np.minimum(ours.largest[a], theirs.largest[b]))

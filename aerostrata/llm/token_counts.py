@@ -15,9 +15,9 @@ _BLOCKS = "path string, first long, end long, is_last boolean, separators array<
 
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
-    """The ``path`` and ``length`` in bytes of the token files under a folder, without reading any."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select("path", "length")
+    """The ``path`` and ``length`` in bytes of the token files under a folder; none is read."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+    return reader.load(folder, recursiveFileLookup=True).select("path", "length")
 
 
 def count_tokens(

@@ -125,7 +125,9 @@ def train_toxicity(
     )
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add each text's ``score``, and ``predicted``: 1 if that is at least the threshold, else 0.
 
     A null or empty text scores as one without any telling n-gram, and a long one is read in full.
@@ -226,7 +228,7 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def _fit_weights(examples: pa.Table, ratios: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights and then the bias of a ridge logistic regression in which both classes weigh alike.
+    """The weights and then the bias of a ridge logistic regression with balanced classes.
 
     Newton's method with conjugate gradients needs only products with the sparse table.
     """

@@ -23,8 +23,9 @@ FUNCTION_WORDS = {
 }
 # Names that the operators use for their working and result columns.
 CLASHING = """
-    tokens windows chars rare nearest n_words kept size draw origin quota count salt key lost cleaned
-    removed_words score predicted secrets licenses set_id shingles leads start length col carried0
+    tokens windows chars rare nearest n_words kept size draw origin quota count salt key lost
+    cleaned removed_words score predicted secrets licenses set_id shingles leads start length col
+    carried0
 """.split()
 
 

@@ -56,7 +56,8 @@ def test_differences_agree_with_brute_force(compared):
     assert len(compared) == 209
     for row in compared:
         old, new = Counter(paragraphs(row.text)), Counter(paragraphs(row.new))
-        named = dict(zip(row.old_digests + row.new_digests, paragraphs(row.text) + paragraphs(row.new)))
+        named = dict(zip(row.old_digests, paragraphs(row.text)))
+        named |= zip(row.new_digests, paragraphs(row.new))
 
         assert Counter(map(named.get, row.difference.removed)) == old - new
         assert Counter(map(named.get, row.difference.added)) == new - old
@@ -66,7 +67,8 @@ def test_differences_agree_with_brute_force(compared):
 
 
 def test_the_size_needed_follows_the_difference_and_not_the_text(compared):
-    long = {len(it.difference.removed): it.difference.cells for it in compared if len(it.old_digests) > 99}
+    differences = (row.difference for row in compared if len(row.old_digests) > 99)
+    long = {len(difference.removed): difference.cells for difference in differences}
 
     assert long[1] == CELLS and 20_000 < long[20_000] < 200_000
     assert len({len(row.old_print) for row in compared}) == 1
@@ -79,6 +81,6 @@ def test_stored_fingerprints_give_the_same_difference_or_none(compared):
 
 
 def test_an_empty_table_gets_no_fingerprints(spark):
-    text = F.col("text")
+    docs, text = documents(spark, []), F.col("text")
 
-    assert documents(spark, []).select(fingerprint(text), compare_versions(text, text)).collect() == []
+    assert docs.select(fingerprint(text), compare_versions(text, text)).collect() == []

@@ -73,7 +73,8 @@ def test_base_phrases_agree_with_brute_force(spark, tmp_path):
     found = {row.doc_id: row for row in queries.license_scan(spark, str(tmp_path)).collect()}
 
     for doc_id, text in rows:
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lowered = (text or "").encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         places = {
             at: label
             for label, phrase in phrases.items()

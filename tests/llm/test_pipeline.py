@@ -25,7 +25,8 @@ def run(spark, folder, rows: list[tuple], toxic: dict[int, int]) -> list[list]:
 
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
 
-    return [spark.read.parquet(f"{folder}/out/{name}").collect() for name, _ in corpus_pipeline.STAGES]
+    written = (f"{folder}/out/{name}" for name, _ in corpus_pipeline.STAGES)
+    return [spark.read.parquet(path).collect() for path in written]
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):

@@ -36,7 +36,8 @@ def test_removal_agrees_with_brute_force(spark):
     rng = random.Random(1)
     stock = [prose(i, n, sentence_words=n) for i, n in enumerate([1, 2, 5, 7, 8, 9, 13, 30])]
     corpus = [
-        [rng.choice([*stock, prose((i, j), 6)]) for j in range(rng.randrange(14))] for i in range(150)
+        [rng.choice([*stock, prose((i, j), 6)]) for j in range(rng.randrange(14))]
+        for i in range(150)
     ]
 
     docs = documents(spark, [(i, " ".join(sentences)) for i, sentences in enumerate(corpus)][::-1])
@@ -44,7 +45,7 @@ def test_removal_agrees_with_brute_force(spark):
 
     for row, sentences, kept in zip(found, corpus, kept_by_brute_force(corpus), strict=True):
         assert row.text == " ".join(kept)
-        assert (row.n_sentences, row.removed_sentences) == (len(sentences), len(sentences) - len(kept))
+        assert row.n_sentences == len(sentences) == row.removed_sentences + len(kept)
         assert row.removed_words == len(" ".join(sentences).split()) - len(row.text.split())
 
 

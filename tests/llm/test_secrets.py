@@ -24,7 +24,9 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ACCESS_KEY = "AKIA" + "EXAMPLE" * 2 + "77"
 ORDINARY = [
     "getUserAccountManagerFactoryInstance",
@@ -52,8 +54,8 @@ def known_shapes_by_brute_force(text: str) -> list[str]:
 
 
 def test_known_shapes_agree_with_brute_force(spark, tmp_path):
-    pieces = ["Token", "API_key", "paſſword", '"', " ", "=", ": ", "😀", "é", "\n", "AKIA", "deadbeef"]
-    pieces += ["secret=", "0123456", "ABCDEFG", ACCESS_KEY]
+    pieces = ["Token", "API_key", "paſſword", '"', " ", "=", ": ", "😀", "é", "\n", "AKIA"]
+    pieces += ["deadbeef", "secret=", "0123456", "ABCDEFG", ACCESS_KEY]
     rows = [(i, "".join(random.Random(i).choices(pieces, k=i % 50))) for i in range(300)]
     rows += [(300, "é 0123456789abcdef " * 5000), (301, None)]
     pq.write_table(arrow_documents(rows), tmp_path / "documents.parquet")
