@@ -185,6 +185,20 @@ def test_refresh_loses_nothing_if_it_dies_while_replacing_a_date(lake, tmp_path,
     assert lake.bronze(WEATHER).read().count() == 3
 
 
+def test_refresh_leaves_the_files_of_untouched_dates_alone(lake, tmp_path, tmp_path_factory):
+    def next_day() -> dict[str, int]:
+        return {name: time for name, time in files_under(tmp_path).items() if "03-30" in name}
+
+    inbox, states = tmp_path_factory.mktemp("inbox"), []
+    for number, rows in enumerate([complete_run(0) + complete_run(24), complete_run(1)]):
+        pq.write_table(arrow_table("feed_responses", rows), inbox / f"{number}.parquet")
+        main(["refresh", f"--lake={tmp_path}", f"--inbox={inbox}"])
+        states.append(next_day())
+
+    assert reported_counts(lake) == [(29, 4), (30, 2)]
+    assert "gold/ds=2025-03-30/wind.csv" in states[0] and states[0] == states[1]
+
+
 def test_command_line_lists_and_runs_queries(spark, sample, tmp_path, capsys):
     main(["queries"])
     main(["query", "wind_effect", f"--tables={sample}", f"--out={tmp_path}/out"])

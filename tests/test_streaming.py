@@ -6,15 +6,16 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from aerostrata.feeds import AIR_QUALITY
+from aerostrata.feeds import AIR_QUALITY, WEATHER
 from aerostrata.plans.gold import read_report
 from aerostrata.reports.effects import HOURLY
 from aerostrata.streaming.inbox import catch_up
 from aerostrata.streaming.layers import BronzeIngest, FeedJoin, refresh_job
 from aerostrata.streaming.monitors import FetchHealth, PollutionAlerts, RunningStatistics
-from tests.support import assert_same_rows, silver_row, sql_result, table, values
+from tests.support import assert_same_rows, response, silver_row, sql_result, table, values
 
 
 @pytest.fixture
@@ -88,6 +89,27 @@ def test_monitor(spark, tmp_path, awkward, ordeal, kind, source, statement):
     assert_same_rows(monitor.read(), sql_result(statement, awkward))
 
 
+@pytest.mark.parametrize("kind", [FeedJoin, PollutionAlerts, FetchHealth])
+def test_a_batch_opens_no_log_of_another_hour(spark, tmp_path, kind):
+    job = kind(spark, str(tmp_path))
+
+    for hour in range(3):
+        rows = table(spark, "silver_history", [silver_row(run=hour, pm2_5=99)])
+        if kind is FeedJoin:
+            feeds = F.explode(F.lit([WEATHER.name, AIR_QUALITY.name]))
+            rows = rows.withColumns({"time": F.lit("2025-03-29T00:00"), "feed": feeds})
+        elif kind is FetchHealth:
+            rows = table(spark, "feed_responses", [response(hour, "{}", run=hour)])
+
+        job.on_batch(rows, hour)
+
+        logged = list(tmp_path.glob(f"*/*/*_hour={hour}/*/*.parquet"))
+        assert logged
+        for file in logged:
+            # Deliberately corrupted: a later batch that opens it fails.
+            file.write_bytes(b"unreadable")
+
+
 def test_an_alert_is_withdrawn_by_a_newer_run_and_not_revived_by_a_late_one(spark, tmp_path):
     alerts = PollutionAlerts(spark, str(tmp_path))
     states = []
