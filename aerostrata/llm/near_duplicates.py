@@ -5,7 +5,7 @@ The work narrows in steps, none of which loses a link:
 1. Documents with equal sets of shingles become one set.
 2. Sets with too many shingles that no other set holds are put aside.
 3. Sets equal in size and in their shared shingles, such as filled-in forms, become one profile.
-4. Profiles are sorted so that similar ones are neighbours, and cut into trees of bounded size.
+4. Profiles are lined up so that similar ones are neighbours, and cut into trees of equal load.
 5. Each tree is traversed against itself, and against the profiles of later trees with which it
    has one of their rarest shingles in common. Tasks count the links they find and return only a
    spanning forest of them, so no group is ever written out as pairs.
@@ -15,19 +15,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.llm import arrays
+from aerostrata.llm.expressions import total
 from aerostrata.llm.signature_tree import Level, similar_pairs, token_bitmaps
 from aerostrata.operators.components import connected_components, lowest_connected
-from aerostrata.operators.joins import salted_join, sized_join
-from aerostrata.operators.ranks import running_total
+from aerostrata.operators.joins import sized_join
 from aerostrata.sources.workspace import checkpoint
 
-# A tree holds at most so many profiles and, but for its last one, so many shingles.
+# A tree holds about so many profiles, or fewer if they have more than so many shingles.
 TREE_PROFILES = 512
 TREE_SHINGLES = 1 << 17
+# The line of profiles has so many stretches, which bounds the table of where each begins.
+_STRETCHES = 1 << 20
 
 
 def jaccard_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -48,22 +50,17 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shingled = partial(_shingle_sets, shingle_words=shingle_words)
     members = checkpoint(shingled(docs).drop("shingles"))
     takes_part = F.isnotnull("doc_id") & (F.col("size") > 0)
-    sets = checkpoint(
-        members.where(takes_part)
-        .groupBy("set_id", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
-    suspects = checkpoint(_possibly_linked(shingled(docs), sets, percent))
-    texts = sized_join(docs, suspects.withColumnRenamed("set_id", "wanted"), ["doc_id"])
-    # The test and the aggregate only matter where several rows have one id.
-    candidates = shingled(texts).groupBy("set_id", "wanted", "size", "copies")
-    candidates = checkpoint(candidates.agg(F.first("shingles").alias("shingles")))
-    reduced = checkpoint(_shared_parts(candidates.where("set_id = wanted"), percent))
-
-    profiles = _planted(reduced)
-    found = checkpoint(_traversals(profiles, percent))
-    classes = checkpoint(_classes(sets, reduced, profiles, found, percent))
-    return sized_join(members, classes, ["set_id"], "left").select(
+    sets = checkpoint(_distinct_sets(members.where(takes_part), shingled(docs), percent))
+    suspects = sets.where(F.col("own") <= _slack(percent))
+    texts = sized_join(docs, suspects.selectExpr("doc_id", "set_id AS wanted", "copies"), ["doc_id"])
+    # The test only matters where rows with different texts have one id.
+    candidates = checkpoint(shingled(texts)).where("set_id = wanted")
+    reduced = checkpoint(_shared_parts(candidates, percent))
+
+    profiles = checkpoint(_profiles(reduced, percent))
+    found = _traversals(_meetings(_planted(profiles)), reduced, percent)
+    classes = checkpoint(_classes(sets, reduced, profiles, found))
+    return _split_join(members, classes, "set_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce(F.when(takes_part, F.col("component_id")), "doc_id").alias("component_id"),
@@ -113,11 +110,16 @@ def _slack(percent: int) -> Column:
     return F.expr(f"size * {100 - percent} div 100")
 
 
-def _possibly_linked(shingled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that are not proven to have more shingles of their own than their slack.
+def _split_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join with a stored lookup. Both sides come straight from a shuffle, so Spark splits hot keys."""
+    return rows.join(lookup.hint("merge"), key, how)
+
+
+def _distinct_sets(members: DataFrame, shingled: DataFrame, percent: int) -> DataFrame:
+    """Each set with its lowest id, its ``copies``, and how many shingles are surely its ``own``.
 
-    Looking at a fixed part of the hash range, half as large again as the slack, proves that for
-    most sets and spares the shuffle of all their other shingles. A set that it misses only goes on.
+    Looking at a fixed part of the hash range, half as large again as the slack, proves most sets
+    to be alone and spares the shuffle of all their other shingles. A set that it misses goes on.
     """
     part = min(1.5 * (100 - percent) / 100 + 0.01, 1.0)
     highest = min(int(part * 2**64), 2**64 - 1) - 2**63
@@ -125,14 +127,21 @@ def _possibly_linked(shingled: DataFrame, sets: DataFrame, percent: int) -> Data
     held = shingled.select("set_id", F.explode_outer("shingles").alias("shingle"))
     own = (
         held.where(F.col("shingle") <= highest)
-        .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
-        .where("set_id = other")
+        # Shorter hashes shuffle better, and a collision only makes an own shingle look shared.
+        .groupBy(F.shiftrightunsigned("shingle", 16))
+        .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("sole_holder"))
+        .where("set_id = sole_holder")
+    )
+    return (
+        members.unionByName(own.select("set_id", "sole_holder"), allowMissingColumns=True)
         .groupBy("set_id")
-        .agg(F.count("*").alias("own"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("doc_id").alias("copies"),
+            F.max("size").alias("size"),
+            F.count("sole_holder").alias("own"),
+        )
     )
-    suspects = sets.join(own, "set_id", "left").where(F.coalesce("own", F.lit(0)) <= _slack(percent))
-    return suspects.select("doc_id", "set_id", "copies")
 
 
 def _shared_parts(candidates: DataFrame, percent: int) -> DataFrame:
@@ -143,69 +152,94 @@ def _shared_parts(candidates: DataFrame, percent: int) -> DataFrame:
     """
     held = candidates.select("set_id", F.explode("shingles").alias("shingle"))
     counts = checkpoint(held.groupBy("shingle").count().where(F.col("count") > 1))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle
-    shared = salted_join(held, counts, ["shingle"]).groupBy("set_id").agg(by_rarity.alias("shared"))
+    # With the magnitude of its count in the leading bits, a hash sorts by rarity.
+    ranked = F.shiftleft(F.floor(F.log2("count")), 57) + F.shiftrightunsigned("shingle", 7)
+    facts = ["doc_id", "copies", "size"]
     rarest = _slack(percent) + 1 - (F.col("size") - F.size("shared"))
     return (
-        shared.join(candidates.select("set_id", "size", "copies"), "set_id")
+        _split_join(held, counts, "shingle")
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_set(ranked)).alias("shared"))
+        .join(candidates.groupBy("set_id").agg(*(F.min(it).alias(it) for it in facts)), "set_id")
         .withColumns({"rarest": rarest.cast("int"), "profile": F.xxhash64("size", "shared")})
         .where(F.col("rarest") > 0)
     )
 
 
-def _planted(reduced: DataFrame) -> DataFrame:
-    """One row per profile, with the number of ``rows`` it stands for and the ``tree`` it is in."""
-    load = F.greatest(F.size("shared"), F.lit(TREE_SHINGLES // TREE_PROFILES)).alias("load")
-    # Similar sets mostly agree in their lowest hash, and the most similar in the highest as well.
-    places = reduced.groupBy(
-        "profile", F.array_min("shared").alias("low"), F.array_max("shared").alias("high"), load
-    ).agg(F.sum("copies").alias("rows"), F.min("set_id").alias("set_id"))
-    queued = running_total(places, [], ["low", "high", "profile"], "load")
-    trees = queued.select(
-        "set_id", "rows", "load", "below", F.expr(f"below div {TREE_SHINGLES}").alias("tree")
+def _profiles(reduced: DataFrame, percent: int) -> DataFrame:
+    """One row per profile: one of its sets, its ``rows``, and whether those are ``alike`` enough."""
+    overlap = F.size("shared")
+    return reduced.groupBy(
+        "profile",
+        F.slice("shared", 1, F.col("rarest")).alias("rarest"),
+        F.array_min(F.transform("shared", lambda shingle: F.xxhash64(shingle))).alias("min_hash"),
+        F.greatest(overlap, F.lit(TREE_SHINGLES // TREE_PROFILES)).alias("load"),
+        (100 * overlap >= percent * (2 * F.col("size") - overlap)).alias("alike"),
+    ).agg(
+        F.min("set_id").alias("set_id"), F.min("doc_id").alias("lowest"), F.sum("copies").alias("rows")
     )
-    return checkpoint(reduced.join(trees, "set_id").drop("set_id", "copies"))
 
 
-def _traversals(profiles: DataFrame, percent: int) -> DataFrame:
-    """For the profiles that link with others: a ``leader`` linked to it, and ``linked`` rows.
+def _planted(profiles: DataFrame) -> DataFrame:
+    """Add each profile's ``tree``.
+
+    Similar profiles mostly agree in their least hash, which picks their stretch of the line. A
+    stretch is as long as its load and is filled evenly, so a crowded one spans many trees.
+    """
+    placed = profiles.withColumn("stretch", F.pmod("min_hash", F.lit(_STRETCHES)))
+    end = F.sum("length").over(Window.orderBy("stretch"))
+    stretches = placed.groupBy("stretch").agg(F.sum("load").alias("length")).withColumn("end", end)
+    tree = F.expr(f"(`end` - pmod(profile, length)) div {TREE_SHINGLES}")
+    return placed.join(F.broadcast(stretches), "stretch").withColumn("tree", tree)
+
+
+def _meetings(planted: DataFrame) -> DataFrame:
+    """Which profiles meet in which ``shift`` of which ``host`` tree.
 
-    A profile visits each earlier tree that shares one of its rarest shingles, so every pair meets
-    once at most. A tree with many visitors receives them in shifts, which are separate tasks.
+    In shift 0 a tree's residents meet each other. A profile also visits each earlier tree that
+    shares one of its rarest shingles, so every pair meets once at most. Visitors come in shifts of
+    about a tree's load, which are separate tasks. Every list here is part of one tree.
     """
-    rarest = F.explode(F.slice("shared", 1, F.col("rarest"))).alias("shingle")
-    holders = checkpoint(
-        profiles.select("tree", "profile", "load", rarest)
+    entry = F.struct("set_id", "tree", "min_hash", "load", "lowest", "rows")
+    earlier = Window.partitionBy("shingle").orderBy("tree").rowsBetween(Window.unboundedPreceding, -1)
+    visits = (
+        planted.select("tree", entry.alias("entry"), F.explode("rarest").alias("shingle"))
         .groupBy("shingle", "tree")
-        .agg(F.collect_list(F.struct("profile", "load")).alias("holders"))
+        .agg(F.collect_list("entry").alias("party"))
+        .withColumn("hosts", F.collect_list("tree").over(earlier))
+        .select(F.explode("hosts").alias("host"), "tree", "party")
     )
-    hosts = holders.select("shingle", F.col("tree").alias("host"))
-    visits = checkpoint(
-        holders.join(hosts, "shingle")
-        .where(F.col("host") < F.col("tree"))
+    at_home = planted.select(F.col("tree").alias("host"), "tree", F.array(entry).alias("party"))
+
+    in_turn, party, shift = Window.partitionBy("host").orderBy("tree"), F.col("party"), F.col("shift")
+    visiting = F.when(F.col("tree") > F.col("host"), total(party.load, "long")).otherwise(0)
+    with_residents = F.concat(F.first(party).over(in_turn), party)
+    return (
+        visits.union(at_home)
         .groupBy("host", "tree")
-        .agg(F.array_distinct(F.flatten(F.collect_list("holders"))).alias("visitors"))
-        .select("host", F.inline("visitors"))
-    )
-    needed = visits.groupBy("host").agg(F.ceil(F.sum("load") / TREE_SHINGLES).alias("shifts"))
-    guests = visits.join(needed, "host").select(
-        "profile", "host", (F.pmod("profile", "shifts") + 1).alias("shift")
+        .agg(F.array_distinct(F.flatten(F.collect_set(party))).alias("party"))
+        .withColumn("shift", F.ceil(F.sum(visiting).over(in_turn) / TREE_SHINGLES))
+        .withColumn("party", F.when(shift > F.lag(shift).over(in_turn), with_residents).otherwise(party))
+        .select("host", "shift", F.inline(party))
     )
-    every_shift = F.explode(F.sequence(F.lit(0), F.coalesce("shifts", F.lit(0)))).alias("shift")
-    residents = profiles.select("profile", F.col("tree").alias("host")).join(needed, "host", "left")
-    meetings = guests.unionByName(residents.select("profile", "host", every_shift))
+
+
+def _traversals(meetings: DataFrame, reduced: DataFrame, percent: int) -> DataFrame:
+    """What each meeting found for a profile: ``linked`` rows, a ``leader`` and the ``lowest`` id."""
 
     def traverse(meeting: pa.Table) -> pa.Table:
-        return _traverse(meeting.sort_by("below"), percent)
+        return _traverse(meeting.sort_by([("tree", "ascending"), ("min_hash", "ascending")]), percent)
 
-    grouped = meetings.join(profiles, "profile").groupBy("host", "shift")
-    return grouped.applyInArrow(traverse, "profile long, leader long, linked long")
+    full = _split_join(meetings, reduced.select("set_id", "profile", "size", "shared"), "set_id")
+    schema = "profile long, linked long, leader long, lowest long"
+    return full.groupBy("host", "shift").applyInArrow(traverse, schema)
 
 
 def _traverse(meeting: pa.Table, percent: int) -> pa.Table:
-    """Match a tree's profiles, which come first, with its visitors, or else with each other."""
-    ids, sizes, rows, trees = (
-        meeting[name].to_numpy() for name in ("profile", "size", "rows", "tree")
+    """Match a tree's residents, which come first, with its visitors, or else with each other."""
+    ids, sizes, rows, trees, lowest = (
+        meeting[name].to_numpy().astype(np.int64)
+        for name in ("profile", "size", "rows", "tree", "lowest")
     )
     shared = meeting["shared"].combine_chunks()
     borders = arrays.borders_of(shared.value_lengths().to_numpy())
@@ -223,33 +257,39 @@ def _traverse(meeting: pa.Table, percent: int) -> pa.Table:
         np.add.at(linked, a, rows[b])
         np.add.at(linked, b, rows[a])
         leaders = lowest_connected(len(ids), leaders[a], leaders[b])[leaders]
-    return pa.table({"profile": ids, "leader": ids[leaders], "linked": linked}).filter(linked > 0)
+    np.minimum.at(lowest, leaders, lowest.copy())
+    found = {"profile": ids, "linked": linked, "leader": ids[leaders], "lowest": lowest[leaders]}
+    return pa.table(found).filter(linked > 0)
 
 
-def _classes(
-    sets: DataFrame, reduced: DataFrame, profiles: DataFrame, found: DataFrame, percent: int
-) -> DataFrame:
+def _classes(sets: DataFrame, reduced: DataFrame, profiles: DataFrame, found: DataFrame) -> DataFrame:
     """The ``component_id`` and ``n_links`` of the rows of each set that has a link."""
-    edges = found.where("profile <> leader").select("profile", "leader").toDF("a", "b")
-    links = (
-        found.groupBy("profile")
-        .agg(F.sum("linked").alias("linked"))
-        .join(connected_components(edges).withColumnRenamed("node", "profile"), "profile")
-    )
-    overlap = F.size("shared")
-    alike = 100 * overlap >= percent * (2 * F.col("size") - overlap)
+    twins = profiles.where("alike").select("profile", "lowest", F.col("rows").alias("twins"))
     outcomes = checkpoint(
-        profiles.select("profile", F.when(alike, F.col("rows")).alias("alike_rows"))
-        .join(links, "profile", "left")
-        .where(F.isnotnull("alike_rows") | F.isnotnull("linked"))
+        found.unionByName(twins, allowMissingColumns=True)
+        .groupBy("profile")
+        .agg(
+            F.max("twins").alias("twins"),
+            F.zeroifnull(F.sum("linked")).alias("linked"),
+            F.min("lowest").alias("lowest"),
+            F.min("leader").alias("node"),
+            F.collect_set("leader").alias("leaders"),
+        )
+    )
+    # A profile that has different leaders in different meetings connects them.
+    edges = outcomes.select(F.col("node").alias("a"), F.explode("leaders").alias("b"), "lowest")
+    edges = edges.where("a <> b")
+    components = checkpoint(connected_components(edges))
+    least = _split_join(edges, components.toDF("a", "component"), "a").groupBy("component")
+    merged = _split_join(components, checkpoint(least.agg(F.min("lowest").alias("least"))), "component")
+
+    linked = _split_join(reduced.select("set_id", "profile", "copies"), outcomes, "profile")
+    linked = _split_join(linked, merged, "node", "left").selectExpr(
+        "set_id", "least(lowest, least) AS lowest", "coalesce(twins, copies) - 1 + linked AS links"
     )
-    linked_sets = sized_join(reduced.select("set_id", "profile"), outcomes, ["profile"])
-    n_links = F.coalesce("alike_rows", "copies") - 1 + F.coalesce("linked", F.lit(0))
-    classed = checkpoint(
-        sets.join(linked_sets, "set_id", "left")
-        .withColumns({"class": F.coalesce("component", "profile", "set_id"), "n_links": n_links})
-        .where(F.col("n_links") > 0)
-        .select("set_id", "doc_id", "class", "n_links")
+    copied = sets.where("copies > 1").selectExpr("set_id", "doc_id", "copies - 1")
+    return (
+        linked.union(copied)
+        .groupBy("set_id")
+        .agg(F.min("lowest").alias("component_id"), F.max("links").alias("n_links"))
     )
-    lowest = checkpoint(classed.groupBy("class").agg(F.min("doc_id").alias("component_id")))
-    return sized_join(classed, lowest, ["class"]).select("set_id", "component_id", "n_links")

@@ -9,7 +9,7 @@ import pytest
 
 from aerostrata.llm import arrays, near_duplicates, signature_tree
 from aerostrata.llm.near_duplicates import drop_near_duplicates, jaccard_classes
-from aerostrata.operators import joins
+from aerostrata.operators import components, joins
 from tests.llm.support import (
     assert_extra_columns_survive,
     documents,
@@ -74,7 +74,7 @@ def test_many_small_trees_and_shuffled_joins_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TREE_PROFILES", 20)
     monkeypatch.setattr(near_duplicates, "TREE_SHINGLES", 1000)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "HOT_ROWS", 50)
+    monkeypatch.setattr(components, "LAST_STEP_EDGES", 10)
 
     found = jaccard_classes(documents(spark, corpus()), shingle_words=3, percent=85)
 
