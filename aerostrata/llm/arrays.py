@@ -24,9 +24,11 @@ _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 def text_function(compute: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
     """A column function that hands ``compute`` its Arrow columns in slices of bounded size."""
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows] for column in columns)) for rows in slices(*columns))
-        return pa.concat_arrays(list(parts))
+    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices(*columns):
+                yield compute(*(column[rows] for column in columns))
 
     return F.arrow_udf(in_slices, data_type)
 
