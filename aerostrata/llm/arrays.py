@@ -21,16 +21,26 @@ _GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
-def text_function(compute: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
-    """A column function that hands ``compute`` its Arrow columns in slices of bounded size."""
+def text_function(
+    compute: Callable[..., pa.Array], data_type: str, bulky: bool = False
+) -> Callable[..., Column]:
+    """A column function that hands ``compute`` its Arrow columns in slices of bounded size.
 
-    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    A ``bulky`` result also leaves the task slice by slice. That takes a Python worker for each
+    use, whereas all other functions of a projection share one.
+    """
+
+    def parts(columns: tuple[pa.Array, ...]) -> Iterator[pa.Array]:
+        return (compute(*(column[rows] for column in columns)) for rows in slices(*columns))
+
+    def per_batch(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(parts(columns)))
+
+    def per_slice(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in slices(*columns):
-                yield compute(*(column[rows] for column in columns))
+            yield from parts(batch if isinstance(batch, tuple) else (batch,))
 
-    return F.arrow_udf(in_slices, data_type)
+    return F.arrow_udf(per_slice if bulky else per_batch, data_type)
 
 
 def slices(*columns: pa.Array) -> Iterator[slice]:

@@ -87,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    shingle = arrays.text_function(partial(_shingle, width=shingle_words), "array<long>")
+    shingle = arrays.text_function(partial(_shingle, width=shingle_words), "array<long>", bulky=True)
     sets = docs.withColumn("shingles", shingle("text")).drop("text")
     return sets.withColumns({"set_id": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")})
 

@@ -53,8 +53,9 @@ def remove_repeated_spans(docs: DataFrame, rules: SpanRules = STANDARD_RULES) ->
     """
     if min(rules.sentences, rules.min_words, rules.enough_words) < 1:
         raise ValueError("A span needs at least one sentence and one word")
-    list_spans = arrays.text_function(partial(_distinct_spans, rules=rules), "array<long>")
-    clean = arrays.text_function(partial(_clean, rules=rules), _CLEANED)
+    distinct_spans = partial(_distinct_spans, rules=rules)
+    list_spans = arrays.text_function(distinct_spans, "array<long>", bulky=True)
+    clean = arrays.text_function(partial(_clean, rules=rules), _CLEANED, bulky=True)
     key = F.xxhash64("doc_id", "text").alias("key")
 
     listed = checkpoint(docs.select("doc_id", key, list_spans("text").alias("spans")))
@@ -65,7 +66,7 @@ def remove_repeated_spans(docs: DataFrame, rules: SpanRules = STANDARD_RULES) ->
         .where((F.col("rows") > 1) & F.isnotnull("first_id"))
         .drop("rows")
     )
-    later = salted_join(spans, repeated, ["span"]).where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    later = salted_join(spans, repeated, ["span"]).where("doc_id IS DISTINCT FROM first_id")
     # One text has no more spans than twice its sentences, which bounds each set.
     losses = checkpoint(later.groupBy("key").agg(F.collect_set("span").alias("lost")))
 
@@ -81,7 +82,7 @@ def remove_repeated_spans(docs: DataFrame, rules: SpanRules = STANDARD_RULES) ->
 
 
 class _Sentences:
-    """The sentences of some texts, and their spans from ``firsts`` up to ``ends``, in text order."""
+    """The sentences of some texts, and their spans from ``firsts`` up to ``ends``, in order."""
 
     def __init__(self, column: pa.Array, rules: SpanRules):
         self.texts = texts = arrays.Texts(column)
@@ -91,7 +92,8 @@ class _Sentences:
         opens = np.concatenate([[True], np.isin(last, _SENTENCE_MARKS) | closed])
         opens[np.searchsorted(starts, np.flatnonzero(texts.data == ord("\n")))] = True
         lengths = np.diff(np.flatnonzero(opens))
-        opens[1:] |= np.repeat(lengths > rules.long_sentence, lengths) & np.isin(last, _CLAUSE_MARKS)
+        in_long_sentence = np.repeat(lengths > rules.long_sentence, lengths)
+        opens[1:] |= in_long_sentence & np.isin(last, _CLAUSE_MARKS)
         self.word_borders = words = np.flatnonzero(opens)
         self.byte_starts, self.byte_ends = starts[words[:-1]], ends[words[1:] - 1]
         self.borders = texts.borders_among(self.byte_starts)
@@ -118,7 +120,7 @@ class _Sentences:
         return np.divmod(np.unique(firsts[inside] * len(words) + ends[inside]), len(words))
 
     def without(self, row: int, removed: np.ndarray) -> bytes:
-        """One text less some sentences. Of the two gaps around a cut, one with a line break stays."""
+        """One text less some sentences. Of the gaps around a cut, one with a line break stays."""
         raw, (first, end) = self.texts.raw, self.borders[row : row + 2]
         position, stop = self.texts.borders[row], self.texts.borders[row + 1] - 1
         edges = first + np.flatnonzero(np.diff(removed[first:end], prepend=False, append=False))
