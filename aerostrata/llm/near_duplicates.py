@@ -5,8 +5,10 @@ The work narrows in steps, none of which loses a link:
 1. Documents with equal sets of shingles become one set.
 2. Sets with too many shingles that no other set holds are put aside.
 3. Sets equal in size and in their shared shingles, such as filled-in forms, become one profile.
-4. Profiles are lined up so that similar ones are neighbours, and cut into trees of equal load.
-5. Each tree is traversed against itself, and against the profiles of later trees with which it
+4. In a crowd of near copies, those close to its most typical member become a clan. The triangle
+   inequality links them without any being compared with another.
+5. Profiles are lined up so that similar ones are neighbours, and cut into trees of equal load.
+6. Each tree is traversed against itself, and against the profiles of later trees with which it
    has one of their rarest shingles in common. Tasks count the links they find and return only a
    spanning forest of them, so no group is ever written out as pairs.
 """
@@ -28,17 +30,24 @@ from aerostrata.sources.workspace import checkpoint
 # A tree holds about so many profiles, or fewer if they have more than so many shingles.
 TREE_PROFILES = 512
 TREE_SHINGLES = 1 << 17
+# The holders of one rare shingle are a crowd if they would fill more than so many trees.
+CROWD_TREES = 8
+# A shared shingle keeps so many bits of its hash, below the magnitude of its count.
+_HASH_BITS = 57
 # The line of profiles has so many stretches, which bounds the table of where each begins.
 _STRETCHES = 1 << 20
 
 
-def jaccard_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_classes(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and, if wanted, ``n_links``.
 
     A document is the set of its runs of ``shingle_words`` words, with A-Z lower-cased; a shorter
     text is one shingle. Two rows link if they share at least ``percent`` of their union, ties
     included. ``component_id`` is the lowest ``doc_id`` that links lead to. Shingles and sets are
-    told apart by 64-bit hashes.
+    told apart by 64-bit hashes. Without ``count_links`` a clan need only be connected, so it can
+    be twice as wide and spares far more comparisons in a crowd.
 
     A text that is null or has no words links with nothing; a long one counts in full. A row with a
     null id takes no part and has a null component. Repeated rows are each returned, and link with
@@ -52,20 +61,23 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     takes_part = F.isnotnull("doc_id") & (F.col("size") > 0)
     sets = checkpoint(_distinct_sets(members.where(takes_part), shingled(docs), percent))
     suspects = sets.where(F.col("own") <= _slack(percent))
-    texts = sized_join(docs, suspects.selectExpr("doc_id", "set_id AS wanted", "copies"), ["doc_id"])
+    wanted = suspects.selectExpr("doc_id", "set_id AS wanted", "copies")
+    texts = sized_join(docs, wanted, ["doc_id"])
     # The test only matters where rows with different texts have one id.
     candidates = checkpoint(shingled(texts)).where("set_id = wanted")
     reduced = checkpoint(_shared_parts(candidates, percent))
 
-    profiles = checkpoint(_profiles(reduced, percent))
+    closeness = (100 + percent) / 2 if count_links else percent
+    profiles = _with_clans(checkpoint(_profiles(reduced, percent)), reduced, closeness)
     found = _traversals(_meetings(_planted(profiles)), reduced, percent)
     classes = checkpoint(_classes(sets, reduced, profiles, found))
-    return _split_join(members, classes, "set_id", "left").select(
+    classed = _split_join(members, classes, "set_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce(F.when(takes_part, F.col("component_id")), "doc_id").alias("component_id"),
         F.coalesce(F.when(takes_part, F.col("n_links")), F.lit(0)).alias("n_links"),
     )
+    return classed if count_links else classed.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -75,8 +87,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     class, and then once for each of their texts.
     """
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    classes = jaccard_classes(docs, shingle_words, percent).where(F.isnotnull("doc_id"))
-    verdicts = classes.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
+    classes = jaccard_classes(docs, shingle_words, percent, count_links=False)
+    verdicts = classes.groupBy("doc_id").agg(leads, F.count("doc_id").alias("rows"))
     contested = checkpoint(verdicts.where(~F.col("leads") | (F.col("rows") > 1)))
     kept = sized_join(docs, contested.select("doc_id"), ["doc_id"], "anti")
     repeated = contested.where("leads").select("doc_id")
@@ -87,9 +99,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    shingle = arrays.text_function(partial(_shingle, width=shingle_words), "array<long>", bulky=True)
-    sets = docs.withColumn("shingles", shingle("text")).drop("text")
-    return sets.withColumns({"set_id": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")})
+    shingle = partial(_shingle, width=shingle_words)
+    shingles = arrays.text_function(shingle, "array<long>", bulky=True)("text")
+    described = {"set_id": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")}
+    return docs.withColumn("shingles", shingles).drop("text").withColumns(described)
 
 
 def _shingle(column: pa.Array, width: int) -> pa.Array:
@@ -111,7 +124,7 @@ def _slack(percent: int) -> Column:
 
 
 def _split_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join with a stored lookup. Both sides come straight from a shuffle, so Spark splits hot keys."""
+    """A join whose sides both come straight from a shuffle, so that Spark splits hot keys."""
     return rows.join(lookup.hint("merge"), key, how)
 
 
@@ -153,7 +166,8 @@ def _shared_parts(candidates: DataFrame, percent: int) -> DataFrame:
     held = candidates.select("set_id", F.explode("shingles").alias("shingle"))
     counts = checkpoint(held.groupBy("shingle").count().where(F.col("count") > 1))
     # With the magnitude of its count in the leading bits, a hash sorts by rarity.
-    ranked = F.shiftleft(F.floor(F.log2("count")), 57) + F.shiftrightunsigned("shingle", 7)
+    magnitude = F.shiftleft(F.floor(F.log2("count")), _HASH_BITS)
+    ranked = magnitude + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
     facts = ["doc_id", "copies", "size"]
     rarest = _slack(percent) + 1 - (F.col("size") - F.size("shared"))
     return (
@@ -167,84 +181,144 @@ def _shared_parts(candidates: DataFrame, percent: int) -> DataFrame:
 
 
 def _profiles(reduced: DataFrame, percent: int) -> DataFrame:
-    """One row per profile: one of its sets, its ``rows``, and whether those are ``alike`` enough."""
-    overlap = F.size("shared")
+    """One row per profile, with one of its sets and its ``rows``, which if linked are ``twins``."""
+    overlap, rows = F.size("shared"), F.sum("copies")
+    magnitudes = F.transform("shared", lambda shingle: F.shiftright(shingle, _HASH_BITS))
     return reduced.groupBy(
         "profile",
         F.slice("shared", 1, F.col("rarest")).alias("rarest"),
         F.array_min(F.transform("shared", lambda shingle: F.xxhash64(shingle))).alias("min_hash"),
         F.greatest(overlap, F.lit(TREE_SHINGLES // TREE_PROFILES)).alias("load"),
-        (100 * overlap >= percent * (2 * F.col("size") - overlap)).alias("alike"),
     ).agg(
-        F.min("set_id").alias("set_id"), F.min("doc_id").alias("lowest"), F.sum("copies").alias("rows")
+        F.min("set_id").alias("set_id"),
+        F.min("doc_id").alias("lowest"),
+        F.max(total(magnitudes) / F.col("size")).alias("typicality"),
+        rows.alias("rows"),
+        F.when(F.every(_reaches(percent, overlap, 2 * F.col("size"))), rows).alias("twins"),
     )
 
 
+def _reaches(percent: float, overlap: Column, both_sizes: Column) -> Column:
+    return (100 + percent) * overlap.cast("long") >= percent * both_sizes
+
+
+def _with_clans(profiles: DataFrame, reduced: DataFrame, closeness: float) -> DataFrame:
+    """Give the profiles that are close enough to the anchor of a crowd a ``clan`` and a ``tree``.
+
+    All rows of a clan count as twins. Its trees have negative numbers and hold nothing else.
+    """
+    holders = profiles.withColumn("shingle", F.explode("rarest"))
+    length = F.sum("load").alias("length")
+    crowds = checkpoint(
+        holders.groupBy("shingle")
+        .agg(length, F.max(F.struct("typicality", "set_id")).alias("anchor"))
+        .where(F.col("length") > CROWD_TREES * TREE_SHINGLES)
+    )
+    if crowds.isEmpty():
+        return profiles.withColumns(dict.fromkeys(["clan", "tree"], F.lit(None).cast("long")))
+
+    offers = _split_join(holders, crowds, "shingle").groupBy("set_id")
+    offered = reduced.join(offers.agg(F.max("anchor").set_id.alias("clan")), "set_id")
+    anchors = reduced.selectExpr("set_id AS clan", "shared AS theirs", "size AS their_size")
+    overlap = F.size(F.array_intersect("shared", "theirs"))
+    is_close = _reaches(closeness, overlap, F.col("size") + F.col("their_size"))
+    close = _split_join(offered, anchors, "clan").where(is_close).select("set_id", "clan")
+    sorted_out = checkpoint(profiles.join(close, "set_id", "left"))
+
+    totals = (length, F.sum("rows").alias("clan_rows"), F.min("lowest").alias("clan_lowest"))
+    members = sorted_out.where(F.isnotnull("clan"))
+    part = F.pmod("profile", F.ceil(F.col("length") / TREE_SHINGLES))
+    in_clans = _split_join(members, checkpoint(members.groupBy("clan").agg(*totals)), "clan")
+    in_clans = in_clans.withColumns(
+        {
+            "twins": F.col("clan_rows"),
+            "lowest": F.col("clan_lowest"),
+            "tree": _negative(F.xxhash64("clan", part)),
+        }
+    )
+    return in_clans.unionByName(sorted_out.where(F.isnull("clan")), allowMissingColumns=True)
+
+
+def _negative(number: Column) -> Column:
+    return -1 - F.shiftrightunsigned(number, 2)
+
+
 def _planted(profiles: DataFrame) -> DataFrame:
-    """Add each profile's ``tree``.
+    """Give the profiles outside clans their ``tree``.
 
     Similar profiles mostly agree in their least hash, which picks their stretch of the line. A
     stretch is as long as its load and is filled evenly, so a crowded one spans many trees.
     """
-    placed = profiles.withColumn("stretch", F.pmod("min_hash", F.lit(_STRETCHES)))
-    end = F.sum("length").over(Window.orderBy("stretch"))
-    stretches = placed.groupBy("stretch").agg(F.sum("load").alias("length")).withColumn("end", end)
-    tree = F.expr(f"(`end` - pmod(profile, length)) div {TREE_SHINGLES}")
-    return placed.join(F.broadcast(stretches), "stretch").withColumn("tree", tree)
+    stretch = F.when(F.isnull("clan"), F.pmod("min_hash", F.lit(_STRETCHES)))
+    placed = profiles.withColumn("stretch", stretch)
+    spans = placed.dropna(subset="stretch").groupBy("stretch").agg(F.sum("load").alias("span"))
+    ends = spans.withColumn("end", F.sum("span").over(Window.orderBy("stretch")))
+    tree = F.coalesce("tree", F.expr(f"(`end` - pmod(profile, span)) div {TREE_SHINGLES}"))
+    return placed.join(F.broadcast(ends), "stretch", "left").withColumn("tree", tree)
 
 
 def _meetings(planted: DataFrame) -> DataFrame:
     """Which profiles meet in which ``shift`` of which ``host`` tree.
 
     In shift 0 a tree's residents meet each other. A profile also visits each earlier tree that
-    shares one of its rarest shingles, so every pair meets once at most. Visitors come in shifts of
-    about a tree's load, which are separate tasks. Every list here is part of one tree.
+    shares one of its rarest shingles, so every pair meets once at most. The trees of a clan tie in
+    that order and have no shift 0. Visitors come in shifts of about a tree's load, which are
+    separate tasks. A party is part of one tree, which bounds it.
     """
-    entry = F.struct("set_id", "tree", "min_hash", "load", "lowest", "rows")
-    earlier = Window.partitionBy("shingle").orderBy("tree").rowsBetween(Window.unboundedPreceding, -1)
+    entry = F.struct("set_id", "tree", "min_hash", "load", "lowest", "rows").alias("entry")
+    rank = F.coalesce(_negative(F.col("clan")), "tree").alias("rank")
+    by_rank = Window.partitionBy("shingle").orderBy("rank")
+    hosts = F.collect_list("tree").over(by_rank.rangeBetween(Window.unboundedPreceding, -1))
     visits = (
-        planted.select("tree", entry.alias("entry"), F.explode("rarest").alias("shingle"))
-        .groupBy("shingle", "tree")
+        planted.select("tree", rank, entry, F.explode("rarest").alias("shingle"))
+        .groupBy("shingle", "rank", "tree")
         .agg(F.collect_list("entry").alias("party"))
-        .withColumn("hosts", F.collect_list("tree").over(earlier))
+        .withColumn("hosts", hosts)
         .select(F.explode("hosts").alias("host"), "tree", "party")
     )
     at_home = planted.select(F.col("tree").alias("host"), "tree", F.array(entry).alias("party"))
 
-    in_turn, party, shift = Window.partitionBy("host").orderBy("tree"), F.col("party"), F.col("shift")
-    visiting = F.when(F.col("tree") > F.col("host"), total(party.load, "long")).otherwise(0)
+    party, shift, visiting = F.col("party"), F.col("shift"), F.col("tree") != F.col("host")
+    in_turn = Window.partitionBy("host").orderBy(visiting, "tree")
+    so_far = F.sum(F.when(visiting, total(party.load, "long")).otherwise(0)).over(in_turn)
+    opens_shift = shift > F.lag(shift).over(in_turn)
     with_residents = F.concat(F.first(party).over(in_turn), party)
     return (
         visits.union(at_home)
         .groupBy("host", "tree")
         .agg(F.array_distinct(F.flatten(F.collect_set(party))).alias("party"))
-        .withColumn("shift", F.ceil(F.sum(visiting).over(in_turn) / TREE_SHINGLES))
-        .withColumn("party", F.when(shift > F.lag(shift).over(in_turn), with_residents).otherwise(party))
+        .withColumn("shift", F.ceil(so_far / TREE_SHINGLES))
+        .withColumn("party", F.when(opens_shift, with_residents).otherwise(party))
+        .where((F.col("host") >= 0) | (shift > 0))
         .select("host", "shift", F.inline(party))
     )
 
 
 def _traversals(meetings: DataFrame, reduced: DataFrame, percent: int) -> DataFrame:
-    """What each meeting found for a profile: ``linked`` rows, a ``leader`` and the ``lowest`` id."""
+    """What each meeting found for a profile: ``linked`` rows, a ``leader``, the ``lowest`` id."""
 
     def traverse(meeting: pa.Table) -> pa.Table:
-        return _traverse(meeting.sort_by([("tree", "ascending"), ("min_hash", "ascending")]), percent)
+        order = [("visiting", "ascending"), ("min_hash", "ascending")]
+        return _traverse(meeting.sort_by(order), percent)
 
-    full = _split_join(meetings, reduced.select("set_id", "profile", "size", "shared"), "set_id")
-    schema = "profile long, linked long, leader long, lowest long"
-    return full.groupBy("host", "shift").applyInArrow(traverse, schema)
+    return (
+        _split_join(meetings, reduced.select("set_id", "profile", "size", "shared"), "set_id")
+        .withColumn("visiting", F.col("tree") != F.col("host"))
+        .groupBy("host", "shift")
+        .applyInArrow(traverse, "profile long, linked long, leader long, lowest long")
+    )
 
 
 def _traverse(meeting: pa.Table, percent: int) -> pa.Table:
     """Match a tree's residents, which come first, with its visitors, or else with each other."""
-    ids, sizes, rows, trees, lowest = (
+    ids, sizes, rows, visiting, lowest = (
         meeting[name].to_numpy().astype(np.int64)
-        for name in ("profile", "size", "rows", "tree", "lowest")
+        for name in ("profile", "size", "rows", "visiting", "lowest")
     )
     shared = meeting["shared"].combine_chunks()
     borders = arrays.borders_of(shared.value_lengths().to_numpy())
     bitmaps = token_bitmaps(shared.flatten().to_numpy(), borders)
-    at_home = int(np.sum(trees == trees[0]))
+    at_home = len(ids) - int(visiting.sum())
     residents, visitors = (
         Level(bitmaps[side], sizes[side], sizes[side])
         for side in (slice(at_home), slice(at_home, None))
@@ -262,9 +336,12 @@ def _traverse(meeting: pa.Table, percent: int) -> pa.Table:
     return pa.table(found).filter(linked > 0)
 
 
-def _classes(sets: DataFrame, reduced: DataFrame, profiles: DataFrame, found: DataFrame) -> DataFrame:
+def _classes(
+    sets: DataFrame, reduced: DataFrame, profiles: DataFrame, found: DataFrame
+) -> DataFrame:
     """The ``component_id`` and ``n_links`` of the rows of each set that has a link."""
-    twins = profiles.where("alike").select("profile", "lowest", F.col("rows").alias("twins"))
+    twins = profiles.where(F.isnotnull("twins"))
+    twins = twins.select("profile", "lowest", "twins", F.col("clan").alias("leader"))
     outcomes = checkpoint(
         found.unionByName(twins, allowMissingColumns=True)
         .groupBy("profile")
@@ -280,8 +357,9 @@ def _classes(sets: DataFrame, reduced: DataFrame, profiles: DataFrame, found: Da
     edges = outcomes.select(F.col("node").alias("a"), F.explode("leaders").alias("b"), "lowest")
     edges = edges.where("a <> b")
     components = checkpoint(connected_components(edges))
-    least = _split_join(edges, components.toDF("a", "component"), "a").groupBy("component")
-    merged = _split_join(components, checkpoint(least.agg(F.min("lowest").alias("least"))), "component")
+    grouped = _split_join(edges, components.toDF("a", "component"), "a").groupBy("component")
+    least = checkpoint(grouped.agg(F.min("lowest").alias("least")))
+    merged = _split_join(components, least, "component")
 
     linked = _split_join(reduced.select("set_id", "profile", "copies"), outcomes, "profile")
     linked = _split_join(linked, merged, "node", "left").selectExpr(

@@ -38,7 +38,8 @@ def corpus() -> list[tuple]:
     texts += [f"{prose('form', 20)} id{i} {prose('rest', n)}" for i in range(6) for n in (10, 80)]
     texts += [numbers("chain", 4 * i, 4 * i + 50) for i in range(25)]
     # Exactly on the threshold, and just under it.
-    texts += [numbers("tie", 0, 14), numbers("tie", 0, 12), numbers("no", 0, 23), numbers("no", 0, 19)]
+    texts += [numbers("tie", 0, 14), numbers("tie", 0, 12)]
+    texts += [numbers("no", 0, 23), numbers("no", 0, 19)]
     texts += ["One two", "one\tTWO", "two one", "É", "é", "a a a a a", "a a a a a a a", "a a a a"]
     ids = rng.sample(range(-500, 500), len(texts))
     return [*zip(ids, texts), *odd_rows(), (None, texts[0]), (ids[0], texts[1])]
@@ -70,15 +71,25 @@ def test_classes_and_links_agree_with_brute_force(spark):
     assert Counter(map(tuple, found.collect())) == classes_by_brute_force(corpus(), 5, 80)
 
 
-def test_many_small_trees_and_shuffled_joins_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_clans_small_trees_and_shuffled_joins_lose_no_link(spark, monkeypatch, count_links):
+    def noting_clans(profiles):
+        in_clans.append(profiles.where("clan IS NOT NULL").count())
+        return planted(profiles)
+
+    in_clans, planted = [], near_duplicates._planted
+    monkeypatch.setattr(near_duplicates, "_planted", noting_clans)
     monkeypatch.setattr(near_duplicates, "TREE_PROFILES", 20)
     monkeypatch.setattr(near_duplicates, "TREE_SHINGLES", 1000)
+    monkeypatch.setattr(near_duplicates, "CROWD_TREES", 1)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(components, "LAST_STEP_EDGES", 10)
 
-    found = jaccard_classes(documents(spark, corpus()), shingle_words=3, percent=85)
+    found = jaccard_classes(documents(spark, corpus()), 3, 85, count_links)
 
-    assert Counter(map(tuple, found.collect())) == classes_by_brute_force(corpus(), 3, 85)
+    expected = classes_by_brute_force(corpus(), 3, 85).elements()
+    assert Counter(found.collect()) == Counter(row[: len(found.columns)] for row in expected)
+    assert in_clans[0] > near_duplicates.TREE_PROFILES * (1 if count_links else 5)
 
 
 def test_the_traversal_gives_up_most_pairs_above_the_leaves(monkeypatch):
