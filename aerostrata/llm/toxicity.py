@@ -146,7 +146,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labelled = texts.join(F.broadcast(picked), "doc_id").select("text", "toxic")
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return checkpoint(labelled.repartition(cores, "text").distinct())
+    return checkpoint(labelled.distinct().repartition(cores, "text"))
 
 
 def _grams(texts: pa.Array, shortest: int, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
