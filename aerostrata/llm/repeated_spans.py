@@ -26,13 +26,17 @@ class SpanRules:
     A span has ``sentences`` sentences, and more where those have under ``min_words`` words, since
     short runs recur by chance. It has fewer where those already reach ``enough_words``. A quoted
     passage often starts or ends within a long sentence, so one of over ``long_sentence`` words is
-    divided at its commas, colons and semicolons.
+    divided at its commas, colons and semicolons. Transcripts and lists have no punctuation at all,
+    so what then still has over ``run_on`` words is divided into pieces of at most ``piece_words``,
+    at places that only the words nearby decide.
     """
 
     sentences: int = 3
     min_words: int = 18
     enough_words: int = 24
     long_sentence: int = 16
+    run_on: int = 32
+    piece_words: int = 8
 
 
 STANDARD_RULES = SpanRules()
@@ -53,6 +57,8 @@ def remove_repeated_spans(docs: DataFrame, rules: SpanRules = STANDARD_RULES) ->
     """
     if min(rules.sentences, rules.min_words, rules.enough_words) < 1:
         raise ValueError("A span needs at least one sentence and one word")
+    if not 1 <= rules.piece_words <= rules.run_on:
+        raise ValueError("A piece needs at least one word, and no more than run_on")
     distinct_spans = partial(_distinct_spans, rules=rules)
     list_spans = arrays.text_function(distinct_spans, "array<long>", bulky=True)
     clean = arrays.text_function(partial(_clean, rules=rules), _CLEANED, bulky=True)
@@ -94,14 +100,14 @@ class _Sentences:
         lengths = np.diff(np.flatnonzero(opens))
         in_long_sentence = np.repeat(lengths > rules.long_sentence, lengths)
         opens[1:] |= in_long_sentence & np.isin(last, _CLAUSE_MARKS)
+        word_hashes = texts.hashes(starts, ends)
+        opens[_run_on_cuts(word_hashes, np.flatnonzero(opens), rules)] = True
         self.word_borders = words = np.flatnonzero(opens)
         self.byte_starts, self.byte_ends = starts[words[:-1]], ends[words[1:] - 1]
         self.borders = texts.borders_among(self.byte_starts)
         self.owners = arrays.owners_of(self.borders)
         self.firsts, self.ends = self._spans(rules)
-        self.hashes = arrays.run_hashes(
-            texts.hashes(starts, ends), words[self.firsts], words[self.ends]
-        )
+        self.hashes = arrays.run_hashes(word_hashes, words[self.firsts], words[self.ends])
 
     def _spans(self, rules: SpanRules) -> tuple[np.ndarray, np.ndarray]:
         def shortest(words: np.ndarray) -> np.ndarray:
@@ -135,6 +141,21 @@ class _Sentences:
         return b"".join([*parts, raw[position:stop]])
 
 
+def _run_on_cuts(hashes: np.ndarray, borders: np.ndarray, rules: SpanRules) -> np.ndarray:
+    """The words that open the pieces of run-on sentences: each window's one with the least hash.
+
+    This is the winnowing of Schleimer et al. (SIGMOD 2003). Copies of a passage are cut alike
+    wherever they stand, except within a window of their ends.
+    """
+    lengths = np.diff(borders)
+    n_windows = np.where(lengths > rules.run_on, lengths - rules.piece_words + 1, 0)
+    sentences, places = arrays.expand(n_windows)
+    least = firsts = borders[sentences] + places
+    for step in range(1, rules.piece_words):
+        least = np.where(hashes[firsts + step] < hashes[least], firsts + step, least)
+    return least
+
+
 def _distinct_spans(texts: pa.Array, rules: SpanRules) -> pa.Array:
     sentences = _Sentences(texts, rules)
     borders = np.searchsorted(sentences.firsts, sentences.borders)

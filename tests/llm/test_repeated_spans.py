@@ -70,6 +70,23 @@ def test_passages_go_from_later_documents_and_odd_rows_have_defined_results(spar
     assert_extra_columns_survive(found, "removed_words")
 
 
+def test_passages_without_punctuation_are_found_wherever_they_stand(spark):
+    def unpunctuated(seed: object, n_words: int) -> str:
+        return prose(seed, n_words).lower().replace(".", "")
+
+    passages = [unpunctuated(number, 51) for number in range(40)] * 3
+    around = [(unpunctuated((i, "a"), i % 37), unpunctuated((i, "z"), i % 41)) for i in range(120)]
+    texts = [f"{head} {passage} {tail}".strip() for passage, (head, tail) in zip(passages, around)]
+
+    found = sorted(remove_repeated_spans(documents(spark, enumerate(texts))).collect())
+
+    assert [row.text for row in found[:40]] == texts[:40]
+    assert all(row.removed_words >= STANDARD_RULES.min_words for row in found[40:])
+    assert sum(row.removed_words for row in found) > 0.8 * 80 * 51
+    for row, (head, tail) in zip(found, around, strict=True):
+        assert row.text.startswith(head) and row.text.endswith(tail)
+
+
 def test_tables_without_rows_or_without_words(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
     assert remove_repeated_spans(documents(spark, [(1, None)])).first()[-3:] == (0, 0, 0)
