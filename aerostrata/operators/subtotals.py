@@ -1,6 +1,7 @@
 """Means and correlations in two steps: sums of fine groups first, any coarser grouping after."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,36 @@ def subtotals(
     return rows.groupBy(*keys).agg(*totals, *more)
 
 
+def moment_subtotals(
+    rows: DataFrame,
+    keys: Sequence[str | Column],
+    pairs: Collection[tuple[str, str]],
+    others: Iterable[str] = (),
+) -> DataFrame:
+    """``subtotals`` of the indicators in ``pairs`` and of ``others``, fit for ``pair_sums``.
+
+    Groups are divided by their ``gaps``: which of the paired indicators are missing. A group then
+    counts for a pair entirely or not at all, so all pairs share one set of sums per indicator.
+    """
+    paired = list(dict.fromkeys(chain(*pairs)))
+    gaps = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(paired))
+    products = [*pairs, *zip(paired, paired)]
+    more = [f"sum(double({a}) * {b}) AS sum_{a}_by_{b}" for a, b in products]
+    more += [f"{end}(double({name})) AS {end}_{name}" for name in paired for end in ("min", "max")]
+    indicators = dict.fromkeys([*paired, *others])
+    return subtotals(rows, [*keys, F.expr(gaps).alias("gaps")], indicators, map(F.expr, more))
+
+
 def pair_sums(name: str, first: str, second: str) -> dict[str, str]:
-    """SQL aggregates over the rows that have both values, from which their correlation follows."""
-    x, y = (f"if({b} IS NULL, NULL, double({a}))" for a, b in ((first, second), (second, first)))
-    terms = {"x": x, "y": y, "xx": f"{x} * {x}", "yy": f"{y} * {y}", "xy": f"{x} * {y}"}
-    sums = {f"sum_{term}_{name}": f"sum({value})" for term, value in terms.items()}
-    ends = {f"{end}_{of}_{name}": f"{end}({terms[of]})" for end in ("min", "max") for of in "xy"}
-    return {f"count_{name}": f"count({x})"} | sums | ends
+    """SQL aggregates over ``moment_subtotals``: the totals of the rows that have both values."""
+    x, y = first, second
+    terms = {"x": x, "y": y, "xx": f"{x}_by_{x}", "yy": f"{y}_by_{y}", "xy": f"{x}_by_{y}"}
+    sums = {f"sum_{term}": f"sum(sum_{value})" for term, value in terms.items()}
+    ends = {f"{end}_{of}": f"{end}({end}_{terms[of]})" for end in ("min", "max") for of in "xy"}
+    return {
+        f"{total}_{name}": f"{aggregate} FILTER (WHERE count_{x} > 0 AND count_{y} > 0)"
+        for total, aggregate in ({"count": "sum(rows)"} | sums | ends).items()
+    }
 
 
 def pooled(subtotal: str) -> Column:
@@ -38,7 +62,13 @@ def pooled(subtotal: str) -> Column:
     return {"min": F.min, "max": F.max}.get(subtotal[:3], F.sum)(subtotal)
 
 
-def correlation(name: str, total: Callable[[str], Column] = pooled) -> Column:
+def coarsen(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same subtotals for fewer keys."""
+    names = [name for name in totals.columns if name.startswith(("sum_", "count_", "min_", "max_"))]
+    return totals.groupBy(*keys).agg(*map(pooled, ["rows", *names])).toDF(*keys, "rows", *names)
+
+
+def correlation(name: str, total: Callable[[str], Column]) -> Column:
     """The correlation from the totals of ``pair_sums``; null if a side is constant."""
 
     def of(term: str) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,9 @@ from pyspark.sql import functions as F
 from aerostrata.functions.stats import denoise
 from aerostrata.operators.execution import collect_small, concurrently
 from aerostrata.operators.latest import latest_runs
-from aerostrata.operators.subtotals import subtotals
 from aerostrata.plans.lake import Lake
 from aerostrata.reports.effects import REPORTS, WIND, Report, classify
-from aerostrata.reports.findings import CORRELATIONS, finding_sums, findings_from
+from aerostrata.reports.findings import CORRELATIONS, finding_subtotals, findings_from
 from aerostrata.sources.csv_files import ReportFolder
 from aerostrata.sources.dated import DatedTable
 from aerostrata.sources.tables import schema_of, small_table, with_columns
@@ -61,8 +61,8 @@ def publish_reports(
 ) -> None:
     """Publish the reports and findings of every date in ``silver``, leaving other dates alone.
 
-    Those of ``dates`` that have no rows lose their reports. Silver is scanned once, into at most
-    a few thousand subtotals per date from which everything follows.
+    Those of ``dates`` that have no rows lose their reports. Silver is scanned once, into a bounded
+    number of subtotals per date from which everything follows.
     """
     counted = latest_runs(silver) if rules.latest_runs_only else silver
     _publish(checkpoint(_subtotals(counted, rules)), folder, dates)
@@ -71,9 +71,9 @@ def publish_reports(
 def refresh_reports(lake: Lake, dates: Sequence[date], rules: ReportRules = STANDARD_RULES) -> None:
     """As ``publish_reports`` for some dates of a lake, scanning only the hours that have changed.
 
-    The subtotals of each hour of silver are stored with the edition of its files and the rules,
-    so they are never taken for current when they are not. Which run is a city's latest depends on
-    all hours, so that rule takes a scan of the whole dates.
+    The subtotals of each hour of silver are stored with the edition of its files, the rules and
+    their own layout, so they are never taken for current when they are not. Which run is a city's
+    latest depends on all hours, so that rule takes a scan of the whole dates.
     """
 
     def of_hours(hours: Iterable) -> DataFrame:
@@ -82,11 +82,12 @@ def refresh_reports(lake: Lake, dates: Sequence[date], rules: ReportRules = STAN
     if rules.latest_runs_only:
         publish_reports(lake.silver.read(dates), lake.gold, dates, rules)
         return
-    editions = lake.silver.editions(dates)
-    listed = [(*hour, f"{edition} {rules.null_label!r}") for hour, edition in editions.items()]
-    current = F.broadcast(small_table(lake.spark, listed, "ds date, run_hour int, edition string"))
     schema = with_columns(of_hours([]).schema, edition="string")
     store = DatedTable(lake.spark, f"{lake.silver_dir}/subtotals", schema)
+    editions = lake.silver.editions(dates)
+    recipe = f"{crc32(schema.simpleString().encode()):x} {rules.null_label!r}"
+    listed = [(*hour, f"{edition} {recipe}") for hour, edition in editions.items()]
+    current = F.broadcast(small_table(lake.spark, listed, "ds date, run_hour int, edition string"))
 
     kept = store.read(dates).join(current, current.columns, "semi")
     known = set(map(tuple, collect_small(kept.select("ds", "run_hour").distinct())))
@@ -147,7 +148,7 @@ def compare_wind_reports(old: ReportFolder, new: ReportFolder) -> DataFrame:
 
 def _subtotals(silver: DataFrame, rules: ReportRules, *finer: Column) -> DataFrame:
     keys = ["ds", *finer, *(report.bucket for report in REPORTS)]
-    return subtotals(classify(silver, rules.null_label), keys, _COMMON_MEANS, finding_sums())
+    return finding_subtotals(classify(silver, rules.null_label), keys, _COMMON_MEANS)
 
 
 def _publish(totals: DataFrame, folder: ReportFolder, dates: Iterable[date]) -> None:

@@ -3,7 +3,7 @@
 Each function works per value of the columns ``by``: per date, per city, or overall without any.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerostrata.functions.bands import is_wet
 from aerostrata.functions.stats import NOISE, denoise, pearson, percent_drop
 from aerostrata.operators.joins import sized_join
-from aerostrata.operators.subtotals import correlation, pair_sums, pooled, subtotals
+from aerostrata.operators.subtotals import coarsen, correlation, moment_subtotals, pair_sums, pooled
 from aerostrata.sources.workspace import checkpoint
 
 # The published name of each correlation, and the indicators it relates.
@@ -23,12 +23,16 @@ CORRELATIONS = {
     "humidity_pm25_corr": ("relative_humidity_2m", "pm2_5"),
     "humidity_ozone_corr": ("relative_humidity_2m", "ozone"),
 }
-_PAIR_SUMS = {
+# The totals from which the rain figures and the correlations follow, as aggregates of subtotals.
+_SUMS = {
+    f"{total}_{kind}": f"sum({total}_pm2_5) FILTER (WHERE has_precipitation = {kind == 'wet'})"
+    for kind in ("dry", "wet")
+    for total in ("sum", "count")
+} | {
     column: aggregate
     for name, pair in CORRELATIONS.items()
     for column, aggregate in pair_sums(name, *pair).items()
 }
-_SUMS = ["sum_dry", "count_dry", "sum_wet", "count_wet", *_PAIR_SUMS]
 
 
 def rain_improvement(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,33 +64,34 @@ def extreme_hours(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def findings(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All findings in one row per group, from one scan."""
-    hours = silver.withColumn("hour", F.hour("time"))
-    return findings_from(subtotals(hours, [*by, "hour"], ["pm2_5"], finding_sums()), by)
+    keys = [*by, F.hour("time").alias("hour"), is_wet().alias("has_precipitation")]
+    return _findings_of_hours(finding_subtotals(silver, keys), by)
 
 
-def finding_sums() -> list[Column]:
-    """The aggregates from which, with the subtotals of PM2.5 per ``hour``, all findings follow."""
-    sums = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _PAIR_SUMS.items()]
-    for kind, condition in (("dry", ~is_wet()), ("wet", is_wet())):
-        pm2_5 = F.when(condition, F.col("pm2_5"))
-        sums += [F.sum(pm2_5).alias(f"sum_{kind}"), F.count(pm2_5).alias(f"count_{kind}")]
-    return sums
+def finding_subtotals(
+    silver: DataFrame, keys: Sequence[str | Column], others: Iterable[str] = ()
+) -> DataFrame:
+    """The subtotals that the findings need, and those of any ``others`` among the indicators."""
+    return moment_subtotals(silver, keys, CORRELATIONS.values(), others)
 
 
 def findings_from(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The findings from subtotals that include ``finding_sums``."""
+    """The findings from ``finding_subtotals`` by at least ``hour`` and ``has_precipitation``."""
+    return _findings_of_hours(coarsen(totals, [*by, "hour", "has_precipitation", "gaps"]), by)
 
+
+def _findings_of_hours(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     def hours_at(extreme: Callable[[Column], Column]) -> Column:
         tied = F.filter(means, lambda it: F.abs(it["mean"] - extreme(means["mean"])) <= NOISE)
         return F.sort_array(tied["hour"])
 
-    means, mean = F.col("means"), F.try_divide(pooled("sum_pm2_5"), pooled("count_pm2_5"))
+    means, of_hour = F.col("means"), Window.partitionBy(*by, "hour")
+    mean = F.try_divide(F.sum("sum_pm2_5").over(of_hour), F.sum("count_pm2_5").over(of_hour))
     figures = _figures(F.col)
     return (
-        totals.groupBy(*by, "hour")
-        .agg(mean.alias("mean"), *_pooled_sums())
+        totals.withColumn("mean", mean)
         .groupBy(*by)
-        .agg(F.collect_list(F.struct("hour", "mean")).alias("means"), *_pooled_sums())
+        .agg(F.collect_set(F.struct("hour", "mean")).alias("means"), *_sums())
         .select(
             *by,
             *(figure.alias(name) for name, figure in figures.items()),
@@ -142,8 +147,9 @@ def _without_each_city(silver: DataFrame) -> DataFrame:
         return F.when(holds, F.col(f"next_{name}")).otherwise(with_all(name))
 
     extremes = [name for name in _SUMS if name.startswith(("min", "max"))]
-    cities = checkpoint(silver.groupBy("ds", "city_name").agg(*finding_sums()))
-    dates = checkpoint(cities.groupBy("ds").agg(*_pooled_sums("all_")))
+    totals = finding_subtotals(silver, ["ds", "city_name", is_wet().alias("has_precipitation")])
+    cities = checkpoint(totals.groupBy("ds", "city_name").agg(*_sums()))
+    dates = checkpoint(cities.groupBy("ds").agg(*(pooled(it).alias(f"all_{it}") for it in _SUMS)))
     cities = sized_join(cities, dates, ["ds"])
     runners_up = (apart_from_holder(name).alias(f"next_{name}") for name in extremes)
     cities = sized_join(cities, checkpoint(cities.groupBy("ds").agg(*runners_up)), ["ds"])
@@ -154,8 +160,8 @@ def _without_each_city(silver: DataFrame) -> DataFrame:
     return others.select("ds", "city_name", F.inline(rows).alias("finding", "estimate", "value"))
 
 
-def _pooled_sums(prefix: str = "") -> list[Column]:
-    return [pooled(name).alias(prefix + name) for name in _SUMS]
+def _sums() -> list[Column]:
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _SUMS.items()]
 
 
 def _figures(total: Callable[[str], Column]) -> dict[str, Column]:
