@@ -15,7 +15,7 @@ from aerostrata.operators.execution import concurrently
 from aerostrata.operators.joins import sized_join
 from aerostrata.operators.merge import RUN
 from aerostrata.operators.moments import Moments, moments
-from aerostrata.operators.ranks import nearest_rank, rank_values
+from aerostrata.operators.ranks import nearest_rank, rank_values, running_total
 from aerostrata.sources.tables import small_table
 from aerostrata.sources.workspace import checkpoint
 
@@ -28,25 +28,34 @@ def metric_values(
 
 
 def summary_statistics(silver: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Counts, mean, sample standard deviation, extremes and exact quartiles of each metric."""
-    described = (
-        F.struct(
-            F.lit(name).alias("metric"),
-            F.count(name).alias("count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.avg(name).alias("mean"),
-            denoise(F.stddev_samp(name)).alias("std"),
-        )
-        for name in metrics
+    """Counts, mean, sample standard deviation, extremes and exact quartiles of each metric.
+
+    Silver is scanned once, into a histogram from which all of these follow.
+    """
+    value, copies, n = F.col("value"), F.col("copies"), F.sum("copies")
+    unseen = [(name, None, 0) for name in metrics]
+    histogram = (
+        metric_values(silver, metrics=metrics)
+        .groupBy("metric", "value")
+        .count()
+        .union(small_table(silver.sparkSession, unseen, "metric string, value double, count long"))
+        .withColumn("copies", F.when(F.isnull(value), 0).otherwise(F.col("count")))
     )
-    spread = silver.agg(F.array(*described).alias("metrics")).select(F.inline("metrics"))
+    ranked = running_total(histogram, ["metric"], ["value"], "copies")
+    means = ranked.groupBy("metric").agg(F.try_divide(F.sum(value * copies), n).alias("mean"))
+    squares = F.sum(copies * F.pow(value - F.col("mean"), 2))
     places = {"min": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max": 1.0}
-    quartiles = (
-        rank_values(metric_values(silver, metrics=metrics), ["metric"])
+    return (
+        sized_join(ranked, means, ["metric"], lookup_rows=len(metrics))
         .groupBy("metric")
-        .agg(*(nearest_rank(fraction).alias(name) for name, fraction in places.items()))
+        .agg(
+            n.alias("count"),
+            (F.sum("count") - n).alias("null_count"),
+            F.max("mean").alias("mean"),
+            F.when(n > 1, denoise(F.sqrt(F.try_divide(squares, n - 1)))).alias("std"),
+            *(nearest_rank(fraction).alias(name) for name, fraction in places.items()),
+        )
     )
-    return spread.join(quartiles, "metric", "left")
 
 
 def dataset_profile(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
