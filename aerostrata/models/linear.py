@@ -11,7 +11,6 @@ from aerostrata.functions.stats import varies
 from aerostrata.operators.latest import city_hours
 from aerostrata.operators.moments import Moments, moments
 from aerostrata.sources.tables import small_table
-from aerostrata.sources.workspace import checkpoint
 
 WEATHER_PREDICTORS = ("temperature_2m", "relative_humidity_2m", "precipitation", "wind_speed_10m")
 
@@ -27,8 +26,9 @@ def weather_regression(
     There are no rows if the hours are too few or the fit is not unique.
     """
     columns = [*predictors, target]
-    hours = checkpoint(city_hours(silver, columns).select(columns).dropna())
-    fit = _least_squares(moments(hours, columns))
+    # Any row is near enough to the hours to serve as their origin, and costs no shuffle.
+    origin = silver.select(columns).dropna().first() or [0.0] * len(columns)
+    fit = _least_squares(moments(city_hours(silver, columns), columns, origin))
     rows = [(term, *figures) for term, figures in zip(["intercept", *predictors], fit)]
     schema = "term string, coefficient double, std_error double, hours long, r_squared double"
     return small_table(silver.sparkSession, rows, schema)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +26,7 @@ from aerostrata.models.linear import WEATHER_PREDICTORS
 from aerostrata.operators.joins import sized_join
 from aerostrata.operators.latest import CITY_HOUR, city_hours
 from aerostrata.operators.timeline import CITY_TIMELINE, NO_TIME
+from aerostrata.sources.tables import empty_table, schema_of
 from aerostrata.sources.workspace import checkpoint
 
 # What a model remembers of each city, so that it can tell a dirty town from a dirty day.
@@ -70,9 +71,16 @@ class HourlyModel:
         stages.save(f"{path}/stages")
         return cls(stages, stored)
 
+    @classmethod
+    def untrained(cls, spark: SparkSession, stages: list[Transformer], path: str) -> HourlyModel:
+        """Store a fixed rule as a model that knows no city, for when there is nothing to learn."""
+        empty_table(spark, schema_of(city_name="string")).write.parquet(f"{path}/city_traits")
+        PipelineModel(stages).save(f"{path}/stages")
+        return cls.load(spark, path)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> HourlyModel:
-        """A model that ``fit`` has stored."""
+        """A model that ``fit`` or ``untrained`` has stored."""
         return cls(PipelineModel.load(f"{path}/stages"), spark.read.parquet(f"{path}/city_traits"))
 
     def score(self, hours: DataFrame) -> DataFrame:
@@ -123,38 +131,46 @@ def hourly_features(silver: DataFrame, features: dict[str, Column]) -> DataFrame
 def exceedance_probabilities(silver: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """The chance of a polluted hour by logistic regression on the weather, beside the outcome.
 
-    With nothing to learn from, no model is stored and every hour gets even odds.
+    With nothing to learn from, the stored model gives every hour even odds.
     """
     features = weather_features()
     hours = checkpoint(hourly_features(silver, features).where(F.isnotnull("pm2_5")))
     hours = hours.withColumn("exceeded", F.col("pm2_5") > POLLUTED_PM2_5)
     training, later = _split(hours.withColumn("label", F.col("exceeded").cast("double")), cutoff)
-    probability = F.lit(0.5)
-    if not training.isEmpty():
+    if training.isEmpty():
+        even_odds = [
+            SQLTransformer(statement="SELECT *, 0.5D AS clean, 0.5D AS polluted FROM __THIS__"),
+            VectorAssembler(inputCols=["clean", "polluted"], outputCol="probability"),
+        ]
+        model = HourlyModel.untrained(silver.sparkSession, even_odds, model_dir)
+    else:
         estimator = LogisticRegression(regParam=1e-3, tol=1e-3)
-        later = HourlyModel.fit(training, list(features), estimator, model_dir).score(later)
-        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return later.select(*CITY_HOUR, "exceeded", probability.alias("probability"))
+        model = HourlyModel.fit(training, list(features), estimator, model_dir)
+    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return model.score(later).select(*CITY_HOUR, "exceeded", probability.alias("probability"))
 
 
 def next_day_forecast(silver: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """PM2.5 as ``predicted`` a day ahead, beside the ``actual`` value and that of the day before.
 
     The regression is on a log scale, so it aims at the median and shrugs off spikes. With nothing
-    to learn from, no model is stored and the day before is the forecast.
+    to learn from, the stored model forecasts the value of the day before.
     """
     features = next_day_features()
     day_before = F.max("pm2_5").over(CITY_TIMELINE.between(-DAY, -DAY))
     hours = hourly_features(silver, features | {"day_before": day_before})
     training, later = _split(checkpoint(hours.dropna(subset=["pm2_5", "day_before"])), cutoff)
-    predicted = F.col("day_before")
-    if not training.isEmpty():
+    logarithm = F.col("prediction")
+    if training.isEmpty():
+        same = SQLTransformer(statement="SELECT *, log_pm2_5_same_hour AS prediction FROM __THIS__")
+        model = HourlyModel.untrained(silver.sparkSession, [same], model_dir)
+    else:
         estimator = LinearRegression(labelCol="log_pm2_5", regParam=1e-3, solver="normal")
-        later = HourlyModel.fit(training, list(features), estimator, model_dir).score(later)
+        model = HourlyModel.fit(training, list(features), estimator, model_dir)
         # Absurd weather must not blow the forecast up beyond anything that was ever seen.
-        ceiling = training.agg(F.max("log_pm2_5")).scalar()
-        predicted = F.round(F.expm1(F.least(F.col("prediction"), ceiling)), 4)
-    return later.select(
+        logarithm = F.least(logarithm, training.agg(F.max("log_pm2_5")).scalar())
+    predicted = F.round(F.expm1(logarithm), 4)
+    return model.score(later).select(
         *CITY_HOUR,
         F.col("pm2_5").alias("actual"),
         "day_before",

@@ -33,9 +33,9 @@ def moments(
 ) -> Moments:
     """The moments of the rows in which all the columns have values.
 
-    Sums are taken of differences from ``origin``, by default one of the rows. That keeps them
-    precise and makes those of a constant exactly zero. Dozens of ``covar_pop`` would do the same
-    ten times more slowly, as their generated code is too large for the JVM to compile.
+    Sums are taken of differences from ``origin``, by default one of the rows, which keeps them
+    precise. Dozens of ``covar_pop`` would do the same ten times more slowly, as their generated
+    code is too large for the JVM to compile. A constant has covariances of exactly zero.
     """
     width = len(columns)
     complete = rows.select([F.col(name).cast("double") for name in columns]).dropna()
@@ -46,8 +46,12 @@ def moments(
     )
     upper = np.triu_indices(width)
     terms = [f"x{i}" for i in range(width)] + [f"x{i} * x{j}" for i, j in zip(*upper)]
-    count, *sums = shifted.selectExpr("count(*)", *(f"sum({term})" for term in terms)).first()
+    varies = f"array({', '.join(f'min(x{i}) < max(x{i})' for i in range(width))})"
+    totals = shifted.selectExpr("count(*)", varies, *(f"sum({term})" for term in terms))
+    count, varying, *sums = totals.first()
     averages = np.array(sums) / count if count else np.zeros(len(terms))
     shift, products = averages[:width], np.zeros((width, width))
     products[upper] = products.T[upper] = averages[width:]
-    return Moments(count, np.array(origin) + shift, products - np.outer(shift, shift))
+    varying = np.array(varying, bool)
+    covariance = np.where(np.outer(varying, varying), products - np.outer(shift, shift), 0.0)
+    return Moments(count, np.array(origin) + shift, covariance)

@@ -75,6 +75,18 @@ def test_predictors_that_move_together_have_no_unique_fit(spark):
     assert linear.principal_components(silver.withColumn("ozone", F.lit(0.1))).isEmpty()
 
 
+def test_a_predictor_that_varies_only_in_superseded_runs_has_no_unique_fit(spark):
+    rng = np.random.default_rng(0)
+    rows = [
+        silver_row(hour=hour, **dict(zip(METRICS, rng.integers(1, 99, size=9).tolist())))
+        for hour in range(60)
+    ]
+    revised = [row | {"run_at": at(23), "precipitation": 0.1} for row in rows]
+
+    assert linear.weather_regression(table(spark, "silver_history", rows)).count() == 5
+    assert linear.weather_regression(table(spark, "silver_history", rows + revised)).isEmpty()
+
+
 def test_principal_components(spark, data_dir):
     readings = pd.read_parquet(f"{data_dir}/silver_history.parquet")[list(METRICS)].dropna()
     standardised = (readings - readings.mean()) / readings.std(ddof=0)
@@ -189,6 +201,20 @@ def test_predictions_exist_for_new_cities_and_with_little_to_learn(
     assert forecast.predicted.between(0, 1).all() and "New" in set(forecast.city_name)
 
 
+def test_a_model_is_stored_even_with_nothing_to_learn(spark, tmp_path):
+    rows = [silver_row(hour=0, pm2_5=12.5), silver_row(hour=24, pm2_5=40.0)]
+    silver, cutoff = table(spark, "silver_history", rows), at(0).date()
+    paths = [str(tmp_path / name) for name in ("odds", "forecast")]
+
+    prediction.exceedance_probabilities(silver, cutoff, paths[0])
+    forecast = prediction.next_day_forecast(silver, cutoff, paths[1])
+
+    hours = prediction.hourly_features(silver, prediction.next_day_features()).where("pm2_5 = 40")
+    odds, again = (prediction.HourlyModel.load(spark, path).score(hours).first() for path in paths)
+    assert list(odds.probability) == [0.5, 0.5]
+    assert np.expm1(again.prediction) == pytest.approx(12.5) == forecast.first().predicted
+
+
 def test_predictions_cover_exactly_the_held_out_hours(spark, awkward):
     cutoff = pd.read_parquet(f"{awkward}/silver_history.parquet").ds.max() - timedelta(4)
     hours = sql_result("pm2_5_hours", awkward).to_pandas()
