@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 # Room for settings, model parameters and one row per hour of a century.
 SMALL_ROWS = 1_000_000
@@ -28,9 +29,14 @@ def distinct_dates(rows: DataFrame, column: str = "ds") -> list[date]:
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores ahead of costly work; leave a large one be."""
+    """Spread a scan that would leave half the cores idle ahead of costly work; leave others be.
+
+    The probe stops at the first row of a late split, so its cost does not grow with the table.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    splits = rows.select(F.spark_partition_id().alias("split"))
+    is_small = splits.where(F.col("split") >= cores // 2).isEmpty()
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def concurrently(*actions: Callable[[], object]) -> list:
