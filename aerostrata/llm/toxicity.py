@@ -8,7 +8,6 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,9 @@ _FOLDED_BYTES = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in rang
 # The 64-bit multiplier of Knuth's linear congruential generator.
 _MULTIPLIER = 6364136223846793005
 _FILTER_BITS = 20
-# The counts of so many slices and n-gram lengths are added up before they leave a task.
-_TABLES_PER_SUM = 60
+# A task tallies about so many n-grams of each length before it hands them on, in small batches.
+_TALLIED_GRAMS = 1 << 18
+_GRAMS_PER_BATCH = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def train_toxicity(
         return ToxicityModel(**orders, grams=[], ratios=[], weights=[], bias=0.0)
 
     counts = (
-        examples.mapInArrow(partial(_count_grams, **orders), "gram long, toxic long, clean long")
+        examples.mapInArrow(partial(_count_grams, **orders), "gram long, toxic int, clean int")
         .groupBy("gram")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("evidence", _g_statistic(toxic, clean))
@@ -171,25 +171,34 @@ def _count_grams(
     batches: Iterator[pa.RecordBatch], shortest: int, longest: int
 ) -> Iterator[pa.RecordBatch]:
     """In how many toxic and how many clean texts of a batch each n-gram occurs."""
-
-    def counted(texts: pa.Array, toxic: bool) -> Iterator[pa.Table]:
-        for rows in arrays.slices(texts):
-            for hashes, unbroken, borders in _grams(texts[rows], shortest, longest):
-                present, _ = arrays.distinct_rows(*arrays.keep(hashes, borders, unbroken))
-                grams, n = np.unique(present.view(np.int64), return_counts=True)
-                yield pa.table({"gram": grams, "toxic": n * toxic, "clean": n * (not toxic)})
-
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        grouped = pa.concat_tables(tables).group_by("gram", use_threads=False)
-        sums = grouped.aggregate([("toxic", "sum"), ("clean", "sum")])
-        named = sums.select(["gram", "toxic_sum", "clean_sum"])
-        return named.rename_columns(["gram", "toxic", "clean"]).to_batches()
-
     for batch in batches:
         for toxic in (True, False):
-            tables = counted(batch["text"].filter(pc.equal(batch["toxic"], toxic)), toxic)
-            for some in batched(tables, _TABLES_PER_SUM):
-                yield from summed(list(some))
+            texts = batch["text"].filter(pc.equal(batch["toxic"], toxic))
+            for grams, n in _tallies(texts, shortest, longest):
+                counts = pa.table({"gram": grams, "toxic": n * toxic, "clean": n * (not toxic)})
+                yield from counts.to_batches(_GRAMS_PER_BATCH)
+
+
+def _tallies(texts: pa.Array, shortest: int, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Tables of bounded size, of n-grams and counts, that add up to how many texts hold each."""
+    tallies, blank = {}, (np.empty(0, np.int64), np.empty(0, np.int32))
+    for rows in arrays.slices(texts):
+        of_each_length = enumerate(_grams(texts[rows], shortest, longest), shortest)
+        for length, (hashes, unbroken, borders) in of_each_length:
+            present, _ = arrays.distinct_rows(*arrays.keep(hashes, borders, unbroken))
+            tallies[length] = _tallied(*tallies.get(length, blank), present.view(np.int64))
+            if len(tallies[length][0]) >= _TALLIED_GRAMS:
+                yield tallies.pop(length)
+    yield from tallies.values()
+
+
+def _tallied(grams: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Ascending n-grams and their counts, after some ``more`` have been counted in."""
+    more, n = np.unique(more, return_counts=True)
+    places = np.searchsorted(grams, more)
+    new = places == np.searchsorted(grams, more, "right")
+    counts[places[~new]] += n[~new]
+    return np.insert(grams, places[new], more[new]), np.insert(counts, places[new], n[new])
 
 
 def _g_statistic(toxic: int, clean: int) -> Column:

@@ -1,8 +1,11 @@
 """The toxicity classifier on held-out labels. The insults in here are made up."""
 
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 
-from aerostrata.llm import queries
+from aerostrata.llm import arrays, queries, toxicity
 from aerostrata.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tests.llm.support import (
     assert_extra_columns_survive,
@@ -43,6 +46,25 @@ def test_unseen_texts_are_told_apart_wherever_the_insult_stands(spark, model):
     assert {row.doc_id for row in scored.where("predicted = 1").collect()} == {*range(300, 406, 5)}
 
 
+def test_bounded_tallies_add_up_to_the_counts_of_a_plain_pass(monkeypatch):
+    def grams_of(text: str) -> set[str]:
+        words = [f" {word} " for word in text.split(" ")]
+        runs = ((word, n) for word in words for n in range(4, 7))
+        return {word[at : at + n] for word, n in runs for at in range(len(word) - n + 1)}
+
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 500)
+    monkeypatch.setattr(toxicity, "_TALLIED_GRAMS", 600)
+    texts = [prose(number, number % 20).lower().replace(".", "") for number in range(200)]
+
+    found = Counter()
+    for grams, counts in toxicity._tallies(pa.array(texts), 4, 6):
+        assert len(grams) < 1200
+        found.update(dict(zip(grams.tolist(), counts.tolist())))
+
+    expected = Counter(gram for text in texts for gram in grams_of(text))
+    assert sorted(found.values()) == sorted(expected.values())
+
+
 def test_odd_rows_are_scored_and_a_score_on_the_threshold_is_toxic(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()))
 
