@@ -242,17 +242,21 @@ def _fit_weights(examples: pa.Table, ratios: np.ndarray, penalty: float) -> np.n
     Newton's method with conjugate gradients needs only products with the sparse table.
     """
     lists = examples["features"].combine_chunks()
-    features = lists.flatten().to_numpy()
-    rows = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+    features, lengths = lists.flatten().to_numpy().astype(np.intp), lists.value_lengths().to_numpy()
+    filled = np.flatnonzero(lengths)
+    starts = arrays.borders_of(lengths)[filled]
     toxic = examples["toxic"].to_numpy()
     importance = 0.5 / np.where(toxic, toxic.mean(), 1 - toxic.mean())
     ridge = np.append(np.full(len(ratios), penalty), 1e-6)
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, (weights[:-1] * ratios)[features], len(toxic)) + weights[-1]
+        sums = np.full(len(toxic), weights[-1])
+        sums[filled] += np.add.reduceat((weights[:-1] * ratios).take(features), starts)
+        return sums
 
     def gathered(amounts: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(features, amounts[rows], len(ratios)) * ratios, amounts.sum())
+        sums = np.bincount(features, np.repeat(amounts, lengths), len(ratios))
+        return np.append(sums * ratios, amounts.sum())
 
     def loss(weights: np.ndarray) -> float:
         misfit = np.logaddexp(0, np.where(toxic, -1, 1) * margins(weights))
