@@ -11,7 +11,7 @@ import pytest
 
 from aerostrata.cli import main
 from aerostrata.feeds import AIR_QUALITY, STANDARD_FEEDS, WEATHER
-from aerostrata.plans import bronze, hourly, landing, takeover
+from aerostrata.plans import bronze, gold, hourly, landing, takeover
 from aerostrata.plans.gold import read_findings
 from aerostrata.plans.lake import Lake
 from aerostrata.plans.requests import OutageError
@@ -73,6 +73,17 @@ def test_a_new_run_and_a_retry_neither_open_nor_change_the_files_of_other_hours(
     assert first_hour() == before
 
 
+def test_subtotals_stored_with_other_columns_are_not_reused(spark, lake, monkeypatch):
+    lake.silver.append(table(spark, "silver_history", [silver_row(nitrogen_dioxide=7)]))
+    gold.refresh_reports(lake, [DAY])
+
+    monkeypatch.setitem(gold._COMMON_MEANS, "nitrogen_dioxide", "avg_nitrogen_dioxide")
+    gold.refresh_reports(lake, [DAY])
+
+    stored = spark.read.parquet(f"{lake.silver_dir}/subtotals")
+    assert values(stored, "rows", "sum_nitrogen_dioxide") == [(1, 7)]
+
+
 @pytest.mark.parametrize("kind", ["rows", "reports"])
 def test_a_stop_at_any_rename_leaves_all_the_old_or_all_the_new(spark, tmp_path, monkeypatch, kind):
     def store(folder, *runs: int) -> None:

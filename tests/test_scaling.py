@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.catalog import all_queries
 from aerostrata.operators import joins, ranks
+from aerostrata.operators.execution import on_all_cores
 from aerostrata.operators.merge import merge_feeds
 from aerostrata.sources.workspace import shared_folder
 from tests.support import assert_same_rows, at, silver_row, sql_result, table
@@ -128,6 +129,14 @@ def test_hourly_arrays_are_parsed_once_and_in_the_jvm(spark, sample, plan_of, na
     assert plan.count("StructField(hourly,MapType") == 1 and "Python" not in plan
 
 
+def test_only_a_scan_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few, many = (spark.range(1000 * cores, numPartitions=splits) for splits in (1, cores))
+
+    assert on_all_cores(few, "id").select(F.spark_partition_id()).distinct().count() == cores
+    assert on_all_cores(many, "id") is many
+
+
 def test_reading_a_date_lists_no_other(spark, lake):
     lake.silver.append(table(spark, "silver_history", [silver_row(), silver_row(run=24)]))
 
