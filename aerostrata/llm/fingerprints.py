@@ -4,9 +4,11 @@ A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 20
 digests. Subtracting two cancels all shared paragraphs, however many. The rest is peeled off cell
 by cell, which succeeds while the differences number less than about two thirds of the cells.
 
-A paragraph is a line that is not empty. Its digest includes how often it has occurred, so repeats
-count, whereas the order of paragraphs does not. These are column functions of their arguments
-alone: repeated rows get equal results, an empty table gets none, and no other column matters.
+A paragraph is a line that is not empty. Much text has lost its line breaks, and would differ
+entirely after any edit, so a long line is divided after each of its long sentences. A digest
+includes how often its paragraph has occurred, so repeats count, whereas the order of paragraphs
+does not. These are column functions of their arguments alone: repeated rows get equal results, an
+empty table gets none, and no other column matters.
 """
 
 from base64 import b64decode, b64encode
@@ -22,8 +24,11 @@ from aerostrata.llm import arrays
 _PARTS = 3
 _CELL = np.dtype([("count", "<u4"), ("digests", "<u8"), ("checks", "<u4")])
 _DIFFERENCE = "struct<removed:array<long>,added:array<long>,likeness:double,cells:long>"
+_SENTENCE_MARKS = list(b".!?")
 
 CELLS = 24
+# Lines and sentences are long from so many bytes on. Stored fingerprints depend on both.
+LONG_LINE, LONG_SENTENCE = 400, 80
 
 
 def fingerprint(text: Column, cells: int = CELLS) -> Column:
@@ -62,9 +67,21 @@ def _width(cells: int) -> int:
     return cells // _PARTS
 
 
+def _paragraphs(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Where paragraphs start and end. One sentence decides each cut, so an edit moves no other."""
+    starts, ends = texts.lines()
+    spaces = np.flatnonzero(texts.data == ord(" "))
+    breaks = spaces[np.isin(texts.data[spaces - 1], _SENTENCE_MARKS)] + 1
+    lines = np.searchsorted(starts, breaks) - 1
+    opened = np.maximum(np.concatenate([[0], breaks])[:-1], starts[lines])
+    in_long_line = ((ends - starts)[lines] >= LONG_LINE) & (breaks < ends[lines])
+    cuts = breaks[in_long_line & (breaks - opened >= LONG_SENTENCE)]
+    return np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([cuts, ends]))
+
+
 def _digests(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = arrays.Texts(column)
-    starts, ends = texts.lines()
+    starts, ends = _paragraphs(texts)
     hashes, borders = texts.hashes(starts, ends), texts.borders_among(starts)
     owners = arrays.owners_of(borders)
     order = np.lexsort((hashes, owners))

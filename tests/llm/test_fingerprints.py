@@ -9,16 +9,35 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm.fingerprints import (
     CELLS,
+    LONG_LINE,
+    LONG_SENTENCE,
     compare_fingerprints,
     compare_versions,
     fingerprint,
     paragraph_digests,
 )
-from tests.llm.support import documents, with_clashing_columns
+from tests.llm.support import documents, prose, with_clashing_columns
 
 
 def paragraphs(text: str | None) -> list[str]:
-    return re.findall(r"[^\r\n]+", text or "")
+    found = []
+    for line in re.findall(r"[^\r\n]+", text or ""):
+        found.append("")
+        is_long = len(line.encode()) >= LONG_LINE
+        for sentence in re.split(r"(?<=[.!?] )", line):
+            found[-1] += sentence
+            if is_long and len(sentence.encode()) >= LONG_SENTENCE:
+                found.append("")
+    return list(filter(None, found))
+
+
+def unbroken(seed: int, sentences: int) -> str:
+    """One line of short and long sentences."""
+    rng = random.Random(seed)
+    return "".join(
+        prose((seed, i), rng.randrange(1, 20), sentence_words=20)[:-1] + rng.choice(".!?") + " "
+        for i in range(sentences)
+    )
 
 
 def versions(seed: int) -> tuple[str, str]:
@@ -34,6 +53,7 @@ def compared(spark):
     pairs = [(None, None), (None, ""), ("a", None), ("a\na", "a"), ("a\nb", "b\na"), ("a", "a\0")]
     pairs += [("\n".join(many), "\n".join(part)) for part in (many[1:], many[20_000:])]
     pairs += [versions(seed) for seed in [*range(200), 7]]
+    pairs += [(unbroken(n, n), f" {unbroken(-n, 3)}\n{unbroken(n, n)[9:-1]}") for n in range(40)]
     docs = documents(spark, [(None, *pair) for pair in pairs]).withColumnRenamed("lang", "new")
     old, new = F.col("text"), F.col("new")
     return (
@@ -53,7 +73,7 @@ def compared(spark):
 
 
 def test_differences_agree_with_brute_force(compared):
-    assert len(compared) == 209
+    assert len(compared) == 249
     for row in compared:
         old, new = Counter(paragraphs(row.text)), Counter(paragraphs(row.new))
         named = dict(zip(row.old_digests, paragraphs(row.text)))
@@ -80,6 +100,17 @@ def test_stored_fingerprints_give_the_same_difference_or_none(compared):
         assert row.unknown is None
 
 
+def test_an_edit_to_a_text_without_line_breaks_changes_only_its_surroundings(spark):
+    text = unbroken(1, 5000)
+    middle = text.index(" the ", len(text) // 2)
+    edited = F.lit(f"{text[:middle]} all{text[middle:]}")
+
+    (difference,) = documents(spark, [(1, text)]).select(compare_versions("text", edited)).first()
+
+    assert len(difference.removed) == 1 and len(difference.added) in (1, 2)
+    assert difference.likeness > 0.99 and difference.cells == CELLS
+
+
 def test_an_empty_table_gets_no_fingerprints(spark):
     docs, text = documents(spark, []), F.col("text")
 
