@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.llm.expressions import once
+from aerostrata.operators.joins import salted_join
 from aerostrata.sources.workspace import checkpoint
 
 _PLACEMENTS = (
@@ -78,6 +80,45 @@ def pack(
     return packed.unionByName(empty, allowMissingColumns=True)
 
 
+def pack_tokens(
+    docs: DataFrame, tokens: Column, costs: Mapping[int, float], shard_pieces: int = 4096
+) -> DataFrame:
+    """Pack each document's array of ``tokens`` as ``pack`` does, and return the sequences.
+
+    A sequence has its ``sequence_id``, ``capacity`` and unpadded ``tokens``, and the ``doc_ids``,
+    ``starts`` and ``lengths`` of its pieces in order, from which a trainer masks attention. The
+    layout is found from the lengths alone, so ``tokens`` is read twice: store it if it is costly.
+
+    A null or empty array is in no sequence, and a long one spans several. Repeated rows and rows
+    with a null or shared id are all packed; rows are told apart by a 64-bit hash. An empty table
+    gives no rows, and no other column is read.
+    """
+    own, start, largest = F.col("own"), F.col("start"), max(costs, default=0)
+    rows = once(docs.select("doc_id", tokens.alias("tokens")), own=F.col("tokens"))
+    rows = rows.where(F.size(own) > 0).withColumn("digest", F.xxhash64("doc_id", own, F.size(own)))
+    layout = pack(rows.withColumn("doc_id", F.col("digest")), F.size(own), costs, shard_pieces)
+    places = checkpoint(layout.withColumnRenamed("doc_id", "digest"))
+
+    contents = (
+        rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.size(own) - 1, F.lit(largest))))
+        .withColumn("own", F.slice(own, start + 1, largest))
+        .select("digest", start.cast("long").alias("start"), "doc_id", own)
+        .dropDuplicates(["digest", "start"])
+    )
+    piece = F.struct("position", "doc_id", "start", "length", own)
+    return (
+        salted_join(places, contents, ["digest", "start"])
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .select(
+            "sequence_id",
+            "capacity",
+            F.flatten("pieces.own").alias("tokens"),
+            *(F.col("pieces")[name].alias(f"{name}s") for name in ("doc_id", "start", "length")),
+        )
+    )
+
+
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, ...]:
     """Pack items in the given order: each item's bin and position, and each bin's fill and size.
 

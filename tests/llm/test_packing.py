@@ -2,10 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import batched, islice
 
-from aerostrata.llm.expressions import word_count
-from aerostrata.llm.packing import best_fit, pack, sequence_costs
-from tests.llm.support import documents, odd_rows, split_words, with_clashing_columns
+import pytest
+
+from aerostrata.llm.expressions import word_count, words
+from aerostrata.llm.packing import best_fit, pack, pack_tokens, sequence_costs
+from aerostrata.operators import joins
+from tests.llm.support import documents, odd_rows, prose, split_words, with_clashing_columns
 
 COSTS = sequence_costs([32, 64, 128, 256], overhead=8, attention_parity=1024)
 
@@ -54,7 +58,30 @@ def test_every_token_is_placed_once_however_the_rows_are_partitioned(spark):
     assert covered.total() > 0.99 * sum(pieces[0].capacity for pieces in sequences.values())
 
 
+@pytest.mark.parametrize("hot_rows", [joins.HOT_ROWS, 100], ids=["plain", "salted"])
+def test_sequences_come_apart_into_the_documents_again(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(joins, "HOT_ROWS", hot_rows)
+    rows = [(i, prose(i, i)) for i in range(300)] + [(7002, "a b c")] * 1100 + odd_rows()
+    rows += [(7002, "d e f"), (None, "g h"), (None, "i j")]
+    docs = with_clashing_columns(documents(spark, rows))
+
+    sequences = pack_tokens(docs, words(docs.text), COSTS, shard_pieces=500).collect()
+
+    pieces = Counter()
+    for sequence in sequences:
+        assert len(sequence.tokens) == sum(sequence.lengths) <= sequence.capacity
+        tokens = iter(sequence.tokens)
+        for doc_id, start, length in zip(sequence.doc_ids, sequence.starts, sequence.lengths):
+            pieces[doc_id, start, tuple(islice(tokens, length))] += 1
+    assert pieces == Counter(
+        (row[0], number * max(COSTS), piece)
+        for row in rows
+        for number, piece in enumerate(batched(split_words(row[1]), max(COSTS)))
+    )
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     docs = documents(spark, [])
 
     assert pack(docs, docs.n_chars, COSTS).isEmpty()
+    assert pack_tokens(docs, words(docs.text), COSTS).isEmpty()
