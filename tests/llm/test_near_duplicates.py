@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
-from aerostrata.llm import arrays, near_duplicates, signature_tree
+from aerostrata.llm import arrays, near_duplicates, queries, signature_tree
 from aerostrata.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 from aerostrata.operators import components, joins
+from aerostrata.sqltext import load_sql
 from tests.llm.support import (
     assert_extra_columns_survive,
     documents,
@@ -18,6 +20,7 @@ from tests.llm.support import (
     split_words,
     with_clashing_columns,
 )
+from tests.support import assert_same_rows
 
 
 def corpus() -> list[tuple]:
@@ -123,3 +126,12 @@ def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_classes(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="percent"):
         jaccard_classes(documents(spark, []), percent=0)
+
+
+def test_the_classes_of_the_sample_corpus_agree_with_their_sql(spark, sample):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample}/documents.parquet").create_view("documents")
+        expected = database.sql(load_sql("near_duplicate_classes")).to_arrow_table()
+
+    assert any(expected["n_links"].to_pylist())
+    assert_same_rows(queries.near_duplicate_classes(spark, sample), expected)
