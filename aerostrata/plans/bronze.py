@@ -17,6 +17,9 @@ from aerostrata.plans.strict import fail_on
 from aerostrata.sources.dated import DatedTable
 from aerostrata.sources.workspace import checkpoint
 
+# Up to so many responses, keeping their decoded arrays in scratch space beats a second scan.
+CHECKPOINTED_RESPONSES = 100_000
+
 
 def decode_documents(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add the typed arrays ``hourly`` to sound documents, and a ``reason`` to the others.
@@ -24,11 +27,15 @@ def decode_documents(responses: DataFrame, feed: Feed) -> DataFrame:
     The result is checkpointed, so that rows and quarantine come from one parse. Only unsound
     documents keep their body.
     """
-    decoded = responses.withColumn("decoded", _decoded_body(feed))
-    documents = decoded.select(*responses.columns, "decoded.*")
+    documents = _decoded(responses, feed)
     return checkpoint(documents.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
 
 
+def _decoded(responses: DataFrame, feed: Feed) -> DataFrame:
+    decoded = responses.withColumn("decoded", _decoded_body(feed))
+    return decoded.select(*responses.columns, "decoded.*")
+
+
 @cache
 def _decoded_body(feed: Feed) -> Column:
     """The expression is large, so a streaming job builds it once and not for every batch."""
@@ -74,23 +81,36 @@ def build_bronze(
 
     The rows replace those stored within the ``scope``, by default the runs of the responses.
     Responses that are ``arranged`` by hour, as in landing, are flattened where they lie; others
-    are arranged first. In strict mode an unsound document raises before any row is written.
+    are arranged first. In a large job rows go from the parser straight into their files, and only
+    the documents that gave none are parsed again, for the quarantine. Strict mode parses all in
+    advance, so that an unsound document raises before any row is written.
     """
-    table = lake.bronze(feed)
+    table, quarantine = lake.bronze(feed), lake.bronze_quarantine(feed)
     scope = scope or Scope(responses.where(F.col("feed") == feed.name).select(RUN))
     if arranged:
-        last = last_documents(responses, feed, table.arrange)
+        last = in_place = last_documents(responses, feed, table.arrange)
     else:
-        last = table.arrange(last_documents(responses, feed))
-    documents = decode_documents(last, feed)
-    rejected = unsound(documents)
+        last = last_documents(responses, feed)
+        in_place = table.arrange(last)
     if strict:
-        offenders = rejected.select("city_name", "feed", "reason", "run_at")
-        fail_on(offenders, "Unsound documents", lake.offenders_dir)
-    concurrently(
-        partial(table.replace, flatten(documents), scope, arranged=True),
-        partial(lake.bronze_quarantine(feed).replace, rejected, scope),
-    )
+        offenders = unsound(_decoded(last, feed)).select("city_name", "feed", "reason", "run_at")
+        fail_on(checkpoint(offenders), "Unsound documents", lake.offenders_dir)
+    if responses.count() <= CHECKPOINTED_RESPONSES:
+        documents = decode_documents(in_place, feed)
+        concurrently(
+            partial(table.replace, flatten(documents), scope, arranged=True),
+            partial(quarantine.replace, unsound(documents), scope),
+        )
+    else:
+        table.replace(flatten(_decoded(in_place, feed)), scope, arranged=True)
+        suspects = _without_rows(last, table.read(scope.parts))
+        quarantine.replace(unsound(decode_documents(suspects, feed)), scope)
+
+
+def _without_rows(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents that none of the bronze rows came from, found by comparing keys alone."""
+    lacking = documents.select(DOCUMENT).join(rows.select(DOCUMENT).distinct(), DOCUMENT, "anti")
+    return sized_join(documents, checkpoint(lacking), DOCUMENT, "semi")
 
 
 def keep_newest_run(table: DatedTable, rows: DataFrame) -> None:
