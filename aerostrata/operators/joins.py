@@ -8,6 +8,7 @@ They support the join types that keep or filter the left side: inner, left, semi
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
+from math import ceil
 from threading import Lock
 from uuid import uuid4
 
@@ -19,6 +20,8 @@ from aerostrata.sources.workspace import checkpoint
 
 SALTS = 16
 BROADCAST_ROWS = 200_000
+# What a task should hold in memory. Spark sizes tasks by compressed bytes, a tenth of that or less.
+ROWS_PER_TASK = 500_000
 # A key is hot from about this many rows on: enough to hold up the task that has to sort them.
 HOT_ROWS = 50_000
 # Enough to name every hour of a decade.
@@ -36,6 +39,7 @@ def salted_join(
     how: str = "inner",
     spread: Sequence[str] | None = None,
     hot: Column | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join with each hot key's rows spread by a hash of the ``spread`` columns, by default all.
 
@@ -43,6 +47,9 @@ def salted_join(
     found in a first pass over the rows, which should therefore be cheap to read. The salt depends
     on the row alone, so a retried task sends it to the same place. It also puts a shuffle right
     below both sides, which lets Spark split whatever is still too large.
+
+    If the lookup is ``hashed``, a task holds only its share of it, and the rows stream past
+    unsorted. That share cannot spill, so it must be known to be small.
     """
     if hot is None:
         # Equal keys of different types have different hashes, so the sides would disagree.
@@ -52,7 +59,7 @@ def salted_join(
     salt = F.when(hot, F.pmod(F.xxhash64(*(spread or hashable)), SALTS).cast("int")).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0)))
     # Spark's size estimates overlook the copies, so it must not choose a broadcast by itself.
-    copies = lookup.withColumn(_SALT, salts).hint("merge")
+    copies = lookup.withColumn(_SALT, salts).hint("shuffle_hash" if hashed else "merge")
     return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -68,9 +75,16 @@ def sized_join(
 
     Unless its size is given the lookup is counted, so it should be checkpointed or stored.
     """
-    if (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS:
+    size = lookup.count() if lookup_rows is None else lookup_rows
+    if size <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, hot=hot)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted_join(rows, lookup, keys, how, hot=hot, hashed=size <= tasks * ROWS_PER_TASK)
+
+
+def tasks_for(size: int) -> int:
+    """Among how many tasks to divide that many rows, if each has to hold its share in memory."""
+    return max(ceil(size / ROWS_PER_TASK), 1)
 
 
 def settle(

@@ -1,14 +1,16 @@
 """Silver: the feeds of each run merged into one table, to which every run adds its rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import Feed
-from aerostrata.operators.execution import concurrently, distinct_dates
-from aerostrata.operators.joins import Scope
+from aerostrata.operators.execution import collect_small, concurrently, distinct_dates
+from aerostrata.operators.joins import Scope, is_hot, tasks_for
 from aerostrata.operators.latest import latest_runs
 from aerostrata.operators.merge import (
     RUN,
@@ -20,6 +22,7 @@ from aerostrata.operators.merge import (
 from aerostrata.plans.lake import Lake
 from aerostrata.plans.strict import fail_on
 from aerostrata.sources.dated import DatedTable
+from aerostrata.sources.tables import small_table
 
 
 def build_silver(
@@ -85,8 +88,17 @@ def append_new_runs(silver: DatedTable, bronze: Sequence[DataFrame]) -> None:
 
 
 def compact(silver: DataFrame, target: DatedTable) -> None:
-    """Write only the last run of each date and city, without repeated rows."""
-    target.overwrite_partitions(latest_runs(silver).distinct(), distinct_dates(silver))
+    """Write only the last run of each date and city, without repeated rows.
+
+    Each date gets as many tasks as its size calls for. Equal rows meet in one of them, which drops
+    the repeats and writes the rest, so no task holds more as the table grows.
+    """
+    sizes = dict(collect_small(silver.groupBy("ds").count()))
+    latest, hot = latest_runs(silver), is_hot(silver, silver.columns)
+    # Masses of copies of one row collapse where they are, rather than all go to one task.
+    thinned = latest.where(~hot).unionByName(latest.where(hot).distinct())
+    once = _in_tasks_by_date(thinned, sizes).distinct().select(silver.columns)
+    target.overwrite_partitions(once, sorted(sizes), arranged=True)
 
 
 def run_contributions(silver: DataFrame) -> DataFrame:
@@ -99,3 +111,13 @@ def run_contributions(silver: DataFrame) -> DataFrame:
         F.avg("pm2_5").alias("avg_pm2_5"),
         F.avg("temperature_2m").alias("avg_temperature_2m"),
     )
+
+
+def _in_tasks_by_date(rows: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
+    """Deal each date's rows by their hash to tasks of its own, and add the number of the task."""
+    counts = [tasks_for(size) for size in sizes.values()]
+    ranges = list(zip(sizes, accumulate(counts, initial=0), counts))
+    tasks = small_table(rows.sparkSession, ranges, "ds date, _first_task int, _tasks int")
+    task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), F.col("_tasks"))
+    dealt = rows.join(F.broadcast(tasks), "ds").select(*rows.columns, task.alias("_task"))
+    return dealt.repartitionById(max(sum(counts), 1), "_task")

@@ -118,7 +118,9 @@ class DatedTable:
         self.root.finish_swap()
         self._writer(rows, arranged).mode("append").parquet(self.root.uri)
 
-    def overwrite_partitions(self, rows: DataFrame, cleared: Iterable[Part] = ()) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, cleared: Iterable[Part] = (), arranged: bool = False
+    ) -> None:
         """Replace the innermost folders that receive rows, and all that the ``cleared`` parts hold.
 
         The rows may derive from this very table. They are written out of sight and swapped in as
@@ -134,7 +136,7 @@ class DatedTable:
 
         dropped = set(self._stored_folders(cleared))
         with self.root.staging() as staged:
-            self._writer(rows).parquet(staged.uri)
+            self._writer(rows, arranged).parquet(staged.uri)
             self.root.swap_in(staged, set(written(staged.names(), len(self.partitions))), dropped)
 
     def replace(self, rows: DataFrame, scope: Scope, arranged: bool = False) -> None:

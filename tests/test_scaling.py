@@ -90,6 +90,21 @@ def test_a_key_with_a_third_of_the_rows_is_detected_and_spread(spark, as_if_larg
     assert per_task.agg(F.sum("count"), F.max("count") < 65_000).first() == (300_000, True)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("rows_per_task, sorts", [(100, False), (1, True)])
+def test_rows_are_sorted_only_for_a_lookup_that_tasks_cannot_hold(
+    spark, as_if_large, monkeypatch, plan_of, how, rows_per_task, sorts
+):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task)
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, 0, nullif(id % 100, 1)) AS key", "id")
+    lookup = spark.range(60).selectExpr("nullif(id % 50, 2) AS key", "id AS value")
+
+    joined = joins.sized_join(rows, lookup, ["key"], how)
+
+    assert ("Sort" in plan_of(joined)) == sorts
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+
+
 @pytest.mark.parametrize("feeds, hot_feed", [(2, 0), (2, 1), (3, 0), (3, 2)])
 def test_a_hot_key_of_the_merge_is_split(spark, as_if_large, configure, plan_of, feeds, hot_feed):
     configure(

@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerostrata.feeds import INDICATORS
+from aerostrata.operators import joins
 from aerostrata.operators.latest import city_hours
 from aerostrata.operators.merge import merge_feeds
 from aerostrata.plans import serving, silver
@@ -100,6 +102,24 @@ def test_compacting_twice_changes_nothing_and_gives_one_file_per_date(spark, tmp
     assert len(compacted.read().inputFiles()) == len(compacted.dates())
 
 
+@pytest.mark.parametrize("hot_rows", [50, joins.HOT_ROWS], ids=["hot copies", "few copies"])
+def test_compacting_divides_only_a_large_date_among_tasks(spark, tmp_path, monkeypatch, hot_rows):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(joins, "HOT_ROWS", hot_rows)
+    kept = [silver_row(run=1, ozone=value, pm10=None) for value in range(1000)]
+    kept += [silver_row(run=24, hour=hour) for hour in range(20)]
+    rows = kept + kept[:100] + kept[:1] * 60 + [silver_row(hour=7)]
+    compacted = DatedTable(spark, str(tmp_path), SILVER)
+
+    silver.compact(table(spark, "silver_history", rows), compacted)
+
+    assert_same_rows(compacted.read(), table(spark, "silver_history", kept))
+    files = compacted.read().select("ds", F.input_file_name().alias("file"))
+    sizes = files.groupBy("ds", "file").count()
+    assert values(sizes, "ds") == [at(0).date()] * 4 + [at(24).date()]
+    assert max(values(sizes, "count")) <= 300
+
+
 def test_serving_table_is_the_same_for_any_order_and_repetition_of_loads(spark, tmp_path):
     rng = random.Random(1)
     rows = [
