@@ -10,7 +10,6 @@ import sys
 from collections.abc import Iterable
 from datetime import date
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +44,12 @@ def write_json_folder(documents: DataFrame, root: str) -> int:
     name_encoding = documents.sparkSession._jvm.System.getProperty("sun.jnu.encoding")
     unsafe = _UNSAFE if name_encoding == "UTF-8" else f"{_UNSAFE}|{_NON_ASCII}"
 
-    @F.pandas_udf("string")
-    def escaped(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: _escape(name, unsafe))
+    def spell(names: list[str]) -> str:
+        day, feed, city = names
+        return f"{day}/{_escape(feed, unsafe)}/{_escape(city, unsafe)}.json"
 
-    path = F.format_string(
-        "%s/%s/%s.json", F.col("ds").cast("string"), escaped("feed"), escaped("city_name")
-    )
-    return write_files(documents.select(path.alias("path"), F.col("body").alias("content")), root)
+    path = F.array(F.col("ds").cast("string"), "feed", "city_name").alias("path")
+    return write_files(documents.select(path, F.col("body").alias("content")), root, spell)
 
 
 def read_json_folder(

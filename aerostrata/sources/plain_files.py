@@ -8,9 +8,10 @@ import os
 import posixpath
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
@@ -27,6 +28,9 @@ from aerostrata.sources.workspace import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILES_PER_BATCH = 256
+# Spark hands Python 10,000 rows at a time, which at this width are 5 MB.
+_PIECE_BYTES = 512
+_BUFFER_BYTES = 64 * 1024
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -80,8 +84,12 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     return _spread(files).mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
 
-def write_files(files: DataFrame, root: str) -> int:
-    """Write each ``content`` to its relative ``path``, and return how many files there were."""
+def write_files(files: DataFrame, root: str, spell: Callable[..., str] = str) -> int:
+    """Write each ``content`` to its relative ``path``, and return how many files there were.
+
+    Contents reach Python in small pieces, so its memory depends on neither their number nor size.
+    Tasks ``spell`` each ``path`` value as text; a UDF for that would double their Python workers.
+    """
     folder = StoragePath(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,22 +97,36 @@ def write_files(files: DataFrame, root: str) -> int:
         if store.get_file_info(f"{drafts}/probe").type == fs.FileType.NotFound:
             raise FileNotFoundError(f"{root} is not shared by all executors")
         create_dir = cache(store.create_dir)
-        for batch in batches:
-            for row in batch.to_pylist():
-                target = f"{posixpath.dirname(drafts)}/{row['path']}"
-                create_dir(posixpath.dirname(target))
-                # A task that dies midway leaves only a draft, never half a file.
-                draft = f"{drafts}/{uuid4().hex}"
-                with store.open_output_stream(draft, compression=None) as stream:
-                    stream.write(row["content"])
-                store.move(draft, target)
-            yield pa.record_batch({"files": [batch.num_rows]})
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        written = 0
+        for (_, path), pieces in groupby(rows, itemgetter(0, 1)):
+            target = f"{posixpath.dirname(drafts)}/{spell(path.as_py())}"
+            create_dir(posixpath.dirname(target))
+            # A task that dies midway leaves only a draft, never half a file.
+            draft = f"{drafts}/{uuid4().hex}"
+            stream = store.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+            with stream:
+                stream.writelines(piece.as_py() for *_, piece in pieces)
+            store.move(draft, target)
+            written += 1
+        yield pa.record_batch({"files": [written]})
 
     with folder.staging() as staged:
         staged.publish_text("probe", "")
         drafts_uri = staged.qualified()
-        contents = files.select("path", F.col("content").cast("binary"))
-        return contents.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+        return _in_pieces(files).mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+
+
+def _in_pieces(files: DataFrame) -> DataFrame:
+    """Consecutive rows for each ``file``, at least one, with its ``path`` and a ``piece`` of it."""
+    content = F.col("content")
+    number = F.monotonically_increasing_id().alias("file")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(content), F.lit(1)), F.lit(_PIECE_BYTES))
+    return (
+        files.select(number, "path", content.cast("binary"))
+        .withColumn("start", F.explode(starts))
+        .select("file", "path", F.substring(content, F.col("start"), _PIECE_BYTES).alias("piece"))
+    )
 
 
 def _spread(files: DataFrame) -> DataFrame:
