@@ -1,16 +1,18 @@
 """Accounting for rows that the merge and the hourly reruns drop, multiply or revise.
 
-Every audit is a chain of ever coarser aggregates. Copies of a row are counted before the first
-shuffle, and no group is ever gathered into a list.
+Every audit is a chain of ever coarser aggregates. Masses of copies of a row combine before they
+meet in one task, and no group is ever gathered into a list.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.clock import HOUR, parse_feed_time
-from aerostrata.operators.joins import salted_join
+from aerostrata.operators.joins import is_hot, sized_join, tasks_for
+from aerostrata.operators.latest import CITY_HOUR
 from aerostrata.operators.merge import DOCUMENT, RUN_HOUR
 from aerostrata.operators.timeline import Timeline
+from aerostrata.sources.workspace import checkpoint
 
 
 def join_loss(weather: DataFrame, air_quality: DataFrame) -> DataFrame:
@@ -84,7 +86,12 @@ def rerun_inflation(silver: DataFrame) -> DataFrame:
 
 
 def run_to_run_changes(bronze: DataFrame) -> DataFrame:
-    """How many hours each run added, dropped, revised or repeated since the city's last run."""
+    """How many hours each run added, dropped, revised or repeated since the city's last run.
+
+    Nearly every row is a group of its own, so combining ahead of a shuffle would only fill memory.
+    The rows of a city and hour are instead compared in one of as many tasks as the table's size
+    calls for. Only hours with too many rows for that are combined step by step.
+    """
     rows = bronze.where(F.isnotnull("time")).drop("ds")
     run = ["city_name", "run_at"]
     successions = (
@@ -96,16 +103,24 @@ def run_to_run_changes(bronze: DataFrame) -> DataFrame:
     comparison = ["city_name", "next_after", "last_before"]
     is_new = F.col("run_at") == F.col("next_after")
     in_new, in_old, differs = F.col("in_new"), F.col("in_old"), F.col("differs")
-    return (
-        salted_join(rows, successions, run, spread=["time"])
-        .groupBy(*comparison, *rows.drop(*run).columns)
-        .agg(F.max(is_new).alias("in_new"), F.max(~is_new).alias("in_old"))
-        .groupBy(*comparison, "time")
-        .agg(
-            F.max(in_new).alias("in_new"),
-            F.max(in_old).alias("in_old"),
-            F.max(in_new != in_old).alias("differs"),
+
+    def compare_hours(sides: DataFrame) -> DataFrame:
+        return (
+            sides.groupBy(*comparison, *rows.drop(*run).columns)
+            .agg(F.max(is_new).alias("in_new"), F.max(~is_new).alias("in_old"))
+            .groupBy(*comparison, "time")
+            .agg(
+                F.max(in_new).alias("in_new"),
+                F.max(in_old).alias("in_old"),
+                F.max(in_new != in_old).alias("differs"),
+            )
         )
+
+    sides, hot = sized_join(rows, checkpoint(successions), run), is_hot(rows, CITY_HOUR)
+    tasks = max(tasks_for(2 * rows.count()), rows.sparkSession.sparkContext.defaultParallelism)
+    return (
+        compare_hours(sides.where(~hot).repartition(tasks, *CITY_HOUR))
+        .unionByName(compare_hours(sides.where(hot)))
         .groupBy(comparison)
         .agg(
             F.count_if(~in_old).alias("added"),
